@@ -9,7 +9,7 @@ from jobmart.operators.mart import listed_postings
 from jobmart.operators.matching import personal_feed
 from jobmart.operators.panels import dashboard_panels
 from jobmart.operators.sketches import JOB_SKETCHES, daily_job_sketches
-from jobmart.operators.snapshots import newest_snapshot, snapshot_rows, snapshots_of
+from jobmart.operators.snapshots import days_of, newest_snapshot, snapshot_rows
 from jobmart.schemas import DAY_KEY
 from jobmart.sources.files import PartitionedTable, replace_table
 
@@ -41,6 +41,6 @@ def publish_feeds(lake: DataFrame, profiles: DataFrame, path: str) -> DataFrame:
 def publish_job_sketches(lake: DataFrame, root: str) -> DataFrame:
     """Summarise the days that ``lake`` holds, and return the summaries of all days so far."""
     table = PartitionedTable(lake.sparkSession, root, JOB_SKETCHES, DAY_KEY.names)
-    days = {(snapshot.day,) for snapshot in snapshots_of(lake)}
+    days = [(day,) for day in days_of(lake)]
     table.replace(table.clustered(daily_job_sketches(lake)), days)
     return table.read()

@@ -15,6 +15,7 @@ from jobmart.functions.times import Snapshot, day_of_text
 from jobmart.operators.ranking import top_k
 from jobmart.operators.shortlists import CLOSING_DAYS
 from jobmart.operators.snapshots import open_postings
+from jobmart.operators.tiling import Side, tile
 from jobmart.runtime import materialize
 
 ANYWHERE = ""
@@ -25,7 +26,7 @@ LEVELS = ["years", "education"]
 # An unstated level stands in no one's way: a posting needs the least, a seeker has the most.
 _LEAST, _MOST = -(2**63), 2**63 - 1
 _QUALIFIES = "years >= min_years AND education >= min_education"
-_OFFERS_PER_PIECE = 1_000
+_PER_TILE = 1_000
 
 
 def seekers(profiles: DataFrame) -> DataFrame:
@@ -80,24 +81,12 @@ def _closes_soon() -> Column:
 def profile_matches(lake: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every ``user_id`` and posting ``id`` that match.
 
-    The matches of a popular job far outnumber its rows, which Spark's skew handling cannot see.
-    Each market's offers are therefore cut into pieces of bounded size, and its seekers are sent to
-    every piece. Seekers are spread over lanes in the same way.
+    The matches of a popular job far outnumber its rows, so its market is joined tile by tile.
     """
     offers = materialize(_offers(lake).select("id", *MARKET, *NEEDS))
-    wanted = seekers(profiles).select("user_id", *MARKET, *LEVELS)
-
-    def piece_counts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(*MARKET).agg(F.ceil(F.count("*") / _OFFERS_PER_PIECE).alias(name))
-
-    grid = piece_counts(offers, "pieces").join(piece_counts(wanted, "lanes"), MARKET)
-    offers = offers.join(grid, MARKET).selectExpr(
-        "id", *MARKET, *NEEDS, "pmod(xxhash64(id), pieces) AS piece", "explode(sequence(0L, lanes - 1)) AS lane"
-    )
-    wanted = wanted.join(grid, MARKET).selectExpr(
-        "user_id", *MARKET, *LEVELS, "pmod(xxhash64(user_id), lanes) AS lane", "explode(sequence(0L, pieces - 1)) AS piece"
-    )
-    return wanted.join(offers, [*MARKET, "piece", "lane"]).where(_QUALIFIES).select("user_id", "id")
+    people = seekers(profiles).select("user_id", *MARKET, *LEVELS)
+    people, offers, keys = tile(Side(people, "user_id", _PER_TILE), Side(offers, "id", _PER_TILE), MARKET)
+    return people.join(offers, keys).where(_QUALIFIES).select("user_id", "id")
 
 
 def personal_feed(lake: DataFrame, profiles: DataFrame, k: int = 5) -> DataFrame:

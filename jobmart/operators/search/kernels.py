@@ -1,0 +1,131 @@
+"""The arithmetic inside one tile of a search, on Arrow columns."""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from jobmart.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Takes a tile's items and returns the function that scores some queries against all of them.
+# A score of minus infinity marks a pair that is no candidate.
+Scorer = Callable[[pa.Table], Callable[[pa.Table], np.ndarray]]
+# Says for each of some queries and each item whether the pair may be returned at all.
+PairFilter = Callable[[pa.Table, pa.Table], np.ndarray]
+
+_QUERIES_AT_ONCE = 128
+
+
+def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long lists as a matrix."""
+    return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
+
+
+def dense_cosine(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
+    """Scores unit-length ``vector`` columns."""
+    transposed = matrix(items["vector"]).T
+    return lambda queries: matrix(queries["vector"]) @ transposed
+
+
+def _lengths(rows: pa.Table) -> np.ndarray:
+    return np.asarray(pc.list_value_length(rows["terms"]))
+
+
+def _weights(rows: pa.Table) -> np.ndarray:
+    if "weights" in rows.column_names:
+        return np.asarray(pc.list_flatten(rows["weights"]))
+    return np.ones(_lengths(rows).sum())
+
+
+def sparse_product(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
+    """Scores ``terms`` by the sum of the products of their ``weights``, which default to one."""
+    encoded = pc.list_flatten(items["terms"]).combine_chunks().dictionary_encode()
+    codes = np.asarray(encoded.indices)
+    by_term = np.argsort(codes, kind="stable")
+    cuts = np.cumsum(np.bincount(codes))[:-1]
+    holders = np.split(np.repeat(np.arange(len(items)), _lengths(items))[by_term], cuts)
+    held_weights = np.split(_weights(items)[by_term], cuts)
+
+    def score(queries: pa.Table) -> np.ndarray:
+        scores = np.zeros((len(queries), len(items)))
+        owners = np.repeat(np.arange(len(queries)), _lengths(queries)).tolist()
+        found = pc.index_in(pc.list_flatten(queries["terms"]), encoded.dictionary).to_pylist()
+        for row, code, weight in zip(owners, found, _weights(queries).tolist(), strict=True):
+            if code is not None:
+                scores[row][holders[code]] += weight * held_weights[code]
+        scores[scores == 0] = -np.inf
+        return scores
+
+    return score
+
+
+def jaccard(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
+    """Scores ``terms`` by the number shared over the number in either."""
+    count_shared, sizes = sparse_product(items), _lengths(items)
+
+    def score(queries: pa.Table) -> np.ndarray:
+        shared = count_shared(queries)
+        return shared / (_lengths(queries)[:, None] + sizes - np.maximum(shared, 0))
+
+    return score
+
+
+def meets_needs(queries: pa.Table, items: pa.Table) -> np.ndarray:
+    """Whether a seeker has the years and the education that a posting needs."""
+    years = np.asarray(queries["years"])[:, None] >= np.asarray(items["min_years"])
+    return years & (np.asarray(queries["education"])[:, None] >= np.asarray(items["min_education"]))
+
+
+def other_company(queries: pa.Table, items: pa.Table) -> np.ndarray:
+    """Whether two postings are not known to be of one company."""
+    names = pc.unique(queries["company"]).drop_null()
+    own = np.asarray(pc.index_in(queries["company"], names).fill_null(-1))
+    return own[:, None] != np.asarray(pc.index_in(items["company"], names).fill_null(-2))
+
+
+def _leaders(scores: np.ndarray, floors: np.ndarray, k: int, decimals: int | None):
+    """Rows, columns and rounded scores that include each row's best ``k``; the left wins a tie."""
+    if scores.shape[1] > k:
+        floors = np.maximum(floors, np.partition(scores, -k, axis=1)[:, -k])
+    slack = 0 if decimals is None else 10.0**-decimals
+    lowest = np.maximum(floors - slack, np.finfo(np.float64).min)
+    rows, columns = np.divmod(np.flatnonzero(scores >= lowest[:, None]), scores.shape[1])
+    values = scores[rows, columns]
+    if decimals is not None:
+        values, floors = values.round(decimals) + 0.0, floors.round(decimals)
+    tied = values == floors[rows]
+    ties_before = np.cumsum(tied) - tied
+    place_among_ties = ties_before - ties_before[np.searchsorted(rows, rows)]
+    kept = (values > floors[rows]) | (tied & (place_among_ties < k))
+    return rows[kept], columns[kept], values[kept]
+
+
+def best_of_tile(
+    scorer: Scorer, decimals: int | None, allowed: PairFilter | None, k: int
+) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The function that gives fewer than ``2 * k`` items per query, the tile's best ``k`` included.
+
+    Items below a query's ``floor``, if it has one, are left out.
+    """
+
+    def best(queries: pa.Table, items: pa.Table) -> pa.Table:
+        parts = [pa.table({"query": queries["query"][:0], "id": items["id"][:0], "score": np.empty(0)})]
+        if not len(items):
+            return parts[0]
+        items = items.sort_by("id")
+        score = scorer(items)
+        for start in range(0, len(queries), _QUERIES_AT_ONCE):
+            some = queries.slice(start, _QUERIES_AT_ONCE)
+            scores = score(some)
+            if allowed:
+                scores[~allowed(some, items)] = -np.inf
+            floors = np.asarray(some["floor"].fill_null(-np.inf))
+            rows, columns, values = _leaders(scores, floors, k, decimals)
+            found = {"query": some["query"].take(rows), "id": items["id"].take(columns), "score": values}
+            parts.append(pa.table(found))
+        return pa.concat_tables(parts)
+
+    return best

@@ -1,0 +1,101 @@
+"""The two passes of a search, for any way of filing items in cells."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Protocol
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from jobmart.operators.ranking import top_k
+from jobmart.operators.search.kernels import PairFilter, Scorer, best_of_tile
+from jobmart.operators.tiling import Side, tile
+from jobmart.runtime import materialize, parallelism
+
+# Cosines are rounded before they are ranked, so that noise in the last bits decides no tie.
+COSINE_DECIMALS = 6
+
+
+@dataclass(frozen=True)
+class Sizes:
+    """How a search is cut up. No setting changes an exact result."""
+
+    # With no more rows than this on either side, the other is scanned once and no index is built.
+    scan_limit: int = 8_192
+    items_per_cell: int = 2_048
+    items_per_tile: int = 8_192
+    queries_per_tile: int = 2_048
+
+
+class Index(Protocol):
+    """Items filed in cells, and the knowledge of which cells a query has to visit."""
+
+    def entries(self) -> DataFrame:
+        """The items, once per ``cell`` that holds them."""
+
+    def first_probes(self) -> DataFrame:
+        """The queries, once per ``cell`` in which good matches are likely."""
+
+    def further_probes(self, floors: DataFrame) -> DataFrame:
+        """The queries with their ``floor``, once per other ``cell`` that may hold as good a match.
+
+        A query that ``floors`` lacks has not found enough matches yet, and any match will do.
+        """
+
+
+@dataclass(frozen=True)
+class Search:
+    """What to look for: the ``k`` best items that agree in ``within`` and pass ``allowed``."""
+
+    k: int
+    scorer: Scorer
+    decimals: int | None = None
+    within: Sequence[str] = ()
+    allowed: PairFilter | None = None
+    sizes: Sizes = Sizes()
+
+    def is_small(self, rows: DataFrame) -> bool:
+        """Whether one side is so small that scanning the other beats building an index."""
+        return rows.count() <= self.sizes.scan_limit
+
+    def scan(self, queries: DataFrame, items: DataFrame) -> DataFrame:
+        """Search without an index. One side must be small, which makes this linear in the other."""
+        one_cell = ("cell", F.lit(0))
+        return best(self._score(queries.withColumn(*one_cell), items.withColumn(*one_cell)), self.k)
+
+    def run(self, index: Index) -> DataFrame:
+        """Search through an index."""
+        entries = materialize(index.entries())
+        first = self._score(materialize(index.first_probes()), entries)
+        seeds = materialize(best(first.distinct(), self.k))
+        floors = seeds.where(F.col("rank") == self.k).select("query", F.col("score").alias("floor"))
+        further = self._score(materialize(index.further_probes(floors)), entries)
+        return best(seeds.drop("rank").union(further).distinct(), self.k)
+
+    def _score(self, probes: DataFrame, entries: DataFrame) -> DataFrame:
+        """The best few entries for each probe in every tile of its cell."""
+        if "floor" not in probes.columns:
+            probes = probes.withColumn("floor", F.lit(None).cast("double"))
+        probes, entries, keys = tile(
+            Side(probes, "query", self.sizes.queries_per_tile),
+            Side(entries, "id", self.sizes.items_per_tile),
+            [*self.within, "cell"],
+        )
+        # A stated number of tasks keeps Spark from merging tiles, which are light only in bytes.
+        spark = probes.sparkSession
+        tasks = max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        left, right = (
+            side.toDF(*side.columns).repartition(tasks, *keys).groupBy(*keys) for side in (probes, entries)
+        )
+        kernel = best_of_tile(self.scorer, self.decimals, self.allowed, self.k)
+        return left.cogroup(right).applyInArrow(kernel, "query binary, id string, score double")
+
+
+def best(scored: DataFrame, k: int) -> DataFrame:
+    """Rank each query's scored items and keep the first ``k``."""
+    return top_k(scored, ["query"], [F.desc("score"), "id"], k)
+
+
+def query_key(*columns: str) -> Column:
+    """A short ``query`` key that is equal for equal values, so that equal queries are run once."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))

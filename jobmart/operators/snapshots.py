@@ -24,6 +24,11 @@ def snapshots_of(rows: DataFrame) -> list[Snapshot]:
     return sorted(Snapshot(*row) for row in collect_bounded(keys))
 
 
+def days_of(rows: DataFrame) -> list[date]:
+    """The snapshot days that some rows belong to, oldest first."""
+    return sorted(day for (day,) in collect_bounded(rows.select("snapshot_date").distinct()))
+
+
 def last_of_each_day(snapshots: Collection[Snapshot]) -> list[Snapshot]:
     """Each day's snapshot with the greatest hour."""
     return list({snapshot.day: snapshot for snapshot in sorted(snapshots)}.values())

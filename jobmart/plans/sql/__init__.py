@@ -15,7 +15,15 @@ def statement_names() -> list[str]:
     return sorted(name for name in names if not name.startswith("_"))
 
 
+def _text(name: str) -> str:
+    return _FOLDER.joinpath(f"{name}.sql").read_text("utf-8")
+
+
+def with_shared_definitions(select: str) -> str:
+    """A ``SELECT`` that may use the shared definitions, as one self-contained statement."""
+    return f"{_text('_shared')}\nSELECT * FROM (\n{select})"
+
+
 def statement(name: str) -> str:
-    """One self-contained statement that computes a query's result."""
-    shared, body = (_FOLDER.joinpath(f"{file}.sql").read_text("utf-8") for file in ("_shared", name))
-    return f"{shared}\nSELECT * FROM (\n{body})"
+    """The statement that computes a query's result."""
+    return with_shared_definitions(_text(name))

@@ -99,6 +99,12 @@ class PartitionedTable:
         steps = (f"{key}={value}" for key, value in zip(self.keys, partition, strict=True))
         return "/".join([self.root, *steps])
 
+    def partitions(self) -> list[tuple[str, ...]]:
+        """The key values of the stored partitions, the empty ones included, as text."""
+        folders = matching(self.spark, self.folder(["*"] * len(self.keys)))
+        steps = (folder.split("/")[-len(self.keys) :] for folder in folders)
+        return [tuple(step.partition("=")[2] for step in last) for last in steps]
+
     def read(self, partitions: Collection[Sequence] | None = None) -> DataFrame:
         """The whole table, or some partitions of it without listing the others."""
         wanted = [self.root] if partitions is None else map(self.folder, partitions)
@@ -126,6 +132,11 @@ class PartitionedTable:
                 nothing = rows.drop(*self.keys).limit(0)
                 nothing.write.mode("overwrite").format(self.file_format).save(folder)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows beside those already stored."""
+        writer = self.clustered(rows.select(*self.schema.names)).write.mode("append")
+        writer.format(self.file_format).partitionBy(*self.keys).save(self.root)
+
     def without(self, partitions: Collection[Sequence], owner: Column, owners: DataFrame) -> DataFrame:
         """The stored rows of some partitions whose ``owner`` is not in the one-column ``owners``."""
         return self.read(partitions).join(owners, owner == owners[owners.columns[0]], "left_anti")

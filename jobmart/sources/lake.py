@@ -9,12 +9,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.functions.paths import day_of_folder, day_of_path
+from jobmart.functions.paths import day_of_path
 from jobmart.functions.text import parse_integer
 from jobmart.functions.times import Snapshot
 from jobmart.runtime import local_table
 from jobmart.schemas import DAY_KEY, LAKE, LAKE_ROW, SNAPSHOT_KEY, STRING, TABLES, joined
-from jobmart.sources.files import PartitionedTable, exists, matching, stream_parquet
+from jobmart.sources.files import PartitionedTable, exists
 
 _DATED_ROW = joined(LAKE_ROW, DAY_KEY)
 
@@ -31,8 +31,7 @@ class Lake(PartitionedTable):
 
     def snapshots(self) -> list[Snapshot]:
         """The published snapshots, the empty ones included, oldest first."""
-        folders = matching(self.spark, self.folder(("*", "*")))
-        return sorted(Snapshot(day_of_folder(f), int(f.rpartition("=")[2])) for f in folders)
+        return sorted(Snapshot(date.fromisoformat(day), int(hour)) for day, hour in self.partitions())
 
     def rows_of_others(self, sources: DataFrame, snapshots: Collection[Snapshot]) -> DataFrame:
         """The stored rows of some snapshots that do not come from any of ``sources``."""
@@ -42,10 +41,6 @@ class Lake(PartitionedTable):
         """Make some snapshots hold exactly ``rows``; those without any become empty."""
         self.replace(self.clustered(rows), snapshots)
 
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The lake's rows as their files are published."""
-        return stream_parquet(self.spark, self.root, self.schema, max_files_per_batch)
-
 
 class LakeFiles(Protocol):
     """A lake seen as files, from which the mart job picks one snapshot a day."""
