@@ -11,6 +11,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,22 +35,29 @@ class MeanOfTerms:
 
     def __call__(self, term_sets: DataFrame) -> DataFrame:
         # Vectors are added in term order, so that a set gets the same bits in every run.
-        mean = """
-            aggregate(
-                known,
-                array_repeat(0D, array_size(get(known, 0).embedding)),
-                (total, next) -> zip_with(total, next.embedding, (a, b) -> a + b),
-                total -> transform(total, value -> value / array_size(known))
-            )"""
+        known = "sort_array(collect_list(IF(embedding IS NULL, NULL, struct(term, embedding)))).embedding"
+        mean = F.arrow_udf(_mean_vectors, "array<double>")
         return (
             term_sets.select("terms", F.explode_outer("terms").alias("term"))
             .join(self.term_vectors, "term", "left")
             .groupBy("terms")
-            .agg(F.expr("sort_array(collect_list(IF(embedding IS NULL, NULL, struct(term, embedding)))) AS known"))
-            .selectExpr("terms", "array_size(known) AS known_terms", f"{mean} AS embedding")
+            .agg(F.expr(f"{known} AS known"))
+            .select("terms", F.array_size("known").alias("known_terms"), mean("known").alias("embedding"))
         )
 
 
+def _mean_vectors(groups: pa.Array) -> pa.Array:
+    """The mean of each list of equally long vectors; null for an empty list."""
+    counts, vectors = np.asarray(pc.list_value_length(groups)), groups.flatten()
+    if not len(vectors):
+        return pa.nulls(len(groups), pa.list_(pa.float64()))
+    matrix = np.asarray(vectors.flatten(), dtype=np.float64).reshape(len(vectors), -1)
+    filled = counts > 0
+    means = np.add.reduceat(matrix, (np.cumsum(counts) - counts)[filled]) / counts[filled, None]
+    offsets = np.append(0, np.cumsum(filled) * matrix.shape[1]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, means.ravel(), mask=pa.array(~filled))
+
+
 class _Model:
     """An ONNX text model and its tokenizer, loaded once in each Python worker."""
 

@@ -15,7 +15,7 @@ from jobmart.functions.times import Snapshot, day_of_text
 from jobmart.operators.ranking import top_k
 from jobmart.operators.shortlists import CLOSING_DAYS
 from jobmart.operators.snapshots import open_postings
-from jobmart.operators.tiling import Side, tile
+from jobmart.operators.tiling import TILE, Side, tile_by_key
 from jobmart.runtime import materialize
 
 ANYWHERE = ""
@@ -85,8 +85,8 @@ def profile_matches(lake: DataFrame, profiles: DataFrame) -> DataFrame:
     """
     offers = materialize(_offers(lake).select("id", *MARKET, *NEEDS))
     people = seekers(profiles).select("user_id", *MARKET, *LEVELS)
-    people, offers, keys = tile(Side(people, "user_id", _PER_TILE), Side(offers, "id", _PER_TILE), MARKET)
-    return people.join(offers, keys).where(_QUALIFIES).select("user_id", "id")
+    people, offers = tile_by_key(Side(people, "user_id", _PER_TILE), Side(offers, "id", _PER_TILE), MARKET)
+    return people.join(offers, MARKET + TILE).where(_QUALIFIES).select("user_id", "id")
 
 
 def personal_feed(lake: DataFrame, profiles: DataFrame, k: int = 5) -> DataFrame:

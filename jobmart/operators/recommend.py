@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.text import term_set, tokens
@@ -18,7 +18,7 @@ from jobmart.operators.encoders import Encoder
 from jobmart.operators.matching import LEVELS, NEEDS, seekers
 from jobmart.operators.ranking import top_k
 from jobmart.operators.search import kernels
-from jobmart.operators.search.dense import nearest_vectors, with_unit_vector
+from jobmart.operators.search.dense import nearest_vectors
 from jobmart.operators.search.passes import Sizes, query_key
 from jobmart.operators.search.sparse import COSINE, JACCARD, SHARED_TERMS, nearest_lists
 from jobmart.operators.snapshots import as_last_seen
@@ -29,6 +29,10 @@ LIST_LENGTH = 10
 APPROXIMATE = 0.35
 
 
+def _has_terms() -> Column:
+    return F.array_size("terms") > 0
+
+
 def _users(profiles: DataFrame, *conditions: str) -> DataFrame:
     """Users with their ``terms``, and the ``query`` that they share with all who are alike."""
     users = profiles.select("user_id", term_set("skills").alias("terms"), *conditions)
@@ -36,7 +40,7 @@ def _users(profiles: DataFrame, *conditions: str) -> DataFrame:
 
 
 def _queries(users: DataFrame) -> DataFrame:
-    return users.drop("user_id").distinct()
+    return users.where(_has_terms()).drop("user_id").distinct()
 
 
 def _with_terms(postings: DataFrame, *columns: str) -> DataFrame:
@@ -44,7 +48,7 @@ def _with_terms(postings: DataFrame, *columns: str) -> DataFrame:
 
 
 def _first_of_equals(postings: DataFrame, k: int, equal_in: Sequence[str] = ("terms",)) -> DataFrame:
-    return top_k(postings, equal_in, ["id"], k).drop("rank")
+    return top_k(postings.where(_has_terms()), equal_in, ["id"], k).drop("rank")
 
 
 def _lists_of(users: DataFrame, found: DataFrame) -> DataFrame:
@@ -52,11 +56,11 @@ def _lists_of(users: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _embedded(queries: DataFrame, items: DataFrame, encoder: Encoder) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a unit ``vector`` in place of their terms, each set being encoded once."""
+    """Both sides with an ``embedding`` in place of their terms, each set being encoded once."""
     items = materialize(items)
     term_sets = queries.select("terms").union(items.select("terms")).distinct()
     vectors = materialize(encoder(term_sets).select("terms", "embedding"))
-    return tuple(side.join(with_unit_vector(vectors), "terms").drop("terms") for side in (queries, items))
+    return tuple(side.join(vectors, "terms").drop("terms") for side in (queries, items))
 
 
 def by_keyword(
@@ -146,7 +150,7 @@ def similar_postings(postings: DataFrame, k: int = 5, sizes: Sizes = Sizes()) ->
     wanted = k + 1
     per_company = _first_of_equals(described.drop("query"), wanted, ["terms", "company"])
     items = _first_of_equals(per_company, 2 * wanted)
-    queries = described.drop("id").distinct()
+    queries = described.where(_has_terms()).drop("id").distinct()
     found = nearest_lists(queries, items, wanted, JACCARD, allowed=kernels.other_company, sizes=sizes)
     others = (
         described.select("id", "query")

@@ -7,15 +7,16 @@ item of the cell.
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.operators.search.kernels import PairFilter, dense_cosine, matrix
+from jobmart.operators.search.kernels import PairFilter, dense_cosine, unit_rows
 from jobmart.operators.search.passes import COSINE_DECIMALS, Search, Sizes
-from jobmart.runtime import materialize, ship_with_tasks
+from jobmart.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -27,15 +28,9 @@ _FITTING_STEPS = 8
 _ROWS_AT_ONCE = 1_024
 
 
-def with_unit_vector(rows: DataFrame) -> DataFrame:
-    """Replace ``embedding`` by ``vector``, of length one. Rows with none or a zero one are dropped."""
-    length = F.expr("sqrt(aggregate(embedding, 0D, (total, value) -> total + double(value) * value))")
-    return (
-        rows.withColumn("length", length)
-        .where("length > 0")
-        .withColumn("vector", F.expr("transform(embedding, value -> value / length)"))
-        .drop("embedding", "length")
-    )
+def has_direction() -> Column:
+    """Whether there is an ``embedding`` and it is not zero, so that it has a cosine with others."""
+    return F.expr("array_min(embedding) < 0 OR array_max(embedding) > 0")
 
 
 def nearest_vectors(
@@ -48,16 +43,14 @@ def nearest_vectors(
     thoroughness: float = 1.0,
     sizes: Sizes = Sizes(),
 ) -> DataFrame:
-    """The ``k`` items with the greatest cosine to each query; both have a unit-length ``vector``.
+    """The ``k`` items with the greatest cosine to each query, by their ``embedding``.
 
     The search is exact at ``thoroughness`` 1. A smaller value looks only that share of the way into
     the neighbouring cells; scores stay true and lists full, but a few of the best may be missed.
     """
-    search = Search(k, dense_cosine, COSINE_DECIMALS, within, allowed, sizes)
-    queries, items = materialize(queries), materialize(items)
-    if search.is_small(items) or search.is_small(queries):
-        return search.scan(queries, items)
-    return search.run(_CentroidIndex(queries, items, sizes.items_per_cell, thoroughness))
+    search = Search(k, dense_cosine, -1.0, COSINE_DECIMALS, within, allowed, sizes)
+    index = partial(_CentroidIndex, items_per_cell=sizes.items_per_cell, share=thoroughness)
+    return search.run(queries.where(has_direction()), items.where(has_direction()), index)
 
 
 def _nearest_centroid(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -70,8 +63,8 @@ def _fit_centroids(items: DataFrame, items_per_cell: int) -> np.ndarray:
     count = items.count()
     cells = min(math.ceil(count / items_per_cell), _MAX_CELLS)
     wanted = max(cells * _SAMPLE_PER_CELL, 4_096)
-    sampled = items.select("vector").sample(min(1.0, wanted / count), seed=0).limit(2 * wanted)
-    sample = matrix(sampled.toArrow()["vector"])
+    sampled = items.select("embedding").sample(min(1.0, wanted / count), seed=0).limit(2 * wanted)
+    sample = unit_rows(sampled.toArrow()["embedding"])
     centroids = np.random.default_rng(0).permutation(sample)[:cells]
     for _ in range(_FITTING_STEPS):
         sums = np.zeros_like(centroids)
@@ -112,18 +105,18 @@ class _CentroidIndex:
             for at in range(0, len(vectors), _ROWS_AT_ONCE):
                 some = slice(at, at + _ROWS_AT_ONCE)
                 known = np.asarray(floor[some].fill_null(-1.0))
-                in_reach = _cells_in_reach(matrix(vectors[some]), known, centroids.value, share)
+                in_reach = _cells_in_reach(unit_rows(vectors[some]), known, centroids.value, share)
                 offsets = np.append(0, in_reach.sum(1).cumsum()).astype(np.int32)
                 lists.append(pa.ListArray.from_arrays(offsets, in_reach.nonzero()[1]))
             return pa.concat_arrays(lists)
 
-        cells = F.arrow_udf(other_cells, "array<bigint>")("vector", "floor")
+        cells = F.arrow_udf(other_cells, "array<bigint>")("embedding", "floor")
         return self.queries.join(floors, "query", "left").withColumn("cell", F.explode(cells))
 
     def _own_cell(self) -> Column:
         centroids = self.centroids
 
         def own_cell(vectors: pa.Array) -> pa.Array:
-            return pa.array(_nearest_centroid(matrix(vectors), centroids.value))
+            return pa.array(_nearest_centroid(unit_rows(vectors), centroids.value))
 
-        return F.arrow_udf(own_cell, "bigint")("vector")
+        return F.arrow_udf(own_cell, "bigint")("embedding")

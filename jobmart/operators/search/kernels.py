@@ -11,52 +11,70 @@ from jobmart.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Takes a tile's items and returns the function that scores some queries against all of them.
-# A score of minus infinity marks a pair that is no candidate.
 Scorer = Callable[[pa.Table], Callable[[pa.Table], np.ndarray]]
 # Says for each of some queries and each item whether the pair may be returned at all.
 PairFilter = Callable[[pa.Table, pa.Table], np.ndarray]
 
-_QUERIES_AT_ONCE = 128
+_QUERIES_AT_ONCE = 64
+_COMMON_SHARE = 0.1
 
 
-def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long lists as a matrix."""
-    return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
+def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long, non-zero vectors as a matrix whose rows have length one."""
+    matrix = np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
 def dense_cosine(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
-    """Scores unit-length ``vector`` columns."""
-    transposed = matrix(items["vector"]).T
-    return lambda queries: matrix(queries["vector"]) @ transposed
+    """Scores ``embedding`` columns."""
+    transposed = unit_rows(items["embedding"]).T
+    return lambda queries: unit_rows(queries["embedding"]) @ transposed
 
 
 def _lengths(rows: pa.Table) -> np.ndarray:
     return np.asarray(pc.list_value_length(rows["terms"]))
 
 
-def _weights(rows: pa.Table) -> np.ndarray:
-    if "weights" in rows.column_names:
-        return np.asarray(pc.list_flatten(rows["weights"]))
-    return np.ones(_lengths(rows).sum())
+def _entries(rows: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The row, term and weight of every entry. Weights are scaled to length one in each row."""
+    owners = np.repeat(np.arange(len(rows)), _lengths(rows))
+    terms = pc.list_flatten(rows["terms"]).combine_chunks()
+    if "weights" not in rows.column_names:
+        return owners, terms, np.ones(len(owners))
+    weights = np.asarray(pc.list_flatten(rows["weights"]))
+    return owners, terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners]
 
 
 def sparse_product(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
-    """Scores ``terms`` by the sum of the products of their ``weights``, which default to one."""
-    encoded = pc.list_flatten(items["terms"]).combine_chunks().dictionary_encode()
+    """Scores ``terms`` by the cosine of their ``weights``, or without any by the number shared.
+
+    The few terms that many items hold go through one matrix product. For each of the others, only
+    the items that hold it are touched.
+    """
+    holders, terms, weights = _entries(items)
+    encoded = terms.dictionary_encode()
     codes = np.asarray(encoded.indices)
-    by_term = np.argsort(codes, kind="stable")
-    cuts = np.cumsum(np.bincount(codes))[:-1]
-    holders = np.split(np.repeat(np.arange(len(items)), _lengths(items))[by_term], cuts)
-    held_weights = np.split(_weights(items)[by_term], cuts)
+    counts = np.bincount(codes)
+    is_common = counts >= _COMMON_SHARE * len(items)
+    column = np.cumsum(is_common) - 1
+
+    def common_part(rows: np.ndarray, row_codes: np.ndarray, values: np.ndarray, height: int) -> np.ndarray:
+        part, chosen = np.zeros((height, is_common.sum())), is_common[row_codes]
+        part[rows[chosen], column[row_codes[chosen]]] = values[chosen]
+        return part
+
+    common = common_part(holders, codes, weights, len(items)).T
+    by_term, cuts = np.argsort(codes, kind="stable"), np.cumsum(counts)[:-1]
+    holders_of, weights_of = np.split(holders[by_term], cuts), np.split(weights[by_term], cuts)
 
     def score(queries: pa.Table) -> np.ndarray:
-        scores = np.zeros((len(queries), len(items)))
-        owners = np.repeat(np.arange(len(queries)), _lengths(queries)).tolist()
-        found = pc.index_in(pc.list_flatten(queries["terms"]), encoded.dictionary).to_pylist()
-        for row, code, weight in zip(owners, found, _weights(queries).tolist(), strict=True):
-            if code is not None:
-                scores[row][holders[code]] += weight * held_weights[code]
-        scores[scores == 0] = -np.inf
+        rows, query_terms, values = _entries(queries)
+        found = np.asarray(pc.index_in(query_terms, encoded.dictionary).fill_null(-1))
+        rows, found, values = rows[found >= 0], found[found >= 0], values[found >= 0]
+        scores = common_part(rows, found, values, len(queries)) @ common
+        rare = ~is_common[found]
+        for row, code, value in zip(rows[rare].tolist(), found[rare].tolist(), values[rare].tolist(), strict=True):
+            scores[row][holders_of[code]] += value * weights_of[code]
         return scores
 
     return score
@@ -68,7 +86,7 @@ def jaccard(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
 
     def score(queries: pa.Table) -> np.ndarray:
         shared = count_shared(queries)
-        return shared / (_lengths(queries)[:, None] + sizes - np.maximum(shared, 0))
+        return shared / (_lengths(queries)[:, None] + sizes - shared)
 
     return score
 
@@ -91,8 +109,7 @@ def _leaders(scores: np.ndarray, floors: np.ndarray, k: int, decimals: int | Non
     if scores.shape[1] > k:
         floors = np.maximum(floors, np.partition(scores, -k, axis=1)[:, -k])
     slack = 0 if decimals is None else 10.0**-decimals
-    lowest = np.maximum(floors - slack, np.finfo(np.float64).min)
-    rows, columns = np.divmod(np.flatnonzero(scores >= lowest[:, None]), scores.shape[1])
+    rows, columns = np.divmod(np.flatnonzero(scores >= (floors - slack)[:, None]), scores.shape[1])
     values = scores[rows, columns]
     if decimals is not None:
         values, floors = values.round(decimals) + 0.0, floors.round(decimals)
@@ -104,11 +121,11 @@ def _leaders(scores: np.ndarray, floors: np.ndarray, k: int, decimals: int | Non
 
 
 def best_of_tile(
-    scorer: Scorer, decimals: int | None, allowed: PairFilter | None, k: int
+    scorer: Scorer, k: int, least: float, decimals: int | None, allowed: PairFilter | None
 ) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The function that gives fewer than ``2 * k`` items per query, the tile's best ``k`` included.
 
-    Items below a query's ``floor``, if it has one, are left out.
+    Items below ``least``, or below the ``floor`` of a query that has one, are left out.
     """
 
     def best(queries: pa.Table, items: pa.Table) -> pa.Table:
@@ -117,12 +134,15 @@ def best_of_tile(
             return parts[0]
         items = items.sort_by("id")
         score = scorer(items)
+        known_floors = np.full(len(queries), least)
+        if "floor" in queries.column_names:
+            known_floors = np.fmax(known_floors, queries["floor"])
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             some = queries.slice(start, _QUERIES_AT_ONCE)
             scores = score(some)
             if allowed:
                 scores[~allowed(some, items)] = -np.inf
-            floors = np.asarray(some["floor"].fill_null(-np.inf))
+            floors = known_floors[start : start + _QUERIES_AT_ONCE]
             rows, columns, values = _leaders(scores, floors, k, decimals)
             found = {"query": some["query"].take(rows), "id": items["id"].take(columns), "score": values}
             parts.append(pa.table(found))

@@ -1,6 +1,6 @@
 """The two passes of a search, for any way of filing items in cells."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from jobmart.operators.ranking import top_k
 from jobmart.operators.search.kernels import PairFilter, Scorer, best_of_tile
-from jobmart.operators.tiling import Side, tile
-from jobmart.runtime import materialize, parallelism
+from jobmart.operators.tiling import TILE, Side, tile_by_key, tile_evenly
+from jobmart.runtime import materialize, shuffle_tasks
 
 # Cosines are rounded before they are ranked, so that noise in the last bits decides no tie.
 COSINE_DECIMALS = 6
@@ -20,8 +20,9 @@ COSINE_DECIMALS = 6
 class Sizes:
     """How a search is cut up. No setting changes an exact result."""
 
-    # With no more rows than this on either side, the other is scanned once and no index is built.
-    scan_limit: int = 8_192
+    # Comparing a row with this many others costs less than filing it in an index. If either side
+    # has no more rows, the other is simply scanned, in time that is linear in its size.
+    scan_limit: int = 65_536
     items_per_cell: int = 2_048
     items_per_tile: int = 8_192
     queries_per_tile: int = 2_048
@@ -45,49 +46,46 @@ class Index(Protocol):
 
 @dataclass(frozen=True)
 class Search:
-    """What to look for: the ``k`` best items that agree in ``within`` and pass ``allowed``."""
+    """What to look for: the ``k`` best items that score at least ``least``.
+
+    Only items that agree with the query in the columns ``within`` and pass ``allowed`` compete.
+    """
 
     k: int
     scorer: Scorer
+    least: float
     decimals: int | None = None
     within: Sequence[str] = ()
     allowed: PairFilter | None = None
     sizes: Sizes = Sizes()
 
-    def is_small(self, rows: DataFrame) -> bool:
-        """Whether one side is so small that scanning the other beats building an index."""
-        return rows.count() <= self.sizes.scan_limit
+    def run(self, queries: DataFrame, items: DataFrame, index: Callable[[DataFrame, DataFrame], Index]) -> DataFrame:
+        """Search the items for the queries, through an ``index`` of the two unless one is small."""
+        queries, items = materialize(queries), materialize(items)
+        counts = queries.count(), items.count()
+        if min(counts) <= self.sizes.scan_limit:
+            return best(self._score(*tile_evenly(*self._sides(queries, items), *counts), self.within), self.k)
+        return self._two_passes(index(queries, items))
+
+    def _two_passes(self, index: Index) -> DataFrame:
+        entries, keys = materialize(index.entries()), [*self.within, "cell"]
 
-    def scan(self, queries: DataFrame, items: DataFrame) -> DataFrame:
-        """Search without an index. One side must be small, which makes this linear in the other."""
-        one_cell = ("cell", F.lit(0))
-        return best(self._score(queries.withColumn(*one_cell), items.withColumn(*one_cell)), self.k)
+        def visit(probes: DataFrame) -> DataFrame:
+            return self._score(*tile_by_key(*self._sides(materialize(probes), entries), keys), keys)
 
-    def run(self, index: Index) -> DataFrame:
-        """Search through an index."""
-        entries = materialize(index.entries())
-        first = self._score(materialize(index.first_probes()), entries)
-        seeds = materialize(best(first.distinct(), self.k))
+        seeds = materialize(best(visit(index.first_probes()).distinct(), self.k))
         floors = seeds.where(F.col("rank") == self.k).select("query", F.col("score").alias("floor"))
-        further = self._score(materialize(index.further_probes(floors)), entries)
-        return best(seeds.drop("rank").union(further).distinct(), self.k)
-
-    def _score(self, probes: DataFrame, entries: DataFrame) -> DataFrame:
-        """The best few entries for each probe in every tile of its cell."""
-        if "floor" not in probes.columns:
-            probes = probes.withColumn("floor", F.lit(None).cast("double"))
-        probes, entries, keys = tile(
-            Side(probes, "query", self.sizes.queries_per_tile),
-            Side(entries, "id", self.sizes.items_per_tile),
-            [*self.within, "cell"],
-        )
+        return best(seeds.drop("rank").union(visit(index.further_probes(floors))).distinct(), self.k)
+
+    def _sides(self, queries: DataFrame, items: DataFrame) -> tuple[Side, Side]:
+        return Side(queries, "query", self.sizes.queries_per_tile), Side(items, "id", self.sizes.items_per_tile)
+
+    def _score(self, queries: DataFrame, items: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The best few items for each query in every tile."""
         # A stated number of tasks keeps Spark from merging tiles, which are light only in bytes.
-        spark = probes.sparkSession
-        tasks = max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-        left, right = (
-            side.toDF(*side.columns).repartition(tasks, *keys).groupBy(*keys) for side in (probes, entries)
-        )
-        kernel = best_of_tile(self.scorer, self.decimals, self.allowed, self.k)
+        tasks = shuffle_tasks(queries.sparkSession)
+        left, right = (side.repartition(tasks, *keys, *TILE).groupBy(*keys, *TILE) for side in (queries, items))
+        kernel = best_of_tile(self.scorer, self.k, self.least, self.decimals, self.allowed)
         return left.cogroup(right).applyInArrow(kernel, "query binary, id string, score double")
 
 

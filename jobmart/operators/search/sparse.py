@@ -7,7 +7,9 @@ small, are mostly passed over. This is prefix filtering (Bayardo et al., "Scalin
 Similarity Search", 2007) with a threshold of each query's own.
 """
 
+import sys
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,14 +33,15 @@ class Measure:
     """
 
     scorer: kernels.Scorer
+    least: float
     decimals: int | None
     reach: str
     bound: str
 
 
-SHARED_TERMS = Measure(kernels.sparse_product, None, "rest", "least(reach, item_reach)")
-JACCARD = Measure(kernels.jaccard, None, "rest / whole", "1 / (1 / reach + 1 / item_reach - 1)")
-COSINE = Measure(kernels.sparse_product, COSINE_DECIMALS, "rest", "sqrt(reach * item_reach)")
+SHARED_TERMS = Measure(kernels.sparse_product, 1.0, None, "rest", "least(reach, item_reach)")
+JACCARD = Measure(kernels.jaccard, sys.float_info.min, None, "rest / whole", "1 / (1 / reach + 1 / item_reach - 1)")
+COSINE = Measure(kernels.sparse_product, 10.0**-COSINE_DECIMALS, COSINE_DECIMALS, "rest / whole", "sqrt(reach * item_reach)")
 
 
 def nearest_lists(
@@ -52,16 +55,11 @@ def nearest_lists(
 ) -> DataFrame:
     """The ``k`` items most similar to each query, among those that score above zero.
 
-    Both sides have distinct ``terms``. For ``COSINE`` they also have positive ``weights`` of length
-    one in all.
+    Both sides have at least one of their distinct ``terms``, and for ``COSINE`` their positive ``weights``.
     """
-    search = Search(k, measure.scorer, measure.decimals, (), allowed, sizes)
-    queries, items = (materialize(side).where(F.array_size("terms") > 0) for side in (queries, items))
-    if search.is_small(items) or search.is_small(queries):
-        found = search.scan(queries, items)
-    else:
-        found = search.run(_TermIndex(queries, items, measure, k, sizes.items_per_cell))
-    return found.where("score > 0")
+    search = Search(k, measure.scorer, measure.least, measure.decimals, (), allowed, sizes)
+    index = partial(_TermIndex, measure=measure, k=k, per_cell=sizes.items_per_cell)
+    return search.run(queries, items, index)
 
 
 def _term_rows(lists: DataFrame, key: str) -> DataFrame:

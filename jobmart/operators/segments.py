@@ -1,6 +1,7 @@
 """Dividing the market into segments of postings that ask for similar things."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.text import term_set
 from jobmart.operators.encoders import Encoder
-from jobmart.operators.search.dense import with_unit_vector
+from jobmart.operators.search.dense import has_direction
 from jobmart.runtime import materialize
 
 
@@ -19,9 +20,10 @@ def posting_segments(postings: DataFrame, encoder: Encoder, segments: int = 12,
     """
     described = materialize(postings.select("id", term_set("job_name").alias("terms")))
     weights = described.groupBy("terms").agg(F.count("*").cast("double").alias("weight"))
-    points = materialize(
-        with_unit_vector(encoder(weights.select("terms")).select("terms", "embedding")).join(weights, "terms")
-    ).withColumn("features", array_to_vector("vector"))
+    encoded = materialize(encoder(weights.select("terms")).join(weights, "terms")).where(has_direction())
+    points = Normalizer(inputCol="mean", outputCol="features").transform(
+        encoded.select("terms", "weight", array_to_vector("embedding").alias("mean"))
+    ).drop("mean")
     if points.isEmpty():
         return described.limit(0).selectExpr("id", "0 AS segment", "0D AS distance")
 
@@ -30,7 +32,7 @@ def posting_segments(postings: DataFrame, encoder: Encoder, segments: int = 12,
     # The model's centres are the means of the assignment before the last, so they are taken anew.
     mean = vector_to_array(Summarizer.mean(F.col("features"), F.col("weight")))
     means = assigned.groupBy("segment").agg(mean.alias("mean"))
-    distances = assigned.join(F.broadcast(means), "segment").selectExpr(
+    distances = assigned.join(F.broadcast(means), "segment").withColumn("vector", vector_to_array("features")).selectExpr(
         "terms",
         "segment",
         "sqrt(aggregate(zip_with(vector, mean, (a, b) -> a - b), 0D, (total, d) -> total + d * d)) AS distance",

@@ -20,7 +20,7 @@ def inverse_frequencies(postings: DataFrame) -> DataFrame:
 
 
 def weigh(documents: DataFrame, key: str, idf: DataFrame) -> DataFrame:
-    """Per ``key``, its distinct ``terms`` and their ``weights``, scaled to length one.
+    """Per ``key``, its distinct ``terms`` and their ``weights``.
 
     A term weighs its ``idf`` times the number of times that it occurs in ``terms``. Terms without
     an ``idf`` are ignored, and a document that has no others gives no row.
@@ -32,6 +32,5 @@ def weigh(documents: DataFrame, key: str, idf: DataFrame) -> DataFrame:
         .join(idf, "term")
         .groupBy(key)
         .agg(F.expr("sort_array(collect_list(struct(term, uses * idf AS weight))) AS entries"))
-        .withColumn("length", F.expr("sqrt(aggregate(entries.weight, 0D, (total, w) -> total + w * w))"))
-        .selectExpr(key, "entries.term AS terms", "transform(entries.weight, w -> w / length) AS weights")
+        .selectExpr(key, "entries.term AS terms", "entries.weight AS weights")
     )

@@ -1,4 +1,10 @@
-"""Bounding the work of any one task when both sides of a join are heavy on the same key."""
+"""Bounding the work of any one task when both sides of a join are heavy on the same key.
+
+Each key is cut into a grid of tiles. A row of the left side picks a lane and is sent to every
+piece, and a row of the right side picks a piece and is sent to every lane, so two rows with equal
+keys meet in exactly one tile. Spark's own skew handling goes by input size, and misses a key whose
+few megabytes stand for billions of comparisons.
+"""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -6,6 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.runtime import materialize
+
+TILE = ["lane", "piece"]
+
 
 class Side(NamedTuple):
     """One side of a join: its rows, the column that tells them apart, and how many a tile takes."""
@@ -15,24 +25,34 @@ class Side(NamedTuple):
     per_tile: int
 
 
-def tile(left: Side, right: Side, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Cut every key into a grid of tiles, and return both sides with the columns that name a tile.
+def tile_by_key(left: Side, right: Side, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides with their ``TILE``, on a grid that fits each key. Keys that one lacks are dropped.
 
-    Two rows with equal keys meet in exactly one tile. Spark's own skew handling goes by input
-    size, and so misses a key whose few megabytes stand for billions of comparisons. Keys that one
-    side lacks are dropped. Both sides are read twice and should be cheap to read.
+    Both sides are read twice and should be cheap to read.
     """
 
     def cuts(side: Side, name: str) -> DataFrame:
-        return side.rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {side.per_tile}) AS {name}s"))
+        return side.rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {side.per_tile}) AS {name}"))
+
+    grid = materialize(cuts(left, "lanes").join(cuts(right, "pieces"), list(keys)))
+    return _placed(*(side._replace(rows=side.rows.join(grid, list(keys))) for side in (left, right)))
+
+
+def tile_evenly(left: Side, right: Side, left_count: int, right_count: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with their ``TILE``, on one grid that fits their known numbers of rows."""
+    grid = {
+        "lanes": F.lit(left_count // left.per_tile + 1),
+        "pieces": F.lit(right_count // right.per_tile + 1),
+    }
+    return _placed(*(side._replace(rows=side.rows.withColumns(grid)) for side in (left, right)))
 
-    grid = cuts(left, "lane").join(cuts(right, "piece"), list(keys))
 
-    def placed(side: Side, own: str, other: str) -> DataFrame:
-        return side.rows.join(grid, list(keys)).selectExpr(
-            *side.rows.columns,
+def _placed(left: Side, right: Side) -> tuple[DataFrame, DataFrame]:
+    def place(side: Side, own: str, other: str) -> DataFrame:
+        return side.rows.selectExpr(
+            "* EXCEPT (lanes, pieces)",
             f"pmod(xxhash64({side.identity}), {own}s) AS {own}",
             f"explode(sequence(0L, {other}s - 1)) AS {other}",
         )
 
-    return placed(left, "lane", "piece"), placed(right, "piece", "lane"), [*keys, "lane", "piece"]
+    return place(left, "lane", "piece"), place(right, "piece", "lane")

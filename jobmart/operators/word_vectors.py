@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from jobmart.functions.text import term_set
 from jobmart.operators.ranking import top_k
-from jobmart.operators.search.dense import nearest_vectors, with_unit_vector
+from jobmart.operators.search.dense import nearest_vectors
 from jobmart.operators.search.passes import query_key
 from jobmart.runtime import local_table, materialize, parallelism
 from jobmart.schemas import STRING, record
@@ -65,8 +65,8 @@ def learn_term_vectors(
 
 def nearest_terms(term_vectors: DataFrame, k: int = 5) -> DataFrame:
     """For each term, the ``k`` other terms whose vectors have the greatest cosine with its own."""
-    vectors = with_unit_vector(term_vectors).withColumn("query", query_key("term"))
-    found = nearest_vectors(vectors.select("query", "vector"), vectors.selectExpr("term AS id", "vector"), k + 1)
+    vectors = term_vectors.withColumn("query", query_key("term"))
+    found = nearest_vectors(vectors.select("query", "embedding"), vectors.selectExpr("term AS id", "embedding"), k + 1)
     others = (
         vectors.select("query", "term")
         .join(found.selectExpr("query", "id AS neighbour", "score AS similarity"), "query")

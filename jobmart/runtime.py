@@ -4,6 +4,7 @@ import sys
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -14,6 +15,14 @@ from pyspark.sql.types import StructType
 # Ten years of hourly snapshots. Lists of days or snapshots are collected under this bound.
 CALENDAR_LIMIT = 10 * 366 * 24
 
+_BYTES_PER_CORE = 16 * 2**20
+
+
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that serves a path, and the path as Hadoop's own object."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -35,11 +44,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into shared storage, where they outlive any executor."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    """Compute rows once into shared storage, where they outlive any executor.
+
+    They are written as a table, so Spark knows their true size when it plans a join with them and
+    reads only the columns needed. The table is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "intermediate")
+    rows.write.parquet(path)
+    file_system, hadoop_path = resolve(spark, path)
+    file_system.deleteOnExit(hadoop_path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def collect_bounded(rows: DataFrame, limit: int = CALENDAR_LIMIT) -> list[Row]:
@@ -61,15 +76,23 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks to cut heavy work into: the session's setting, but at least one per core."""
+    return max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle rows ahead of heavy per-row work, but only if they come from too few files.
+    """Deal rows out to all cores ahead of heavy per-row work, if they come from a few small files.
 
-    Input with at least one file per core, which is all large input, is returned as it is.
+    Larger input is already split among the cores, and is returned without a shuffle.
     """
-    cores = parallelism(rows.sparkSession)
-    if rows.isStreaming or len(rows.inputFiles()) >= cores:
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    cores = parallelism(spark)
+    if not 0 < len(paths) < cores:
         return rows
-    return rows.repartition(cores, *keys)
+    located = (resolve(spark, unquote(path)) for path in paths)
+    size = sum(file_system.getFileStatus(path).getLen() for file_system, path in located)
+    return rows.repartition(cores, *keys) if size < cores * _BYTES_PER_CORE else rows
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -6,41 +6,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobmart.runtime import local_table
-
-
-def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+from jobmart.runtime import local_table, resolve
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.exists(hadoop_path)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether there is a folder at a path."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.isDirectory(hadoop_path)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob."""
-    file_system, hadoop_path = _resolve(spark, pattern)
+    file_system, hadoop_path = resolve(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     file_system.create(hadoop_path, True).close()
 
 
 def _some_data_file(spark: SparkSession, folder: str) -> str | None:
     """The name of one data file in a folder. Every write gives its files new names."""
-    file_system, hadoop_path = _resolve(spark, f"{folder}/part-*")
+    file_system, hadoop_path = resolve(spark, f"{folder}/part-*")
     statuses = file_system.globStatus(hadoop_path)
     return statuses[0].getPath().getName() if statuses else None
 
