@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobmart.functions.text import as_column, pieces
+from jobmart.functions.text import pieces
 
 # The short name of each Korean province and metropolitan city, and the name shown to users.
 PROVINCES = {
@@ -60,9 +60,6 @@ def clean_location(location: Column | str, names: Mapping[str, str] = PROVINCES)
 
     Empty text becomes null. Text without any level is kept, with its separators decoded.
     """
-    location = as_column(location)
     parts = levels(location)
-    shown = F.concat_ws(
-        " ", display_name(F.get(parts, 0), names), F.slice(parts, 2, F.array_size(parts))
-    )
-    return F.when(F.array_size(parts) > 0, shown).when(location != "", decode_separators(location))
+    shown = F.concat_ws(" ", display_name(F.get(parts, 0), names), F.slice(parts, 2, F.array_size(parts)))
+    return F.coalesce(*(F.nullif(text, F.lit("")) for text in (shown, decode_separators(location))))

@@ -35,7 +35,7 @@ def split_list(text: Column | str) -> Column:
     ASCII white space beside a comma goes. Empty entries, repeats and outer padding stay.
     """
     # ``split`` compiles a pattern anew for every row, unless it is a single character.
-    return F.split(F.regexp_replace(text, r"\s*,\s*", ","), ",")
+    return F.split(F.regexp_replace(text, r",\s++|\s++,\s*+", ","), ",")
 
 
 def named_entries(text: Column | str) -> Column:
@@ -45,7 +45,7 @@ def named_entries(text: Column | str) -> Column:
 
 def entry_count(text: Column | str) -> Column:
     """How many entries ``split_list`` gives, without building them."""
-    return (F.regexp_count(text, F.lit(",")) + 1).cast("long")
+    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(","))) + 1).cast("long")
 
 
 def terms(text: Column | str) -> Column:

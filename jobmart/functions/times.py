@@ -29,6 +29,11 @@ class Snapshot(NamedTuple):
     day: date
     hour: int
 
+    @property
+    def number(self) -> int:
+        """The value that ``snapshot_number`` gives for this snapshot's rows."""
+        return (self.day - date(1970, 1, 1)).days * 24 + self.hour
+
     @classmethod
     def at(cls, instant: datetime, zone: str = SEOUL) -> "Snapshot":
         """The snapshot that an instant falls in."""

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.operators.mart import listed_postings
+from jobmart.operators.mart import snapshot_listing
 from jobmart.operators.matching import personal_feed
 from jobmart.operators.panels import dashboard_panels
 from jobmart.operators.sketches import JOB_SKETCHES, daily_job_sketches
-from jobmart.operators.snapshots import days_of, newest_snapshot, snapshot_rows
+from jobmart.operators.snapshots import days_of, newest_snapshot
 from jobmart.schemas import DAY_KEY
 from jobmart.sources.files import PartitionedTable, replace_table
 
@@ -23,7 +23,7 @@ def publish_dashboard(lake: DataFrame, path: str, day: date | None = None) -> Da
     snapshot = newest_snapshot(lake, day)
     if day and not snapshot:
         raise LookupError(f"The lake has no snapshot of {day}")
-    panels = dashboard_panels(listed_postings(snapshot_rows(lake, snapshot)))
+    panels = dashboard_panels(snapshot_listing(lake, snapshot))
     by_job = panels.hint("rebalance", "panel", "job").sortWithinPartitions("panel", "job")
     return replace_table(by_job, path, "panel")
 

@@ -12,6 +12,7 @@ from jobmart.functions.text import entry_count, split_list, trim
 from jobmart.functions.times import day_of_text, parse_time
 from jobmart.operators.flatten import CategoryFilter, unnest_postings
 from jobmart.operators.mart import has_all_lists
+from jobmart.runtime import spread
 from jobmart.schemas import LIST_COLUMNS, SNAPSHOT_KEY
 
 SNAPSHOT = SNAPSHOT_KEY.names
@@ -92,7 +93,8 @@ def lake_quality_report(lake: DataFrame) -> DataFrame:
         "expired_rows": deadline < F.col("snapshot_date"),
     }
     per_id = (
-        lake.withColumns({"fingerprint": fingerprint, "deadline": day_of_text("expiration_date")})
+        spread(lake, "id")
+        .withColumns({"fingerprint": fingerprint, "deadline": day_of_text("expiration_date")})
         .groupBy(*SNAPSHOT, "id")
         .agg(
             F.count("*").alias("copies"),
@@ -112,7 +114,8 @@ def mart_fanout_audit(lake: DataFrame) -> DataFrame:
     """Per snapshot, the rows and postings that its mart would have, without building it."""
     keywords, jobs, places = map(entry_count, LIST_COLUMNS)
     per_id = (
-        lake.withColumn("fanout", F.coalesce(keywords * jobs * places, F.lit(0)))
+        spread(lake, "id")
+        .withColumn("fanout", F.coalesce(keywords * jobs * places, F.lit(0)))
         .groupBy(*SNAPSHOT, "id")
         .agg(F.count("*").alias("copies"), F.sum("fanout").alias("total"), F.max("fanout").alias("widest"))
     )

@@ -43,17 +43,16 @@ def postings_by_region(listing: DataFrame) -> DataFrame:
     )
 
 
+def _with_share(labelled: DataFrame, wholes: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    """Postings per key and label, and their ``share`` of the key's postings in ``wholes``."""
+    totals = wholes.groupBy(*keys).agg(F.count_distinct("id").alias("total"))
+    counts = labelled.groupBy(*keys, label).agg(distinct_postings())
+    return counts.join(totals, list(keys)).selectExpr(*keys, label, "postings", "postings / total AS share")
+
+
 def postings_by_category(listing: DataFrame, column: str) -> DataFrame:
     """Postings per value of a column, null included, and their ``share`` of the day's postings."""
-    counts = listing.groupingSets([[DAY, column], [DAY]], DAY, column).agg(
-        (F.grouping(column) == 1).alias("is_total"), distinct_postings()
-    )
-    totals = counts.where("is_total").select(DAY, F.col("postings").alias("day_total"))
-    return (
-        counts.where("NOT is_total")
-        .join(totals, DAY)
-        .selectExpr(DAY, column, "postings", "postings / day_total AS share")
-    )
+    return _with_share(listing, listing, [DAY], column)
 
 
 def postings_by_education(listing: DataFrame) -> DataFrame:
@@ -97,20 +96,10 @@ def industry_trend(listing: DataFrame, grains: Sequence[str] = ("day", "week", "
 
 def benefits_by_job(listing: DataFrame, benefit_column: str = "keyword") -> DataFrame:
     """Postings per job and benefit, and their ``share`` of all the job's postings."""
-    # Every row also counts under the empty benefit, which gives the job's total in the same pass.
-    benefits = F.array_append(named_entries(benefit_column), "")
-    counts = (
-        listing.select(DAY, "id", benefits.alias("benefits"), F.explode(named_entries("job_name")))
-        .select(DAY, "id", F.col("col").alias("job_name"), F.explode_outer("benefits").alias("benefit"))
-        .groupBy(DAY, "job_name", "benefit")
-        .agg(distinct_postings())
-    )
-    totals = counts.where("benefit = ''").selectExpr(DAY, "job_name", "postings AS job_total")
-    return (
-        counts.where("benefit <> ''")
-        .join(totals, [DAY, "job_name"])
-        .selectExpr(DAY, "job_name", "benefit", "postings", "postings / job_total AS share")
+    jobs = listing.select(DAY, "id", named_entries(benefit_column).alias("benefits"), "job_name").withColumn(
+        "job_name", F.explode(named_entries("job_name"))
     )
+    return _with_share(jobs.withColumn("benefit", F.explode("benefits")), jobs, [DAY, "job_name"], "benefit")
 
 
 def benefit_matrix(benefits: DataFrame, columns: Sequence[str]) -> DataFrame:

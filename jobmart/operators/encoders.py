@@ -6,7 +6,6 @@ An encoder is any function from a DataFrame of distinct, sorted ``terms`` to one
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import batched
 
 import numpy as np
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.text import term_set
-from jobmart.runtime import materialize, parallelism, ship_with_tasks
+from jobmart.runtime import materialize, ship_with_tasks, shuffle_tasks
 
 ship_with_tasks(__name__)
 
@@ -59,27 +58,18 @@ def _mean_vectors(groups: pa.Array) -> pa.Array:
 
 
 class _Model:
-    """An ONNX text model and its tokenizer, loaded once in each Python worker."""
+    """An ONNX text model and its tokenizer, ready to run."""
 
-    def __init__(self, network: bytes, tokenizer_json: str, max_tokens: int):
-        self.network, self.tokenizer_json, self.max_tokens = network, tokenizer_json, max_tokens
-
-    @cached_property
-    def session(self):
+    def __init__(self, network: bytes, tokenizer_json: bytes, max_tokens: int):
         import onnxruntime
+        from tokenizers import Tokenizer
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        return onnxruntime.InferenceSession(self.network, options, ["CPUExecutionProvider"])
-
-    @cached_property
-    def tokenizer(self):
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(self.tokenizer_json)
-        tokenizer.no_padding()
-        tokenizer.enable_truncation(self.max_tokens)
-        return tokenizer
+        self.session = onnxruntime.InferenceSession(network, options, ["CPUExecutionProvider"])
+        self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
+        self.tokenizer.no_padding()
+        self.tokenizer.enable_truncation(max_tokens)
 
     def encode(self, texts: list[str]) -> list[np.ndarray | None]:
         """The mean output over all tokens of each text. Long texts are read window by window."""
@@ -117,20 +107,21 @@ class LanguageModel:
     """
 
     def __init__(self, spark: SparkSession, model_dir: str, max_tokens: int = 512):
-        network, tokenizer = (_read_file(spark, f"{model_dir}/{name}") for name in ("model.onnx", "tokenizer.json"))
-        self._model = spark.sparkContext.broadcast(_Model(network, tokenizer.decode(), max_tokens))
+        contents = (_read_file(spark, f"{model_dir}/{name}") for name in ("model.onnx", "tokenizer.json"))
+        self._parts = spark.sparkContext.broadcast((*contents, max_tokens))
 
     def __call__(self, term_sets: DataFrame) -> DataFrame:
-        model = self._model
+        parts = self._parts
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            model = _Model(*parts.value)
             for batch in batches:
-                vectors = model.value.encode([", ".join(terms) for terms in batch["terms"].to_pylist()])
+                vectors = model.encode([", ".join(terms) for terms in batch["terms"].to_pylist()])
                 yield batch.append_column("embedding", pa.array(vectors, pa.list_(pa.float64())))
 
         return (
             term_sets.select("terms")
-            .repartition(parallelism(term_sets.sparkSession))
+            .repartition(shuffle_tasks(term_sets.sparkSession))
             .mapInArrow(encode, "terms array<string>, embedding array<double>")
             .selectExpr("terms", "array_size(terms) AS known_terms", "embedding")
         )

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.times import day_of_snapshot, day_of_text, hour_of_snapshot, snapshot_number
 from jobmart.operators.ranking import top_k
-from jobmart.operators.snapshots import as_last_seen, greatest, snapshot_calendar
+from jobmart.operators.snapshots import as_last_seen, greatest, with_neighbours
+from jobmart.runtime import spread
 from jobmart.schemas import DATE, LONG, STRING, record
 
 TRACKED = ("title", "job_name", "location_name", "salary_name", "expiration_date")
@@ -23,7 +24,7 @@ POSTING_STATE = record(
 
 
 def _sightings(lake: DataFrame, tracked: Sequence[str]) -> DataFrame:
-    return lake.groupBy("id", snapshot_number().alias("snapshot")).agg(*greatest(*tracked))
+    return spread(lake, "id").groupBy("id", snapshot_number().alias("snapshot")).agg(*greatest(*tracked))
 
 
 def _in_time() -> Window:
@@ -80,10 +81,9 @@ def snapshot_changes(lake: DataFrame, tracked: Sequence[str] = TRACKED) -> DataF
             }
         )
         .withColumn("edits", F.expr(f"concat_ws(',', {edits})"))
-        .join(F.broadcast(snapshot_calendar(lake)), "snapshot")
     )
     # A sighting reports on its own snapshot, and on the next one if it is missing from that.
-    changes = compared.selectExpr(
+    changes = with_neighbours(compared, lake).selectExpr(
         "id",
         """stack(2,
             snapshot,
@@ -107,9 +107,7 @@ def snapshot_changes(lake: DataFrame, tracked: Sequence[str] = TRACKED) -> DataF
 
 def posting_lifetimes(lake: DataFrame) -> DataFrame:
     """Each posting from its first to its last sighting, and whether it closed before its deadline."""
-    sightings = lake.select("id", "expiration_date", snapshot_number().alias("snapshot")).join(
-        F.broadcast(snapshot_calendar(lake)), "snapshot"
-    )
+    sightings = with_neighbours(spread(lake, "id").withColumn("snapshot", snapshot_number()), lake)
     # Both sets have at most one element per snapshot.
     postings = sightings.groupBy("id").agg(
         F.collect_set("snapshot").alias("seen"),

@@ -8,7 +8,7 @@ from jobmart.functions.text import blank_to_null, terms
 from jobmart.functions.times import day_of_text
 from jobmart.operators.ranking import with_quantiles
 from jobmart.operators.snapshots import all_postings, open_postings
-from jobmart.runtime import materialize
+from jobmart.runtime import materialize, spread
 
 
 def job_term() -> Column:
@@ -21,7 +21,7 @@ def daily_terms(lake: DataFrame) -> DataFrame:
 
     A day's snapshots are nearly equal, so they are collapsed before their lists are taken apart.
     """
-    lists = lake.select("snapshot_date", "id", "job_name").distinct()
+    lists = spread(lake, "id").select("snapshot_date", "id", "job_name").distinct()
     return lists.select("snapshot_date", "id", job_term())
 
 

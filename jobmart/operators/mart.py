@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.locations import clean_location
 from jobmart.functions.text import split_list
-from jobmart.functions.times import SEOUL, day_of_text
-from jobmart.operators.snapshots import daily_rows
+from jobmart.functions.times import SEOUL, Snapshot, day_of_text
+from jobmart.operators.snapshots import daily_rows, snapshot_rows
+from jobmart.runtime import shuffle_tasks, spread
 from jobmart.schemas import DATE_COLUMNS, LIST_COLUMNS, MART
 
 
@@ -56,7 +57,16 @@ def listed_postings(lake: DataFrame, zone: str = SEOUL) -> DataFrame:
 
 def daily_listing(lake: DataFrame, zone: str = SEOUL) -> DataFrame:
     """``listed_postings`` for the last snapshot of each day."""
-    return listed_postings(daily_rows(lake), zone)
+    return listed_postings(spread(daily_rows(lake), "id"), zone)
+
+
+def snapshot_listing(lake: DataFrame, snapshot: Snapshot | None = None, zone: str = SEOUL) -> DataFrame:
+    """``listed_postings`` for one snapshot, by default the newest.
+
+    One snapshot may lie in a corner of the lake's files, so it is dealt out to all tasks.
+    """
+    rows = snapshot_rows(lake, snapshot).repartition(shuffle_tasks(lake.sparkSession))
+    return listed_postings(rows, zone)
 
 
 def listing_of_mart(mart: DataFrame) -> DataFrame:

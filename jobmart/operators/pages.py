@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from jobmart.functions import payloads
 from jobmart.functions.times import SEOUL, snapshot_keys
-from jobmart.runtime import ship_with_tasks
+from jobmart.runtime import ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
@@ -135,7 +135,7 @@ def collection_completeness(pages: DataFrame) -> DataFrame:
         payloads.posting_texts("jobs"), lambda text: payloads.parse_posting(text, "id")["id"]
     )
     distinct_pages = (
-        parse_pages(pages)
+        parse_pages(spread(pages, "run_id"))
         .select(*PAGE_KEY, _first_page_total().alias("total"), page_ids.alias("ids"))
         .distinct()
     )
@@ -172,7 +172,7 @@ def field_profile(pages: DataFrame, zone: str = SEOUL) -> DataFrame:
     has to be walked, to any depth, for its fields.
     """
     keys = snapshot_keys("snapshot_ts", zone)
-    answered = pages.where(F.col("status") == 200).dropDuplicates(PAGE_KEY).withColumns(keys)
+    answered = spread(pages, *PAGE_KEY).where("status = 200").dropDuplicates(PAGE_KEY).withColumns(keys)
     postings = parse_pages(answered).select(
         *keys, F.explode(payloads.posting_texts("jobs")).alias("posting")
     )

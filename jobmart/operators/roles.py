@@ -35,11 +35,10 @@ def infer_main_role(postings: DataFrame) -> DataFrame:
         "id", "listed_role", f"stack(2, {_TITLE_WEIGHT}, title, 1, description) AS (weight, words)"
     ).selectExpr("id", "listed_role", "weight", "explode_outer(words) AS word")
 
-    counts = materialize(
-        words.dropna().groupBy("weight", "word", F.col("listed_role").alias("role")).agg(F.count("*").alias("uses"))
-    )
+    labelled = words.dropna().withColumnRenamed("listed_role", "role")
+    counts = labelled.groupBy("weight", "word", "role").agg(F.count("*").alias("uses"))
     totals = counts.groupBy("weight", "word").agg(F.sum("uses").alias("total"))
-    model = counts.join(totals, ["weight", "word"]).where(f"uses >= {_MIN_SHARE} * (total - 1)")
+    model = materialize(counts.join(totals, ["weight", "word"]).where(f"uses >= {_MIN_SHARE} * (total - 1)"))
 
     voted = (
         words.join(model, ["weight", "word"])

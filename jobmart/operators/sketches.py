@@ -6,6 +6,7 @@ from pyspark.sql.types import BinaryType
 
 from jobmart.functions.times import period_start
 from jobmart.operators.market import daily_terms, job_term
+from jobmart.runtime import spread
 from jobmart.schemas import DATE, STRING, record
 
 JOB_SKETCHES = record(term=STRING, sketch=BinaryType(), snapshot_date=DATE)
@@ -39,7 +40,8 @@ def estimate_postings(sketches: DataFrame) -> DataFrame:
 def view_percentiles(lake: DataFrame) -> DataFrame:
     """Per day and job, the median and upper percentiles of its postings' views."""
     views = (
-        lake.where(F.col("read_cnt").isNotNull())
+        spread(lake, "id")
+        .where(F.col("read_cnt").isNotNull())
         .groupBy("snapshot_date", "id", "job_name")
         .agg(F.max("read_cnt").alias("views"))
         .select("snapshot_date", "id", "views", job_term())

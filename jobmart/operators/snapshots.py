@@ -10,12 +10,13 @@ from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions import paths
 from jobmart.functions.times import Snapshot, snapshot_number
-from jobmart.runtime import collect_bounded
+from jobmart.runtime import collect_bounded, local_table
+from jobmart.schemas import LONG, record
 
 
 def snapshots_of(rows: DataFrame) -> list[Snapshot]:
@@ -90,23 +91,12 @@ def all_postings(lake: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def snapshot_calendar(lake: DataFrame) -> DataFrame:
-    """Each ``snapshot`` with its ``position`` in time and the ``previous`` and ``next`` one.
-
-    There are at most 24 rows a day, so the result is safe to sort in one task and to broadcast.
-    """
-    in_time = Window.orderBy("snapshot")
-    return (
-        lake.select(snapshot_number().alias("snapshot"))
-        .distinct()
-        .withColumns(
-            {
-                "position": F.row_number().over(in_time),
-                "previous": F.lag("snapshot").over(in_time),
-                "next": F.lead("snapshot").over(in_time),
-            }
-        )
-    )
+def with_neighbours(rows: DataFrame, lake: DataFrame) -> DataFrame:
+    """Add to rows with a ``snapshot`` number the lake's ``previous`` and ``next`` snapshot."""
+    numbers = [snapshot.number for snapshot in snapshots_of(lake)]
+    steps = zip([None, *numbers], numbers, [*numbers[1:], None], strict=False)
+    calendar = local_table(lake.sparkSession, steps, record(previous=LONG, snapshot=LONG, next=LONG))
+    return rows.join(F.broadcast(calendar), "snapshot")
 
 
 def newest_files(listing: DataFrame) -> DataFrame:

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.jobs.dashboard import publish_dashboard
 from jobmart.operators import charts, shortlists
-from jobmart.operators.mart import daily_listing, listed_postings
+from jobmart.operators.mart import daily_listing, snapshot_listing
 from jobmart.operators.shortlists import DashboardInput
-from jobmart.operators.snapshots import snapshot_rows
 from jobmart.runtime import new_folder
 from jobmart.sources.tables import read_lake
 
@@ -31,7 +30,7 @@ def dashboard_filter(
 
 def dashboard_filter_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the newest snapshot's postings for every combination of the four inputs."""
-    return charts.filter_cube(listed_postings(snapshot_rows(read_lake(spark, data_dir))))
+    return charts.filter_cube(snapshot_listing(read_lake(spark, data_dir)))
 
 
 def top_viewed_by_job(spark: SparkSession, data_dir: str) -> DataFrame:

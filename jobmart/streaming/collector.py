@@ -12,6 +12,7 @@ from jobmart.functions import payloads
 from jobmart.operators.flatten import IT_POSTINGS
 from jobmart.operators.pages import PAGE_KEY, parse_pages
 from jobmart.operators.snapshots import as_last_seen
+from jobmart.runtime import materialize
 from jobmart.schemas import LONG, STRING, TIMESTAMP, record
 from jobmart.sources.state import StateTable
 from jobmart.streaming.runner import cached, start
@@ -20,14 +21,9 @@ _HEALTH = record(window_start=TIMESTAMP, requests=LONG, errors=LONG, bad_bodies=
 _NEW_POSTINGS = record(id=STRING, first_fetched_at=TIMESTAMP, title=STRING, company_name=STRING, pages=LONG)
 
 
-def _start_upserts(
-    updates: DataFrame, table: StateTable, key: str, checkpoint: str, every: str | None
-) -> StreamingQuery:
-    def apply(changes: DataFrame, _: int) -> None:
-        with cached(changes):
-            table.upsert(changes, key)
-
-    return start(updates, checkpoint, apply, every, "update")
+def _upsert(table: StateTable, changes: DataFrame, key: str) -> None:
+    with cached(changes):
+        table.upsert(changes, key)
 
 
 class PageHealth:
@@ -53,7 +49,11 @@ class PageHealth:
             .withColumn("window_start", F.col("window.start"))
             .drop("window")
         )
-        return _start_upserts(minutes, self.table, "window_start", f"{self.root}/checkpoint", every)
+
+        def apply(changes: DataFrame, _: int) -> None:
+            _upsert(self.table, changes, "window_start")
+
+        return start(minutes, f"{self.root}/checkpoint", apply, every, "update")
 
     def read(self) -> DataFrame:
         """The minutes so far."""
@@ -91,16 +91,18 @@ class NewPostings:
             )
             .where(F.col("id").isNotNull())
         )
-        unseen = (
-            fetched.join(lake.select("id").distinct(), "id", "left_anti")
-            .groupBy("id")
-            .agg(
-                F.min("fetched_at").alias("first_fetched_at"),
-                *as_last_seen("title", "company_name", snapshot="earliness"),
-                F.count_if("first_on_page").alias("pages"),
-            )
+        postings = fetched.groupBy("id").agg(
+            F.min("fetched_at").alias("first_fetched_at"),
+            *as_last_seen("title", "company_name", snapshot="earliness"),
+            F.count_if("first_on_page").alias("pages"),
         )
-        return _start_upserts(unseen, self.table, "id", f"{self.root}/checkpoint", every)
+        # The lake is read once, and meets each batch only after that is down to one row per id.
+        known = materialize(lake.select("id").distinct())
+
+        def apply(changes: DataFrame, _: int) -> None:
+            _upsert(self.table, changes.join(known, "id", "left_anti"), "id")
+
+        return start(postings, f"{self.root}/checkpoint", apply, every, "update")
 
     def read(self) -> DataFrame:
         """The new postings so far, one row each."""
