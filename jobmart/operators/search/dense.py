@@ -1,12 +1,12 @@
 """Cosine search on embeddings.
 
-Each item is filed under its nearest centroid. It thus lies beyond the plane halfway between that
-centroid and the query's own, and the query's distance to this plane bounds its cosine with every
-item of the cell.
+Each item is filed under its nearest centroid, which bounds its cosine with a query in two ways. It
+lies within the cell's radius of that centroid, and it lies beyond the plane halfway between that
+centroid and the query's own. A cell is visited only if neither bound rules it out.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from jobmart.operators.search.kernels import PairFilter, dense_cosine, unit_rows
 from jobmart.operators.search.passes import COSINE_DECIMALS, Search, Sizes
-from jobmart.runtime import ship_with_tasks
+from jobmart.runtime import collect_bounded, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -24,8 +24,11 @@ ship_with_tasks(__name__)
 # cells grow instead, and are cut into more tiles.
 _MAX_CELLS = 4_096
 _SAMPLE_PER_CELL = 16
+_MIN_SAMPLE = 4_096
 _FITTING_STEPS = 8
 _ROWS_AT_ONCE = 1_024
+# Added to every bound, so that rounding never rules out a match.
+_MARGIN = 10.0**-COSINE_DECIMALS
 
 
 def has_direction() -> Column:
@@ -49,74 +52,86 @@ def nearest_vectors(
     the neighbouring cells; scores stay true and lists full, but a few of the best may be missed.
     """
     search = Search(k, dense_cosine, -1.0, COSINE_DECIMALS, within, allowed, sizes)
-    index = partial(_CentroidIndex, items_per_cell=sizes.items_per_cell, share=thoroughness)
+    index = partial(_CentroidIndex, items_per_cell=sizes.items_per_cell, thoroughness=thoroughness)
     return search.run(queries.where(has_direction()), items.where(has_direction()), index)
 
 
-def _nearest_centroid(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    starts = range(0, len(vectors), _ROWS_AT_ONCE)
-    return np.concatenate([(vectors[at : at + _ROWS_AT_ONCE] @ centroids.T).argmax(1) for at in starts])
+def _chunks(length: int) -> Iterator[slice]:
+    return (slice(start, start + _ROWS_AT_ONCE) for start in range(0, length, _ROWS_AT_ONCE))
+
+
+def _angle(cosine: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosine, -1, 1))
+
+
+def place(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest centroid of each unit vector, and the angle between the two."""
+    cells = np.concatenate([(vectors[some] @ centroids.T).argmax(1) for some in _chunks(len(vectors))])
+    return cells, _angle((vectors * centroids[cells]).sum(1))
+
+
+def cells_in_reach(
+    vectors: np.ndarray, floors: np.ndarray, centroids: np.ndarray, radii: np.ndarray, thoroughness: float
+) -> np.ndarray:
+    """For each unit vector and each cell, whether an item there may have a cosine of its floor."""
+    cosines, widest = vectors @ centroids.T, _angle(floors - _MARGIN)[:, None]
+    within_radius = _angle(cosines) - radii <= widest + _MARGIN
+
+    apart = np.sqrt(np.maximum(2 - 2 * centroids[cosines.argmax(1)] @ centroids.T, 0))
+    reach = np.where(widest < np.pi / 2, thoroughness * np.sin(widest), 1)
+    within_plane = cosines.max(1, keepdims=True) - cosines <= reach * apart + _MARGIN
+    return within_radius & within_plane
 
 
 def _fit_centroids(items: DataFrame, items_per_cell: int) -> np.ndarray:
     """Spherical k-means on a bounded sample. Poor centroids cost time, but never a match."""
     count = items.count()
     cells = min(math.ceil(count / items_per_cell), _MAX_CELLS)
-    wanted = max(cells * _SAMPLE_PER_CELL, 4_096)
+    wanted = max(cells * _SAMPLE_PER_CELL, _MIN_SAMPLE)
     sampled = items.select("embedding").sample(min(1.0, wanted / count), seed=0).limit(2 * wanted)
     sample = unit_rows(sampled.toArrow()["embedding"])
     centroids = np.random.default_rng(0).permutation(sample)[:cells]
     for _ in range(_FITTING_STEPS):
         sums = np.zeros_like(centroids)
-        np.add.at(sums, _nearest_centroid(sample, centroids), sample)
+        np.add.at(sums, place(sample, centroids)[0], sample)
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
         centroids = np.divide(sums, lengths, out=centroids, where=lengths > 0)
     return centroids
 
 
-def _cells_in_reach(vector: np.ndarray, floor: np.ndarray, centroids: np.ndarray, share: float):
-    """For each vector and each cell but its own, whether the cell may hold a cosine of ``floor``."""
-    cosines = vector @ centroids.T
-    own = cosines.argmax(1)
-    apart = np.sqrt(np.maximum(2 - 2 * centroids[own] @ centroids.T, 0))
-    floor = floor - 10.0**-COSINE_DECIMALS
-    reach = np.where(floor > 0, share * np.sqrt(1 - np.clip(floor, 0, 1) ** 2), 2.0)
-    in_reach = cosines.max(1, keepdims=True) - cosines <= reach[:, None] * apart + 1e-7
-    in_reach[np.arange(len(own)), own] = False
-    return in_reach
-
-
 class _CentroidIndex:
-    def __init__(self, queries: DataFrame, items: DataFrame, items_per_cell: int, share: float):
-        self.queries, self.items, self.share = queries, items, share
-        self.centroids = items.sparkSession.sparkContext.broadcast(_fit_centroids(items, items_per_cell))
-
-    def entries(self) -> DataFrame:
-        return self.items.withColumn("cell", self._own_cell())
-
-    def first_probes(self) -> DataFrame:
-        return self.queries.withColumn("cell", self._own_cell())
+    def __init__(self, queries: DataFrame, items: DataFrame, items_per_cell: int, thoroughness: float):
+        self.thoroughness = thoroughness
+        fitted = _fit_centroids(items, items_per_cell)
+        self.centroids = items.sparkSession.sparkContext.broadcast(fitted)
+        self.entries, self.first_probes = self._placed(items), self._placed(queries)
+        # An empty cell keeps a radius that no query reaches.
+        self.radii = np.full(len(fitted), -np.inf)
+        for cell, radius in collect_bounded(self.entries.groupBy("cell").max("angle"), _MAX_CELLS):
+            self.radii[cell] = radius
 
     def further_probes(self, floors: DataFrame) -> DataFrame:
-        centroids, share = self.centroids, self.share
+        centroids, radii, thoroughness = self.centroids, self.radii, self.thoroughness
 
-        def other_cells(vectors: pa.Array, floor: pa.Array) -> pa.Array:
+        def reachable(embeddings: pa.Array, known_floors: pa.Array) -> pa.Array:
+            vectors, lowest = unit_rows(embeddings), np.asarray(known_floors.fill_null(-1.0))
             lists = []
-            for at in range(0, len(vectors), _ROWS_AT_ONCE):
-                some = slice(at, at + _ROWS_AT_ONCE)
-                known = np.asarray(floor[some].fill_null(-1.0))
-                in_reach = _cells_in_reach(unit_rows(vectors[some]), known, centroids.value, share)
+            for some in _chunks(len(vectors)):
+                in_reach = cells_in_reach(vectors[some], lowest[some], centroids.value, radii, thoroughness)
                 offsets = np.append(0, in_reach.sum(1).cumsum()).astype(np.int32)
                 lists.append(pa.ListArray.from_arrays(offsets, in_reach.nonzero()[1]))
             return pa.concat_arrays(lists)
 
-        cells = F.arrow_udf(other_cells, "array<bigint>")("embedding", "floor")
-        return self.queries.join(floors, "query", "left").withColumn("cell", F.explode(cells))
+        cells = F.array_remove(F.arrow_udf(reachable, "array<bigint>")("embedding", "floor"), F.col("cell"))
+        return materialize(self.first_probes.join(floors, "query", "left").withColumn("cells", cells)).selectExpr(
+            "* EXCEPT (cell, cells)", "explode_outer(cells) AS cell"
+        )
 
-    def _own_cell(self) -> Column:
+    def _placed(self, rows: DataFrame) -> DataFrame:
         centroids = self.centroids
 
-        def own_cell(vectors: pa.Array) -> pa.Array:
-            return pa.array(_nearest_centroid(unit_rows(vectors), centroids.value))
+        def nearest(embeddings: pa.Array) -> pa.Array:
+            return pa.StructArray.from_arrays(place(unit_rows(embeddings), centroids.value), ["cell", "angle"])
 
-        return F.arrow_udf(own_cell, "bigint")("embedding")
+        placed = rows.withColumn("place", F.arrow_udf(nearest, "cell bigint, angle double")("embedding"))
+        return materialize(placed.select(*rows.columns, "place.*"))

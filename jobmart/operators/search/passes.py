@@ -29,13 +29,15 @@ class Sizes:
 
 
 class Index(Protocol):
-    """Items filed in cells, and the knowledge of which cells a query has to visit."""
+    """Items filed in cells, and the knowledge of which cells a query has to visit.
 
-    def entries(self) -> DataFrame:
-        """The items, once per ``cell`` that holds them."""
+    Its tables are read several times, so they should be cheap to read.
+    """
 
-    def first_probes(self) -> DataFrame:
-        """The queries, once per ``cell`` in which good matches are likely."""
+    # The items, once per ``cell`` that holds them.
+    entries: DataFrame
+    # The queries, once per ``cell`` in which good matches are likely.
+    first_probes: DataFrame
 
     def further_probes(self, floors: DataFrame) -> DataFrame:
         """The queries with their ``floor``, once per other ``cell`` that may hold as good a match.
@@ -68,12 +70,12 @@ class Search:
         return self._two_passes(index(queries, items))
 
     def _two_passes(self, index: Index) -> DataFrame:
-        entries, keys = materialize(index.entries()), [*self.within, "cell"]
+        keys = [*self.within, "cell"]
 
         def visit(probes: DataFrame) -> DataFrame:
-            return self._score(*tile_by_key(*self._sides(materialize(probes), entries), keys), keys)
+            return self._score(*tile_by_key(*self._sides(probes, index.entries), keys), keys)
 
-        seeds = materialize(best(visit(index.first_probes()).distinct(), self.k))
+        seeds = materialize(best(visit(index.first_probes).distinct(), self.k))
         floors = seeds.where(F.col("rank") == self.k).select("query", F.col("score").alias("floor"))
         return best(seeds.drop("rank").union(visit(index.further_probes(floors))).distinct(), self.k)
 

@@ -71,53 +71,31 @@ def _term_rows(lists: DataFrame, key: str) -> DataFrame:
 
 class _TermIndex:
     def __init__(self, queries: DataFrame, items: DataFrame, measure: Measure, k: int, per_cell: int):
-        self.queries, self.items, self.measure = queries, items, measure
-        self.item_count = items.count()
-        self.holders = materialize(
-            _term_rows(items, "id").groupBy("term").agg(F.count("*").alias("holders"))
-        )
-        # Rare terms share cells, so that no cell is too small to be worth a task's while.
-        rare_entries = self.holders.where(F.col("holders") <= per_cell).agg(F.sum("holders")).first()[0]
-        cell = F.expr(
-            f"""IF(holders <= {per_cell},
-                   pmod(xxhash64(term), {(rare_entries or 0) // per_cell + 1}),
-                   shiftrightunsigned(xxhash64(term, floor(log2(reach) * {_BANDS})), 1))"""
-        )
-        self.filed = materialize(self._reaches(items, "id").select("id", "term", "reach", cell.alias("cell")))
-        directory = self.filed.groupBy("term", "cell").agg(
-            F.max("reach").alias("item_reach"), F.count("*").alias("matches")
-        )
-        most_promising = Window.partitionBy("query").orderBy(F.desc("bound"), "cell")
-        self.leads = materialize(
-            self._reaches(queries, "query")
-            .join(directory, "term")
-            .groupBy("query", "cell")
-            .agg(F.expr(f"max({measure.bound}) AS bound"), F.sum("matches").alias("matches"))
-            .withColumn("is_first", F.sum("matches").over(most_promising) - F.col("matches") < k * _SEEDS_PER_RANK)
-        )
-
-    def entries(self) -> DataFrame:
-        filed = self.filed.select("id", "cell").distinct().join(self.items, "id")
-        return filed.unionByName(self.items.withColumn("cell", F.lit(_EVERYTHING)))
-
-    def first_probes(self) -> DataFrame:
-        return self.leads.where("is_first").select("query", "cell").join(self.queries, "query")
+        self.queries, self.measure, self.item_count = queries, measure, items.count()
+        self.holders = materialize(_term_rows(items, "id").groupBy("term").agg(F.count("*").alias("holders")))
+        self.filed = materialize(self._file(items, per_cell))
+        self.leads = materialize(self._leads(k))
+        in_cells = self.filed.select("id", "cell").distinct().join(items, "id")
+        self.entries = materialize(in_cells.unionByName(items.withColumn("cell", F.lit(_EVERYTHING))))
+        self.first_probes = self._probes(self.leads.where("is_first").select("query", "cell"))
 
     def further_probes(self, floors: DataFrame) -> DataFrame:
         cell_sizes = self.filed.groupBy("cell").agg(F.count("*").alias("size"))
         work = F.sum("size").over(Window.partitionBy("query"))
         # Where the cells left hold more than all items together, one plain scan is cheaper.
         cell = F.when(work > self.item_count, _EVERYTHING).otherwise(F.col("cell"))
-        return (
+        return self._probes(
             self.leads.where("NOT is_first")
             .join(floors, "query", "left")
             .where(f"floor IS NULL OR bound >= floor - 1e-{COSINE_DECIMALS}")
             .join(cell_sizes, "cell")
             .select("query", "floor", cell.alias("cell"))
             .distinct()
-            .join(self.queries, "query")
         )
 
+    def _probes(self, visits: DataFrame) -> DataFrame:
+        return materialize(visits.join(self.queries, "query"))
+
     def _reaches(self, lists: DataFrame, key: str) -> DataFrame:
         whole_list = Window.partitionBy(key)
         onward = whole_list.orderBy(F.desc_nulls_last("holders"), "term")
@@ -127,3 +105,26 @@ class _TermIndex:
             .withColumns({"rest": F.sum("mass").over(onward), "whole": F.sum("mass").over(whole_list)})
             .selectExpr(key, "term", "holders", f"{self.measure.reach} AS reach")
         )
+
+    def _file(self, items: DataFrame, per_cell: int) -> DataFrame:
+        """Each item's cell for each of its terms. Rare terms share cells, so that none is tiny."""
+        rare_entries = self.holders.where(F.col("holders") <= per_cell).agg(F.sum("holders")).first()[0]
+        shared_cell = f"pmod(xxhash64(term), {(rare_entries or 0) // per_cell + 1})"
+        own_cell = f"shiftrightunsigned(xxhash64(term, floor(log2(reach) * {_BANDS})), 1)"
+        cell = f"IF(holders <= {per_cell}, {shared_cell}, {own_cell}) AS cell"
+        return self._reaches(items, "id").selectExpr("id", "term", "reach", cell)
+
+    def _leads(self, k: int) -> DataFrame:
+        """Per query, the cells that hold its terms, with a ``bound`` on the scores to be found there."""
+        directory = self.filed.groupBy("term", "cell").agg(
+            F.max("reach").alias("item_reach"), F.count("*").alias("matches")
+        )
+        most_promising = Window.partitionBy("query").orderBy(F.desc("bound"), "cell")
+        matches_before = F.sum("matches").over(most_promising) - F.col("matches")
+        return (
+            self._reaches(self.queries, "query")
+            .join(directory, "term")
+            .groupBy("query", "cell")
+            .agg(F.expr(f"max({self.measure.bound}) AS bound"), F.sum("matches").alias("matches"))
+            .withColumn("is_first", matches_before < k * _SEEDS_PER_RANK)
+        )

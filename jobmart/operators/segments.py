@@ -12,6 +12,8 @@ from jobmart.operators.encoders import Encoder
 from jobmart.operators.search.dense import has_direction
 from jobmart.runtime import materialize
 
+_DISTANCE = "sqrt(aggregate(zip_with(vector, mean, (a, b) -> a - b), 0D, (total, d) -> total + d * d))"
+
 
 def posting_segments(postings: DataFrame, encoder: Encoder, segments: int = 12, seed: int = 7) -> DataFrame:
     """Each encodable posting's k-means ``segment`` and its ``distance`` from that segment's mean.
@@ -21,20 +23,24 @@ def posting_segments(postings: DataFrame, encoder: Encoder, segments: int = 12,
     described = materialize(postings.select("id", term_set("job_name").alias("terms")))
     weights = described.groupBy("terms").agg(F.count("*").cast("double").alias("weight"))
     encoded = materialize(encoder(weights.select("terms")).join(weights, "terms")).where(has_direction())
-    points = Normalizer(inputCol="mean", outputCol="features").transform(
-        encoded.select("terms", "weight", array_to_vector("embedding").alias("mean"))
-    ).drop("mean")
-    if points.isEmpty():
-        return described.limit(0).selectExpr("id", "0 AS segment", "0D AS distance")
+    points = (
+        Normalizer(inputCol="unscaled", outputCol="features")
+        .transform(encoded.withColumn("unscaled", array_to_vector("embedding")))
+        .select("terms", "weight", "features", vector_to_array("features").alias("vector"))
+    )
+    assigned = _assign(points, segments, seed)
 
-    k_means = KMeans(k=segments, weightCol="weight", predictionCol="segment", maxIter=30, tol=1e-2, seed=seed)
-    assigned = k_means.fit(points).transform(points)
     # The model's centres are the means of the assignment before the last, so they are taken anew.
     mean = vector_to_array(Summarizer.mean(F.col("features"), F.col("weight")))
     means = assigned.groupBy("segment").agg(mean.alias("mean"))
-    distances = assigned.join(F.broadcast(means), "segment").withColumn("vector", vector_to_array("features")).selectExpr(
-        "terms",
-        "segment",
-        "sqrt(aggregate(zip_with(vector, mean, (a, b) -> a - b), 0D, (total, d) -> total + d * d)) AS distance",
-    )
+    distances = assigned.join(F.broadcast(means), "segment").withColumn("distance", F.expr(_DISTANCE))
     return described.join(distances, "terms").select("id", "segment", "distance")
+
+
+def _assign(points: DataFrame, segments: int, seed: int) -> DataFrame:
+    """Add each point's ``segment``. MLlib needs two centres or more, and a distinct point for each."""
+    segments = points.select(F.xxhash64("vector")).distinct().limit(segments).count()
+    if segments < 2:
+        return points.withColumn("segment", F.lit(0))
+    k_means = KMeans(k=segments, weightCol="weight", predictionCol="segment", maxIter=30, tol=1e-2, seed=seed)
+    return k_means.fit(points).transform(points)

@@ -1,5 +1,6 @@
 """Helpers for building small tables and for comparing results."""
 
+import json
 import os
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -83,6 +84,18 @@ def api_posting(posting_id, **columns) -> dict:
     return posting
 
 
+def api_page(run_id: int, page: int, postings=(), *, total=1, status=200, at=None, body=None) -> dict:
+    """A logged response. Unless a ``body`` is given, it holds the postings and the total."""
+    at = at or utc(19, 1)
+    text = json.dumps({"jobs": {"total": total, "job": list(postings)}}) if body is None else body
+    return {"run_id": run_id, "page": page, "status": status, "body": text, "snapshot_ts": at, "fetched_at": at}
+
+
+def stored_files(folder: Path) -> set[Path]:
+    """The data files below a folder. A rewrite gives them new names."""
+    return set(folder.rglob("part-*"))
+
+
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the input tables of a folder as views."""
     connection = duckdb.connect()
@@ -102,8 +115,8 @@ def _comparable(name: str, kind: str) -> str:
     return f'"{name}"'
 
 
-def assert_matches_sql(actual: DataFrame, name: str, folder: str) -> None:
-    """Require the columns, types and rows that a query's SQL statement gives on a folder."""
+def assert_matches_sql(actual: DataFrame, name: str, folder: str) -> int:
+    """Require the columns, types and rows that a query's SQL statement gives, and count the rows."""
     with database(folder) as connection:
         connection.execute(f"CREATE TABLE expected AS {statement(name)}")
         connection.register("actual", actual.toArrow())
@@ -120,3 +133,4 @@ def assert_matches_sql(actual: DataFrame, name: str, folder: str) -> None:
             for one, other in (("expected", "actual"), ("actual", "expected"))
         }
         assert not any(differences.values()), differences
+        return connection.execute("SELECT count(*) FROM expected").fetchone()[0]
