@@ -68,7 +68,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> Result:
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> Result:
     """Publish the dashboard's panels for one day."""
-    dashboard.publish_dashboard(Lake(spark, args.lake).read(), args.to, args.day)
+    dashboard.publish_dashboard(Lake(spark, args.lake).read_newest(args.day), args.to, args.day)
     return args.to
 
 
@@ -80,7 +80,8 @@ def _recommend(spark: SparkSession, args: argparse.Namespace) -> Result:
         encoder = MeanOfTerms(spark.read.parquet(args.term_vectors))
     profiles = _stored(spark, "user_profiles", args.profiles)
     snapshot = Snapshot.from_stamp(args.run_stamp) if args.run_stamp else None
-    rows = Lake(spark, args.lake).read()
+    stored = Lake(spark, args.lake)
+    rows = stored.read([snapshot]) if snapshot else stored.read_newest()
     recommendations.publish_recommendations(rows, profiles, encoder, args.to, snapshot, args.length)
     return args.to
 

@@ -72,13 +72,14 @@ def epoch_to_text(seconds: Column | str) -> Column:
     return F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), text)
 
 
-def _local_hours(instant: Column | str, zone: str) -> Column:
+def snapshot_at(instant: Column | str, zone: str = SEOUL) -> Column:
+    """The ``snapshot_number`` of the local hour that an instant falls in."""
     return F.floor(F.unix_seconds(F.from_utc_timestamp(instant, zone)) / 3600)
 
 
 def local_day(instant: Column | str, zone: str = SEOUL) -> Column:
     """The calendar day of an instant in a time zone."""
-    return day_of_snapshot(_local_hours(instant, zone))
+    return day_of_snapshot(snapshot_at(instant, zone))
 
 
 def day_of_text(text: Column | str, zone: str = SEOUL) -> Column:
@@ -88,7 +89,7 @@ def day_of_text(text: Column | str, zone: str = SEOUL) -> Column:
 
 def snapshot_keys(instant: Column | str, zone: str = SEOUL) -> dict[str, Column]:
     """The ``snapshot_date`` and ``snapshot_hour`` of an instant, ready for ``withColumns``."""
-    hours = _local_hours(instant, zone)
+    hours = snapshot_at(instant, zone)
     return {"snapshot_date": day_of_snapshot(hours), "snapshot_hour": hour_of_snapshot(hours)}
 
 

@@ -75,8 +75,8 @@ def load_uploads(
         log.warning("%d documents have an invalid run stamp; see %s", rejected, rejected_path)
 
     valid = current.where(F.col("snapshot_date").isNotNull()).withColumnRenamed("path", "source")
-    documents = export_documents(valid, raw_root)
     snapshots = snapshots_of(uploads)
+    documents = export_documents(valid, snapshots, raw_root)
     lake = Lake(uploads.sparkSession, lake_root)
     others = lake.rows_of_others(uploads.select("path").distinct(), snapshots)
     lake.publish(build_lake(documents).unionByName(others), snapshots)

@@ -93,7 +93,7 @@ def lake_quality_report(lake: DataFrame) -> DataFrame:
         "expired_rows": deadline < F.col("snapshot_date"),
     }
     per_id = (
-        spread(lake, "id")
+        spread(lake)
         .withColumns({"fingerprint": fingerprint, "deadline": day_of_text("expiration_date")})
         .groupBy(*SNAPSHOT, "id")
         .agg(
@@ -114,7 +114,7 @@ def mart_fanout_audit(lake: DataFrame) -> DataFrame:
     """Per snapshot, the rows and postings that its mart would have, without building it."""
     keywords, jobs, places = map(entry_count, LIST_COLUMNS)
     per_id = (
-        spread(lake, "id")
+        spread(lake)
         .withColumn("fanout", F.coalesce(keywords * jobs * places, F.lit(0)))
         .groupBy(*SNAPSHOT, "id")
         .agg(F.count("*").alias("copies"), F.sum("fanout").alias("total"), F.max("fanout").alias("widest"))

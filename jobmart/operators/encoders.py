@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.text import term_set
-from jobmart.runtime import materialize, ship_with_tasks, shuffle_tasks
+from jobmart.runtime import materialize, ship_with_tasks, shuffle_tasks, splittable
 
 ship_with_tasks(__name__)
 
@@ -141,6 +141,6 @@ def embed_texts(texts: DataFrame, encoder: Encoder) -> DataFrame:
     """
     with_terms = materialize(texts.withColumn("terms", term_set("text")))
     encoded = encoder(with_terms.select("terms").distinct())
-    return with_terms.join(encoded, "terms").selectExpr(
+    return with_terms.join(splittable(encoded), "terms").selectExpr(
         *texts.columns, "known_terms", "array_size(terms) - known_terms AS unknown_terms", "embedding"
     )

@@ -75,6 +75,8 @@ def application_forecast(lake: DataFrame) -> DataFrame:
         .agg(F.expr(f"percentile_approx({error}, 0.5) AS correction"), F.count("*").alias("examples"))
         .where(F.col("examples") >= _MIN_EXAMPLES)
     )
+    # There are a few hundred situations at most, since paces are classed by powers of two.
+    corrections = F.broadcast(corrections)
     forecast = (
         F.col("applications")
         + F.col("pace") * F.datediff(target, base)

@@ -7,7 +7,7 @@ gathered in one task. Intermediate results go to shared storage and survive the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.runtime import materialize
+from jobmart.runtime import materialize, splittable
 
 _STEPS_PER_CHECK = 6
 
@@ -74,7 +74,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
 def _link_to_smallest(arcs: DataFrame) -> DataFrame:
     """Each arc with ``smallest``, the least of its node and all that node's neighbours."""
     least = arcs.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("smallest"))
-    return arcs.join(least, "node")
+    return arcs.join(splittable(least), "node")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

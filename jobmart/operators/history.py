@@ -9,8 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmart.functions.times import day_of_snapshot, day_of_text, hour_of_snapshot, snapshot_number
-from jobmart.operators.ranking import top_k
+from jobmart.functions.times import (
+    day_of_snapshot,
+    day_of_text,
+    hour_of_snapshot,
+    parse_time,
+    snapshot_at,
+    snapshot_number,
+)
+from jobmart.operators.ranking import top_k, with_quantiles
 from jobmart.operators.snapshots import as_last_seen, greatest, with_neighbours
 from jobmart.runtime import spread
 from jobmart.schemas import DATE, LONG, STRING, record
@@ -24,7 +31,7 @@ POSTING_STATE = record(
 
 
 def _sightings(lake: DataFrame, tracked: Sequence[str]) -> DataFrame:
-    return spread(lake, "id").groupBy("id", snapshot_number().alias("snapshot")).agg(*greatest(*tracked))
+    return spread(lake).groupBy("id", snapshot_number().alias("snapshot")).agg(*greatest(*tracked))
 
 
 def _in_time() -> Window:
@@ -107,7 +114,7 @@ def snapshot_changes(lake: DataFrame, tracked: Sequence[str] = TRACKED) -> DataF
 
 def posting_lifetimes(lake: DataFrame) -> DataFrame:
     """Each posting from its first to its last sighting, and whether it closed before its deadline."""
-    sightings = with_neighbours(spread(lake, "id").withColumn("snapshot", snapshot_number()), lake)
+    sightings = with_neighbours(spread(lake).withColumn("snapshot", snapshot_number()), lake)
     # Both sets have at most one element per snapshot.
     postings = sightings.groupBy("id").agg(
         F.collect_set("snapshot").alias("seen"),
@@ -133,6 +140,35 @@ def posting_lifetimes(lake: DataFrame) -> DataFrame:
     )
 
 
+def collection_lag(lake: DataFrame) -> DataFrame:
+    """Per day, the postings first seen then, and how many clock hours after they were posted.
+
+    This is how late a job seeker can first hear of a posting. One without a readable posting time
+    is ``undated`` and has no lag.
+    """
+    first_seen = -F.col("earliness")
+    histogram = (
+        lake.withColumn("earliness", -snapshot_number())
+        .groupBy("id")
+        .agg(*greatest("earliness"), *as_last_seen("posting_date", snapshot="earliness"))
+        .groupBy(
+            day_of_snapshot(first_seen).alias("snapshot_date"),
+            (first_seen - snapshot_at(parse_time("posting_date"))).alias("hours"),
+        )
+        .agg(F.count("*").alias("frequency"))
+    )
+    return with_quantiles(
+        histogram,
+        ["snapshot_date"],
+        "hours",
+        "frequency",
+        {"median_hours": 0.5, "p90_hours": 0.9},
+        F.expr("sum(frequency) AS postings"),
+        F.expr("sum(IF(hours IS NULL, frequency, 0)) AS undated"),
+        F.expr("sum(IF(hours > 24, frequency, 0)) AS over_a_day"),
+    )
+
+
 def trending_postings(lake: DataFrame, k: int = 10) -> DataFrame:
     """Each day's postings that gained the most views since the calendar day before."""
     by_day = Window.partitionBy("id").orderBy("snapshot_date")

@@ -21,7 +21,7 @@ def daily_terms(lake: DataFrame) -> DataFrame:
 
     A day's snapshots are nearly equal, so they are collapsed before their lists are taken apart.
     """
-    lists = spread(lake, "id").select("snapshot_date", "id", "job_name").distinct()
+    lists = spread(lake).select("snapshot_date", "id", "job_name").distinct()
     return lists.select("snapshot_date", "id", job_term())
 
 

@@ -57,7 +57,7 @@ def listed_postings(lake: DataFrame, zone: str = SEOUL) -> DataFrame:
 
 def daily_listing(lake: DataFrame, zone: str = SEOUL) -> DataFrame:
     """``listed_postings`` for the last snapshot of each day."""
-    return listed_postings(spread(daily_rows(lake), "id"), zone)
+    return listed_postings(spread(daily_rows(lake)), zone)
 
 
 def snapshot_listing(lake: DataFrame, snapshot: Snapshot | None = None, zone: str = SEOUL) -> DataFrame:

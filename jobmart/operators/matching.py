@@ -16,7 +16,7 @@ from jobmart.operators.ranking import top_k
 from jobmart.operators.shortlists import CLOSING_DAYS
 from jobmart.operators.snapshots import open_postings
 from jobmart.operators.tiling import TILE, Side, tile_by_key
-from jobmart.runtime import materialize
+from jobmart.runtime import materialize, splittable
 
 ANYWHERE = ""
 MARKET = ["term", "region"]
@@ -132,8 +132,8 @@ def personal_dashboard(lake: DataFrame, profiles: DataFrame) -> DataFrame:
         .agg(*(F.sum(name).alias(name) for name in figures))
     )
     return (
-        people.join(by_job, "term", "left")
-        .join(by_kind, [*MARKET, *LEVELS], "left")
+        people.join(splittable(by_job), "term", "left")
+        .join(splittable(by_kind), [*MARKET, *LEVELS], "left")
         .selectExpr("user_id", *(f"coalesce({name}, 0) AS {name}" for name in ("wanted", *figures)))
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from jobmart.functions import payloads
 from jobmart.functions.times import SEOUL, snapshot_keys
-from jobmart.runtime import ship_with_tasks, spread
+from jobmart.runtime import materialize, ship_with_tasks, splittable, spread
 
 ship_with_tasks(__name__)
 
@@ -96,7 +96,8 @@ def page_verdicts(pages: DataFrame) -> DataFrame:
 
 def flag_failed_runs(verdicts: DataFrame) -> DataFrame:
     """Add ``run_failed`` to page verdicts: the run has a fatal page or lacks its first."""
-    return verdicts.join(verdicts.groupBy("run_id").agg(_run_failed().alias("run_failed")), "run_id")
+    runs = verdicts.groupBy("run_id").agg(_run_failed().alias("run_failed"))
+    return verdicts.join(splittable(runs), "run_id")
 
 
 def rejected_responses(pages: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -125,6 +126,25 @@ def pages_of_runs(pages: DataFrame, runs: DataFrame) -> DataFrame:
     return parse_pages(answered.dropDuplicates(PAGE_KEY).join(runs, "run_id")).drop("body")
 
 
+def refetch_plan(pages: DataFrame) -> DataFrame:
+    """The requests that each run still needs, each with its ``reason`` and the postings ``due``.
+
+    These are the planned pages that were refused, garbled or never logged (``lost``). Without a
+    usable first page a run has no plan yet, so it needs just that page, with ``due`` unknown.
+    """
+    judged = materialize(
+        judge_pages(pages).select(*PAGE_KEY, "verdict", "reason", _first_page_total().alias("total")).distinct()
+    )
+    totals = judged.groupBy("run_id").agg(F.max("total").alias("total"))
+    planned = totals.withColumn("page", F.lit(0)).unionByName(later_pages(totals))
+    due = f"least(greatest(total - bigint(page) * {PAGE_SIZE}, 0), {PAGE_SIZE})"
+    return (
+        planned.join(judged.drop("total"), PAGE_KEY, "left")
+        .where("verdict IS DISTINCT FROM 'ok'")
+        .selectExpr(*PAGE_KEY, "coalesce(reason, 'lost') AS reason", f"IF(page = 0, NULL, {due}) AS due")
+    )
+
+
 def collection_completeness(pages: DataFrame) -> DataFrame:
     """Per run, the announced total against the postings received.
 
@@ -135,7 +155,7 @@ def collection_completeness(pages: DataFrame) -> DataFrame:
         payloads.posting_texts("jobs"), lambda text: payloads.parse_posting(text, "id")["id"]
     )
     distinct_pages = (
-        parse_pages(spread(pages, "run_id"))
+        parse_pages(spread(pages))
         .select(*PAGE_KEY, _first_page_total().alias("total"), page_ids.alias("ids"))
         .distinct()
     )
@@ -172,7 +192,7 @@ def field_profile(pages: DataFrame, zone: str = SEOUL) -> DataFrame:
     has to be walked, to any depth, for its fields.
     """
     keys = snapshot_keys("snapshot_ts", zone)
-    answered = spread(pages, *PAGE_KEY).where("status = 200").dropDuplicates(PAGE_KEY).withColumns(keys)
+    answered = spread(pages).where("status = 200").dropDuplicates(PAGE_KEY).withColumns(keys)
     postings = parse_pages(answered).select(
         *keys, F.explode(payloads.posting_texts("jobs")).alias("posting")
     )

@@ -5,9 +5,7 @@ Recommenders take the open postings (``id``, ``job_name``) and the profiles, and
 terms score alike and ties go to the smallest id, so only the first ``k`` of them enter the search.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from itertools import combinations
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,11 +109,7 @@ def eligible_by_embedding(
 
 def with_descriptions(postings: DataFrame, details: DataFrame) -> DataFrame:
     """Add each posting's most recently fetched ``description``, if it has one."""
-    latest = (
-        details.join(postings.select("id"), "id", "left_semi")
-        .groupBy("id")
-        .agg(*as_last_seen("description", snapshot="fetched_at"))
-    )
+    latest = details.groupBy("id").agg(*as_last_seen("description", snapshot="fetched_at"))
     return postings.join(latest, "id", "left")
 
 
@@ -158,26 +152,3 @@ def similar_postings(postings: DataFrame, k: int = 5, sizes: Sizes = Sizes()) ->
         .where("id <> similar_id")
     )
     return top_k(others, ["id"], ["place"], k).select("id", "rank", "similar_id", "score")
-
-
-def agreement(profiles: DataFrame, recommendations: Mapping[str, DataFrame]) -> DataFrame:
-    """Per user and pair of named recommenders, their lists' lengths and the postings in both."""
-    names = sorted(recommendations)
-    tagged = [recommendations[name].select("user_id", "id", F.lit(name).alias("ranker")) for name in names]
-    everyone = profiles.select("user_id", F.lit(None).alias("id"), F.lit(None).alias("ranker"))
-    lists = (
-        reduce(DataFrame.union, tagged, everyone)
-        .groupBy("user_id")
-        .agg(*(F.collect_list(F.when(F.col("ranker") == name, F.col("id"))).alias(name) for name in names))
-    )
-    pairs = [
-        F.struct(
-            F.lit(a).alias("ranker_a"),
-            F.lit(b).alias("ranker_b"),
-            F.array_size(a).alias("size_a"),
-            F.array_size(b).alias("size_b"),
-            F.array_size(F.array_intersect(a, b)).alias("shared"),
-        )
-        for a, b in combinations(names, 2)
-    ]
-    return lists.select("user_id", F.inline(F.array(*pairs)))

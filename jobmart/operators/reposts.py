@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.operators.graph import connected_components
-from jobmart.runtime import materialize
+from jobmart.runtime import materialize, splittable
 
 
 def repost_groups(lake: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def repost_groups(lake: DataFrame) -> DataFrame:
         .where("forall(description, part -> coalesce(part, '') <> '')")
     )
     anchors = descriptions.groupBy("description").agg(F.min("id").alias("a"))
-    links = descriptions.join(anchors, "description").selectExpr("a", "id AS b")
+    links = descriptions.join(splittable(anchors), "description").selectExpr("a", "id AS b")
 
     members = (
         versions.groupBy("id")
@@ -41,6 +41,6 @@ def repost_groups(lake: DataFrame) -> DataFrame:
     )
     return (
         members.select("id", "group_id")
-        .join(groups, "group_id")
+        .join(splittable(groups), "group_id")
         .select("id", "group_id", "group_size", "first_date")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from jobmart.operators.ranking import top_k
 from jobmart.operators.search.kernels import PairFilter, Scorer, best_of_tile
 from jobmart.operators.tiling import TILE, Side, tile_by_key, tile_evenly
-from jobmart.runtime import materialize, shuffle_tasks
+from jobmart.runtime import materialize, shuffle_tasks, splittable
 
 # Cosines are rounded before they are ranked, so that noise in the last bits decides no tie.
 COSINE_DECIMALS = 6
@@ -62,12 +62,17 @@ class Search:
     sizes: Sizes = Sizes()
 
     def run(self, queries: DataFrame, items: DataFrame, index: Callable[[DataFrame, DataFrame], Index]) -> DataFrame:
-        """Search the items for the queries, through an ``index`` of the two unless one is small."""
+        """Search the items for the queries, through an ``index`` of the two unless one is small.
+
+        The result is ready to be joined on ``query`` with those who asked, however many share one.
+        """
         queries, items = materialize(queries), materialize(items)
         counts = queries.count(), items.count()
         if min(counts) <= self.sizes.scan_limit:
-            return best(self._score(*tile_evenly(*self._sides(queries, items), *counts), self.within), self.k)
-        return self._two_passes(index(queries, items))
+            scored = self._score(*tile_evenly(*self._sides(queries, items), *counts), self.within)
+        else:
+            scored = self._two_passes(index(queries, items))
+        return splittable(best(scored, self.k))
 
     def _two_passes(self, index: Index) -> DataFrame:
         keys = [*self.within, "cell"]
@@ -77,7 +82,7 @@ class Search:
 
         seeds = materialize(best(visit(index.first_probes).distinct(), self.k))
         floors = seeds.where(F.col("rank") == self.k).select("query", F.col("score").alias("floor"))
-        return best(seeds.drop("rank").union(visit(index.further_probes(floors))).distinct(), self.k)
+        return seeds.drop("rank").union(visit(index.further_probes(floors))).distinct()
 
     def _sides(self, queries: DataFrame, items: DataFrame) -> tuple[Side, Side]:
         return Side(queries, "query", self.sizes.queries_per_tile), Side(items, "id", self.sizes.items_per_tile)

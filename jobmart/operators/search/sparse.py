@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from jobmart.operators.search import kernels
 from jobmart.operators.search.passes import COSINE_DECIMALS, Search, Sizes
-from jobmart.runtime import materialize
+from jobmart.runtime import materialize, splittable
 
 _EVERYTHING = -1
 # The first pass takes a query's most promising cells until they hold this many matches per rank.
@@ -41,7 +41,9 @@ class Measure:
 
 SHARED_TERMS = Measure(kernels.sparse_product, 1.0, None, "rest", "least(reach, item_reach)")
 JACCARD = Measure(kernels.jaccard, sys.float_info.min, None, "rest / whole", "1 / (1 / reach + 1 / item_reach - 1)")
-COSINE = Measure(kernels.sparse_product, 10.0**-COSINE_DECIMALS, COSINE_DECIMALS, "rest / whole", "sqrt(reach * item_reach)")
+COSINE = Measure(
+    kernels.sparse_product, 10.0**-COSINE_DECIMALS, COSINE_DECIMALS, "rest / whole", "sqrt(reach * item_reach)"
+)
 
 
 def nearest_lists(
@@ -88,7 +90,7 @@ class _TermIndex:
             self.leads.where("NOT is_first")
             .join(floors, "query", "left")
             .where(f"floor IS NULL OR bound >= floor - 1e-{COSINE_DECIMALS}")
-            .join(cell_sizes, "cell")
+            .join(splittable(cell_sizes), "cell")
             .select("query", "floor", cell.alias("cell"))
             .distinct()
         )

@@ -40,7 +40,7 @@ def estimate_postings(sketches: DataFrame) -> DataFrame:
 def view_percentiles(lake: DataFrame) -> DataFrame:
     """Per day and job, the median and upper percentiles of its postings' views."""
     views = (
-        spread(lake, "id")
+        spread(lake)
         .where(F.col("read_cnt").isNotNull())
         .groupBy("snapshot_date", "id", "job_name")
         .agg(F.max("read_cnt").alias("views"))

@@ -33,6 +33,11 @@ def posting_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.posting_lifetimes(read_lake(spark, data_dir))
 
 
+def collection_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours after being posted each day's new postings reached the lake."""
+    return history.collection_lag(read_lake(spark, data_dir))
+
+
 def trending_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten postings that gained the most views since the day before."""
     return history.trending_postings(read_lake(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.jobs import recommendations as jobs
-from jobmart.operators import recommend, word_vectors
+from jobmart.operators import evaluation, recommend, word_vectors
 from jobmart.operators.encoders import Encoder, LanguageModel, MeanOfTerms
 from jobmart.operators.matching import vacancies
 from jobmart.operators.search.passes import Sizes
@@ -97,7 +97,14 @@ def _all_recommenders(spark: SparkSession, data_dir: str, postings: DataFrame) -
 def compare_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, how far the embedding, keyword and TF-IDF recommenders agree on their top ten."""
     lists = _all_recommenders(spark, data_dir, materialize(_open(spark, data_dir)))
-    return recommend.agreement(read_profiles(spark, data_dir), lists)
+    return evaluation.agreement(read_profiles(spark, data_dir), lists)
+
+
+def recommender_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each recommender, given only skills, finds postings for the desired job."""
+    postings = materialize(_open(spark, data_dir))
+    lists = _all_recommenders(spark, data_dir, postings)
+    return evaluation.accuracy(read_profiles(spark, data_dir), postings, lists)
 
 
 def similar_postings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@ WITH
 days AS (
     SELECT text,
            CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-]\d\d:?[0-5]\d)')
-                THEN (try_strptime(replace(text, 'Z', '+0000'), '%Y-%m-%dT%H:%M:%S%z') AT TIME ZONE 'UTC'
-                      + INTERVAL 9 HOUR)::DATE END AS day
+                THEN try_strptime(replace(text, 'Z', '+0000'), '%Y-%m-%dT%H:%M:%S%z') AT TIME ZONE 'UTC'
+                     + INTERVAL 9 HOUR END AS local_time,
+           local_time::DATE AS day
     FROM (SELECT DISTINCT unnest([posting_date, opening_date, expiration_date]) AS text FROM lake_postings)
 ),
 entries AS (

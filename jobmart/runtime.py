@@ -3,7 +3,8 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -81,10 +82,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores ahead of heavy per-row work, if they come from a few small files.
 
-    Larger input is already split among the cores, and is returned without a shuffle.
+    They are dealt in turn and not by a key, so a hot key piles up nowhere. Larger input is already
+    split among the cores, and is returned without a shuffle.
     """
     spark, paths = rows.sparkSession, rows.inputFiles()
     cores = parallelism(spark)
@@ -92,7 +94,30 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
         return rows
     located = (resolve(spark, unquote(path)) for path in paths)
     size = sum(file_system.getFileStatus(path).getLen() for file_system, path in located)
-    return rows.repartition(cores, *keys) if size < cores * _BYTES_PER_CORE else rows
+    return rows.repartition(cores) if size < cores * _BYTES_PER_CORE else rows
+
+
+def splittable(summary: DataFrame) -> DataFrame:
+    """Prepare a summary for being joined back on its keys, so that Spark can split a hot one.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and a
+    summary that is already partitioned by the keys gets none. ``coalesce`` discards that knowledge
+    without moving a row.
+    """
+    return summary.coalesce(shuffle_tasks(summary.sparkSession))
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those settings that the session leaves open, for as long as the block runs."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def ship_with_tasks(module_name: str) -> None:

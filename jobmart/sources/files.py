@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobmart.runtime import local_table, resolve
+from jobmart.runtime import local_table, resolve, session_defaults, splittable
+
+# A task keeps a file open for each of up to a month of partitions, and so need not sort its rows.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -61,8 +64,20 @@ def stream_parquet(
     return reader.parquet(f"{folder}/{{{name}}}")
 
 
+def _holds_only_a_table(spark: SparkSession, path: str, partition_by: Sequence[str]) -> bool:
+    if not is_folder(spark, path):
+        return not exists(spark, path)
+    prefixes = ("part-", ".part-", "_", "._", *(f"{key}=" for key in partition_by[:1]))
+    return all(child.rpartition("/")[2].startswith(prefixes) for child in matching(spark, f"{path}/*"))
+
+
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace a whole Parquet table and return it as stored."""
+    """Replace a whole Parquet table and return it as stored.
+
+    A path that holds anything but such a table raises ``FileExistsError``, so a typo wipes nothing.
+    """
+    if not _holds_only_a_table(rows.sparkSession, path, partition_by):
+        raise FileExistsError(f"{path} holds files that are not part of the table to be replaced")
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
@@ -82,12 +97,14 @@ class PartitionedTable:
         schema: StructType,
         keys: Sequence[str],
         file_format: str = "parquet",
+        **write_options: str,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
         self.file_format = file_format
+        self.write_options = write_options
 
     def folder(self, partition: Sequence) -> str:
         """Where one partition is stored."""
@@ -100,10 +117,14 @@ class PartitionedTable:
         steps = (folder.split("/")[-len(self.keys) :] for folder in folders)
         return [tuple(step.partition("=")[2] for step in last) for last in steps]
 
+    def stored_folders(self, partitions: Collection[Sequence] | None = None) -> list[str]:
+        """The folders of some partitions, or of the whole table, as far as they exist."""
+        wanted = [self.root] if partitions is None else map(self.folder, partitions)
+        return [folder for folder in wanted if exists(self.spark, folder)]
+
     def read(self, partitions: Collection[Sequence] | None = None) -> DataFrame:
         """The whole table, or some partitions of it without listing the others."""
-        wanted = [self.root] if partitions is None else map(self.folder, partitions)
-        folders = [folder for folder in wanted if exists(self.spark, folder)]
+        folders = self.stored_folders(partitions)
         if not folders:
             return local_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).format(self.file_format)
@@ -120,8 +141,7 @@ class PartitionedTable:
             return
         rows = rows.select(*self.schema.names)
         before = {folder: _some_data_file(self.spark, folder) for folder in map(self.folder, partitions)}
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.format(self.file_format).partitionBy(*self.keys).save(self.root)
+        self._write(rows, "overwrite")
         for folder, old_file in before.items():
             if _some_data_file(self.spark, folder) == old_file:
                 nothing = rows.drop(*self.keys).limit(0)
@@ -129,13 +149,17 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows beside those already stored."""
-        writer = self.clustered(rows.select(*self.schema.names)).write.mode("append")
-        writer.format(self.file_format).partitionBy(*self.keys).save(self.root)
+        self._write(self.clustered(rows.select(*self.schema.names)), "append")
 
     def without(self, partitions: Collection[Sequence], owner: Column, owners: DataFrame) -> DataFrame:
         """The stored rows of some partitions whose ``owner`` is not in the one-column ``owners``."""
-        return self.read(partitions).join(owners, owner == owners[owners.columns[0]], "left_anti")
+        return self.read(partitions).join(splittable(owners), owner == owners[owners.columns[0]], "left_anti")
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together into well-sized files; large ones are split."""
         return rows.hint("rebalance", *map(F.col, self.keys))
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        writer = rows.write.mode(mode).options(partitionOverwriteMode="dynamic", **self.write_options)
+        with session_defaults(self.spark, _UNSORTED_WRITE):
+            writer.format(self.file_format).partitionBy(*self.keys).save(self.root)

@@ -33,6 +33,11 @@ class Lake(PartitionedTable):
         """The published snapshots, the empty ones included, oldest first."""
         return sorted(Snapshot(date.fromisoformat(day), int(hour)) for day, hour in self.partitions())
 
+    def read_newest(self, day: date | None = None) -> DataFrame:
+        """The newest snapshot with rows, or that of one day, without opening the older ones."""
+        newest_first = (self.read([s]) for s in reversed(self.snapshots()) if day in (None, s.day))
+        return next((rows for rows in newest_first if not rows.isEmpty()), self.read([]))
+
     def rows_of_others(self, sources: DataFrame, snapshots: Collection[Snapshot]) -> DataFrame:
         """The stored rows of some snapshots that do not come from any of ``sources``."""
         return self.without(snapshots, F.col("source"), sources.toDF("replaced_source"))

@@ -1,8 +1,8 @@
 """The raw store: JSON documents of the form ``{"jobs": {"total": ..., "job": [...]}}``.
 
 The collector writes one document per line and page, filed by snapshot. A run of any size thus
-stays splittable and never has to fit into one task. Files that hold a single indented document are
-read too. A document may name its ``source``; otherwise its file is its source.
+stays splittable and never has to fit into one task. Files that hold one indented document, or an
+array of them, are read too. A document's ``source`` is its file, unless it names another.
 """
 
 from collections.abc import Collection
@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from jobmart.functions import payloads
 from jobmart.functions.times import Snapshot
-from jobmart.runtime import local_table, spread
+from jobmart.runtime import local_table, shuffle_tasks
 from jobmart.schemas import SNAPSHOT_KEY, STRING, TABLES, joined, record
-from jobmart.sources.files import PartitionedTable, exists
+from jobmart.sources.files import PartitionedTable
 
 _DOCUMENT = record(source=STRING, jobs=TABLES["raw_snapshots"]["jobs"].dataType)
 _LINE = joined(record(value=STRING), SNAPSHOT_KEY)
+_DOCUMENTS_PER_FILE = 32
 
 
 def read_documents(spark: SparkSession, *paths: str, multi_line: bool, **options: str) -> DataFrame:
@@ -41,23 +42,37 @@ def read_documents(spark: SparkSession, *paths: str, multi_line: bool, **options
     return documents.drop("corrupt")
 
 
-def export_documents(documents: DataFrame, folder: str) -> DataFrame:
-    """Write documents as one indented JSON file each, filed by snapshot, and read them back."""
-    spark = documents.sparkSession
-    columns = joined(_DOCUMENT, SNAPSHOT_KEY)
-    writer = spread(documents.select(*columns.names), "source").write.mode("overwrite")
-    writer.options(pretty=True, maxRecordsPerFile=1, partitionOverwriteMode="static").partitionBy(
-        *SNAPSHOT_KEY.names
-    ).json(folder)
-    stored = read_documents(spark, folder, multi_line=True)
-    return stored if "snapshot_date" in stored.columns else local_table(spark, [], columns)
+def _read_snapshots(table: PartitionedTable, snapshots: Collection[Snapshot], multi_line: bool) -> DataFrame:
+    folders = table.stored_folders(snapshots)
+    if not folders:
+        return local_table(table.spark, [], joined(_DOCUMENT, SNAPSHOT_KEY))
+    return read_documents(table.spark, *folders, multi_line=multi_line, basePath=table.root)
+
+
+def export_documents(documents: DataFrame, snapshots: Collection[Snapshot], folder: str) -> DataFrame:
+    """Write the documents of some snapshots as indented JSON files, and read them back.
+
+    A file per document would mean millions of small files, so each holds an array of a few dozen.
+    """
+    spark, keys = documents.sparkSession, SNAPSHOT_KEY.names
+    # One row per snapshot, and so bounded by the calendar.
+    needed = documents.groupBy(*keys).agg(F.ceil(F.count("*") / _DOCUMENTS_PER_FILE).alias("files"))
+    arrays = (
+        documents.join(F.broadcast(needed), keys)
+        .withColumn("file", F.pmod(F.xxhash64("source"), "files"))
+        .repartition(shuffle_tasks(spark), *keys, "file")
+        .groupBy(*keys, "file")
+        .agg(F.to_json(F.collect_list(F.struct(*_DOCUMENT.names)), {"pretty": "true"}).alias("value"))
+    )
+    table = PartitionedTable(spark, folder, _LINE, keys, "text", maxRecordsPerFile="1")
+    table.replace(arrays, snapshots)
+    return _read_snapshots(table, snapshots, multi_line=True)
 
 
 class RawStore:
     """The collector's output: a folder of JSON lines per snapshot, each line naming its run."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
         self._lines = PartitionedTable(spark, root, _LINE, SNAPSHOT_KEY.names, "text")
 
     def location(self, snapshot: Snapshot) -> str:
@@ -84,7 +99,4 @@ class RawStore:
 
     def read(self, snapshots: Collection[Snapshot]) -> DataFrame:
         """The documents of some snapshots, with their snapshot keys."""
-        folders = [f for f in map(self.location, snapshots) if exists(self.spark, f)]
-        if not folders:
-            return local_table(self.spark, [], joined(_DOCUMENT, SNAPSHOT_KEY))
-        return read_documents(self.spark, *folders, multi_line=False, basePath=self._lines.root)
+        return _read_snapshots(self._lines, snapshots, multi_line=False)

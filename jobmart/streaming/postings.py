@@ -168,9 +168,10 @@ class JobTrend:
         offsets = [timedelta(days) for days in range(self.window_days)]
         starts = {day - offset for day in arrived for offset in offsets}
         covered = {(first + offset,) for first in starts for offset in offsets}
+        windows_of_day = F.sequence(F.date_sub("snapshot_date", self.window_days - 1), "snapshot_date")
         counts = (
             daily_terms(self.job_lists.read(covered))
-            .withColumn("window_start", F.expr(f"explode(sequence(snapshot_date - {self.window_days - 1}, snapshot_date))"))
+            .withColumn("window_start", F.explode(windows_of_day))
             .where(F.col("window_start").isin(list(starts)))
             .groupBy("window_start", "term")
             .agg(F.count_distinct("id").alias("postings"))

@@ -3,9 +3,11 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from jobmart.runtime import session_defaults
+
 # No row is ever too late, so state is never evicted and must be able to outgrow the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -15,19 +17,6 @@ _STATE_ON_DISK = {
 }
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open, for as long as the block runs."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def start(
     rows: DataFrame,
     checkpoint: str,
@@ -42,7 +31,7 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    with _defaults(rows.sparkSession, _STATE_ON_DISK):
+    with session_defaults(rows.sparkSession, _STATE_ON_DISK):
         return writer.foreachBatch(apply).trigger(**trigger).start()
 
 

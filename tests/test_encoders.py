@@ -19,7 +19,8 @@ def message(*fields) -> bytes:
     parts = []
     for number, value in fields:
         data = value.encode() if isinstance(value, str) else value
-        parts.append(bytes([number << 3, data]) if isinstance(data, int) else bytes([number << 3 | 2, len(data), *data]))
+        encoded = [number << 3, data] if isinstance(data, int) else [number << 3 | 2, len(data), *data]
+        parts.append(bytes(encoded))
     return b"".join(parts)
 
 

@@ -52,7 +52,9 @@ def test_every_leaf_lands_in_its_own_column(spark, tmp_path):
 @pytest.mark.parametrize(("whole_entries", "kept"), [(False, ["1", "2", "6"]), (True, ["1", "4", "6"])])
 def test_the_category_filter(spark, tmp_path, whole_entries, kept):
     codes = [("2", "301"), ("22", "302"), ("5", "301"), ("2", "1001,301"), (None, "301"), ("16,2", "308")]
-    postings = [api_posting(str(n), job_mid_code=job, industry_code=industry) for n, (job, industry) in enumerate(codes, 1)]
+    postings = [
+        api_posting(str(n), job_mid_code=job, industry_code=industry) for n, (job, industry) in enumerate(codes, 1)
+    ]
     raw = write_document(tmp_path / "raw.json", *postings, None)
     load_raw_snapshot(spark, raw, STAMP, str(tmp_path / "lake"), category=CategoryFilter(whole_entries=whole_entries))
     assert lake_ids(spark, tmp_path / "lake") == kept
@@ -104,3 +106,25 @@ def test_a_replayed_archive_withdraws_documents_that_moved_or_became_invalid(spa
 
     assert rows(Lake(spark, lake).read(), "id", "snapshot_hour") == [("a1", 12)]
     assert rows(spark.read.parquet(rejected), "path", "run_stamp") == [("b", "never")]
+
+
+def test_an_archive_is_restored_as_few_indented_files(spark, tmp_path):
+    uploads = [
+        {"path": str(n), "run_stamp": STAMP, "uploaded_at": utc(11, 1), "jobs": {"job": [api_posting(str(n))]}}
+        for n in range(100)
+    ]
+    raw, lake, rejected = (tmp_path / name for name in ("raw", "lake", "rejected"))
+    load_uploads(table(spark, "raw_snapshots", uploads), str(raw), str(lake), str(rejected))
+
+    texts = [path.read_text("utf-8") for path in stored_files(raw)]
+    assert len(texts) == 4 and all("\n  " in text and "세종" in text for text in texts)
+    assert sum(len(json.loads(text)) for text in texts) == len(lake_ids(spark, lake)) == 100
+
+
+def test_the_newest_snapshot_is_the_last_with_rows(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    for stamp, postings in (("2025031101", ["a"]), ("2025031201", ["b"]), ("2025031203", [])):
+        raw = write_document(tmp_path / "raw.json", *map(api_posting, postings))
+        load_raw_snapshot(spark, raw, stamp, lake.root)
+    newest = [rows(lake.read_newest(day), "id") for day in (None, march(11), march(13))]
+    assert newest == [[("b",)], [("a",)], []]

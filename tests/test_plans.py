@@ -49,6 +49,12 @@ def test_large_input_is_not_shuffled_just_to_spread_it(spark, monkeypatch):
     assert runtime.spread(lake) is lake
 
 
+def test_small_input_is_spread_evenly_whatever_its_keys(spark):
+    same_id = read_lake(spark, FOLDER).withColumn("id", F.lit("hot"))
+    sizes = [size for _, size in runtime.spread(same_id).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == runtime.parallelism(spark) and max(sizes) - min(sizes) <= 1
+
+
 def test_a_hot_key_is_joined_whole_in_tiles_of_bounded_size(spark):
     def side(name: str, count: int) -> Side:
         key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 50)
@@ -62,3 +68,17 @@ def test_a_hot_key_is_joined_whole_in_tiles_of_bounded_size(spark):
     digest = ("count(*)", "bit_xor(xxhash64(a, b))")
     plain = sides[0].rows.join(sides[1].rows, "key")
     assert rows(left.join(right, ["key", *TILE]).selectExpr(*digest)) == rows(plain.selectExpr(*digest))
+
+
+@pytest.mark.parametrize(("prepare", "is_split"), [(runtime.splittable, True), (lambda summary: summary, False)])
+def test_a_hot_key_is_split_when_joined_with_its_summary(spark, capsys, prepare, is_split):
+    cluster_in_miniature = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    members = spark.range(0, 20_000, numPartitions=4).withColumn("key", F.expr("IF(id % 10 > 0, 0, id)"))
+    with runtime.session_defaults(spark, cluster_in_miniature):
+        joined = members.join(prepare(members.groupBy("key").count()), "key")
+        assert len(joined.collect()) == 20_000
+        assert ("skew=true" in plan_of(joined, capsys)) == is_split

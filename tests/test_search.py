@@ -84,7 +84,11 @@ def test_the_index_compares_a_small_share_of_all_pairs(spark, monkeypatch, name)
 
 @settings(max_examples=200, deadline=None)
 @given(
-    arrays(float, st.tuples(st.integers(1, 4), st.integers(1, 12)), elements=st.sampled_from([-1, 0, 0.5, 0.5000004, 0.5000006, 1])),
+    arrays(
+        float,
+        st.tuples(st.integers(1, 4), st.integers(1, 12)),
+        elements=st.sampled_from([-1, 0, 0.5, 0.5000004, 0.5000006, 1]),
+    ),
     st.integers(1, 5),
 )
 def test_a_tile_keeps_each_querys_best_with_rounded_ties_going_to_the_smallest_id(scores, k):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobmart import runtime
 from jobmart.jobs.state import merge_lake_rows, read_current_postings
 from jobmart.schemas import LONG, record
+from jobmart.sources.files import replace_table
 from jobmart.sources.state import StateTable
 from tests.support import lake_row, march, rows, table
 
@@ -48,3 +49,16 @@ def test_a_result_over_its_bound_fails_instead_of_being_cut(spark):
     assert len(runtime.collect_bounded(spark.range(5), 5)) == 5
     with pytest.raises(ValueError):
         runtime.collect_bounded(spark.range(6), 5)
+
+
+def test_a_table_replaces_an_earlier_one_but_no_other_files(spark, tmp_path):
+    path = tmp_path / "table"
+    replace_table(spark.range(2), str(path))
+    assert rows(replace_table(spark.range(1), str(path))) == [(0,)]
+
+    notes = path / "notes.txt"
+    notes.write_text("keep")
+    for mistyped in (tmp_path, path, notes):
+        with pytest.raises(FileExistsError):
+            replace_table(spark.range(3), str(mistyped))
+    assert notes.read_text() == "keep"
