@@ -32,10 +32,10 @@ def _pages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """The responses of the scheduled time: from a log, or fetched now."""
     if args.pages:
         return _stored(spark, "api_pages", args.pages)
-    sender = HttpSender(args.api_url, os.environ[ACCESS_KEY_VARIABLE])
+    transport = LiveTransport(HttpSender(args.api_url, os.environ[ACCESS_KEY_VARIABLE]), args.delay, args.connections)
     # The run is numbered by its scheduled time, so that a retry replaces it.
     search = local_table(spark, [(int(args.run_time.timestamp()),)], record(run_id=LONG))
-    return collect.fetch_pages(search, LiveTransport(sender, args.delay, args.connections), args.run_time)
+    return collect.repair_pages(collect.fetch_pages(search, transport, args.run_time), transport, args.repairs)
 
 
 def _collect(spark: SparkSession, args: argparse.Namespace) -> Result:
@@ -115,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--api-url", help=f"fetch now, with the key in ${ACCESS_KEY_VARIABLE}")
         options.add_argument("--delay", type=float, default=1.0, help="seconds between requests")
         options.add_argument("--connections", type=int, default=1)
+        options.add_argument("--repairs", type=int, default=2, help="how often failed pages are requested again")
 
     options = command(_lake, "raw-path", "lake")
     options.add_argument("--run-stamp", required=True, help="UTC yyyyMMddHH")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.times import Snapshot
 from jobmart.operators import pages as page_ops
-from jobmart.runtime import collect_bounded, materialize
-from jobmart.sources.api import Transport, read_searches
+from jobmart.runtime import collect_bounded, materialize, splittable
+from jobmart.sources.api import Transport, read_pages, read_searches
 from jobmart.sources.files import replace_table
 from jobmart.sources.raw import RawStore
 
@@ -73,7 +73,25 @@ def collection_report(collected: Collected, raw_root: str) -> DataFrame:
 
 def fetch_pages(searches: DataFrame, transport: Transport, run_time: datetime) -> DataFrame:
     """Run searches against the API and return their responses as a collector's log."""
-    return read_searches(searches, transport).withColumn("snapshot_ts", F.lit(run_time))
+    return read_searches(searches, transport).drop("total").withColumn("snapshot_ts", F.lit(run_time))
+
+
+def repair_pages(pages: DataFrame, transport: Transport, attempts: int) -> DataFrame:
+    """A log in which the pages that runs still need were requested again, up to ``attempts`` times.
+
+    One garbled page fails a whole run, and a long run would seldom succeed by starting over. A
+    repaired first page tells which others to ask for, and that takes a further attempt.
+    """
+    carried = [F.min("snapshot_ts").alias("snapshot_ts")]
+    if "filters" in pages.columns:
+        carried.append(F.first("filters").alias("filters"))
+    for _ in range(attempts):
+        needed = materialize(page_ops.refetch_plan(pages).select(*page_ops.PAGE_KEY))
+        if needed.isEmpty():
+            break
+        requests = needed.join(splittable(pages.groupBy("run_id").agg(*carried)), "run_id")
+        pages = pages.join(needed, page_ops.PAGE_KEY, "left_anti").unionByName(read_pages(requests, transport))
+    return pages
 
 
 def collect_snapshot(pages: DataFrame, run_time: datetime, raw_root: str) -> str:

@@ -15,8 +15,9 @@ Scorer = Callable[[pa.Table], Callable[[pa.Table], np.ndarray]]
 # Says for each of some queries and each item whether the pair may be returned at all.
 PairFilter = Callable[[pa.Table, pa.Table], np.ndarray]
 
-_QUERIES_AT_ONCE = 64
+_QUERIES_AT_ONCE = 128
 _COMMON_SHARE = 0.1
+_BLOCK = 32
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -82,11 +83,13 @@ def sparse_product(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
 
 def jaccard(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
     """Scores ``terms`` by the number shared over the number in either."""
-    count_shared, sizes = sparse_product(items), _lengths(items)
+    count_shared, sizes = sparse_product(items), _lengths(items).astype(np.float64)
 
     def score(queries: pa.Table) -> np.ndarray:
         shared = count_shared(queries)
-        return shared / (_lengths(queries)[:, None] + sizes - shared)
+        either = sizes - shared
+        either += _lengths(queries)[:, None]
+        return np.divide(shared, either, out=shared)
 
     return score
 
@@ -104,26 +107,42 @@ def other_company(queries: pa.Table, items: pa.Table) -> np.ndarray:
     return own[:, None] != np.asarray(pc.index_in(items["company"], names).fill_null(-2))
 
 
+def _rough_floors(scores: np.ndarray, k: int) -> np.ndarray:
+    """For each row a score that ``k`` of its entries reach, found from the maxima of small blocks."""
+    blocks = scores.shape[1] // _BLOCK
+    if blocks < k:
+        return np.full(len(scores), -np.inf)
+    maxima = scores[:, : blocks * _BLOCK].reshape(len(scores), _BLOCK, blocks).max(axis=1)
+    return np.partition(maxima, -k, axis=1)[:, -k]
+
+
+def _count_before(flags: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For entries sorted by row, how many earlier entries of the same row are flagged."""
+    before = np.cumsum(flags) - flags
+    return before - before[np.searchsorted(rows, rows)]
+
+
 def _leaders(scores: np.ndarray, floors: np.ndarray, k: int, decimals: int | None):
-    """Rows, columns and rounded scores that include each row's best ``k``; the left wins a tie."""
-    if scores.shape[1] > k:
-        floors = np.maximum(floors, np.partition(scores, -k, axis=1)[:, -k])
+    """The rows, columns and rounded scores of each row's best ``k``; the left wins a tie."""
+    floors = np.maximum(floors, _rough_floors(scores, k))
     slack = 0 if decimals is None else 10.0**-decimals
     rows, columns = np.divmod(np.flatnonzero(scores >= (floors - slack)[:, None]), scores.shape[1])
     values = scores[rows, columns]
     if decimals is not None:
         values, floors = values.round(decimals) + 0.0, floors.round(decimals)
+
+    # Thousands may tie at the floor, so these are cut down before anything is sorted.
     tied = values == floors[rows]
-    ties_before = np.cumsum(tied) - tied
-    place_among_ties = ties_before - ties_before[np.searchsorted(rows, rows)]
-    kept = (values > floors[rows]) | (tied & (place_among_ties < k))
+    left = np.flatnonzero((values > floors[rows]) | (tied & (_count_before(tied, rows) < k)))
+    ranked = left[np.lexsort((-values[left], rows[left]))]
+    kept = ranked[_count_before(np.ones(len(ranked), int), rows[ranked]) < k]
     return rows[kept], columns[kept], values[kept]
 
 
 def best_of_tile(
     scorer: Scorer, k: int, least: float, decimals: int | None, allowed: PairFilter | None
 ) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The function that gives fewer than ``2 * k`` items per query, the tile's best ``k`` included.
+    """The function that gives each query's best ``k`` items within one tile.
 
     Items below ``least``, or below the ``floor`` of a query that has one, are left out.
     """
@@ -141,7 +160,7 @@ def best_of_tile(
             some = queries.slice(start, _QUERIES_AT_ONCE)
             scores = score(some)
             if allowed:
-                scores[~allowed(some, items)] = -np.inf
+                np.putmask(scores, ~allowed(some, items), -np.inf)
             floors = known_floors[start : start + _QUERIES_AT_ONCE]
             rows, columns, values = _leaders(scores, floors, k, decimals)
             found = {"query": some["query"].take(rows), "id": items["id"].take(columns), "score": values}

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from jobmart.operators.ranking import top_k
 from jobmart.operators.search.kernels import PairFilter, Scorer, best_of_tile
 from jobmart.operators.tiling import TILE, Side, tile_by_key, tile_evenly
-from jobmart.runtime import materialize, shuffle_tasks, splittable
+from jobmart.runtime import materialize, parallelism, shuffle_tasks, splittable
 
 # Cosines are rounded before they are ranked, so that noise in the last bits decides no tie.
 COSINE_DECIMALS = 6
+# Tiles fall on tasks at random, and several tasks per core even that out.
+_TASKS_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,8 @@ class Search:
     def _score(self, queries: DataFrame, items: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The best few items for each query in every tile."""
         # A stated number of tasks keeps Spark from merging tiles, which are light only in bytes.
-        tasks = shuffle_tasks(queries.sparkSession)
+        spark = queries.sparkSession
+        tasks = max(shuffle_tasks(spark), _TASKS_PER_CORE * parallelism(spark))
         left, right = (side.repartition(tasks, *keys, *TILE).groupBy(*keys, *TILE) for side in (queries, items))
         kernel = best_of_tile(self.scorer, self.k, self.least, self.decimals, self.allowed)
         return left.cogroup(right).applyInArrow(kernel, "query binary, id string, score double")

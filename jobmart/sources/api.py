@@ -116,13 +116,21 @@ def _with_parameters(requests: DataFrame) -> DataFrame:
     return requests.withColumn("parameters", F.when(F.col("page") > 0, paged).otherwise(common))
 
 
+def read_pages(requests: DataFrame, transport: Transport) -> DataFrame:
+    """Request the ``page`` of each row, and add ``status``, ``body`` and ``fetched_at``.
+
+    The responses are stored as they arrive, so using the result twice sends no request twice.
+    """
+    return materialize(transport(_with_parameters(requests)).select(*requests.columns, *_RESPONSE.names))
+
+
 def read_searches(searches: DataFrame, transport: Transport) -> DataFrame:
     """Request every page of every search, and return one row per request.
 
     ``searches`` has a row per ``run_id`` and may have a map of further request parameters,
     ``filters``. Its columns are kept, and ``page``, ``total``, ``status``, ``body`` and
-    ``fetched_at`` are added. ``total`` is 0 where the first page announces no usable one. Each
-    wave is stored as it arrives, so using the result twice never sends a request twice.
+    ``fetched_at`` are added. ``total`` is 0 where the first page announces no usable one. As
+    with ``read_pages``, no request is sent twice.
     """
     first_requests = _with_parameters(searches.withColumn("page", F.lit(0)))
     total = F.greatest(payloads.announced_total("jobs"), F.lit(0))
@@ -131,5 +139,4 @@ def read_searches(searches: DataFrame, transport: Transport) -> DataFrame:
         .withColumn("total", total)
         .select(*searches.columns, "page", "total", *_RESPONSE.names)
     )
-    later = transport(_with_parameters(later_pages(first.select(*searches.columns, "total"))))
-    return first.unionByName(materialize(later.select(*first.columns)))
+    return first.unionByName(read_pages(later_pages(first.select(*searches.columns, "total")), transport))

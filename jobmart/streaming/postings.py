@@ -81,13 +81,17 @@ class JobAlerts:
         self.digests.replace(digests, [(day,) for day in days])
 
     def _due(self, rows: DataFrame) -> DataFrame:
-        age = F.datediff("snapshot_date", day_of_text("posting_date"))
-        days_left = F.datediff(day_of_text("expiration_date"), "snapshot_date")
+        dated = rows.withColumns(
+            {
+                "age": F.datediff("snapshot_date", day_of_text("posting_date")),
+                "days_left": F.datediff(day_of_text("expiration_date"), "snapshot_date"),
+            }
+        )
         kinds = F.array(
-            F.when(age.between(0, self.NEW_DAYS), "new"),
-            F.when(days_left.between(0, self.CLOSING_DAYS), "closing"),
+            F.when(F.col("age").between(0, self.NEW_DAYS), "new"),
+            F.when(F.col("days_left").between(0, self.CLOSING_DAYS), "closing"),
         )
-        due = rows.withColumn("kind", F.explode(F.array_compact(kinds)))
+        due = dated.withColumn("kind", F.explode(kinds)).dropna(subset="kind")
         return due.select(job_term(), "id", "kind", "snapshot_date")
 
 

@@ -6,9 +6,10 @@ import urllib.error
 import urllib.request
 from datetime import timedelta
 
-from jobmart.operators.pages import later_pages
+from jobmart.jobs.collect import fetch_pages, repair_pages
+from jobmart.operators.pages import later_pages, page_verdicts
 from jobmart.sources.api import HttpSender, LiveTransport, RecordedTransport, read_searches
-from tests.support import api_page, rows, table
+from tests.support import api_page, rows, table, utc
 
 
 def test_the_total_decides_how_many_pages_follow_the_first(spark):
@@ -61,3 +62,26 @@ def test_the_http_sender_adds_the_key_and_returns_a_refusal_as_a_response(monkey
     sender = HttpSender("https://api.example.com/search", "not-a-real-key")
     assert sender({"count": "110"}) == (429, "https://api.example.com/search?access-key=not-a-real-key&count=110")
     assert "not-a-real-key" not in repr(sender)
+
+
+def test_a_repair_requests_only_what_is_missing_until_the_run_is_whole(spark, tmp_path):
+    sent = tmp_path / "pages.txt"
+    sent.touch()
+
+    def send(parameters):
+        page = parameters.get("start", "0")
+        is_retry = page in sent.read_text().split()
+        with sent.open("a") as file:
+            print(page, file=file)
+        if page in "02" and not is_retry:
+            # Made up for the test: a body that was cut off.
+            return 200, '{"jobs": {"tot'
+        return 200, json.dumps({"jobs": {"total": 221, "job": [{"id": parameters["keywords"]}]}})
+
+    transport = LiveTransport(send, delay_seconds=0)
+    searches = spark.sql("SELECT 1L AS run_id, map('keywords', 'spark') AS filters")
+
+    repaired = repair_pages(fetch_pages(searches, transport, utc(19, 1)), transport, attempts=9)
+
+    assert rows(page_verdicts(repaired), "page", "verdict") == [(page, "ok") for page in range(4)]
+    assert sorted(sent.read_text().split()) == ["0", "0", "1", "2", "2", "3"]

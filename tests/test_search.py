@@ -5,7 +5,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from hypothesis.extra.numpy import arrays
 
 from jobmart.operators import recommend
 from jobmart.operators.encoders import MeanOfTerms
@@ -82,23 +81,17 @@ def test_the_index_compares_a_small_share_of_all_pairs(spark, monkeypatch, name)
     assert 0 < sum(compared) < 0.25 * all_pairs
 
 
-@settings(max_examples=200, deadline=None)
-@given(
-    arrays(
-        float,
-        st.tuples(st.integers(1, 4), st.integers(1, 12)),
-        elements=st.sampled_from([-1, 0, 0.5, 0.5000004, 0.5000006, 1]),
-    ),
-    st.integers(1, 5),
-)
-def test_a_tile_keeps_each_querys_best_with_rounded_ties_going_to_the_smallest_id(scores, k):
-    queries = pa.table({"query": range(len(scores))})
-    items = pa.table({"id": range(scores.shape[1])})
-    found = best_of_tile(lambda _: lambda _: scores.copy(), k, -1.0, 6, None)(queries, items).to_pylist()
+@settings(max_examples=300, deadline=None)
+@given(items=st.integers(1, 400), k=st.integers(1, 5), tied_share=st.floats(0, 1), seed=st.integers(0, 2**16))
+def test_a_tile_keeps_each_querys_best_with_rounded_ties_going_to_the_smallest_id(items, k, tied_share, seed):
+    random, shape = np.random.default_rng(seed), (4, items)
+    near_ties = random.choice([-1, 0, 0.5, 0.5000004, 0.5000006, 1], shape, p=[0.2, 0.2, 0.2, 0.2, 0.19, 0.01])
+    scores = np.where(random.random(shape) < tied_share, near_ties, random.uniform(-1, 0.51, shape))
+    best = best_of_tile(lambda _: lambda _: scores.copy(), k, -1.0, 6, None)
+    found = best(pa.table({"query": range(len(scores))}), pa.table({"id": range(items)})).to_pylist()
     for query, row in enumerate(scores.round(6)):
         kept = sorted((-match["score"], match["id"]) for match in found if match["query"] == query)
-        assert len(kept) < 2 * k
-        assert kept[:k] == sorted((-score, item) for item, score in enumerate(row))[:k]
+        assert kept == sorted((-score, item) for item, score in enumerate(row))[:k]
 
 
 @pytest.mark.parametrize("dimensions", [2, 3, 16])
