@@ -17,6 +17,7 @@ from jobmart.schemas import LONG, TABLES, record
 from jobmart.session import build_session
 from jobmart.sources.api import HttpSender, LiveTransport
 from jobmart.sources.catalog import run_sql
+from jobmart.sources.files import exists
 from jobmart.sources.lake import Lake, LakeFolder
 
 ACCESS_KEY_VARIABLE = "JOBMART_ACCESS_KEY"
@@ -24,6 +25,13 @@ ACCESS_KEY_VARIABLE = "JOBMART_ACCESS_KEY"
 Result = DataFrame | str
 
 
+def _existing(spark: SparkSession, path: str) -> str:
+    """A path that must be there. A mistyped one would read as an empty table and be published."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"Nothing is stored at {path}")
+    return path
+
+
 def _stored(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(path)
 
@@ -60,7 +68,7 @@ def _mart(spark: SparkSession, args: argparse.Namespace) -> Result:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> Result:
     """Bring the mart of a range of days up to date."""
-    folder = LakeFolder(spark, args.lake)
+    folder = LakeFolder(spark, _existing(spark, args.lake))
     return mart.backfill(
         spark, folder, args.mart, args.first_day, args.last_day, newest_by=args.newest_by, force=args.force
     )
@@ -68,7 +76,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> Result:
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> Result:
     """Publish the dashboard's panels for one day."""
-    dashboard.publish_dashboard(Lake(spark, args.lake).read_newest(args.day), args.to, args.day)
+    stored = Lake(spark, _existing(spark, args.lake))
+    dashboard.publish_dashboard(stored.read_newest(args.day), args.to, args.day)
     return args.to
 
 
@@ -80,7 +89,9 @@ def _recommend(spark: SparkSession, args: argparse.Namespace) -> Result:
         encoder = MeanOfTerms(spark.read.parquet(args.term_vectors))
     profiles = _stored(spark, "user_profiles", args.profiles)
     snapshot = Snapshot.from_stamp(args.run_stamp) if args.run_stamp else None
-    stored = Lake(spark, args.lake)
+    stored = Lake(spark, _existing(spark, args.lake))
+    if snapshot and snapshot not in stored.snapshots():
+        raise LookupError(f"The lake has no snapshot for {args.run_stamp}")
     rows = stored.read([snapshot]) if snapshot else stored.read_newest()
     recommendations.publish_recommendations(rows, profiles, encoder, args.to, snapshot, args.length)
     return args.to
@@ -88,7 +99,7 @@ def _recommend(spark: SparkSession, args: argparse.Namespace) -> Result:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> Result:
     """Ask the stored lake and mart a question in SQL."""
-    return run_sql(spark, args.text, args.lake, args.mart)
+    return run_sql(spark, args.text, _existing(spark, args.lake), _existing(spark, args.mart))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> Result:

@@ -56,3 +56,20 @@ def test_a_live_run_fetches_with_the_key_from_the_environment(spark, run, tmp_pa
 def test_a_named_query_can_be_saved(spark, run, data, tmp_path):
     run(f"query collection_completeness --data {data} --save {tmp_path}/result")
     assert rows(spark.read.parquet(f"{tmp_path}/result"), "run_id", "received", "missing") == [(1, 1, 0)]
+
+
+@pytest.mark.parametrize(
+    ("line", "error"),
+    [
+        ("dashboard --lake {root}/typo --to {root}/out", FileNotFoundError),
+        ("backfill --lake {root}/typo --mart {root}/out --first-day 2025-03-19", FileNotFoundError),
+        ("recommend --lake {root}/typo {inputs} --to {root}/out", FileNotFoundError),
+        ("recommend --lake {root} {inputs} --to {root}/out --run-stamp 2025031901", LookupError),
+        ("sql --lake {root} --mart {root}/typo VALUES(1)", FileNotFoundError),
+    ],
+)
+def test_a_missing_input_fails_instead_of_publishing_nothing(run, data, tmp_path, line, error):
+    inputs = f"--profiles {data}/user_profiles.parquet --term-vectors {data}/term_vectors.parquet"
+    with pytest.raises(error):
+        run(line.format(root=tmp_path, inputs=inputs))
+    assert not (tmp_path / "out").exists()
