@@ -3,7 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.llm import bpe, decontamination, substrings, token_counts, token_files, warc
+from jobmart.llm import (
+    bpe,
+    decontamination,
+    licenses,
+    near_duplicates,
+    quality_classifier,
+    quality_rules,
+    substrings,
+    token_counts,
+    token_files,
+    warc,
+)
+from jobmart.llm.minhash import MinHash
 from jobmart.llm.storage import temporary_folder, tokenizer_file
 from jobmart.llm.tables import read_corpus_table
 
@@ -24,6 +36,16 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from two thirds of the labels, and score every document; the other third is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs, labels = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    model = quality_classifier.train_quality_model(docs, labels.where(~held_out))
+    return quality_classifier.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted")
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as WARC records, and describe each record as read back through the index."""
     index = warc.write_warc(read_corpus_table(spark, data_dir, "pages"), temporary_folder(spark, "warc"))
@@ -62,3 +84,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = substrings.remove_repeated_passages(_documents(spark, data_dir), window=35)
     single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\t-\r][ \t-\r]*| [ \t-\r]+", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose four-word shingles are at least 80 % alike, and keep the first of each group."""
+    return near_duplicates.near_duplicate_groups(_documents(spark, data_dir), MinHash(shingle_words=4, percent=80))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, its distances from the nearest language, and whether it is kept."""
+    return quality_rules.judge_quality(_documents(spark, data_dir))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and the most restrictive category among them."""
+    return licenses.scan_licenses(_documents(spark, data_dir))
