@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.llm import bpe, decontamination, near_duplicates, quality_rules, substrings
+from jobmart.llm.columns import named
 from jobmart.llm.minhash import MinHash
 from jobmart.llm.queries import BPE_TOKENIZER
 from jobmart.llm.storage import tokenizer_file
@@ -33,16 +34,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     Every row stays, also one that is left without words. A null text stays null.
     """
-    rows = docs.select("doc_id", "text", F.struct(*(docs[name] for name in docs.drop("text").columns)).alias("others"))
+    rows = docs.select("doc_id", "text", F.struct(*map(named, docs.drop("text").columns)).alias("others"))
+    columns = {name: F.col("text") if name == "text" else F.col("others")[name] for name in docs.columns}
+    if "n_chars" in columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, length).otherwise(columns["n_chars"])
     cut = substrings.remove_repeated_passages(rows, window=35)
-
-    def restored(name: str):
-        original = cut["text"] if name == "text" else cut["others"][name]
-        if name != "n_chars":
-            return original
-        return F.when(cut["n_removed"] > 0, F.length("text").cast(docs.schema[name].dataType)).otherwise(original)
-
-    return cut.select(*(restored(name).alias(name) for name in docs.columns))
+    return cut.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
