@@ -14,7 +14,9 @@ ship_with_tasks(__name__)
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
-_PIECE_BYTES = 2 * 2**20
+_PIECE_BYTES = 2**20
+_SHORT_WORD = 24
+_LANE_MASKS = np.array([256**count - 1 for count in range(9)], np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
 
@@ -128,20 +130,29 @@ class Words:
         self.bounds = np.searchsorted(self.starts, self.text_bounds)
         self.counts = np.diff(self.bounds)
 
+    def column(self) -> pa.Array:
+        """All words as one Arrow column."""
+        return binary_column(self.data.translate(None, self._separators), bounds_of(self.ends - self.starts))
+
     @cached_property
-    def distinct(self) -> tuple[list[bytes], np.ndarray]:
-        """The distinct words, and for every word its place among them."""
-        words = binary_column(self.data.translate(None, self._separators), bounds_of(self.ends - self.starts))
-        encoded = words.dictionary_encode()
-        return encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy()
+    def word_hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word. Short words are mixed in eight bytes at a time, all at once."""
+        lanes = np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=1)
+        lengths = self.ends - self.starts
+        hashes, unfinished = lengths.astype(np.uint64) * _BASE, slice(None)
+        for done in range(0, _SHORT_WORD, 8):
+            lane = lanes[self.starts[unfinished] + done] & _LANE_MASKS.take(lengths[unfinished] - done, mode="clip")
+            hashes[unfinished] = scrambled(hashes[unfinished] ^ lane)
+            unfinished = np.flatnonzero(lengths > done + 8)
+        for word in unfinished.tolist():
+            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
+        return hashes
 
     @cached_property
     def _hash_sums(self) -> tuple[np.ndarray, np.ndarray]:
-        vocabulary, codes = self.distinct
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))[codes]
-        running = np.zeros(len(hashes) + 1, np.uint64)
-        np.cumsum(hashes * _powers(_BASE, len(hashes)), out=running[1:])
-        return running, _powers(_INVERSE_BASE, len(hashes))
+        running = np.zeros(len(self.starts) + 1, np.uint64)
+        np.cumsum(self.word_hashes * _powers(_BASE, len(self.starts)), out=running[1:])
+        return running, _powers(_INVERSE_BASE, len(self.starts))
 
     def hashes(self, first: np.ndarray, length) -> np.ndarray:
         """64-bit hashes of the runs of ``length`` words that begin at the words ``first``."""
@@ -158,30 +169,33 @@ class Words:
 
     def phrases(self, first: np.ndarray, length) -> Iterator[bytes]:
         """The runs of ``length`` words that begin at the words ``first``, joined by single spaces."""
-        vocabulary, codes = self.distinct
-        spaced, bounds = flat_bytes(pa.array([word + b" " for word in vocabulary], pa.large_binary()).take(codes))
-        return map(bytes(spaced).__getitem__, map(slice, bounds[first].tolist(), (bounds[first + length] - 1).tolist()))
+        letters, ends = flat_bytes(self.column())
+        spaced = np.insert(np.frombuffer(letters, np.uint8), ends[1:], ord(" ")).tobytes()
+        bounds = ends + np.arange(len(ends))
+        return map(spaced.__getitem__, map(slice, bounds[first].tolist(), (bounds[first + length] - 1).tolist()))
 
 
 class WordCache:
-    """Remembers the bytes that a costly function gives for short words, up to a fixed number of them."""
+    """Applies a costly function from words to bytes once per distinct word, remembering a fixed amount.
+
+    Known words are looked up by one Arrow call per piece, whose cost grows with their number, so
+    pieces should be of about ``PIECE_BYTES``.
+    """
 
-    _LONGEST_WORD = 64
+    PIECE_BYTES = 8 * 2**20
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]], capacity: int = 500_000):
-        self._compute = compute
-        self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]], capacity_bytes: int = 64 * 2**20):
+        self._compute, self._capacity_bytes = compute, capacity_bytes
+        self._words = self._results = pa.array([], pa.large_binary())
 
     def apply(self, words: Words) -> tuple[memoryview, np.ndarray]:
         """The function's bytes for all words end to end, and the byte bounds of each text."""
-        vocabulary, codes = words.distinct
-        results = list(map(self._known.get, vocabulary))
-        missing = [place for place, result in enumerate(results) if result is None]
-        if len(self._known) + len(missing) > self._capacity:
-            self._known.clear()
-        for place, result in zip(missing, self._compute([vocabulary[place] for place in missing]), strict=True):
-            results[place] = result
-            if len(vocabulary[place]) <= self._LONGEST_WORD:
-                self._known[vocabulary[place]] = result
-        return concatenated(pa.array(results, pa.large_binary()), codes, words.bounds)
+        if self._words.nbytes + self._results.nbytes > self._capacity_bytes:
+            # Words are in order of first sight, so the frequent ones are among the first.
+            self._words, self._results = (known[: len(known) // 2] for known in (self._words, self._results))
+        known = len(self._words)
+        encoded = pa.concat_arrays([self._words, words.column().cast(pa.large_binary())]).dictionary_encode()
+        new = encoded.dictionary[known:].to_numpy(zero_copy_only=False).tolist()
+        self._results = pa.concat_arrays([self._results, pa.array(list(self._compute(new)), pa.large_binary())])
+        self._words = encoded.dictionary
+        return concatenated(self._results, encoded.indices.to_numpy()[known:], words.bounds)

@@ -24,24 +24,15 @@ from tokenizers import Tokenizer
 from jobmart.llm.batches import WordCache, Words, binary_column, bounds_of, concatenated, flat_bytes, pieces
 from jobmart.llm.columns import id_type, ids_and_texts, named
 from jobmart.llm.storage import per_worker
-from jobmart.llm.tokenizer_spec import WORD_PATTERN, encodes_word_by_word, steps
+from jobmart.llm.tokenizer_spec import byte_alphabet, encodes_word_by_word, latin_word_matcher, steps
 from jobmart.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _NO_MERGE = sys.maxsize
-# Latin-1 letters and then ASCII punctuation other than the apostrophe: already normal, and two pre-tokens.
-_LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@]*)").fullmatch
 _DECODED_BYTES_PER_STEP = 2**16
 
 
-def _byte_alphabet() -> list[str]:
-    """The character that stands for each byte in a byte-level vocabulary: itself if printable."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    substitutes = iter(range(0x100, 0x200))
-    return [chr(byte if byte in printable else next(substitutes)) for byte in range(256)]
-
-
 def _require_byte_level_bpe(spec: dict) -> None:
     model, splits = spec["model"], steps(spec, "pre_tokenizer")
     options = ("dropout", "continuing_subword_prefix", "ignore_merges")
@@ -129,28 +120,23 @@ class Encoder:
     def __init__(self, definition: str):
         spec = json.loads(definition)
         _require_byte_level_bpe(spec)
-        model, splits = spec["model"], steps(spec, "pre_tokenizer")
+        model = spec["model"]
         vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self.transducer = MergeTransducer([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])
-        self._inner = [vocabulary[symbol] for symbol in _byte_alphabet()].__getitem__
-        self._last = [vocabulary[symbol + suffix] for symbol in _byte_alphabet()]
-        self._byte_of = {symbol: byte for byte, symbol in enumerate(_byte_alphabet())}.__getitem__
+        self._inner = [vocabulary[symbol] for symbol in byte_alphabet()].__getitem__
+        self._last = [vocabulary[symbol + suffix] for symbol in byte_alphabet()]
+        self._byte_of = {symbol: byte for byte, symbol in enumerate(byte_alphabet())}.__getitem__
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         literals = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
         self._cut_at_added = re.compile(f"({literals or '(?!)'})").split
         front = Tokenizer.from_str(json.dumps(spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}))
         self._normalizer, self._splitter = front.normalizer, front.pre_tokenizer
         self._cache = WordCache(self._encode_each) if encodes_word_by_word(spec) else None
-        self._splits_latin_words = (
-            self._cache is not None
-            and [step["type"] for step in steps(spec, "normalizer")] == ["NFC", "Replace", "Lowercase"]
-            and splits[0].get("pattern") == {"Regex": WORD_PATTERN}
-            and not splits[-1]["use_regex"]
-        )
+        self._latin_word = latin_word_matcher(spec)
 
     def _pre_tokens(self, text: str) -> Iterable[bytes]:
-        if self._splits_latin_words and (word := _LATIN_WORD(text)):
+        if word := self._latin_word(text):
             return map(str.encode, (word[1].lower(), word[2]) if word[2] else (word[1].lower(),))
         normalized = self._normalizer.normalize_str(text) if self._normalizer else text
         return (bytes(map(self._byte_of, symbols)) for symbols, _ in self._splitter.pre_tokenize_str(normalized))
@@ -193,7 +179,7 @@ class Decoder:
             raise ValueError(f"The decoder {kind} is not supported; decode with readable=True")
         tokens = {number: token for token, number in spec["model"]["vocab"].items()}
         tokens |= {token["id"]: token["content"] for token in spec["added_tokens"]}
-        byte_of = {symbol: byte for byte, symbol in enumerate(_byte_alphabet())}
+        byte_of = {symbol: byte for byte, symbol in enumerate(byte_alphabet())}
         suffix = spec["model"].get("end_of_word_suffix") if readable else None
         self._spelled_out = kind is None and not readable
 
@@ -245,7 +231,7 @@ def _encode_rows(
     encoder = per_worker(docs.sparkSession, Encoder, _definition(tokenizer_path))
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=WordCache.PIECE_BYTES):
             ids = encoder().encode(piece["text"])
             columns = {"id": piece["id"], "n_tokens": np.diff(flat_bytes(ids)[1]) // 4, "token_ids": ids}
             yield pa.record_batch(columns | ({"decoded": decoder().decode(ids)} if decoder else {}))

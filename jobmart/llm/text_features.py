@@ -4,7 +4,7 @@ import string
 
 import numpy as np
 
-from jobmart.llm.batches import Words, run_bounds, scrambled, sums
+from jobmart.llm.batches import Words, run_bounds, sums
 from jobmart.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -51,9 +51,9 @@ def measure(texts) -> np.ndarray:
     words, count = Words(texts), len(texts)
     n_words, lengths = np.maximum(words.counts, 1), words.ends - words.starts
     owners = np.repeat(np.arange(count), words.counts)
-    codes = words.distinct[1]
+    codes = words.word_hashes
 
-    frequencies, vocabulary_bounds = _group_sizes(scrambled(codes.astype(np.uint64)), owners, count)
+    frequencies, vocabulary_bounds = _group_sizes(codes, owners, count)
     top = np.zeros(count, np.int64)
     np.maximum.at(top, np.repeat(np.arange(count), np.diff(vocabulary_bounds)), frequencies)
     stutters = owners[1:][(codes[1:] == codes[:-1]) & (owners[1:] == owners[:-1])]

@@ -6,6 +6,7 @@ new pre-token costs only the characters that it shares with no earlier one.
 """
 
 import math
+import struct
 from array import array
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from jobmart.llm.batches import bounds_of, pieces, sums
+from jobmart.llm.batches import WordCache, Words, pieces, sums
 from jobmart.llm.columns import id_type, ids_and_texts
 from jobmart.llm.storage import per_worker
 from jobmart.runtime import ship_with_tasks
@@ -27,6 +28,8 @@ WORD_START = "▁"
 # How far below the rarest piece a character outside the vocabulary scores.
 UNKNOWN_PENALTY = 10.0
 
+_TERMINAL = struct.Struct("<qd")
+
 
 @dataclass(frozen=True)
 class UnigramModel:
@@ -92,12 +95,22 @@ class PrefixTrie:
             path.append(node := child)
         return node
 
-    def terminals(self, pre_tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The token count and the log-probability of each pre-token. A full trie is started afresh."""
+    def terminal(self, pre_token: str) -> tuple[int, float]:
+        """The token count and the log-probability of a pre-token. A full trie is started afresh."""
         if len(self.scores) > self._max_nodes:
             self._clear()
-        nodes = np.fromiter(map(self.insert, pre_tokens), np.int64, len(pre_tokens))
-        return np.frombuffer(self.counts, np.int64)[nodes], np.frombuffer(self.scores)[nodes]
+        node = self.insert(pre_token)
+        return self.counts[node], self.scores[node]
+
+
+def _terminal_table(piece_scores: Mapping[str, float], byte_fallback: bool, max_nodes: int):
+    """Stored terminal counts of words, filled from one trie; and those of the word-start mark alone."""
+    trie = PrefixTrie(piece_scores, byte_fallback, max_nodes)
+
+    def terminals(words: list[bytes]) -> list[bytes]:
+        return [_TERMINAL.pack(*trie.terminal(WORD_START + word.decode(errors="replace"))) for word in words]
+
+    return WordCache(terminals), trie.terminal(WORD_START)
 
 
 def count_tokens(
@@ -112,22 +125,21 @@ def count_tokens(
     A null or empty text has no tokens. Rows are independent: repeated ones repeat, a null id stays
     null, and no rows give no rows. Other columns are ignored.
     """
-    trie = per_worker(docs.sparkSession, PrefixTrie, dict(model.scores), model.byte_fallback, max_nodes)
+    table = per_worker(docs.sparkSession, _terminal_table, dict(model.scores), model.byte_fallback, max_nodes)
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            texts = pc.replace_substring(piece["text"], WORD_START, " ")
-            parts = pc.split_pattern(pc.if_else(pc.equal(texts, ""), None, texts), " ")
-            sizes = pc.fill_null(pc.list_value_length(parts), 0).to_numpy().astype(np.int64)
-            distinct = parts.flatten().cast(pa.large_binary()).dictionary_encode()
-            words = distinct.dictionary.to_numpy(zero_copy_only=False)
-            counts, scores = trie().terminals([WORD_START + word.decode(errors="replace") for word in words])
-            codes, bounds = distinct.indices.to_numpy(), bounds_of(sizes)
+        stored, (mark_count, mark_score) = table()
+        for piece in pieces(batches, limit=WordCache.PIECE_BYTES):
+            words = Words(pc.replace_substring(piece["text"], WORD_START, " "), separators=b" ")
+            terminals = np.frombuffer(stored.apply(words)[0], [("count", "<i8"), ("score", "<f8")])
+            sizes = np.diff(words.text_bounds)
+            parts = sizes - sums(words.ends - words.starts, words.bounds) + (sizes > 0)
+            lone_marks = parts - words.counts
             yield pa.record_batch({
                 "id": piece["id"],
-                "n_pre_tokens": sizes,
-                "n_tokens": sums(counts[codes], bounds),
-                "log_probability": sums(scores[codes], bounds),
+                "n_pre_tokens": parts,
+                "n_tokens": sums(terminals["count"], words.bounds) + lone_marks * mark_count,
+                "log_probability": sums(terminals["score"], words.bounds) + lone_marks * mark_score,
             })
 
     schema = f"id {id_type(docs, id_col)}, n_pre_tokens long, n_tokens long, log_probability double"

@@ -15,6 +15,7 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -28,14 +29,12 @@ from tokenizers import Tokenizer
 from jobmart.llm.batches import WordCache, Words, binary_column, bounds_of, pieces, slabs
 from jobmart.llm.columns import id_type, ids_and_texts
 from jobmart.llm.storage import attempt_name, create, locate, per_worker, qualified
-from jobmart.llm.tokenizer_spec import encodes_word_by_word
+from jobmart.llm.tokenizer_spec import byte_alphabet, encodes_word_by_word, latin_word_matcher
 from jobmart.runtime import materialize, ship_with_tasks, shuffle_tasks
 from jobmart.sources import files
 
 ship_with_tasks(__name__)
 
-_WORDS_PER_CALL = 512
-_DIVIDER = "\x01"
 _TOKENS_PER_BATCH = 2**20
 
 
@@ -47,27 +46,24 @@ class _LibraryEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._divider = self._ids(_DIVIDER)
-        self._cache = WordCache(self._encode_words) if encodes_word_by_word(json.loads(definition)) else None
+        spec = json.loads(definition)
+        self._latin_word, self._alphabet = latin_word_matcher(spec), byte_alphabet()
+        self._tokenize = self._tokenizer.model.tokenize
+        self._cache = WordCache(self._encode_each) if encodes_word_by_word(spec) else None
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        if not (word := self._latin_word(text)):
+            return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        # Calling the model directly costs a fifth of the whole pipeline.
+        letters = word[1].lower()
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(self._alphabet)
+        tokens = self._tokenize(letters)
+        return [token.id for token in (tokens + self._tokenize(word[2]) if word[2] else tokens)]
 
     def _encode_each(self, texts: list[bytes]) -> list[bytes]:
         return [array("I", self._ids(text.decode(errors="replace"))).tobytes() for text in texts]
 
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        """One call for many words, cut apart at a divider's id unless a word itself has that id."""
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            ids = np.array(self._ids(f" {_DIVIDER} ".encode().join(some).decode(errors="replace")), np.uint32)
-            cuts = (4 * np.flatnonzero(np.isin(ids, self._divider))).tolist()
-            if len(self._divider) == 1 and len(cuts) == len(some) - 1:
-                spans = map(slice, [0, *(cut + 4 for cut in cuts)], [*cuts, None])
-                yield from map(ids.tobytes().__getitem__, spans)
-            else:
-                yield from self._encode_each(some)
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
         if self._cache:
@@ -118,7 +114,7 @@ def write_token_files(
             pa.ipc.new_stream(key_file, first.select(["id"]).schema) as keys,
         ):
             offset_file.write(np.zeros(1, "<u8"))
-            for piece in pieces(batch for some in ([first], batches) for batch in some):
+            for piece in pieces(chain([first], batches), limit=WordCache.PIECE_BYTES):
                 ids, bounds = encoder().encode(piece["text"])
                 token_file.write(np.insert(ids, bounds[1:], end_id).astype(dtype))
                 offset_file.write((tokens + np.cumsum(np.diff(bounds) + 1)).astype("<u8"))

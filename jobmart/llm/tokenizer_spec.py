@@ -1,5 +1,8 @@
 """What the definition of a tokenizer, in the JSON format of the tokenizers library, says about it."""
 
+import re
+from collections.abc import Callable
+
 from jobmart.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -7,6 +10,8 @@ ship_with_tasks(__name__)
 # The pre-tokenizer pattern of word-level BPE: contractions, letters, one digit, or other characters.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+# Latin-1 letters and then ASCII punctuation other than the apostrophe: already normal, and two pre-tokens.
+_LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@]*)")
 _WORD_SPLIT = {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True}
 _LOCAL_NORMALIZERS = (
     {"type": "NFC"},
@@ -34,3 +39,27 @@ def encodes_word_by_word(spec: dict) -> bool:
         and all(token["content"].split() == [token["content"]] for token in spec["added_tokens"])
         and not spec["model"].get("dropout")
     )
+
+
+def byte_alphabet() -> list[str]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if printable."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    substitutes = iter(range(0x100, 0x200))
+    return [chr(byte if byte in printable else next(substitutes)) for byte in range(256)]
+
+
+def latin_word_matcher(spec: dict) -> Callable[[str], re.Match | None]:
+    """Matches the words whose pre-tokens are simply group 1 in lower case and group 2, if it is not empty.
+
+    These need no normaliser and no splitter. With most tokenizers, no word does.
+    """
+    splits = steps(spec, "pre_tokenizer")
+    applies = (
+        encodes_word_by_word(spec)
+        and [step["type"] for step in steps(spec, "normalizer")] == ["NFC", "Replace", "Lowercase"]
+        and len(splits) == 2
+        and splits[0] == _WORD_SPLIT
+        and not splits[1]["use_regex"]
+        and all("|" in token["content"] and not token["normalized"] for token in spec["added_tokens"])
+    )
+    return _LATIN_WORD.fullmatch if applies else lambda word: None

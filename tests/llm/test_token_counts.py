@@ -31,6 +31,5 @@ def test_no_documents_give_no_rows(spark, model):
 
 def test_a_shared_prefix_is_scored_once_and_ties_take_fewer_tokens():
     trie = PrefixTrie({"a": -1.0, "b": -1.0, "ab": -2.0, "abb": -9.0}, byte_fallback=False, max_nodes=100)
-    counts, scores = trie.terminals(["abab", "abb", "ab", "abé"])
-    assert (counts.tolist(), scores.tolist()) == ([2, 2, 1, 2], [-4.0, -3.0, -2.0, -21.0])
+    assert list(map(trie.terminal, ["abab", "abb", "ab", "abé"])) == [(2, -4.0), (2, -3.0), (1, -2.0), (2, -21.0)]
     assert len(trie.scores) == len(["", "a", "ab", "aba", "abab", "abb", "abé"])
