@@ -17,8 +17,9 @@ from jobmart.schemas import LONG, TABLES, record
 from jobmart.session import build_session
 from jobmart.sources.api import HttpSender, LiveTransport
 from jobmart.sources.catalog import run_sql
-from jobmart.sources.files import exists
+from jobmart.sources.files import exists, read_published
 from jobmart.sources.lake import Lake, LakeFolder
+from jobmart.sources.vectors import StoredVectors
 
 ACCESS_KEY_VARIABLE = "JOBMART_ACCESS_KEY"
 
@@ -81,12 +82,20 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> Result:
     return args.to
 
 
+def _panels(spark: SparkSession, args: argparse.Namespace) -> Result:
+    """Show all charts and lists for one job, region, experience and education."""
+    rows = Lake(spark, _existing(spark, args.lake)).read_newest()
+    return dashboard.panels_for_input(rows, args.job, args.region, args.years, args.education)
+
+
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> Result:
     """Publish each user's most similar postings."""
     if args.model:
         encoder = LanguageModel(spark, args.model)
     else:
-        encoder = MeanOfTerms(spark.read.parquet(args.term_vectors))
+        encoder = MeanOfTerms(read_published(spark, args.term_vectors))
+    if args.vector_store:
+        encoder = StoredVectors(encoder, args.vector_store)
     profiles = _stored(spark, "user_profiles", args.profiles)
     snapshot = Snapshot.from_stamp(args.run_stamp) if args.run_stamp else None
     stored = Lake(spark, _existing(spark, args.lake))
@@ -141,17 +150,22 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_dashboard, "lake", "to").add_argument("--day", type=date.fromisoformat)
 
+    panels = command(_panels, "lake")
+    for name, kind in (("job", str), ("region", str), ("years", int), ("education", int)):
+        panels.add_argument(f"--{name}", type=kind)
+
     options = command(_recommend, "lake", "profiles", "to")
     encoder = options.add_mutually_exclusive_group(required=True)
     encoder.add_argument("--term-vectors", metavar="PATH", help="a Parquet table of term and embedding")
     encoder.add_argument("--model", metavar="PATH", help="a folder with model.onnx and tokenizer.json")
     options.add_argument("--run-stamp", help="the snapshot as UTC yyyyMMddHH; by default the newest")
+    options.add_argument("--vector-store", metavar="PATH", help="keep vectors here, and encode only new texts")
     options.add_argument("--length", type=int, default=10)
 
     sql, query = command(_sql, "lake", "mart"), command(_query, "data")
     sql.add_argument("text")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of %(choices)s")
-    for options in (many_days, sql, query):
+    for options in (many_days, panels, sql, query):
         options.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
         options.add_argument("--show", type=int, default=20, metavar="ROWS")
     return parser

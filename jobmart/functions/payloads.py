@@ -2,6 +2,10 @@
 
 A response is read level by level, each level as text, so that one value of an unexpected type
 spoils neither its siblings nor the verdict on whether the body is JSON at all.
+
+Read as text, a string that holds ``{"a":1}`` looks just like that object. Where some string begins
+with a brace, the JSON is therefore parsed again with a letter put before each such brace, and what
+the parser then still returns with a brace in front is a real object.
 """
 
 from pyspark.sql import Column
@@ -34,10 +38,19 @@ def is_json_object(parsed: Column) -> Column:
     return F.coalesce(well_formed & single_object, F.lit(False))
 
 
-def jobs_object(parsed: Column) -> Column:
-    """The JSON text of a parsed body's ``jobs`` member; null unless it is a non-empty object."""
+def _has_lookalikes(json_text: Column) -> Column:
+    return json_text.contains('"{') | json_text.contains('"\\u007')
+
+
+def _without_lookalikes(json_text: Column) -> Column:
+    return F.regexp_replace(json_text, r'"(?=\{|\\u007[bB])', '"s')
+
+
+def jobs_object(parsed: Column, body: Column) -> Column:
+    """The JSON text of the ``jobs`` member of a body and its parse; null unless it is a non-empty object."""
     jobs = F.get(parsed["values"], 0)["jobs"]
-    return F.when(is_json_object(parsed) & jobs.startswith('{"'), jobs)
+    typed = F.when(_has_lookalikes(body), F.from_json(_without_lookalikes(body), "jobs string")["jobs"]).otherwise(jobs)
+    return F.when(is_json_object(parsed) & typed.startswith('{"'), jobs)
 
 
 def announced_total(jobs: Column | str) -> Column:
@@ -45,31 +58,36 @@ def announced_total(jobs: Column | str) -> Column:
     return parse_integer(F.from_json(jobs, "total string")["total"])
 
 
-def posting_texts(jobs: Column | str) -> Column:
-    """The JSON text of each element of a ``jobs`` object's ``job`` array; null without one."""
+def _elements(jobs: Column) -> Column:
     return F.from_json(jobs, "job array<string>")["job"]
 
 
+def posting_texts(jobs: Column | str) -> Column:
+    """The JSON text of each element of a ``jobs`` object's ``job`` array; null without one.
+
+    An element that is no object cannot be a posting, and is null.
+    """
+    jobs = as_column(jobs)
+
+    def if_object(text: Column, typed: Column) -> Column:
+        return F.when(typed.startswith("{"), text)
+
+    checked = F.zip_with(_elements(jobs), _elements(_without_lookalikes(jobs)), if_object)
+    plain = F.transform(_elements(jobs), lambda text: if_object(text, text))
+    return F.when(_has_lookalikes(jobs), checked).otherwise(plain)
+
+
 def posting_count(jobs: Column | str) -> Column:
     """The length of a ``jobs`` object's ``job`` array; 0 without one."""
-    return F.coalesce(F.array_size(posting_texts(jobs)), F.lit(0)).cast("long")
+    return F.coalesce(F.array_size(_elements(as_column(jobs))), F.lit(0)).cast("long")
 
 
 def posting_array(jobs: Column | str) -> Column:
     """The ``job`` array as compact JSON text with every field kept; ``[]`` without one.
 
-    An element that is no object cannot be a posting and is written as null, so that the array
-    can be read under a declared schema.
+    Other elements than objects are written as null, so that it can be read under a declared schema.
     """
-    objects = F.transform(
-        posting_texts(jobs), lambda text: F.when(is_object_text(text), text).otherwise("null")
-    )
-    return F.concat(F.lit("["), F.concat_ws(",", objects), F.lit("]"))
-
-
-def is_object_text(text: Column) -> Column:
-    """Whether an element of ``posting_texts`` was a JSON object."""
-    return text.startswith('{"') | (text == "{}")
+    return F.concat(F.lit("["), F.coalesce(F.array_join(posting_texts(jobs), ",", "null"), F.lit("")), F.lit("]"))
 
 
 def unescape_astral(json_text: Column | str) -> Column:

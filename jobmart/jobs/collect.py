@@ -100,9 +100,7 @@ def collect_snapshot(pages: DataFrame, run_time: datetime, raw_root: str) -> str
     Raises ``CollectionFailed`` if there is no good run, so that the scheduler retries.
     """
     snapshot = Snapshot.at(run_time)
-    hour = int(run_time.timestamp()) // 3600 * 3600
-    in_hour = f"snapshot_ts >= timestamp_seconds({hour}) AND snapshot_ts < timestamp_seconds({hour + 3600})"
-    if snapshot not in store_runs(pages.where(in_hour), raw_root).snapshots:
+    if snapshot not in store_runs(page_ops.pages_of_snapshot(pages, snapshot), raw_root).snapshots:
         raise CollectionFailed(f"No run scheduled for {run_time} could be stored")
     return RawStore(pages.sparkSession, raw_root).location(snapshot)
 

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from jobmart.operators.mart import snapshot_listing
 from jobmart.operators.matching import personal_feed
 from jobmart.operators.panels import dashboard_panels
+from jobmart.operators.personal_panels import personal_panels
 from jobmart.operators.sketches import JOB_SKETCHES, daily_job_sketches
 from jobmart.operators.snapshots import days_of, newest_snapshot
-from jobmart.schemas import DAY_KEY
-from jobmart.sources.files import PartitionedTable, replace_table
+from jobmart.runtime import local_table
+from jobmart.schemas import DAY_KEY, TABLES
+from jobmart.sources.files import PartitionedTable, read_published, replace_table
 
 
 def publish_dashboard(lake: DataFrame, path: str, day: date | None = None) -> DataFrame:
@@ -30,7 +32,30 @@ def publish_dashboard(lake: DataFrame, path: str, day: date | None = None) -> Da
 
 def panels_of_job(spark: SparkSession, path: str, job: str) -> DataFrame:
     """The published panels of one job."""
-    return spark.read.parquet(path).where(F.col("job") == job)
+    return read_published(spark, path).where(F.col("job") == job)
+
+
+def publish_personal_panels(lake: DataFrame, profiles: DataFrame, path: str) -> DataFrame:
+    """Replace every job seeker's own panels. Files are sorted by user, so looking one up reads little."""
+    panels = personal_panels(lake, profiles)
+    return replace_table(panels.hint("rebalance", "user_id").sortWithinPartitions("user_id"), path)
+
+
+def panels_of_user(spark: SparkSession, path: str, user_id: int) -> DataFrame:
+    """The published panels of one job seeker."""
+    return read_published(spark, path).where(F.col("user_id") == user_id)
+
+
+def panels_for_input(
+    lake: DataFrame,
+    job: str | None = None,
+    region: str | None = None,
+    years_experience: int | None = None,
+    education_level: int | None = None,
+) -> DataFrame:
+    """All panels for one typed-in input, of which every part is optional."""
+    profile = (0, job, None, region, years_experience, education_level)
+    return personal_panels(lake, local_table(lake.sparkSession, [profile], TABLES["user_profiles"])).drop("user_id")
 
 
 def publish_feeds(lake: DataFrame, profiles: DataFrame, path: str) -> DataFrame:

@@ -43,8 +43,7 @@ def load_raw_snapshot(
         {"snapshot_date": F.lit(snapshot.day), "snapshot_hour": F.lit(snapshot.hour)}
     )
     lake = Lake(spark, lake_root)
-    others = lake.rows_of_others(documents.select("source").distinct(), [snapshot])
-    lake.publish(build_lake(documents, category).unionByName(others), [snapshot])
+    lake.replace_documents(build_lake(documents, category), documents.select("source").distinct(), [snapshot])
     return lake.folder(snapshot)
 
 
@@ -77,7 +76,6 @@ def load_uploads(
     valid = current.where(F.col("snapshot_date").isNotNull()).withColumnRenamed("path", "source")
     snapshots = snapshots_of(uploads)
     documents = export_documents(valid, snapshots, raw_root)
-    lake = Lake(uploads.sparkSession, lake_root)
-    others = lake.rows_of_others(uploads.select("path").distinct(), snapshots)
-    lake.publish(build_lake(documents).unionByName(others), snapshots)
+    sources = uploads.select("path").distinct()
+    Lake(uploads.sparkSession, lake_root).replace_documents(build_lake(documents), sources, snapshots)
     return snapshots

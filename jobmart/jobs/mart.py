@@ -122,11 +122,11 @@ def backfill(
         log.warning("No Parquet snapshot for %s", ", ".join(failed))
 
     mart = Mart(spark, mart_root)
-    pending = [day for day in paths if force or not mart.is_built(day, repr(sources[day]))]
+    pending = [day for day in paths if force or not mart.is_built((day,), repr(sources[day]))]
     for group in batched(pending, _DAYS_PER_COMMIT):
         write_days(lake.rows({day: paths[day] for day in group}), group, mart_root)
         for day in group:
-            mart.mark_built(day, repr(sources[day]))
+            mart.mark_built((day,), repr(sources[day]))
 
     calendar = local_table(
         spark, [(day, paths.get(day)) for day in days], record(snapshot_date=DATE, source_path=STRING)

@@ -1,14 +1,22 @@
 """Storing recommendations and the vectors behind them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from jobmart.functions.times import Snapshot
-from jobmart.operators import recommend
+from jobmart.operators import evaluation, recommend
 from jobmart.operators.encoders import Encoder, embed_texts
 from jobmart.operators.snapshots import all_postings, open_postings
 from jobmart.operators.word_vectors import learn_term_vectors
-from jobmart.sources.files import replace_table
+from jobmart.runtime import local_table, materialize
+from jobmart.schemas import LONG, STRING, record
+from jobmart.sources.files import published_folder, replace_table
+from jobmart.sources.vectors import StoredVectors
+
+_CHOICE = record(ranker=STRING, hits=LONG, chosen=BooleanType())
 
 
 def publish_recommendations(
@@ -37,3 +45,36 @@ def publish_text_vectors(lake: DataFrame, profiles: DataFrame, encoder: Encoder,
 def publish_term_vectors(lake: DataFrame, path: str) -> DataFrame:
     """Learn term vectors from all postings and store them in the form that ``MeanOfTerms`` reads."""
     return replace_table(learn_term_vectors(all_postings(lake, "job_name")), path)
+
+
+def refresh_recommendations(
+    lake: DataFrame,
+    profiles: DataFrame,
+    encoder: Encoder,
+    path: str,
+    vector_store: str,
+    snapshot: Snapshot | None = None,
+) -> DataFrame:
+    """Publish a snapshot's lists from stored vectors, and return what changed against the lists before.
+
+    Only term sets that ``vector_store`` lacks for this encoder are encoded. If anything fails, the
+    previous lists stay published.
+    """
+    previous = published_folder(lake.sparkSession, path)
+    after = publish_recommendations(lake, profiles, StoredVectors(encoder, vector_store), path, snapshot)
+    before = lake.sparkSession.read.parquet(previous) if previous else after.limit(0)
+    return evaluation.list_changes(before, after, open_postings(lake, "job_name", snapshot=snapshot))
+
+
+def publish_best(lists: Mapping[str, DataFrame], profiles: DataFrame, postings: DataFrame, root: str) -> DataFrame:
+    """Publish under ``root`` each recommender's hits as ``choice``, and the winner's lists as ``lists``.
+
+    A hit is a recommended posting that lists the user's desired job. Ties go to the first name.
+    """
+    judged = {name: materialize(evaluation.with_hits(own, profiles, postings)) for name, own in lists.items()}
+    hits = {name: judged[name].where("hit").count() for name in sorted(judged)}
+    winner = max(hits, key=hits.get)
+    choice = [(name, count, name == winner) for name, count in hits.items()]
+    replace_table(local_table(profiles.sparkSession, choice, _CHOICE), f"{root}/choice")
+    chosen = judged[winner].withColumn("ranker", F.lit(winner))
+    return replace_table(chosen.selectExpr("user_id", "rank", "ranker", "id", "double(score) AS score", "hit"), f"{root}/lists")

@@ -13,8 +13,8 @@ def merge_lake_rows(lake_rows: DataFrame, state_root: str) -> None:
 
     A stop leaves the state as it was before, and merging the same rows again changes nothing.
     """
-    state = StateTable(lake_rows.sparkSession, state_root, POSTING_STATE)
-    state.replace(merge_posting_state(state.read(), lake_rows))
+    state = StateTable(lake_rows.sparkSession, state_root, POSTING_STATE, "id")
+    state.upsert(merge_posting_state(state.matching(lake_rows), lake_rows))
 
 
 def merge_uploads(uploads: DataFrame, state_root: str) -> None:
@@ -25,4 +25,4 @@ def merge_uploads(uploads: DataFrame, state_root: str) -> None:
 
 def read_current_postings(spark: SparkSession, state_root: str) -> DataFrame:
     """The stored state: every posting ever seen, as it was last seen."""
-    return current_postings(StateTable(spark, state_root, POSTING_STATE).read())
+    return current_postings(StateTable(spark, state_root, POSTING_STATE, "id").read())

@@ -4,6 +4,7 @@ An encoder is any function from a DataFrame of distinct, sorted ``terms`` to one
 ``known_terms``, how many of them it could use, and ``embedding``, null if there were none.
 """
 
+import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import batched
@@ -32,6 +33,11 @@ class MeanOfTerms:
 
     term_vectors: DataFrame
 
+    def fingerprint(self) -> str:
+        """A name for exactly these vectors."""
+        rows, digest = self.term_vectors.selectExpr("count(*)", "bit_xor(xxhash64(term, embedding))").first()
+        return f"mean-{rows}-{(digest or 0) % 2**64:016x}"
+
     def __call__(self, term_sets: DataFrame) -> DataFrame:
         # Vectors are added in term order, so that a set gets the same bits in every run.
         known = "sort_array(collect_list(IF(embedding IS NULL, NULL, struct(term, embedding)))).embedding"
@@ -110,6 +116,11 @@ class LanguageModel:
         contents = (_read_file(spark, f"{model_dir}/{name}") for name in ("model.onnx", "tokenizer.json"))
         self._parts = spark.sparkContext.broadcast((*contents, max_tokens))
 
+    def fingerprint(self) -> str:
+        """A name for exactly this model, tokenizer and window."""
+        model, tokenizer, max_tokens = self._parts.value
+        return f"model-{hashlib.sha256(model).hexdigest()[:24]}-{hashlib.sha256(tokenizer).hexdigest()[:16]}-{max_tokens}"
+
     def __call__(self, term_sets: DataFrame) -> DataFrame:
         parts = self._parts
 

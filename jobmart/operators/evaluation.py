@@ -43,6 +43,32 @@ def agreement(profiles: DataFrame, recommendations: Mapping[str, DataFrame]) ->
     return lists.select("user_id", F.inline(F.array(*pairs)))
 
 
+def _wishes(profiles: DataFrame) -> DataFrame:
+    return profiles.select("user_id", single_term("desired_job").alias("term")).dropna()
+
+
+def with_hits(lists: DataFrame, profiles: DataFrame, postings: DataFrame) -> DataFrame:
+    """Add ``hit`` to recommendations: whether the posting lists the user's desired job."""
+    offered = postings.select("id", job_term(), F.lit(True).alias("hit"))
+    judged = lists.join(_wishes(profiles), "user_id", "left").join(offered, ["id", "term"], "left")
+    return judged.select(*lists.columns, F.coalesce("hit", F.lit(False)).alias("hit"))
+
+
+def list_changes(before: DataFrame, after: DataFrame, open_now: DataFrame) -> DataFrame:
+    """Per user and posting in either of two sets of lists, its ``change`` and its rank in both.
+
+    A posting that left a list was ``dropped`` if its id is in ``open_now``, and is ``gone`` otherwise.
+    """
+    change = """CASE WHEN rank IS NOT NULL THEN IF(previous_rank IS NULL, 'entered', 'kept')
+                     WHEN is_open THEN 'dropped' ELSE 'gone' END AS change"""
+    return (
+        before.selectExpr("user_id", "id", "rank AS previous_rank")
+        .join(after, ["user_id", "id"], "full")
+        .join(open_now.selectExpr("id", "true AS is_open"), "id", "left")
+        .selectExpr("user_id", "id", change, "previous_rank", "rank", "score")
+    )
+
+
 def accuracy(profiles: DataFrame, postings: DataFrame, recommendations: Mapping[str, DataFrame]) -> DataFrame:
     """Per recommender and desired job, how often skills alone lead to postings for that job.
 
@@ -50,21 +76,18 @@ def accuracy(profiles: DataFrame, postings: DataFrame, recommendations: Mapping[
     a hit if it lists the job. ``hit_rate`` and ``reciprocal_rank`` are means over all who want the
     job, served or not. The row without a ``term`` covers all jobs.
     """
-    wishes = profiles.select("user_id", single_term("desired_job").alias("term")).dropna()
-    offered = postings.select("id", job_term(), F.lit(True).alias("hit"))
     per_user = (
-        _tagged(recommendations)
-        .join(wishes, "user_id")
-        .join(offered, ["id", "term"], "left")
+        with_hits(_tagged(recommendations), profiles, postings)
         .groupBy("user_id", "ranker")
         .agg(
             F.count("*").alias("listed"),
-            F.count("hit").alias("hits"),
+            F.count_if("hit").alias("hits"),
             F.expr("min(IF(hit, rank, NULL)) AS first_hit"),
         )
     )
     return (
-        wishes.withColumn("ranker", F.explode(F.lit(list(recommendations))))
+        _wishes(profiles)
+        .withColumn("ranker", F.explode(F.lit(list(recommendations))))
         .join(per_user, ["user_id", "ranker"], "left")
         .groupingSets([["ranker", "term"], ["ranker"]], "ranker", "term")
         .agg(

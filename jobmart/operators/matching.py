@@ -25,7 +25,7 @@ LEVELS = ["years", "education"]
 
 # An unstated level stands in no one's way: a posting needs the least, a seeker has the most.
 _LEAST, _MOST = -(2**63), 2**63 - 1
-_QUALIFIES = "years >= min_years AND education >= min_education"
+QUALIFIES = "years >= min_years AND education >= min_education"
 _PER_TILE = 1_000
 
 
@@ -41,8 +41,8 @@ def seekers(profiles: DataFrame) -> DataFrame:
     )
 
 
-def vacancies(lake: DataFrame, snapshot: Snapshot | None = None) -> DataFrame:
-    """The open postings, once per ``region`` in which they are offered, with their needs.
+def vacancies(lake: DataFrame, snapshot: Snapshot | None = None, *columns: str) -> DataFrame:
+    """The open postings, once per ``region`` in which they are offered, with their needs and some ``columns``.
 
     They are read from the lake because the mart has neither the years nor the education code.
     """
@@ -54,6 +54,7 @@ def vacancies(lake: DataFrame, snapshot: Snapshot | None = None) -> DataFrame:
         "required_education_level_code",
         "posting_date",
         "expiration_date",
+        *columns,
         snapshot=snapshot,
     )
     education = parse_integer("required_education_level_code")
@@ -67,6 +68,7 @@ def vacancies(lake: DataFrame, snapshot: Snapshot | None = None) -> DataFrame:
         day_of_text("posting_date").alias("posted"),
         day_of_text("expiration_date").alias("deadline"),
         "location_name",
+        *columns,
     ).withColumn("region", F.explode(regions))
 
 
@@ -86,7 +88,7 @@ def profile_matches(lake: DataFrame, profiles: DataFrame) -> DataFrame:
     offers = materialize(_offers(lake).select("id", *MARKET, *NEEDS))
     people = seekers(profiles).select("user_id", *MARKET, *LEVELS)
     people, offers = tile_by_key(Side(people, "user_id", _PER_TILE), Side(offers, "id", _PER_TILE), MARKET)
-    return people.join(offers, MARKET + TILE).where(_QUALIFIES).select("user_id", "id")
+    return people.join(offers.hint("shuffle_hash"), MARKET + TILE).where(QUALIFIES).select("user_id", "id")
 
 
 def personal_feed(lake: DataFrame, profiles: DataFrame, k: int = 5) -> DataFrame:
@@ -104,7 +106,7 @@ def personal_feed(lake: DataFrame, profiles: DataFrame, k: int = 5) -> DataFrame
     contenders = top_k(entries.where("feed_date IS NOT NULL"), [*MARKET, *NEEDS, "feed"], order, k)
     people = seekers(profiles)
     kinds = people.select(*MARKET, *LEVELS).distinct()
-    matches = kinds.join(contenders, MARKET).where(_QUALIFIES)
+    matches = kinds.join(contenders, MARKET).where(QUALIFIES)
     feeds = top_k(matches, [*MARKET, *LEVELS, "feed"], order, k)
     return people.join(feeds, [*MARKET, *LEVELS]).select("user_id", "feed", "rank", "id", "feed_date")
 
@@ -127,7 +129,7 @@ def personal_dashboard(lake: DataFrame, profiles: DataFrame) -> DataFrame:
         people.select(*MARKET, *LEVELS)
         .distinct()
         .join(supply, MARKET)
-        .where(_QUALIFIES)
+        .where(QUALIFIES)
         .groupBy(*MARKET, *LEVELS)
         .agg(*(F.sum(name).alias(name) for name in figures))
     )

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions import payloads
-from jobmart.functions.times import SEOUL, snapshot_keys
+from jobmart.functions.times import SEOUL, Snapshot, snapshot_keys
+from jobmart.operators.snapshots import in_snapshots
 from jobmart.runtime import materialize, ship_with_tasks, splittable, spread
 
 ship_with_tasks(__name__)
@@ -55,7 +56,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
             {
                 "answered": answered,
                 "readable": payloads.is_json_object(parsed),
-                "jobs": payloads.jobs_object(parsed),
+                "jobs": payloads.jobs_object(parsed, F.col("body")),
             }
         )
         .drop("parsed")
@@ -123,7 +124,13 @@ def summarize_runs(pages: DataFrame, zone: str = SEOUL) -> DataFrame:
 def pages_of_runs(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """The answered pages of some runs, once each, with the runs' columns and the ``jobs`` text."""
     answered = pages.where(F.col("status") == 200).select(*PAGE_KEY, "status", "body")
-    return parse_pages(answered.dropDuplicates(PAGE_KEY).join(runs, "run_id")).drop("body")
+    return parse_pages(answered.join(runs, "run_id").dropDuplicates(PAGE_KEY)).drop("body")
+
+
+def pages_of_snapshot(pages: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """All pages of the runs that began in a snapshot's hour, also those that were logged under a later one."""
+    starts = pages.groupBy("run_id").agg(F.min("snapshot_ts").alias("began")).withColumns(snapshot_keys("began"))
+    return pages.join(splittable(starts.where(in_snapshots([snapshot]))), "run_id", "left_semi")
 
 
 def refetch_plan(pages: DataFrame) -> DataFrame:
@@ -199,7 +206,7 @@ def field_profile(pages: DataFrame, zone: str = SEOUL) -> DataFrame:
     # A posting that repeats a key has no variant form, and counts as a shape of its own.
     shape = F.coalesce(F.schema_of_variant(F.try_parse_json("posting")), "posting")
     shapes = (
-        postings.where(payloads.is_object_text(F.col("posting")))
+        postings.where(F.col("posting").isNotNull())
         .groupBy(*keys, F.unhex(F.md5(shape)))
         .agg(F.first("posting").alias("example"), F.count("*").alias("postings"))
     )

@@ -1,6 +1,6 @@
 """All panels of the dashboard, for every job that a user can choose, as one narrow table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.locations import display_name, provinces
@@ -34,19 +34,14 @@ def chart_panels(listing: DataFrame) -> DataFrame:
     )
 
 
-def list_panels(listing: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Per job and list, its first postings as ``label``, with the figure they are ranked by.
+def list_entries(postings: DataFrame, *carried: str) -> DataFrame:
+    """Each posting as ``label`` in every list (``panel``) that it competes for, with the ``amount`` it is ranked by.
 
     That figure is the views, the applications, the days since posting or the days left.
     """
-    postings = (
-        _by_job(listing)
-        .groupBy("job", "id", "snapshot_date")
-        .agg(*greatest("read_cnt", "apply_cnt", "posting_date", "expiration_date"))
-        .withColumn("days_left", F.datediff("expiration_date", "snapshot_date").cast("long"))
-    )
-    entries = postings.selectExpr(
-        "job",
+    days_left = F.datediff("expiration_date", "snapshot_date").cast("long")
+    entries = postings.withColumn("days_left", days_left).selectExpr(
+        *carried,
         "id AS label",
         f"""stack(4,
             'most_viewed', read_cnt, true,
@@ -54,9 +49,23 @@ def list_panels(listing: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
             'newest', bigint(datediff(snapshot_date, posting_date)), false,
             'closing_soon', IF(days_left BETWEEN 0 AND {CLOSING_DAYS}, days_left, NULL), false
         ) AS (panel, amount, highest_first)""",
-    ).where(F.col("amount").isNotNull())
-    order = [F.expr("IF(highest_first, amount, NULL)").desc(), "amount", "label"]
-    return top_k(entries, ["job", "panel"], order, k).select("job", "panel", "label", "amount")
+    )
+    return entries.where(F.col("amount").isNotNull())
+
+
+def list_order() -> list[Column | str]:
+    """The order of ``list_entries`` within one list."""
+    return [F.expr("IF(highest_first, amount, NULL)").desc(), "amount", "label"]
+
+
+def list_panels(listing: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Per job and list, its first ``k`` of the ``list_entries``."""
+    postings = (
+        _by_job(listing)
+        .groupBy("job", "id", "snapshot_date")
+        .agg(*greatest("read_cnt", "apply_cnt", "posting_date", "expiration_date"))
+    )
+    return top_k(list_entries(postings, "job"), ["job", "panel"], list_order(), k).select("job", "panel", "label", "amount")
 
 
 def dashboard_panels(listing: DataFrame) -> DataFrame:

@@ -17,14 +17,13 @@ from jobmart.operators.matching import LEVELS, NEEDS, seekers
 from jobmart.operators.ranking import top_k
 from jobmart.operators.search import kernels
 from jobmart.operators.search.dense import nearest_vectors
+from jobmart.operators.search.hashing import HashTables
 from jobmart.operators.search.passes import Sizes, query_key
 from jobmart.operators.search.sparse import COSINE, JACCARD, SHARED_TERMS, nearest_lists
 from jobmart.operators.snapshots import as_last_seen
 from jobmart.runtime import materialize
 
 LIST_LENGTH = 10
-# How far an approximate search looks into neighbouring cells; see ``nearest_vectors``.
-APPROXIMATE = 0.35
 
 
 def _has_terms() -> Column:
@@ -87,13 +86,16 @@ def by_embedding(
     profiles: DataFrame,
     encoder: Encoder,
     k: int = LIST_LENGTH,
-    thoroughness: float = 1.0,
+    approximate: HashTables | None = None,
     sizes: Sizes = Sizes(),
 ) -> DataFrame:
-    """Rank by the cosine of the encoded skills and job names, which need share no term."""
+    """Rank by the cosine of the encoded skills and job names, which need share no term.
+
+    The lists are exact, unless ``approximate`` says how to search.
+    """
     users = _users(profiles)
     queries, items = _embedded(_queries(users), _first_of_equals(_with_terms(postings), k), encoder)
-    return _lists_of(users, nearest_vectors(queries, items, k, thoroughness=thoroughness, sizes=sizes))
+    return _lists_of(users, (approximate.nearest if approximate else nearest_vectors)(queries, items, k, sizes=sizes))
 
 
 def eligible_by_embedding(

@@ -6,4 +6,5 @@ over each query's most promising cells finds a floor under its k-th best score,
 visits only the cells that could still reach that floor, so the result is exact.
 
 ``dense`` files embeddings by nearest centroid, and ``sparse`` files term lists by their terms.
+``hashing`` is the approximate search, with a single pass.
 """

@@ -11,6 +11,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +22,9 @@ from jobmart.runtime import collect_bounded, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Centroids are broadcast and fitted on a collected sample, so both are bounded. Beyond the bound
-# cells grow instead, and are cut into more tiles.
-_MAX_CELLS = 4_096
-_SAMPLE_PER_CELL = 16
-_MIN_SAMPLE = 4_096
-_FITTING_STEPS = 8
+# Centroids are broadcast. Their number is below the square root of that of the items, and is checked.
+_MAX_CENTROID_VALUES = 2**25
+_FITTING_STEPS = 3
 _ROWS_AT_ONCE = 1_024
 # Added to every bound, so that rounding never rules out a match.
 _MARGIN = 10.0**-COSINE_DECIMALS
@@ -43,16 +42,11 @@ def nearest_vectors(
     *,
     within: Sequence[str] = (),
     allowed: PairFilter | None = None,
-    thoroughness: float = 1.0,
     sizes: Sizes = Sizes(),
 ) -> DataFrame:
-    """The ``k`` items with the greatest cosine to each query, by their ``embedding``.
-
-    The search is exact at ``thoroughness`` 1. A smaller value looks only that share of the way into
-    the neighbouring cells; scores stay true and lists full, but a few of the best may be missed.
-    """
+    """The ``k`` items with the greatest cosine to each query, by their ``embedding``, exactly."""
     search = Search(k, dense_cosine, -1.0, COSINE_DECIMALS, within, allowed, sizes)
-    index = partial(_CentroidIndex, items_per_cell=sizes.items_per_cell, thoroughness=thoroughness)
+    index = partial(_CentroidIndex, cell_factor=sizes.cell_factor)
     return search.run(queries.where(has_direction()), items.where(has_direction()), index)
 
 
@@ -70,54 +64,51 @@ def place(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.nd
     return cells, _angle((vectors * centroids[cells]).sum(1))
 
 
-def cells_in_reach(
-    vectors: np.ndarray, floors: np.ndarray, centroids: np.ndarray, radii: np.ndarray, thoroughness: float
-) -> np.ndarray:
+def cells_in_reach(vectors: np.ndarray, floors: np.ndarray, centroids: np.ndarray, radii: np.ndarray) -> np.ndarray:
     """For each unit vector and each cell, whether an item there may have a cosine of its floor."""
     cosines, widest = vectors @ centroids.T, _angle(floors - _MARGIN)[:, None]
     within_radius = _angle(cosines) - radii <= widest + _MARGIN
 
     apart = np.sqrt(np.maximum(2 - 2 * centroids[cosines.argmax(1)] @ centroids.T, 0))
-    reach = np.where(widest < np.pi / 2, thoroughness * np.sin(widest), 1)
+    reach = np.where(widest < np.pi / 2, np.sin(widest), 1)
     within_plane = cosines.max(1, keepdims=True) - cosines <= reach * apart + _MARGIN
     return within_radius & within_plane
 
 
-def _fit_centroids(items: DataFrame, items_per_cell: int) -> np.ndarray:
-    """Spherical k-means on a bounded sample. Poor centroids cost time, but never a match."""
-    count = items.count()
-    cells = min(math.ceil(count / items_per_cell), _MAX_CELLS)
-    wanted = max(cells * _SAMPLE_PER_CELL, _MIN_SAMPLE)
-    sampled = items.select("embedding").sample(min(1.0, wanted / count), seed=0).limit(2 * wanted)
-    sample = unit_rows(sampled.toArrow()["embedding"])
-    centroids = np.random.default_rng(0).permutation(sample)[:cells]
-    for _ in range(_FITTING_STEPS):
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, place(sample, centroids)[0], sample)
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        centroids = np.divide(sums, lengths, out=centroids, where=lengths > 0)
-    return centroids
+def _fit_centroids(items: DataFrame, cell_factor: float) -> np.ndarray:
+    """Spherical k-means on all items. Poor centroids cost time, but never a match."""
+    count, dimensions = items.agg(F.count("*"), F.max(F.array_size("embedding"))).first()
+    if not count:
+        return np.zeros((0, 0))
+    cells = max(math.ceil(math.sqrt(count) / cell_factor), 2)
+    if cells * dimensions > _MAX_CENTROID_VALUES:
+        raise ValueError(f"{cells} centroids are too many to broadcast; raise cell_factor")
+    means = KMeans(k=cells, initMode="random", maxIter=_FITTING_STEPS, distanceMeasure="cosine", seed=0)
+    centroids = np.array(means.fit(items.select(array_to_vector("embedding").alias("features"))).clusterCenters())
+    return centroids / np.linalg.norm(centroids, axis=1, keepdims=True)
 
 
 class _CentroidIndex:
-    def __init__(self, queries: DataFrame, items: DataFrame, items_per_cell: int, thoroughness: float):
-        self.thoroughness = thoroughness
-        fitted = _fit_centroids(items, items_per_cell)
+    def __init__(self, queries: DataFrame, items: DataFrame, cell_factor: float):
+        fitted = _fit_centroids(items, cell_factor)
         self.centroids = items.sparkSession.sparkContext.broadcast(fitted)
-        self.entries, self.first_probes = self._placed(items), self._placed(queries)
+        self.filed, self.first_probes = self._placed(items), self._placed(queries if len(fitted) else queries.limit(0))
         # An empty cell keeps a radius that no query reaches.
         self.radii = np.full(len(fitted), -np.inf)
-        for cell, radius in collect_bounded(self.entries.groupBy("cell").max("angle"), _MAX_CELLS):
+        for cell, radius in collect_bounded(self.filed.groupBy("cell").max("angle"), len(fitted)):
             self.radii[cell] = radius
 
+    def entries(self, probes: DataFrame) -> DataFrame:
+        return self.filed
+
     def further_probes(self, floors: DataFrame) -> DataFrame:
-        centroids, radii, thoroughness = self.centroids, self.radii, self.thoroughness
+        centroids, radii = self.centroids, self.radii
 
         def reachable(embeddings: pa.Array, known_floors: pa.Array) -> pa.Array:
             vectors, lowest = unit_rows(embeddings), np.asarray(known_floors.fill_null(-1.0))
             lists = []
             for some in _chunks(len(vectors)):
-                in_reach = cells_in_reach(vectors[some], lowest[some], centroids.value, radii, thoroughness)
+                in_reach = cells_in_reach(vectors[some], lowest[some], centroids.value, radii)
                 offsets = np.append(0, in_reach.sum(1).cumsum()).astype(np.int32)
                 lists.append(pa.ListArray.from_arrays(offsets, in_reach.nonzero()[1]))
             return pa.concat_arrays(lists)

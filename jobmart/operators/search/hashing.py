@@ -1,0 +1,55 @@
+"""Approximate cosine search through random hyperplanes, which need no fitting.
+
+Each of several tables files a vector by the sides on which it lies of some seeded hyperplanes, and
+close vectors mostly share a cell in one of them. A table gets one more plane whenever the items
+double, so the comparisons per query stay about the same as the data grows.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from jobmart.operators.search.dense import has_direction
+from jobmart.operators.search.kernels import dense_cosine, unit_rows
+from jobmart.operators.search.passes import COSINE_DECIMALS, Search, Sizes, best
+from jobmart.runtime import materialize, ship_with_tasks, splittable
+
+ship_with_tasks(__name__)
+
+_SPARE_CELL = -1
+
+
+@dataclass(frozen=True)
+class HashTables:
+    """More ``tables`` or more ``items_per_cell`` find more of the true best, at more comparisons."""
+
+    tables: int = 24
+    items_per_cell: int = 32
+    seed: int = 0
+
+    def nearest(self, queries: DataFrame, items: DataFrame, k: int, sizes: Sizes = Sizes()) -> DataFrame:
+        """Nearly the ``k`` items with the greatest cosine to each query. Scores are true and lists are full."""
+        queries, items = (materialize(side.where(has_direction())) for side in (queries, items))
+        planes = max((items.count() // self.items_per_cell).bit_length() - 1, 0)
+        # Every query also meets the same k items, in case its own cells hold fewer.
+        spare = items.orderBy("id").limit(k)
+        probes, entries = (
+            materialize(self._filed(side, planes).unionByName(extra.withColumn("cell", F.lit(_SPARE_CELL))))
+            for side, extra in ((queries, queries), (items, spare))
+        )
+        return splittable(best(Search(k, dense_cosine, -1.0, COSINE_DECIMALS, sizes=sizes).visit(probes, entries), k))
+
+    def _filed(self, rows: DataFrame, planes: int) -> DataFrame:
+        tables, seed = self.tables, self.seed
+
+        def cells(embeddings: pa.Array) -> pa.Array:
+            vectors = unit_rows(embeddings)
+            normals = np.random.default_rng(seed).normal(size=(vectors.shape[1], tables * planes))
+            sides = (vectors @ normals > 0).reshape(len(vectors), tables, planes)
+            numbers = sides @ (1 << np.arange(planes)) * tables + np.arange(tables)
+            return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * tables, numbers.ravel())
+
+        return rows.withColumn("cell", F.explode(F.arrow_udf(cells, "array<bigint>")("embedding")))

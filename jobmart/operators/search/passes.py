@@ -9,23 +9,21 @@ from pyspark.sql import functions as F
 
 from jobmart.operators.ranking import top_k
 from jobmart.operators.search.kernels import PairFilter, Scorer, best_of_tile
-from jobmart.operators.tiling import TILE, Side, tile_by_key, tile_evenly
-from jobmart.runtime import materialize, parallelism, shuffle_tasks, splittable
+from jobmart.operators.tiling import TILE, Side, tile_by_key
+from jobmart.runtime import materialize, splittable
 
 # Cosines are rounded before they are ranked, so that noise in the last bits decides no tie.
 COSINE_DECIMALS = 6
-# Tiles fall on tasks at random, and several tasks per core even that out.
-_TASKS_PER_CORE = 4
 
 
 @dataclass(frozen=True)
 class Sizes:
     """How a search is cut up. No setting changes an exact result."""
 
-    # Comparing a row with this many others costs less than filing it in an index. If either side
-    # has no more rows, the other is simply scanned, in time that is linear in its size.
-    scan_limit: int = 65_536
-    items_per_cell: int = 2_048
+    # Rare terms share cells of about this many entries.
+    entries_per_cell: int = 16_384
+    # A cell of embeddings holds about this many times the square root of their number.
+    cell_factor: float = 8.0
     items_per_tile: int = 8_192
     queries_per_tile: int = 2_048
 
@@ -36,11 +34,12 @@ class Index(Protocol):
     Its tables are read several times, so they should be cheap to read.
     """
 
-    # The items, once per ``cell`` that holds them.
-    entries: DataFrame
     # The queries, once per ``cell`` in which good matches are likely.
     first_probes: DataFrame
 
+    def entries(self, probes: DataFrame) -> DataFrame:
+        """The items, once per ``cell`` that holds them; at least for the cells of ``probes``."""
+
     def further_probes(self, floors: DataFrame) -> DataFrame:
         """The queries with their ``floor``, once per other ``cell`` that may hold as good a match.
 
@@ -64,39 +63,25 @@ class Search:
     sizes: Sizes = Sizes()
 
     def run(self, queries: DataFrame, items: DataFrame, index: Callable[[DataFrame, DataFrame], Index]) -> DataFrame:
-        """Search the items for the queries, through an ``index`` of the two unless one is small.
+        """Search the items for the queries through an ``index`` of the two.
 
         The result is ready to be joined on ``query`` with those who asked, however many share one.
         """
-        queries, items = materialize(queries), materialize(items)
-        counts = queries.count(), items.count()
-        if min(counts) <= self.sizes.scan_limit:
-            scored = self._score(*tile_evenly(*self._sides(queries, items), *counts), self.within)
-        else:
-            scored = self._two_passes(index(queries, items))
-        return splittable(best(scored, self.k))
-
-    def _two_passes(self, index: Index) -> DataFrame:
+        filed = index(materialize(queries), materialize(items))
+        seeds = materialize(best(self.visit(filed.first_probes, filed.entries(filed.first_probes)), self.k))
+        probes = filed.further_probes(seeds.where(F.col("rank") == self.k).selectExpr("query", "score AS floor"))
+        if probes.isEmpty():
+            return seeds
+        return splittable(best(seeds.drop("rank").union(self.visit(probes, filed.entries(probes))).distinct(), self.k))
+
+    def visit(self, probes: DataFrame, entries: DataFrame) -> DataFrame:
+        """The best few items for each query in every tile of the cells that it probes, each pair once."""
         keys = [*self.within, "cell"]
-
-        def visit(probes: DataFrame) -> DataFrame:
-            return self._score(*tile_by_key(*self._sides(probes, index.entries), keys), keys)
-
-        seeds = materialize(best(visit(index.first_probes).distinct(), self.k))
-        floors = seeds.where(F.col("rank") == self.k).select("query", F.col("score").alias("floor"))
-        return seeds.drop("rank").union(visit(index.further_probes(floors))).distinct()
-
-    def _sides(self, queries: DataFrame, items: DataFrame) -> tuple[Side, Side]:
-        return Side(queries, "query", self.sizes.queries_per_tile), Side(items, "id", self.sizes.items_per_tile)
-
-    def _score(self, queries: DataFrame, items: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The best few items for each query in every tile."""
-        # A stated number of tasks keeps Spark from merging tiles, which are light only in bytes.
-        spark = queries.sparkSession
-        tasks = max(shuffle_tasks(spark), _TASKS_PER_CORE * parallelism(spark))
-        left, right = (side.repartition(tasks, *keys, *TILE).groupBy(*keys, *TILE) for side in (queries, items))
+        sides = Side(probes, "query", self.sizes.queries_per_tile), Side(entries, "id", self.sizes.items_per_tile)
+        left, right = (side.groupBy(*keys, *TILE) for side in tile_by_key(*sides, keys))
         kernel = best_of_tile(self.scorer, self.k, self.least, self.decimals, self.allowed)
-        return left.cogroup(right).applyInArrow(kernel, "query binary, id string, score double")
+        scored = left.cogroup(right).applyInArrow(kernel, "query binary, id string, score double")
+        return scored.groupBy("query", "id").agg(F.max("score").alias("score"))
 
 
 def best(scored: DataFrame, k: int) -> DataFrame:

@@ -18,7 +18,6 @@ from jobmart.operators.search import kernels
 from jobmart.operators.search.passes import COSINE_DECIMALS, Search, Sizes
 from jobmart.runtime import materialize, splittable
 
-_EVERYTHING = -1
 # The first pass takes a query's most promising cells until they hold this many matches per rank.
 _SEEDS_PER_RANK = 20
 # The items of a common term are split into this many cells per halving of their reach.
@@ -60,7 +59,7 @@ def nearest_lists(
     Both sides have at least one of their distinct ``terms``, and for ``COSINE`` their positive ``weights``.
     """
     search = Search(k, measure.scorer, measure.least, measure.decimals, (), allowed, sizes)
-    index = partial(_TermIndex, measure=measure, k=k, per_cell=sizes.items_per_cell)
+    index = partial(_TermIndex, measure=measure, k=k, per_cell=sizes.entries_per_cell)
     return search.run(queries, items, index)
 
 
@@ -73,30 +72,24 @@ def _term_rows(lists: DataFrame, key: str) -> DataFrame:
 
 class _TermIndex:
     def __init__(self, queries: DataFrame, items: DataFrame, measure: Measure, k: int, per_cell: int):
-        self.queries, self.measure, self.item_count = queries, measure, items.count()
+        self.queries, self.items, self.measure = queries, items, measure
         self.holders = materialize(_term_rows(items, "id").groupBy("term").agg(F.count("*").alias("holders")))
         self.filed = materialize(self._file(items, per_cell))
         self.leads = materialize(self._leads(k))
-        in_cells = self.filed.select("id", "cell").distinct().join(items, "id")
-        self.entries = materialize(in_cells.unionByName(items.withColumn("cell", F.lit(_EVERYTHING))))
-        self.first_probes = self._probes(self.leads.where("is_first").select("query", "cell"))
+        self.first_probes = self.leads.where("is_first").select("query", "cell").join(queries, "query")
+
+    def entries(self, probes: DataFrame) -> DataFrame:
+        """The index holds narrow rows. Term lists are fetched only for the cells that are visited."""
+        visited = self.filed.join(splittable(probes.select("cell").distinct()), "cell", "left_semi")
+        return visited.select("id", "cell").distinct().join(self.items, "id")
 
     def further_probes(self, floors: DataFrame) -> DataFrame:
-        cell_sizes = self.filed.groupBy("cell").agg(F.count("*").alias("size"))
-        work = F.sum("size").over(Window.partitionBy("query"))
-        # Where the cells left hold more than all items together, one plain scan is cheaper.
-        cell = F.when(work > self.item_count, _EVERYTHING).otherwise(F.col("cell"))
-        return self._probes(
+        visits = (
             self.leads.where("NOT is_first")
             .join(floors, "query", "left")
             .where(f"floor IS NULL OR bound >= floor - 1e-{COSINE_DECIMALS}")
-            .join(splittable(cell_sizes), "cell")
-            .select("query", "floor", cell.alias("cell"))
-            .distinct()
         )
-
-    def _probes(self, visits: DataFrame) -> DataFrame:
-        return materialize(visits.join(self.queries, "query"))
+        return materialize(visits.select("query", "floor", "cell")).join(self.queries, "query")
 
     def _reaches(self, lists: DataFrame, key: str) -> DataFrame:
         whole_list = Window.partitionBy(key)

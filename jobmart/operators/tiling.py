@@ -12,9 +12,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.runtime import materialize
+from jobmart.runtime import materialize, parallelism, shuffle_tasks
 
 TILE = ["lane", "piece"]
+# Tiles fall on tasks at random, and several tasks per core even that out.
+_TASKS_PER_CORE = 2
 
 
 class Side(NamedTuple):
@@ -28,31 +30,23 @@ class Side(NamedTuple):
 def tile_by_key(left: Side, right: Side, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Both sides with their ``TILE``, on a grid that fits each key. Keys that one lacks are dropped.
 
-    Both sides are read twice and should be cheap to read.
+    They are partitioned alike by key and tile. The number of tasks is stated, which keeps Spark from
+    merging tiles that are light only in bytes. Both sides are read twice and should be cheap to read.
     """
+    spark = left.rows.sparkSession
+    tasks = max(shuffle_tasks(spark), _TASKS_PER_CORE * parallelism(spark))
 
     def cuts(side: Side, name: str) -> DataFrame:
         return side.rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {side.per_tile}) AS {name}"))
 
     grid = materialize(cuts(left, "lanes").join(cuts(right, "pieces"), list(keys)))
-    return _placed(*(side._replace(rows=side.rows.join(grid, list(keys))) for side in (left, right)))
 
-
-def tile_evenly(left: Side, right: Side, left_count: int, right_count: int) -> tuple[DataFrame, DataFrame]:
-    """Both sides with their ``TILE``, on one grid that fits their known numbers of rows."""
-    grid = {
-        "lanes": F.lit(left_count // left.per_tile + 1),
-        "pieces": F.lit(right_count // right.per_tile + 1),
-    }
-    return _placed(*(side._replace(rows=side.rows.withColumns(grid)) for side in (left, right)))
-
-
-def _placed(left: Side, right: Side) -> tuple[DataFrame, DataFrame]:
     def place(side: Side, own: str, other: str) -> DataFrame:
-        return side.rows.selectExpr(
+        placed = side.rows.join(grid, list(keys)).selectExpr(
             "* EXCEPT (lanes, pieces)",
             f"pmod(xxhash64({side.identity}), {own}s) AS {own}",
             f"explode(sequence(0L, {other}s - 1)) AS {other}",
         )
+        return placed.repartition(tasks, *keys, *TILE)
 
     return place(left, "lane", "piece"), place(right, "piece", "lane")

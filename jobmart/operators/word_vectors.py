@@ -1,7 +1,5 @@
 """Learning vectors for jobs and skills from the company they keep in postings."""
 
-import math
-
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -12,51 +10,44 @@ from jobmart.functions.text import term_set
 from jobmart.operators.ranking import top_k
 from jobmart.operators.search.dense import nearest_vectors
 from jobmart.operators.search.passes import query_key
-from jobmart.runtime import local_table, materialize, parallelism
+from jobmart.runtime import local_table, materialize
 from jobmart.schemas import STRING, record
 
 TERM_VECTORS = record(term=STRING, embedding=ArrayType(DoubleType()))
 
-# MLlib broadcasts the model, so its size is checked first: 2**26 floats are 256 MiB.
-_MAX_MODEL_VALUES = 2**26
-# A small corpus is read repeatedly until training has seen about this many lists.
-_LISTS_TO_SEE = 100_000
-_MAX_REPEATS = 200
-_LISTS_PER_TASK = 25_000
-
 
 def learn_term_vectors(
-    postings: DataFrame, dimensions: int = 32, min_postings: int = 5, seed: int = 7
+    postings: DataFrame,
+    dimensions: int = 32,
+    min_postings: int = 5,
+    passes: int = 40,
+    partitions: int = 2,
+    seed: int = 7,
 ) -> DataFrame:
     """Word2Vec vectors, as ``term`` and ``embedding``, for the terms that enough postings list.
 
-    Each ``job_name`` is a sentence. Its order means nothing, so it is shuffled for every reading.
+    Each ``job_name`` is a sentence. Its order means nothing, so it is shuffled for each of the
+    ``passes``. Training runs in ``partitions`` tasks, whose models MLlib averages: a large lake wants
+    more of those and fewer passes. MLlib refuses a vocabulary whose vectors it cannot broadcast.
     """
-    spark = postings.sparkSession
     lists = materialize(postings.select("id", term_set("job_name").alias("terms")))
     listed = lists.select(F.explode("terms").alias("term")).groupBy("term").count()
-    vocabulary = listed.where(F.col("count") >= min_postings).count()
-    if not vocabulary:
-        return local_table(spark, [], TERM_VECTORS)
-    if vocabulary * dimensions > _MAX_MODEL_VALUES:
-        raise ValueError(f"{vocabulary} terms are too many for Word2Vec; raise min_postings")
+    if listed.where(F.col("count") >= min_postings).isEmpty():
+        return local_table(postings.sparkSession, [], TERM_VECTORS)
 
-    count = lists.count()
-    repeats = min(math.ceil(_LISTS_TO_SEE / count), _MAX_REPEATS)
-    tasks = min(math.ceil(count * repeats / _LISTS_PER_TASK), parallelism(spark))
     sentences = (
-        lists.withColumn("reading", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+        lists.withColumn("reading", F.explode(F.sequence(F.lit(1), F.lit(passes))))
         .withColumn("draw", F.xxhash64("id", "reading", F.lit(seed)))
-        .repartition(tasks, "draw")
+        .repartition(partitions, "draw")
         .sortWithinPartitions("draw")
         .selectExpr("sort_array(transform(terms, term -> struct(xxhash64(term, draw), term))).term AS sentence")
     )
     model = Word2Vec(
         inputCol="sentence",
         vectorSize=dimensions,
-        minCount=min_postings * repeats,
+        minCount=min_postings * passes,
         windowSize=8,
-        numPartitions=tasks,
+        numPartitions=partitions,
         maxIter=2,
         seed=seed,
     ).fit(materialize(sentences))

@@ -17,6 +17,7 @@ from jobmart.sources.api import RecordedTransport, read_searches
 from jobmart.sources.catalog import run_sql
 from jobmart.sources.lake import Lake, LakeArchive
 from jobmart.sources.mart import Mart
+from jobmart.sources.star import StarMart
 from jobmart.sources.tables import read_lake, read_table
 
 # The first day on which the mart job was scheduled.
@@ -123,3 +124,11 @@ def mart_sql_report(
     lake.publish(rows, snapshots)
     mart_job.refresh_from_lake(lake, snapshots, layers.mart)
     return run_sql(spark, sql, layers.lake, layers.mart)
+
+
+def mart_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the mart as facts with linked keywords, jobs and locations, and put the postings together again."""
+    mart = StarMart(spark, output_dir or new_folder(spark, "star-mart"))
+    mart.load(read_lake(spark, data_dir))
+    facts = ("snapshot_date", "id", "title", "company_name", "expiration_date", "read_cnt", "apply_cnt")
+    return mart.postings().select(*facts, "keywords", "jobs", "locations")

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.jobs import recommendations as jobs
 from jobmart.operators import evaluation, recommend, word_vectors
-from jobmart.operators.encoders import Encoder, LanguageModel, MeanOfTerms
+from jobmart.operators.encoders import Encoder, MeanOfTerms
 from jobmart.operators.matching import vacancies
-from jobmart.operators.search.passes import Sizes
-from jobmart.operators.snapshots import open_postings
-from jobmart.runtime import materialize, new_folder
+from jobmart.operators.mentions import mentioned_skills
+from jobmart.operators.search.hashing import HashTables
+from jobmart.operators.snapshots import in_snapshots, open_postings, snapshots_of
+from jobmart.runtime import materialize, new_folder, splittable
+from jobmart.sources.files import replace_table
 from jobmart.sources.tables import read_lake, read_profiles, read_table
 
 
@@ -32,22 +34,13 @@ def recommend_by_embedding(
     )
 
 
-def recommend_language_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
-) -> DataFrame:
-    """``recommend_by_embedding`` with an ONNX model, by default that in ``language_model/``."""
-    encoder = LanguageModel(spark, model_dir or f"{data_dir}/language_model")
-    return recommend_by_embedding(spark, data_dir, output_dir, encoder)
-
-
 def recommend_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly each user's ten closest postings, from only the cells right around their skills."""
+    """Nearly each user's ten closest postings, from only the cells that their skills hash to."""
     return recommend.by_embedding(
         _open(spark, data_dir),
         read_profiles(spark, data_dir),
         _pretrained(spark, data_dir),
-        thoroughness=recommend.APPROXIMATE,
-        sizes=Sizes(scan_limit=1_024, items_per_cell=256),
+        approximate=HashTables(),
     )
 
 
@@ -70,13 +63,31 @@ def recommend_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.by_tfidf(_open(spark, data_dir), read_profiles(spark, data_dir))
 
 
+def _learned(spark: SparkSession, data_dir: str, path: str | None = None) -> Encoder:
+    return MeanOfTerms(jobs.publish_term_vectors(read_lake(spark, data_dir), path or new_folder(spark, "term-vectors")))
+
+
 def recommend_word2vec(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each user's ten closest postings, by vectors learned from the lake's own job names."""
-    path = output_dir or new_folder(spark, "term-vectors")
-    encoder = MeanOfTerms(jobs.publish_term_vectors(read_lake(spark, data_dir), path))
+    encoder = _learned(spark, data_dir, output_dir)
     return recommend.by_embedding(_open(spark, data_dir), read_profiles(spark, data_dir), encoder)
 
 
+def recommend_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, encoder: Encoder | None = None
+) -> DataFrame:
+    """Publish the lists of the second-newest snapshot, refresh them from stored vectors, and list the changes."""
+    root, encoder = output_dir or new_folder(spark, "refreshed"), encoder or _pretrained(spark, data_dir)
+    lake, profiles = read_lake(spark, data_dir), read_profiles(spark, data_dir)
+    *earlier, newest = snapshots_of(lake)[-2:] or [None]
+    for snapshot in (*earlier, newest):
+        changes = jobs.refresh_recommendations(lake, profiles, encoder, f"{root}/lists", f"{root}/vectors", snapshot)
+    known = open_postings(lake.where(in_snapshots(earlier)), "job_name").selectExpr("job_name", "true AS known").distinct()
+    names = _open(spark, data_dir).join(splittable(known), "job_name", "left").select("id", "known")
+    reused = "IF(rank IS NULL, NULL, known IS NOT NULL) AS reused"
+    return changes.join(splittable(names), "id", "left").selectExpr(*changes.columns, reused)
+
+
 def recommend_from_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each résumé's ten best postings, judged by the full text of both."""
     postings = recommend.with_descriptions(
@@ -85,15 +96,32 @@ def recommend_from_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.by_resume(postings, read_table(spark, data_dir, "resumes"))
 
 
-def _all_recommenders(spark: SparkSession, data_dir: str, postings: DataFrame) -> dict[str, DataFrame]:
+def _all_recommenders(
+    spark: SparkSession, data_dir: str, postings: DataFrame, word2vec: Encoder | None = None
+) -> dict[str, DataFrame]:
     profiles = read_profiles(spark, data_dir)
     return {
         "embedding": recommend.by_embedding(postings, profiles, _pretrained(spark, data_dir)),
         "keyword": recommend.by_keyword(postings, profiles),
         "tfidf": recommend.by_tfidf(postings, profiles),
+        **({"word2vec": recommend.by_embedding(postings, profiles, word2vec)} if word2vec else {}),
     }
 
 
+def select_recommender(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the lists of the recommender, of four, that finds the most postings for users' desired jobs."""
+    root, postings = output_dir or new_folder(spark, "selected"), materialize(_open(spark, data_dir))
+    lists = _all_recommenders(spark, data_dir, postings, _learned(spark, data_dir, f"{root}/term-vectors"))
+    return jobs.publish_best(lists, read_profiles(spark, data_dir), postings, root)
+
+
+def extract_skills(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the known jobs and skills that descriptions and résumés mention, and whether they are listed."""
+    texts = (read_table(spark, data_dir, name) for name in ("posting_details", "resumes"))
+    found = mentioned_skills(read_lake(spark, data_dir), *texts, read_profiles(spark, data_dir))
+    return replace_table(found, output_dir or new_folder(spark, "mentions"))
+
+
 def compare_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, how far the embedding, keyword and TF-IDF recommenders agree on their top ten."""
     lists = _all_recommenders(spark, data_dir, materialize(_open(spark, data_dir)))
@@ -103,7 +131,7 @@ def compare_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommender_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each recommender, given only skills, finds postings for the desired job."""
     postings = materialize(_open(spark, data_dir))
-    lists = _all_recommenders(spark, data_dir, postings)
+    lists = _all_recommenders(spark, data_dir, postings, _learned(spark, data_dir))
     return evaluation.accuracy(read_profiles(spark, data_dir), postings, lists)
 
 

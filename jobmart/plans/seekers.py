@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmart.jobs.dashboard import publish_feeds
+from jobmart.jobs.dashboard import publish_feeds, publish_personal_panels
 from jobmart.operators import matching
 from jobmart.runtime import new_folder
 from jobmart.sources.tables import read_lake, read_profiles
@@ -24,6 +24,12 @@ def personal_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.personal_dashboard(read_lake(spark, data_dir), read_profiles(spark, data_dir))
 
 
+def dashboard_by_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish each seeker's own charts and lists, driven by their job, region, education and experience."""
+    path = output_dir or new_folder(spark, "personal-panels")
+    return publish_personal_panels(read_lake(spark, data_dir), read_profiles(spark, data_dir), path)
+
+
 def skill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five skills most asked for in each seeker's desired job that they have not listed."""
     return matching.skill_gaps(read_lake(spark, data_dir), read_profiles(spark, data_dir))

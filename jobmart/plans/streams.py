@@ -6,8 +6,11 @@ Called again with the same ``output_dir``, a job resumes and takes in only the f
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.runtime import new_folder
+from jobmart.sources.files import replace_table
+from jobmart.sources.lake import Lake
 from jobmart.sources.mart import Mart
 from jobmart.sources.tables import read_lake, read_profiles, stream_table, table_path
+from jobmart.streaming.collection import RunCollector, start_lake_updates
 from jobmart.streaming.collector import NewPostings, PageHealth
 from jobmart.streaming.layers import LakeUpdater, start_mart_updates
 from jobmart.streaming.postings import CounterGrowth, JobAlerts, JobTrend
@@ -23,6 +26,17 @@ def stream_raw_to_lake(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
+def stream_collect_to_lake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store runs as raw JSON while their pages arrive, keep the lake in step, and show its key columns."""
+    root = output_dir or new_folder(spark, "streamed-collection")
+    collector = RunCollector(spark, f"{root}/raw", f"{root}/collector-state")
+    collector.start(stream_table(spark, data_dir, "api_pages")).awaitTermination()
+    replace_table(collector.failed_runs(), f"{root}/failed-runs")
+    start_lake_updates(spark, f"{root}/raw", f"{root}/lake", f"{root}/lake-checkpoint").awaitTermination()
+    shown = ("snapshot_date", "snapshot_hour", "id", "title", "company_name", "location_name", "read_cnt")
+    return Lake(spark, f"{root}/lake").read().selectExpr("try_cast(source AS bigint) AS run_id", *shown)
+
+
 def stream_lake_to_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each day's mart equal to that day's last lake snapshot, and read it back."""
     root = output_dir or new_folder(spark, "streamed-mart")

@@ -5,7 +5,6 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,7 +15,7 @@ from pyspark.sql.types import StructType
 # Ten years of hourly snapshots. Lists of days or snapshots are collected under this bound.
 CALENDAR_LIMIT = 10 * 366 * 24
 
-_BYTES_PER_CORE = 16 * 2**20
+SPREAD_INPUT = "spark.jobmart.spreadInput"
 
 
 def resolve(spark: SparkSession, path: str):
@@ -83,18 +82,13 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores ahead of heavy per-row work, if they come from a few small files.
+    """Deal rows out to all tasks ahead of heavy per-row work, if the session sets ``SPREAD_INPUT``.
 
-    They are dealt in turn and not by a key, so a hot key piles up nowhere. Larger input is already
-    split among the cores, and is returned without a shuffle.
+    That pays where tables lie in fewer files than there are cores. Rows are dealt in turn and not
+    by a key, so a hot key piles up nowhere.
     """
-    spark, paths = rows.sparkSession, rows.inputFiles()
-    cores = parallelism(spark)
-    if not 0 < len(paths) < cores:
-        return rows
-    located = (resolve(spark, unquote(path)) for path in paths)
-    size = sum(file_system.getFileStatus(path).getLen() for file_system, path in located)
-    return rows.repartition(cores) if size < cores * _BYTES_PER_CORE else rows
+    spark = rows.sparkSession
+    return rows.repartition(shuffle_tasks(spark)) if spark.conf.get(SPREAD_INPUT, "false") == "true" else rows
 
 
 def splittable(summary: DataFrame) -> DataFrame:

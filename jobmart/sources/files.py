@@ -1,15 +1,17 @@
 """Folder operations on any Hadoop file system, and Parquet tables that reruns replace."""
 
+import hashlib
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobmart.runtime import local_table, resolve, session_defaults, splittable
+from jobmart.runtime import collect_bounded, local_table, resolve, session_defaults, splittable
 
 # A task keeps a file open for each of up to a month of partitions, and so need not sort its rows.
 _UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+_SLOT, _VERSION = "slot-", "_VERSION_"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -36,6 +38,12 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(hadoop_path, True).close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists."""
+    file_system, hadoop_path = resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def _some_data_file(spark: SparkSession, folder: str) -> str | None:
     """The name of one data file in a folder. Every write gives its files new names."""
     file_system, hadoop_path = resolve(spark, f"{folder}/part-*")
@@ -64,23 +72,61 @@ def stream_parquet(
     return reader.parquet(f"{folder}/{{{name}}}")
 
 
-def _holds_only_a_table(spark: SparkSession, path: str, partition_by: Sequence[str]) -> bool:
-    if not is_folder(spark, path):
-        return not exists(spark, path)
-    prefixes = ("part-", ".part-", "_", "._", *(f"{key}=" for key in partition_by[:1]))
-    return all(child.rpartition("/")[2].startswith(prefixes) for child in matching(spark, f"{path}/*"))
+def _marked_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    markers = (marker.rpartition(f"/{_VERSION}") for marker in matching(spark, f"{root}/{_SLOT}*/{_VERSION}*"))
+    return {int(number): folder for folder, _, number in markers}
+
+
+class Versions:
+    """Numbered versions of some rows, which take turns in a fixed number of folders.
+
+    A new version overwrites the oldest, and counts only once its marker file exists. So a stop at
+    any point leaves the last whole one in place. There must be one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, slots: int = 3):
+        self.spark, self.root, self.slots = spark, root.rstrip("/"), slots
+
+    def latest(self) -> int:
+        """The number of the last whole version; 0 before the first."""
+        return max(_marked_versions(self.spark, self.root), default=0)
+
+    def folder(self, version: int) -> str:
+        """Where a version is stored."""
+        return f"{self.root}/{_SLOT}{version % self.slots}"
+
+    def add(self, rows: DataFrame, *partition_by: str) -> str:
+        """Store the next version as Parquet, switch to it and return its folder."""
+        version = self.latest() + 1
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(self.folder(version))
+        touch(self.spark, f"{self.folder(version)}/{_VERSION}{version}")
+        return self.folder(version)
 
 
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace a whole Parquet table and return it as stored.
+    """Publish rows as the next version of a whole table, and return them as stored.
 
-    A path that holds anything but such a table raises ``FileExistsError``, so a typo wipes nothing.
+    If that fails, ``read_published`` goes on giving the previous version. A path that holds anything
+    but such a table raises ``FileExistsError``, so a typo buries nothing.
     """
-    if not _holds_only_a_table(rows.sparkSession, path, partition_by):
+    spark = rows.sparkSession
+    foreign = any(not child.rpartition("/")[2].startswith(_SLOT) for child in matching(spark, f"{path}/*"))
+    if foreign or exists(spark, path) and not is_folder(spark, path):
         raise FileExistsError(f"{path} holds files that are not part of the table to be replaced")
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    folder = Versions(spark, path).add(rows, *partition_by)
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+
+def published_folder(spark: SparkSession, path: str) -> str | None:
+    """The Parquet folder of the current version of a table that ``replace_table`` wrote, if there is one."""
+    versions = _marked_versions(spark, path.rstrip("/"))
+    return versions[max(versions)] if versions else None
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a published table, or the plain Parquet table at a path without versions."""
+    return spark.read.parquet(published_folder(spark, path) or path)
 
 
 class PartitionedTable:
@@ -137,6 +183,10 @@ class PartitionedTable:
         a partition that gets no rows, which would keep stale ones, so that one is then
         overwritten with a file without rows.
         """
+        self.finish_swap()
+        self._swap(rows, partitions)
+
+    def _swap(self, rows: DataFrame, partitions: Collection[Sequence]) -> None:
         if not partitions:
             return
         rows = rows.select(*self.schema.names)
@@ -149,11 +199,53 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows beside those already stored."""
+        self.finish_swap()
         self._write(self.clustered(rows.select(*self.schema.names)), "append")
 
-    def without(self, partitions: Collection[Sequence], owner: Column, owners: DataFrame) -> DataFrame:
-        """The stored rows of some partitions whose ``owner`` is not in the one-column ``owners``."""
-        return self.read(partitions).join(splittable(owners), owner == owners[owners.columns[0]], "left_anti")
+    def replace_owned(self, rows: DataFrame, partitions: Collection[Sequence], owner: Column, owners: DataFrame) -> None:
+        """Put ``rows`` in place of the stored rows whose ``owner`` is in the one-column ``owners``.
+
+        The other rows of these partitions exist nowhere else, and a swap removes a folder before it
+        moves the new one in. So the new contents are first staged in a hidden folder, from which
+        ``finish_swap`` completes the work after a stop.
+        """
+        self.finish_swap()
+        rows = rows.select(*self.schema.names)
+        if not self.stored_folders(partitions):
+            return self.replace(self.clustered(rows), partitions)
+        others = self.read(partitions).join(splittable(owners), owner == owners[owners.columns[0]], "left_anti")
+        self.clustered(rows.union(others)).write.mode("overwrite").parquet(self._stage)
+        keys = StructType([self.schema[key] for key in self.keys])
+        local_table(self.spark, partitions, keys).coalesce(1).write.parquet(f"{self._stage}/partitions")
+        touch(self.spark, f"{self._stage}/_READY")
+        self.finish_swap()
+
+    @property
+    def _stage(self) -> str:
+        return f"{self.root}/_staged"
+
+    def finish_swap(self) -> None:
+        """Publish what ``replace_owned`` has staged, if anything, and empty the stage."""
+        if exists(self.spark, f"{self._stage}/_READY") and not exists(self.spark, f"{self._stage}/_DONE"):
+            partitions = collect_bounded(self.spark.read.parquet(f"{self._stage}/partitions"))
+            self._swap(self.spark.read.schema(self.schema).parquet(f"{self._stage}/part-*"), partitions)
+            touch(self.spark, f"{self._stage}/_DONE")
+            self.spark.range(0).selectExpr("string(id)").write.mode("overwrite").text(self._stage)
+
+    def origin(self, partition: Sequence) -> str:
+        """The names of a partition's files, which change whenever its rows do."""
+        return " ".join(sorted(matching(self.spark, f"{self.folder(partition)}/[^_.]*")))
+
+    def mark_built(self, partition: Sequence, origin: str) -> None:
+        """Record what a partition was built from. Replacing it removes the record with it."""
+        touch(self.spark, self._marker(partition, origin))
+
+    def is_built(self, partition: Sequence, origin: str) -> bool:
+        """Whether a partition holds the whole result of building it from ``origin``."""
+        return exists(self.spark, self._marker(partition, origin))
+
+    def _marker(self, partition: Sequence, origin: str) -> str:
+        return f"{self.folder(partition)}/_BUILT_FROM_{hashlib.sha256(origin.encode()).hexdigest()[:32]}"
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together into well-sized files; large ones are split."""

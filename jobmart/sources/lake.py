@@ -38,9 +38,9 @@ class Lake(PartitionedTable):
         newest_first = (self.read([s]) for s in reversed(self.snapshots()) if day in (None, s.day))
         return next((rows for rows in newest_first if not rows.isEmpty()), self.read([]))
 
-    def rows_of_others(self, sources: DataFrame, snapshots: Collection[Snapshot]) -> DataFrame:
-        """The stored rows of some snapshots that do not come from any of ``sources``."""
-        return self.without(snapshots, F.col("source"), sources.toDF("replaced_source"))
+    def replace_documents(self, rows: DataFrame, sources: DataFrame, snapshots: Collection[Snapshot]) -> None:
+        """Put ``rows`` in place of what ``sources`` gave some snapshots before. Other documents keep theirs."""
+        self.replace_owned(rows, snapshots, F.col("source"), sources.toDF("replaced_source"))
 
     def publish(self, rows: DataFrame, snapshots: Collection[Snapshot]) -> None:
         """Make some snapshots hold exactly ``rows``; those without any become empty."""

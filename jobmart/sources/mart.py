@@ -1,6 +1,5 @@
 """The mart: one Parquet row per posting, keyword, job name and location, a folder per day."""
 
-import hashlib
 from collections.abc import Collection
 from datetime import date
 
@@ -23,14 +22,3 @@ class Mart(files.PartitionedTable):
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Make some days hold exactly ``rows``; a day without any becomes empty."""
         self.replace(rows, [(day,) for day in days])
-
-    def mark_built(self, day: date, origin: str) -> None:
-        """Record what a day was built from. Replacing the day removes the record with it."""
-        files.touch(self.spark, self._marker(day, origin))
-
-    def is_built(self, day: date, origin: str) -> bool:
-        """Whether a day holds the whole result of building it from ``origin``."""
-        return files.exists(self.spark, self._marker(day, origin))
-
-    def _marker(self, day: date, origin: str) -> str:
-        return f"{self.folder((day,))}/_BUILT_FROM_{hashlib.sha256(origin.encode()).hexdigest()[:32]}"

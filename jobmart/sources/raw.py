@@ -6,6 +6,7 @@ array of them, are read too. A document's ``source`` is its file, unless it name
 """
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +80,11 @@ class RawStore:
         """The folder of one snapshot."""
         return self._lines.folder(snapshot)
 
+    def origins(self) -> dict[Snapshot, str]:
+        """Each stored snapshot, with a text that changes whenever its documents do."""
+        snapshots = (Snapshot(date.fromisoformat(day), int(hour)) for day, hour in self._lines.partitions())
+        return {snapshot: self._lines.origin(snapshot) for snapshot in snapshots}
+
     def write(self, pages: DataFrame, runs: DataFrame, snapshots: Collection[Snapshot]) -> None:
         """Store the pages of ``runs`` in place of what these runs stored before.
 
@@ -94,8 +100,7 @@ class RawStore:
         )
         new = pages.withColumn("job", payloads.posting_array("jobs")).withColumn("value", line)
         owner = F.get_json_object("value", "$.source")
-        kept = self._lines.without(snapshots, owner, runs.select(F.col("run_id").cast("string")))
-        self._lines.replace(self._lines.clustered(new.select(*_LINE.names).unionByName(kept)), snapshots)
+        self._lines.replace_owned(new, snapshots, owner, runs.select(F.col("run_id").cast("string")))
 
     def read(self, snapshots: Collection[Snapshot]) -> DataFrame:
         """The documents of some snapshots, with their snapshot keys."""

@@ -1,48 +1,48 @@
-"""A table whose next contents are computed from its current ones."""
+"""A keyed table that takes small changes without being rewritten."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobmart.runtime import local_table
-from jobmart.sources import files
-
-_SLOTS = 3
-_MARKER = "_VERSION_"
+from jobmart.operators.ranking import top_k
+from jobmart.runtime import local_table, splittable
+from jobmart.sources.files import Versions
 
 
 class StateTable:
-    """A Parquet table that is never seen half written.
+    """A Parquet table with one row per ``key`` that is never seen half written.
 
-    Versions take turns in three folders. A new one overwrites the oldest and counts only once its
-    marker file exists, so a stop at any point leaves the last whole version in place. A reader
-    keeps its version through the next two writes. There must be one writer at a time.
+    A write stores only the changed rows, as a new version on top of the earlier ones. Every
+    ``compact_every`` writes, the whole table is stored instead, which bounds what a reader merges.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-
-    def version(self) -> int:
-        """How many versions have been completed."""
-        markers = files.matching(self.spark, f"{self.root}/slot-*/{_MARKER}*")
-        return max((int(marker.rpartition(_MARKER)[2]) for marker in markers), default=0)
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, *key: str, compact_every: int = 12):
+        self.spark, self.schema, self.key, self.compact_every = spark, schema, list(key), compact_every
+        self._versions = Versions(spark, root, slots=2 * compact_every)
 
     def read(self) -> DataFrame:
-        """The last whole version; no rows before the first."""
-        if version := self.version():
-            return self.spark.read.schema(self.schema).parquet(self._folder(version))
-        return local_table(self.spark, [], self.schema)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Store the next version. ``rows`` may be derived from ``read()``."""
-        version = self.version() + 1
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._folder(version))
-        files.touch(self.spark, f"{self._folder(version)}/{_MARKER}{version}")
-
-    def upsert(self, changes: DataFrame, *key: str) -> None:
+        """The rows as of the last whole write; none before the first."""
+        if not (latest := self._versions.latest()):
+            return local_table(self.spark, [], self.schema)
+        numbers = range(latest - (latest - 1) % self.compact_every, latest + 1)
+        whole, *deltas = (self.spark.read.schema(self.schema).parquet(self._versions.folder(n)) for n in numbers)
+        if not deltas:
+            return whole
+        stacked = reduce(DataFrame.union, (delta.withColumn("layer", F.lit(n)) for n, delta in enumerate(deltas)))
+        return self._overlaid(whole, top_k(stacked, self.key, [F.desc("layer")], 1))
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows whose keys occur in ``rows``."""
+        return self.read().join(splittable(rows.select(*self.key).distinct()), self.key, "left_semi")
+
+    def upsert(self, changes: DataFrame) -> None:
         """Insert rows, each in place of the stored one with its key. Repeating it is harmless."""
-        self.replace(self.read().join(changes, list(key), "left_anti").unionByName(changes))
+        latest = self._versions.latest()
+        compact = latest and latest % self.compact_every == 0
+        self._versions.add(self._overlaid(self.read(), changes) if compact else changes.select(*self.schema.names))
 
-    def _folder(self, version: int) -> str:
-        return f"{self.root}/slot-{version % _SLOTS}"
+    def _overlaid(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        unchanged = rows.join(changes, self.key, "left_anti")
+        return unchanged.select(*self.schema.names).union(changes.select(*self.schema.names))

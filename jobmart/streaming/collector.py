@@ -15,23 +15,18 @@ from jobmart.operators.snapshots import as_last_seen
 from jobmart.runtime import materialize
 from jobmart.schemas import LONG, STRING, TIMESTAMP, record
 from jobmart.sources.state import StateTable
-from jobmart.streaming.runner import cached, start
+from jobmart.streaming.runner import start
 
 _HEALTH = record(window_start=TIMESTAMP, requests=LONG, errors=LONG, bad_bodies=LONG, postings=LONG)
 _NEW_POSTINGS = record(id=STRING, first_fetched_at=TIMESTAMP, title=STRING, company_name=STRING, pages=LONG)
 
 
-def _upsert(table: StateTable, changes: DataFrame, key: str) -> None:
-    with cached(changes):
-        table.upsert(changes, key)
-
-
 class PageHealth:
     """Requests, errors, garbled bodies and postings per clock minute."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
-        self.table = StateTable(spark, f"{root}/minutes", _HEALTH)
+        self.table = StateTable(spark, f"{root}/minutes", _HEALTH, "window_start")
 
     def start(self, pages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of ``api_pages`` rows."""
@@ -49,11 +44,7 @@ class PageHealth:
             .withColumn("window_start", F.col("window.start"))
             .drop("window")
         )
-
-        def apply(changes: DataFrame, _: int) -> None:
-            _upsert(self.table, changes, "window_start")
-
-        return start(minutes, f"{self.root}/checkpoint", apply, every, "update")
+        return start(minutes, f"{self.root}/checkpoint", lambda changes, _: self.table.upsert(changes), every, "update")
 
     def read(self) -> DataFrame:
         """The minutes so far."""
@@ -65,7 +56,7 @@ class NewPostings:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
-        self.table = StateTable(spark, f"{root}/postings", _NEW_POSTINGS)
+        self.table = StateTable(spark, f"{root}/postings", _NEW_POSTINGS, "id")
 
     def start(self, pages: DataFrame, lake: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of ``api_pages`` rows, against a static lake."""
@@ -91,18 +82,14 @@ class NewPostings:
             )
             .where(F.col("id").isNotNull())
         )
-        postings = fetched.groupBy("id").agg(
+        # The lake is read once. Ids that it holds are dropped before they take up any state.
+        known = materialize(lake.select("id").distinct())
+        postings = fetched.join(known, "id", "left_anti").groupBy("id").agg(
             F.min("fetched_at").alias("first_fetched_at"),
             *as_last_seen("title", "company_name", snapshot="earliness"),
             F.count_if("first_on_page").alias("pages"),
         )
-        # The lake is read once, and meets each batch only after that is down to one row per id.
-        known = materialize(lake.select("id").distinct())
-
-        def apply(changes: DataFrame, _: int) -> None:
-            _upsert(self.table, changes.join(known, "id", "left_anti"), "id")
-
-        return start(postings, f"{self.root}/checkpoint", apply, every, "update")
+        return start(postings, f"{self.root}/checkpoint", lambda changes, _: self.table.upsert(changes), every, "update")
 
     def read(self) -> DataFrame:
         """The new postings so far, one row each."""

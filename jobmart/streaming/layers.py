@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from jobmart.functions.times import Snapshot
 from jobmart.jobs.lake import invalid_uploads
 from jobmart.jobs.mart import write_days
 from jobmart.operators.flatten import build_lake, latest_uploads, with_snapshot
 from jobmart.operators.snapshots import in_snapshots, last_of_each_day, snapshots_of
-from jobmart.schemas import LAKE, LAKE_ROW, SNAPSHOT_KEY, STRING, TIMESTAMP, joined, record
+from jobmart.schemas import LAKE_ROW, SNAPSHOT_KEY, STRING, TIMESTAMP, joined, record
 from jobmart.sources import files
 from jobmart.sources.lake import Lake
 from jobmart.sources.state import StateTable
@@ -26,12 +27,13 @@ class LakeUpdater:
 
     A ledger holds the upload that each path currently stands for. A newer one replaces that
     upload's rows, even if it is empty or has an invalid stamp, and an older one is ignored.
+    New documents are appended, so only a rerun rewrites a snapshot.
     """
 
     def __init__(self, spark: SparkSession, lake_root: str, state_root: str):
         self.spark, self.state_root = spark, state_root
         self.lake = Lake(spark, lake_root)
-        self.ledger = StateTable(spark, f"{state_root}/ledger", _LEDGER)
+        self.ledger = StateTable(spark, f"{state_root}/ledger", _LEDGER, "path")
 
     def start(self, uploads: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of ``raw_snapshots`` rows."""
@@ -48,30 +50,24 @@ class LakeUpdater:
             with_snapshot(latest_uploads(uploads))
             .join(ledger.selectExpr("path", "uploaded_at AS published_at"), "path", "left")
             .where("published_at IS NULL OR uploaded_at > published_at")
-            .drop("published_at")
         )
         with cached(newer):
             entries = newer.select(*_LEDGER.names)
-            snapshots = snapshots_of(entries.union(ledger.join(entries, "path", "left_semi")))
             valid = newer.where(F.col("snapshot_date").isNotNull()).withColumnRenamed("path", "source")
-            others = self._rows_of_others(entries.select("path"), snapshots, batch_number)
-            self.lake.publish(build_lake(valid).select(*LAKE.names).union(others), snapshots)
+            # A batch that was begun before may have appended some of its rows already.
+            begun = f"{self.state_root}/begun/{batch_number}"
+            replaced = ledger.join(entries, "path", "left_semi")
+            rewritten = snapshots_of(replaced.union(entries) if files.exists(self.spark, begun) else replaced)
+            files.touch(self.spark, begun)
+            rows, in_rewritten = build_lake(valid), in_snapshots(rewritten)
+            self.lake.replace_documents(rows.where(in_rewritten), entries.select("path"), rewritten)
+            self.lake.append(rows.where(~in_rewritten))
+            for snapshot in snapshots_of(entries):
+                if not self.lake.stored_folders([snapshot]):
+                    self.lake.publish(rows.limit(0), [snapshot])
             if rejected := invalid_uploads(entries).count():
                 log.warning("Rejected %d documents with an invalid run stamp", rejected)
-            self.ledger.upsert(entries, "path")
-
-    def _rows_of_others(self, paths: DataFrame, snapshots: list, batch_number: int) -> DataFrame:
-        """The rows that must outlive the rewrite of their snapshots.
-
-        They are copied aside first, because a stop between removing a snapshot's old folder and
-        moving in the new one would otherwise lose them.
-        """
-        folder = f"{self.state_root}/kept"
-        marker = f"{folder}/_BATCH_{batch_number}"
-        if not files.exists(self.spark, marker):
-            files.replace_table(self.lake.rows_of_others(paths, snapshots), folder)
-            files.touch(self.spark, marker)
-        return files.read_parquet(self.spark, folder, LAKE)
+            self.ledger.upsert(entries)
 
 
 def start_mart_updates(
@@ -84,18 +80,29 @@ def start_mart_updates(
 ) -> StreamingQuery:
     """Keep each day's mart equal to that day's last snapshot in a Parquet lake.
 
-    A batch only tells which snapshots have new rows. Those that are their day's last are read
-    whole from the lake, so one that arrives in pieces or is rewritten ends up right, and a late
-    earlier one changes nothing.
+    A batch is only a signal. A changed snapshot that is its day's last is read whole from the lake,
+    so one that arrives in pieces or is rewritten ends up right, and a late earlier one changes
+    nothing. In a lake with a folder per snapshot the changes are found from the file listing, so a
+    snapshot without rows clears its day. In a flat table they are the snapshots of the new rows.
     """
     schema = joined(LAKE_ROW, SNAPSHOT_KEY)
+    lake, mart = Lake(spark, lake_path), Mart(spark, mart_root)
+
+    def follow_folders(snapshots: list[Snapshot]) -> None:
+        origins = {snapshot: lake.origin(snapshot) for snapshot in last_of_each_day(snapshots)}
+        stale = [snapshot for snapshot, origin in origins.items() if not mart.is_built((snapshot.day,), origin)]
+        write_days(lake.read(stale), [snapshot.day for snapshot in stale], mart_root)
+        for snapshot in stale:
+            mart.mark_built((snapshot.day,), origins[snapshot])
 
     def apply(arrivals: DataFrame, _: int) -> None:
+        if snapshots := lake.snapshots():
+            return follow_folders(snapshots)
         arrived = snapshots_of(arrivals)
         days = [snapshot.day for snapshot in arrived]
-        lake = files.read_parquet(spark, lake_path, schema).where(F.col("snapshot_date").isin(days))
-        stale = set(last_of_each_day(snapshots_of(lake))).intersection(arrived)
-        write_days(lake.where(in_snapshots(stale)), [snapshot.day for snapshot in stale], mart_root)
+        rows = files.read_parquet(spark, lake_path, schema).where(F.col("snapshot_date").isin(days))
+        stale = set(last_of_each_day(snapshots_of(rows))).intersection(arrived)
+        write_days(rows.where(in_snapshots(stale)), [snapshot.day for snapshot in stale], mart_root)
 
     arrivals = files.stream_parquet(spark, lake_path, schema, max_files_per_batch)
     return start(arrivals.select(*SNAPSHOT_KEY.names), checkpoint, apply, every)

@@ -2,7 +2,7 @@
 
 Their state grows with the lake, so it is kept in Parquet tables rather than in Spark's state
 store. Each batch is reduced with map-side combining and then merged by union, minimum or maximum,
-so applying it twice changes nothing.
+so applying it twice changes nothing, and only the rows that it changes are written.
 """
 
 from datetime import date, timedelta
@@ -47,7 +47,7 @@ class JobAlerts:
 
     def __init__(self, spark: SparkSession, root: str, profiles: DataFrame):
         self.root, self.profiles = root, profiles
-        self.alerts = StateTable(spark, f"{root}/alerts", _ALERTS)
+        self.alerts = StateTable(spark, f"{root}/alerts", _ALERTS, "term", "id", "kind")
         self.digests = PartitionedTable(spark, f"{root}/digests", _DIGESTS, DAY_KEY.names)
 
     def start(self, lake_rows: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -65,8 +65,9 @@ class JobAlerts:
             arrived = days_of(rows)
             if not arrived:
                 return
-            alerts = self.alerts.read().unionByName(self._due(rows))
-            self.alerts.replace(alerts.groupBy("term", "id", "kind").agg(F.min("snapshot_date").alias("snapshot_date")))
+            due = self._due(rows).groupBy(*self.alerts.key).agg(F.min("snapshot_date").alias("snapshot_date"))
+            sent = self.alerts.read().withColumnRenamed("snapshot_date", "sent_on")
+            self.alerts.upsert(due.join(sent, self.alerts.key, "left").where("sent_on IS NULL OR snapshot_date < sent_on"))
 
         # A late row can pull an alert back from any later day, but never touches an earlier one.
         published = [date.fromisoformat(day) for (day,) in self.digests.partitions()]
@@ -103,7 +104,7 @@ class CounterGrowth:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
-        self.tallies = StateTable(spark, f"{root}/tallies", _TALLIES)
+        self.tallies = StateTable(spark, f"{root}/tallies", _TALLIES, "id")
 
     def start(self, lake_rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of lake rows."""
@@ -126,12 +127,12 @@ class CounterGrowth:
         )
         merged = (
             self.tallies.read()
-            .join(arrived, "id", "full")
+            .join(arrived, "id", "right")
             .selectExpr("id", "sort_array(flatten(array_compact(array(history, arrived)))) AS both")
             .selectExpr("id", "filter(both, (r, i) -> NOT r.snapshot <=> get(both, i + 1).snapshot) AS history")
             .withColumn("steps", F.expr("transform(history, (r, i) -> r.views - history[greatest(i - 1, 0)].views)"))
         )
-        self.tallies.replace(
+        self.tallies.upsert(
             merged.selectExpr(
                 "id",
                 "bigint(array_size(history)) AS readings",

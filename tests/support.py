@@ -8,11 +8,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from jobmart.plans.sql import statement
 from jobmart.schemas import POSTING_FIELDS, TABLES
+from jobmart.sources.files import PartitionedTable
 
 
 def data_dir(scale: str) -> str:
@@ -96,6 +98,17 @@ def stored_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
 
+def stop_in_mid_swap(patch: pytest.MonkeyPatch) -> None:
+    """Make a table's next swap stop after it has emptied the old folders, and before the new ones are in."""
+    swap = PartitionedTable._swap
+
+    def empty_then_stop(self, new_rows, partitions):
+        swap(self, new_rows.limit(0), partitions)
+        raise RuntimeError("stopped by the test")
+
+    patch.setattr(PartitionedTable, "_swap", empty_then_stop)
+
+
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the input tables of a folder as views."""
     connection = duckdb.connect()

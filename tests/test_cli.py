@@ -3,6 +3,7 @@
 import pytest
 
 from jobmart import cli
+from jobmart.sources.files import read_published
 from tests.support import api_page, api_posting, rows, write_tables
 
 
@@ -37,10 +38,10 @@ def test_each_job_prints_the_location_that_the_next_one_takes(spark, run, data,
     assert "|       2|" in run(f"sql --lake {lake} --mart {mart}", "SELECT count(*) FROM mart")
     assert "built" in run(f"backfill --lake {lake} --mart {mart} --first-day 2025-03-19")
     panels = run(f"dashboard --lake {lake} --to {out}/panels --day 2025-03-19")
-    assert ("most_viewed", 3) in rows(spark.read.parquet(panels), "panel", "amount")
+    assert ("most_viewed", 3) in rows(read_published(spark, panels), "panel", "amount")
     inputs = f"--profiles {data}/user_profiles.parquet --term-vectors {data}/term_vectors.parquet"
     lists = run(f"recommend --lake {lake} {inputs} --to {out}/lists --run-stamp 2025031901")
-    assert rows(spark.read.parquet(lists)) == [(1, 1, "first", 1.0)]
+    assert rows(read_published(spark, lists)) == [(1, 1, "first", 1.0)]
 
 
 def test_a_live_run_fetches_with_the_key_from_the_environment(spark, run, tmp_path, monkeypatch):

@@ -8,6 +8,7 @@ import pytest
 from jobmart.jobs import scheduled
 from jobmart.jobs.collect import CollectionFailed, collect_snapshot, quarantine_pages
 from jobmart.jobs.scheduled import Layers, run_all
+from jobmart.sources.files import read_published
 from jobmart.sources.lake import Lake
 from jobmart.sources.mart import Mart
 from tests.support import api_page, api_posting, march, rows, stored_files, table, utc
@@ -62,7 +63,7 @@ def test_bad_responses_are_quarantined_with_body_and_reason(spark, tmp_path):
     refused = api_page(1, 1, status=429, body="slow down")
     pages = log_of(spark, api_page(1, 0), refused, refused, api_page(1, 2, body="{}"), api_page(2, 0, body="{"))
     quarantine_pages(pages, str(tmp_path))
-    assert rows(spark.read.parquet(str(tmp_path)), "run_id", "page", "body", "verdict", "reason") == [
+    assert rows(read_published(spark, str(tmp_path)), "run_id", "page", "body", "verdict", "reason") == [
         (1, 1, "slow down", "skipped", "bad_status"),
         (2, 0, "{", "fatal", "bad_json"),
     ]

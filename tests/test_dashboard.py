@@ -7,6 +7,7 @@ from jobmart.operators import charts, shortlists
 from jobmart.operators.mart import build_mart, daily_listing, listing_of_mart
 from jobmart.operators.shortlists import DashboardInput
 from jobmart.operators.snapshots import daily_rows
+from jobmart.sources.files import read_published
 from jobmart.sources.tables import read_lake
 from tests.support import data_dir, lake_row, march, rows, table
 
@@ -42,7 +43,7 @@ def test_a_refresh_replaces_all_panels_and_a_missing_day_none(spark, tmp_path):
     with pytest.raises(LookupError):
         publish_dashboard(lake, str(tmp_path), march(13))
 
-    assert rows(spark.read.parquet(str(tmp_path)), "job", "panel") == [("Go", "keyword"), ("Go", "region")]
+    assert rows(read_published(spark, str(tmp_path)), "job", "panel") == [("Go", "keyword"), ("Go", "region")]
 
 
 @pytest.mark.parametrize(

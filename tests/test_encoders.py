@@ -8,6 +8,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from jobmart.functions.times import Snapshot
 from jobmart.jobs.recommendations import publish_recommendations
 from jobmart.operators.encoders import LanguageModel, embed_texts
+from jobmart.sources.files import read_published
 from tests.support import lake_row, march, rows, table
 
 # A made-up vocabulary and its token vectors. The first is also what padding is looked up as.
@@ -56,6 +57,6 @@ def test_recommendations_take_an_encoder_a_snapshot_and_a_length_and_replace_the
     profiles = table(spark, "user_profiles", [{"user_id": 1, "skills": "x,y"}])
 
     publish_recommendations(lake, profiles, by_length, str(tmp_path))
-    assert rows(spark.read.parquet(str(tmp_path)), "id") == [("later",)]
+    assert rows(read_published(spark, str(tmp_path)), "id") == [("later",)]
     publish_recommendations(lake, profiles, by_length, str(tmp_path), Snapshot(march(11), 10), k=1)
-    assert rows(spark.read.parquet(str(tmp_path))) == [(1, 1, "two", 1.0)]
+    assert rows(read_published(spark, str(tmp_path))) == [(1, 1, "two", 1.0)]

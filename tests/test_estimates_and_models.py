@@ -10,6 +10,7 @@ from jobmart.jobs.dashboard import publish_job_sketches
 from jobmart.operators import forecast, roles, sketches
 from jobmart.plans import market, predictions, recommendations
 from jobmart.plans.registry import all_queries
+from jobmart.sources.files import read_published
 from jobmart.sources.tables import read_lake
 from tests import quality
 from tests.awkward import awkward_tables
@@ -120,7 +121,7 @@ def test_learned_neighbours_keep_similar_company(spark, tmp_path):
     assert quality.context_lift(found, quality.term_lists(GIVEN)) >= 3
     assert_ranked_lists(found, "term", "neighbour", "similarity", 5)
 
-    stored = result(spark.read.parquet(str(tmp_path)))
+    stored = result(read_published(spark, str(tmp_path)))
     unit = {term: vector / np.linalg.norm(vector) for term, vector in stored.itertuples(index=False)}
     cosines = [unit[a] @ unit[b] for a, b in zip(found["term"], found["neighbour"], strict=True)]
     assert list(found["similarity"]) == pytest.approx(cosines, abs=1e-6)

@@ -7,6 +7,7 @@ import pytest
 from jobmart.jobs.lake import load_raw_snapshot, load_uploads
 from jobmart.operators.flatten import CategoryFilter
 from jobmart.schemas import POSTING_FIELDS
+from jobmart.sources.files import read_published
 from jobmart.sources.lake import Lake
 from tests.support import api_posting, march, rows, stored_files, table, utc
 
@@ -105,7 +106,7 @@ def test_a_replayed_archive_withdraws_documents_that_moved_or_became_invalid(spa
     load_uploads(table(spark, "raw_snapshots", first + reruns), raw, lake, rejected)
 
     assert rows(Lake(spark, lake).read(), "id", "snapshot_hour") == [("a1", 12)]
-    assert rows(spark.read.parquet(rejected), "path", "run_stamp") == [("b", "never")]
+    assert rows(read_published(spark, rejected), "path", "run_stamp") == [("b", "never")]
 
 
 def test_an_archive_is_restored_as_few_indented_files(spark, tmp_path):

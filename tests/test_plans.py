@@ -8,6 +8,7 @@ from jobmart.functions.times import Snapshot
 from jobmart.operators.flatten import build_lake
 from jobmart.operators.mart import build_mart
 from jobmart.operators.snapshots import open_postings
+from jobmart.operators.matching import profile_matches
 from jobmart.operators.tiling import TILE, Side, tile_by_key
 from jobmart.plans.registry import all_queries
 from jobmart.sources.lake import Lake
@@ -43,16 +44,19 @@ def test_top_lists_are_cut_before_they_are_shuffled(spark, capsys, name):
     assert any(line.endswith("10, Partial") for line in plan.splitlines())
 
 
-def test_large_input_is_not_shuffled_just_to_spread_it(spark, monkeypatch):
-    lake = read_lake(spark, FOLDER)
-    monkeypatch.setattr(runtime, "_BYTES_PER_CORE", 1)
-    assert runtime.spread(lake) is lake
+def test_input_is_spread_only_on_request_and_then_evenly_whatever_its_keys(spark):
+    same_id = read_lake(spark, FOLDER).withColumn("id", F.lit("hot"))
+    assert runtime.spread(same_id) is same_id
+    with runtime.session_defaults(spark, {runtime.SPREAD_INPUT: "true"}):
+        sizes = [size for _, size in runtime.spread(same_id).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == runtime.shuffle_tasks(spark) and max(sizes) - min(sizes) <= 1
 
 
-def test_small_input_is_spread_evenly_whatever_its_keys(spark):
-    same_id = read_lake(spark, FOLDER).withColumn("id", F.lit("hot"))
-    sizes = [size for _, size in runtime.spread(same_id).groupBy(F.spark_partition_id()).count().collect()]
-    assert len(sizes) == runtime.parallelism(spark) and max(sizes) - min(sizes) <= 1
+def test_the_matches_of_one_hot_job_come_from_many_tasks(spark):
+    lake = table(spark, "lake_postings", [lake_row(str(number)) for number in range(6_000)])
+    profiles = table(spark, "user_profiles", [{"user_id": user, "desired_job": "java"} for user in range(6_000)])
+    sizes = [size for _, size in profile_matches(lake, profiles).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6_000**2 and max(sizes) < sum(sizes) / 4
 
 
 def test_a_hot_key_is_joined_whole_in_tiles_of_bounded_size(spark):

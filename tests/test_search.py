@@ -10,6 +10,7 @@ from jobmart.operators import recommend
 from jobmart.operators.encoders import MeanOfTerms
 from jobmart.operators.matching import vacancies
 from jobmart.operators.search import dense, passes
+from jobmart.operators.search.hashing import HashTables
 from jobmart.operators.search.kernels import best_of_tile
 from jobmart.operators.search.passes import Sizes
 from jobmart.operators.snapshots import open_postings
@@ -18,8 +19,7 @@ from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, data_dir, write_tables
 
 # Sizes that make even a small table go through the index and fill several tiles per cell.
-INDEXED = Sizes(scan_limit=0, items_per_cell=16, items_per_tile=24, queries_per_tile=40)
-TILED = Sizes(items_per_tile=50, queries_per_tile=30)
+INDEXED = Sizes(entries_per_cell=16, cell_factor=1.0, items_per_tile=24, queries_per_tile=40)
 
 
 def searches(spark, folder: str, sizes: Sizes) -> dict:
@@ -60,27 +60,35 @@ def test_the_index_loses_no_match(spark, folder, name):
     assert assert_matches_sql(searches(spark, folder, INDEXED)[name](), name, folder) > 0
 
 
-@pytest.mark.parametrize("name", ["recommend_eligible", "similar_postings"])
-def test_a_scan_over_many_tiles_loses_no_match(spark, name):
-    folder = data_dir("sf0.01")
-    assert assert_matches_sql(searches(spark, folder, TILED)[name](), name, folder) > 0
-
-
-@pytest.mark.parametrize("name", ["recommend_by_embedding", "recommend_tfidf"])
-def test_the_index_compares_a_small_share_of_all_pairs(spark, monkeypatch, name):
-    compared, tile_by_key = [], passes.tile_by_key
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """The number of pairs in each pass of the searches that a test runs."""
+    counts, tile_by_key = [], passes.tile_by_key
 
     def counting(queries, items, keys):
-        compared.append(queries.rows.select(*keys).join(items.rows.select(*keys), keys).count())
+        counts.append(queries.rows.select(*keys).join(items.rows.select(*keys), keys).count())
         return tile_by_key(queries, items, keys)
 
     monkeypatch.setattr(passes, "tile_by_key", counting)
+    return counts
+
+
+@pytest.mark.parametrize("name", ["recommend_by_embedding", "recommend_tfidf"])
+def test_the_index_compares_a_small_share_of_all_pairs(spark, compared, name):
     folder = data_dir("sf0.1")
-    searches(spark, folder, Sizes(scan_limit=0, items_per_cell=32))[name]()
+    searches(spark, folder, Sizes(entries_per_cell=32, cell_factor=0.5))[name]()
     all_pairs = read_profiles(spark, folder).count() * open_postings(read_lake(spark, folder), "title").count()
     assert 0 < sum(compared) < 0.25 * all_pairs
 
 
+def test_the_approximate_search_compares_about_as_much_per_query_on_sixteen_times_the_items(spark, compared):
+    embedding = "transform(sequence(1, 32), axis -> xxhash64(id, axis) / 1e19) AS embedding"
+    queries = spark.range(-200, 0).selectExpr("binary(string(id)) AS query", embedding)
+    for items in (1_024, 16_384):
+        found = HashTables().nearest(queries, spark.range(items).selectExpr("string(id) AS id", embedding), 10)
+    assert found.count() == 2_000 and compared[1] < 1.5 * compared[0]
+
+
 @settings(max_examples=300, deadline=None)
 @given(items=st.integers(1, 400), k=st.integers(1, 5), tied_share=st.floats(0, 1), seed=st.integers(0, 2**16))
 def test_a_tile_keeps_each_querys_best_with_rounded_ties_going_to_the_smallest_id(items, k, tied_share, seed):
@@ -105,7 +113,7 @@ def test_a_cell_out_of_reach_holds_nothing_above_the_floor(dimensions):
     cells, angles = dense.place(items, centroids)
     radii = np.array([angles[cells == cell].max(initial=-np.inf) for cell in range(len(centroids))])
 
-    skipped = ~dense.cells_in_reach(queries, floors, centroids, radii, 1.0)[:, cells]
+    skipped = ~dense.cells_in_reach(queries, floors, centroids, radii)[:, cells]
 
     assert skipped.any()
     assert not (skipped & (queries @ items.T >= floors[:, None])).any()

@@ -8,19 +8,39 @@ from pyspark.sql import functions as F
 from jobmart import runtime
 from jobmart.jobs.state import merge_lake_rows, read_current_postings
 from jobmart.schemas import LONG, record
-from jobmart.sources.files import replace_table
+from jobmart.sources.files import read_published, replace_table
 from jobmart.sources.state import StateTable
-from tests.support import lake_row, march, rows, table
+from tests.support import lake_row, march, rows, stored_files, table
 
 
-def test_a_failed_write_leaves_the_last_whole_version(spark, tmp_path):
-    state = StateTable(spark, str(tmp_path), record(id=LONG))
-    for count in range(1, 6):
-        state.replace(state.read().union(spark.range(count, count + 1)))
-        with pytest.raises(Exception, match="stopped by the test"):
-            state.replace(spark.range(1).select(F.raise_error("stopped by the test").cast("long").alias("id")))
-        assert rows(state.read()) == [(number,) for number in range(1, count + 1)]
-    assert len(list(tmp_path.iterdir())) == 3
+def failing(spark):
+    return spark.range(1).select(F.raise_error("stopped by the test").cast("long").alias("id"))
+
+
+def test_changes_are_layered_and_compacted_and_a_failed_write_changes_nothing(spark, tmp_path):
+    state, expected = StateTable(spark, str(tmp_path), record(id=LONG, value=LONG), "id", compact_every=3), {}
+    for step in range(8):
+        state.upsert(spark.range(step, step + 2).withColumn("value", F.lit(step).cast("long")))
+        expected |= {step: step, step + 1: step}
+        if step in (2, 6):
+            with pytest.raises(Exception, match="stopped by the test"):
+                state.upsert(failing(spark).withColumn("value", F.col("id")))
+        assert dict(rows(state.read())) == expected and state.read().count() == len(expected)
+    assert len(list(tmp_path.iterdir())) == 6
+
+
+def test_a_failed_refresh_leaves_the_published_table(spark, tmp_path):
+    replace_table(spark.range(2), str(tmp_path))
+    with pytest.raises(Exception, match="stopped by the test"):
+        replace_table(failing(spark), str(tmp_path))
+    assert rows(read_published(spark, str(tmp_path))) == [(0,), (1,)]
+
+
+def test_merging_one_row_rewrites_no_stored_file(spark, tmp_path):
+    merge_lake_rows(table(spark, "lake_postings", [lake_row("a"), lake_row("b")]), str(tmp_path))
+    before = stored_files(tmp_path)
+    merge_lake_rows(table(spark, "lake_postings", [lake_row("a", 12)]), str(tmp_path))
+    assert before < stored_files(tmp_path) and spark.read.parquet(*map(str, stored_files(tmp_path) - before)).count() == 1
 
 
 def test_an_older_snapshot_never_overwrites_a_newer_one(spark, tmp_path):

@@ -1,24 +1,32 @@
 """Streams reach the batch result in any order and batching, and across stops."""
 
 import random
-import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from jobmart.functions.times import Snapshot
+from jobmart.jobs.collect import store_runs
 from jobmart.plans import streams
+from jobmart.schemas import LAKE
 from jobmart.sources.files import PartitionedTable
+from jobmart.sources.lake import Lake
+from jobmart.sources.mart import Mart
 from jobmart.sources.state import StateTable
+from jobmart.streaming.collection import start_lake_updates
 from jobmart.streaming.layers import LakeUpdater, start_mart_updates
 from tests.awkward import awkward_tables
 from tests.support import (
+    api_page,
     api_posting,
     arrow_table,
     assert_matches_sql,
     lake_row,
+    march,
     rows,
+    stop_in_mid_swap,
     stored_files,
     table,
     utc,
@@ -27,6 +35,7 @@ from tests.support import (
 
 INPUTS = {
     "stream_raw_to_lake": "raw_snapshots",
+    "stream_collect_to_lake": "api_pages",
     "stream_lake_to_mart": "lake_postings",
     "stream_page_health": "api_pages",
     "stream_new_postings": "api_pages",
@@ -44,13 +53,13 @@ def deliver(folder: Path, name: str, records: list[dict]) -> None:
 
 def stop_after_writing(patch: pytest.MonkeyPatch) -> None:
     """Make a batch fail just after its first write to a table."""
-    for kind in (PartitionedTable, StateTable):
+    for kind, method in ((PartitionedTable, "_write"), (StateTable, "upsert")):
 
-        def replace_then_stop(self, *arguments, replace=kind.replace):
-            replace(self, *arguments)
+        def write_then_stop(self, *arguments, write=getattr(kind, method)):
+            write(self, *arguments)
             raise RuntimeError("stopped by the test")
 
-        patch.setattr(kind, "replace", replace_then_stop)
+        patch.setattr(kind, method, write_then_stop)
 
 
 @pytest.mark.parametrize("name", INPUTS)
@@ -100,17 +109,63 @@ def test_a_stop_while_a_snapshot_is_swapped_loses_no_other_document(spark, tmp_p
         record = {"path": path, "run_stamp": stamp, "uploaded_at": utc(11, 1, minute), "jobs": jobs}
         return table(spark, "raw_snapshots", [record])
 
-    def lose_the_old_folder(self, _, snapshots):
-        shutil.rmtree(self.folder(snapshots[0]))
-        raise RuntimeError("stopped by the test")
-
     updater = LakeUpdater(spark, str(tmp_path / "lake"), str(tmp_path / "state"))
     updater.apply(uploads("a", 0).union(uploads("b", 0)).union(uploads("c", 0, "never")), 0)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(PartitionedTable, "replace", lose_the_old_folder)
+        stop_in_mid_swap(patch)
         updater.apply(uploads("a", 1), 1)
 
     updater.apply(uploads("a", 1), 1)
 
     assert rows(updater.lake.read(), "id") == [("a1",), ("b0",)]
     assert rows(updater.rejected(), "path", "run_stamp") == [("c", "never")]
+
+
+def test_an_emptied_rerun_and_an_empty_later_hour_clear_the_day(spark, tmp_path):
+    lake, mart = Lake(spark, str(tmp_path / "lake")), Mart(spark, str(tmp_path / "mart"))
+
+    def publish(records, *snapshots):
+        lake_rows = table(spark, "lake_postings", records).withColumnRenamed("file_path", "source")
+        lake.publish(lake_rows.select(*LAKE.names), [Snapshot(march(day), hour) for day, hour in snapshots])
+        start_mart_updates(spark, lake.root, mart.root, str(tmp_path / "checkpoint")).awaitTermination()
+        return rows(mart.read(), "id")
+
+    assert publish([lake_row("a", 11), lake_row("b", 12)], (11, 10), (12, 10)) == [("a",), ("b",)]
+    assert publish([], (11, 10)) == [("b",)]
+    assert publish([], (12, 14)) == []
+
+
+def test_the_lake_follows_what_the_batch_collector_stores(spark, tmp_path):
+    raw, lake = str(tmp_path / "raw"), Lake(spark, str(tmp_path / "lake"))
+
+    def collect(*pages):
+        store_runs(table(spark, "api_pages", list(pages)), raw)
+        start_lake_updates(spark, raw, lake.root, str(tmp_path / "checkpoint")).awaitTermination()
+        return rows(lake.read(), "source", "id")
+
+    assert collect(api_page(1, 0, [api_posting("a")]), api_page(2, 0, [api_posting("b")])) == [("1", "a"), ("2", "b")]
+    assert collect(api_page(1, 0, [])) == [("2", "b")]
+
+
+ONE_MORE = {
+    "lake_postings": lambda n: lake_row(f"p{n}", 11 + n, read_cnt=n, posting_date=f"2025-03-{11 + n}T09:00:00+0900"),
+    "api_pages": lambda n: api_page(n, 0, [api_posting(f"p{n}")]),
+    "raw_snapshots": lambda n: {
+        "path": f"p{n}",
+        "run_stamp": "2025031101",
+        "uploaded_at": utc(11),
+        "jobs": {"job": [api_posting(f"p{n}")]},
+    },
+}
+
+
+@pytest.mark.parametrize("name", ["stream_counter_growth", "stream_job_alerts", "stream_new_postings", "stream_raw_to_lake"])
+def test_a_batch_of_one_new_row_rewrites_no_stored_file(spark, tmp_path, name):
+    folder, source = write_tables(tmp_path / "data", user_profiles=[{"user_id": 1, "desired_job": "java"}]), INPUTS[name]
+    arrivals, stored = Path(folder, f"{source}.parquet"), []
+    arrivals.unlink()
+    for number in range(2):
+        deliver(arrivals, source, [ONE_MORE[source](number)])
+        assert getattr(streams, name)(spark, folder, str(tmp_path / "output")).count() == number + 1
+        stored.append(stored_files(tmp_path / "output"))
+    assert stored[0] < stored[1]
