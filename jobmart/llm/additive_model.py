@@ -67,7 +67,10 @@ class AdditiveModel:
     def from_json(cls, text: str) -> "AdditiveModel":
         """The model that ``to_json`` described."""
         stored = json.loads(text)
-        terms = [Term(tuple(t["features"]), [*map(np.array, t["edges"])], np.array(t["table"])) for t in stored["terms"]]
+        terms = [
+            Term(tuple(term["features"]), [*map(np.array, term["edges"])], np.array(term["table"]))
+            for term in stored["terms"]
+        ]
         return cls(stored["intercept"], terms)
 
 
@@ -141,5 +144,6 @@ def fit(rows: np.ndarray, labels: np.ndarray, settings: Boosting = Boosting()) -
         return _interaction(*_histograms(pair, pair.cells(rows), labels, log_odds), settings.ridge)
 
     boost(blank_terms(1, settings.bins), settings.rounds)
-    boost(sorted(blank_terms(2, settings.pair_bins), key=strength, reverse=True)[: settings.pairs], settings.pair_rounds)
+    ranked_pairs = sorted(blank_terms(2, settings.pair_bins), key=strength, reverse=True)
+    boost(ranked_pairs[: settings.pairs], settings.pair_rounds)
     return model

@@ -130,7 +130,8 @@ class Encoder:
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         literals = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
         self._cut_at_added = re.compile(f"({literals or '(?!)'})").split
-        front = Tokenizer.from_str(json.dumps(spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}))
+        without_model = spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
+        front = Tokenizer.from_str(json.dumps(without_model))
         self._normalizer, self._splitter = front.normalizer, front.pre_tokenizer
         self._cache = WordCache(self._encode_each) if encodes_word_by_word(spec) else None
         self._latin_word = latin_word_matcher(spec)

@@ -47,7 +47,8 @@ def winnow(words: Words, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 def _seeds(words: Words, span: int, fingerprints, first, runs) -> tuple[np.ndarray, pa.StructArray]:
     """Stretches with the words that extending them needs, and the text that each comes from."""
     texts = words.texts_of(first)
-    contexts = [phrase.decode(errors="replace") for phrase in words.phrases(first, runs + span - 1)] if len(first) else []
+    phrases = words.phrases(first, runs + span - 1) if len(first) else ()
+    contexts = [phrase.decode(errors="replace") for phrase in phrases]
     fields = [fingerprints.view(np.int64), np.full(len(first), span, np.int32), first - words.bounds[texts], contexts]
     return texts, pa.StructArray.from_arrays([pa.array(v, f.type) for v, f in zip(fields, _SEED)], fields=list(_SEED))
 
@@ -196,6 +197,7 @@ def drop_contaminated(
     """The rows in which ``find_benchmark_overlap`` finds nothing, with all their columns."""
     items = ids_and_texts(benchmark, item_id_col, item_text_col)
     found = _overlaps(ids_and_texts(docs, id_col, text_col), items, window, filter_bits).where("n_hit > 0")
-    rows = docs.select(named(id_col).alias("id"), F.xxhash64(text_of(text_col)).alias("copy"), F.struct("*").alias("row"))
+    copy = F.xxhash64(text_of(text_col))
+    rows = docs.select(named(id_col).alias("id"), copy.alias("copy"), F.struct("*").alias("row"))
     same_row = F.expr("docs.id <=> found.id AND docs.copy = found.copy")
     return rows.alias("docs").join(found.alias("found"), same_row, "left_anti").select("row.*")

@@ -58,7 +58,7 @@ def _best_match(bigrams: Column, templates: Column, percent: int) -> Column:
 
     def scored(template: Column) -> Column:
         dice = 2 * F.size(F.array_intersect(bigrams, template["bigrams"])) / (size + template["size"])
-        return F.struct(dice.alias("dice"), template["license"].alias("license"), template["category"].alias("category"))
+        return F.struct(dice.alias("dice"), *(template[name].alias(name) for name in ("license", "category")))
 
     nearest = F.array_max(F.transform(F.filter(templates, within_size_bounds), scored))
     return let(nearest, lambda best: F.when(best["dice"] >= percent / 100, best))

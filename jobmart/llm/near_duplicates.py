@@ -92,8 +92,8 @@ def _screened(tiles: DataFrame, contested: DataFrame, method: MinHash) -> DataFr
             involved[left] = involved[right] = True
         yield from table.drop_columns("signature").filter(involved).to_batches()
 
-    rows = tiles.join(contested.select("id", "signature"), "id")
-    return _per_tile(rows.select("tile", "band", "side", "id", "label", "signature"), "signature", screen, _TILE_COLUMNS)
+    rows = tiles.join(contested, "id").select("tile", "band", "side", "id", "label", "signature")
+    return _per_tile(rows, "signature", screen, _TILE_COLUMNS)
 
 
 def _verified(tiles: DataFrame, contested: DataFrame, method: MinHash) -> DataFrame:
@@ -141,7 +141,8 @@ def _star_tiles(members: DataFrame, weights: DataFrame, tile_weight: int) -> Dat
         .join(weights, "id")
     )
     stars = followers.groupBy("leader").agg(F.expr(f"bigint(ceil(sum(weight) / {tile_weight})) AS blocks"))
-    right = followers.join(splittable(stars), "leader").selectExpr("leader", "pmod(xxhash64(id), blocks) AS block", "id")
+    block = "pmod(xxhash64(id), blocks) AS block"
+    right = followers.join(splittable(stars), "leader").selectExpr("leader", block, "id")
     left = stars.selectExpr("leader", "explode(sequence(0, blocks - 1)) AS block", "leader AS id")
     return right.union(left).selectExpr(
         "xxhash64(leader, block) AS tile",

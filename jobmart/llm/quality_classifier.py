@@ -73,5 +73,6 @@ def score_quality(docs: DataFrame, model: AdditiveModel, id_col: str = "doc_id",
         for piece in pieces(batches):
             yield pa.record_batch({"id": piece["id"], "score": model.probability(measure(piece["text"]))})
 
-    scored = ids_and_texts(docs, id_col, text_col).mapInArrow(score_batches, f"id {id_type(docs, id_col)}, score double")
+    schema = f"id {id_type(docs, id_col)}, score double"
+    scored = ids_and_texts(docs, id_col, text_col).mapInArrow(score_batches, schema)
     return scored.withColumnRenamed("id", id_col)

@@ -22,11 +22,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
 
 from jobmart.llm.batches import Words, binary_column, bounds_of, pieces, run_bounds, scrambled, sums
 from jobmart.llm.columns import named, text_of
 from jobmart.runtime import ship_with_tasks, shuffle_tasks
+from jobmart.schemas import LONG, record
 
 ship_with_tasks(__name__)
 
@@ -35,8 +36,7 @@ _SKETCH_ROWS = 2
 _COUNTERS_PER_TEXT_BYTE = 1
 _COUNTERS_PER_SHARD = 2**25
 _DIGEST = np.dtype([("high", "<u8"), ("low", "<u8")])
-_SPAN = StructType().add("start", LongType()).add("end", LongType())
-_CUT_COLUMNS = StructType().add("n_words", LongType()).add("n_removed", LongType()).add("removed_spans", ArrayType(_SPAN))
+_CUT_COLUMNS = record(n_words=LONG, n_removed=LONG, removed_spans=ArrayType(record(start=LONG, end=LONG)))
 
 
 @dataclass(frozen=True)

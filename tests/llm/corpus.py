@@ -59,7 +59,8 @@ def edited(text: str, changes: int, seed: int) -> str:
 def frame(spark: SparkSession, rows, id_col: str = "doc_id") -> DataFrame:
     """``(id, text)`` rows in three partitions, with extra columns of clashing names."""
     rows = list(rows)
-    columns = {id_col: pa.array([key for key, _ in rows], pa.int64()), "text": pa.array([t for _, t in rows], pa.string())}
+    keys, texts = zip(*rows) if rows else ((), ())
+    columns = {id_col: pa.array(keys, pa.int64()), "text": pa.array(texts, pa.string())}
     extra = {name: pa.array([None if i % 2 else name for i in range(len(rows))], pa.string()) for name in CLASHING}
     return spark.createDataFrame(pa.table(columns | extra)).repartition(3)
 
@@ -92,6 +93,11 @@ def covered(words: list[str], length: int, wanted) -> set[int]:
     return {at + step for at, run in enumerate(runs(words, length)) if wanted(run) for step in range(length)}
 
 
+def positions(spans) -> list[int]:
+    """The positions inside ``(start, end)`` spans."""
+    return [at for span in spans for at in range(*span)]
+
+
 def plain_components(texts: dict[int, str | None], shingle_words: int, percent: int = 80) -> dict[int, tuple[int, int]]:
     """Each id's number of shingles and its component, from comparing all pairs."""
     words = {key: split(ascii_lower(text)) for key, text in texts.items()}

@@ -23,7 +23,8 @@ def test_rows_are_encoded_and_decoded_as_the_library_does(spark, codec):
     library, _, _, path = codec
     rows = with_odd_rows([prose(1, 30_000)])
     ids = [library.encode(text or "", add_special_tokens=False).ids for _, text in rows]
-    expected = [(key, len(own), own, library.decode(own, skip_special_tokens=False)) for (key, _), own in zip(rows, ids)]
+    texts = library.decode_batch(ids, skip_special_tokens=False)
+    expected = [(key, len(own), own, text) for (key, _), own, text in zip(rows, ids, texts)]
     found = bpe.round_trip(frame(spark, rows), path).collect()
     actual = [(key, count, np.frombuffer(packed, "<u4").tolist(), text) for key, count, packed, text in found]
     assert unordered(actual) == unordered(expected)

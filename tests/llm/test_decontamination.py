@@ -5,7 +5,7 @@ import pytest
 
 from jobmart.llm.batches import Words
 from jobmart.llm.decontamination import drop_contaminated, find_benchmark_overlap, winnow
-from tests.llm.corpus import ascii_lower, covered, frame, prose, runs, unordered, with_odd_rows
+from tests.llm.corpus import ascii_lower, covered, frame, positions, prose, runs, unordered, with_odd_rows
 
 
 def words_of(text: str | None) -> list[str]:
@@ -17,9 +17,9 @@ def plain_overlap(text: str | None, items: list) -> tuple[int, list[int], list[i
     for item_id, item in items:
         if own := words_of(item):
             span = min(10, len(own))
-            positions = covered(words, span, set(runs(own, span)).__contains__)
-            hit |= positions
-            found |= {item_id} if positions and item_id is not None else set()
+            inside = covered(words, span, set(runs(own, span)).__contains__)
+            hit |= inside
+            found |= {item_id} if inside and item_id is not None else set()
     return len(words), sorted(hit), sorted(found)
 
 
@@ -40,8 +40,9 @@ def test_overlaps_are_those_of_comparing_all_windows_however_small_the_filter(sp
         "A second text under one id. Item without any id.",
         prose(2, 30_000) + " " + " ".join(question),
     ])
-    found = find_benchmark_overlap(frame(spark, rows), frame(spark, items, "item_id"), filter_bits=filter_bits).collect()
-    actual = [(row.doc_id, row.n_words, [at for span in row.spans for at in range(*span)], row["items"]) for row in found]
+    benchmark = frame(spark, items, "item_id")
+    found = find_benchmark_overlap(frame(spark, rows), benchmark, filter_bits=filter_bits).collect()
+    actual = [(row.doc_id, row.n_words, positions(row.spans), row["items"]) for row in found]
     assert unordered(actual) == unordered((key, *plain_overlap(text, items)) for key, text in rows)
     assert all(row.n_hit == sum(end - start for start, end in row.spans) for row in found)
 

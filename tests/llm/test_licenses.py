@@ -22,7 +22,9 @@ def test_pruning_loses_no_match_of_comparing_with_every_template(spark):
     rows = with_odd_rows([*changed, *(edited(FULL_MIT, changes, 1) for changes in range(10, 24))])
     found = scan_licenses(frame(spark, rows)).select("doc_id", "licenses", "dice").collect()
     matches = [plain_matches(text) for _, text in rows]
-    expected = [(key, sorted({name for _, name in own}), max(own)[0] if own else None) for (key, _), own in zip(rows, matches)]
+    expected = [
+        (key, sorted({name for _, name in own}), max(own)[0] if own else None) for (key, _), own in zip(rows, matches)
+    ]
     assert unordered(found) == unordered(expected)
 
 

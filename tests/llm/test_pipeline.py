@@ -24,7 +24,8 @@ DOCUMENTS = [
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    frame(spark, DOCUMENTS).withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
+    docs = frame(spark, DOCUMENTS).withColumn("n_chars", F.length("text").cast("long"))
+    docs.write.parquet(f"{folder}/documents.parquet")
     frame(spark, [(1, QUESTION)], "item_id").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
@@ -33,7 +34,8 @@ def test_every_stage_takes_effect_and_clean_text_arrives_whole(spark, data_dir):
     library = Tokenizer.from_file(WORD_BPE)
     left = {1: prose(1, 200), 4: prose(4, 96), 5: prose(5, 96), 7: prose(7, 30_000)}
     expected = {key: library.decode(library.encode(text).ids, skip_special_tokens=False) for key, text in left.items()}
-    assert sorted((row.doc_id, row.decoded) for row in corpus_pipeline.run(spark, data_dir).collect()) == [*expected.items()]
+    encoded = corpus_pipeline.run(spark, data_dir).collect()
+    assert sorted((row.doc_id, row.decoded) for row in encoded) == [*expected.items()]
 
 
 def test_cut_texts_get_their_new_length_and_keep_their_other_columns(spark, data_dir):

@@ -4,7 +4,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from jobmart.llm.quality_rules import QualityRules, drop_low_quality, fit_reference, jensen_shannon_distance, judge_quality
+from jobmart.llm.quality_rules import (
+    QualityRules,
+    drop_low_quality,
+    fit_reference,
+    jensen_shannon_distance,
+    judge_quality,
+)
 from tests.llm.corpus import covered, frame, prose, runs, split, unordered, with_odd_rows
 
 # Good text, and the same deliberately spoiled for the test.

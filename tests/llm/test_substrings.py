@@ -5,7 +5,7 @@ import pytest
 
 from jobmart.llm import substrings
 from jobmart.llm.substrings import remove_repeated_passages
-from tests.llm.corpus import covered, frame, prose, runs, split, unordered, with_odd_rows
+from tests.llm.corpus import covered, frame, positions, prose, runs, split, unordered, with_odd_rows
 
 
 @pytest.mark.parametrize(("window", "counters_per_byte"), [(35, 1), (2, 0.001)])
@@ -25,12 +25,10 @@ def test_the_words_of_repeated_windows_go_even_if_the_sketch_is_full(spark, monk
     expected = []
     for key, text in rows:
         gone = covered(split(text), window, lambda run: counts[run] > 1)
-        expected.append((key, len(split(text)), len(gone), [w for at, w in enumerate(split(text)) if at not in gone], sorted(gone)))
+        left = [word for at, word in enumerate(split(text)) if at not in gone]
+        expected.append((key, len(split(text)), len(gone), left, sorted(gone)))
     found = remove_repeated_passages(frame(spark, rows), window, block_bytes=20_000).collect()
-    actual = [
-        (row.doc_id, row.n_words, row.n_removed, split(row.text), [at for span in row.removed_spans for at in range(*span)])
-        for row in found
-    ]
+    actual = [(row.doc_id, row.n_words, row.n_removed, split(row.text), positions(row.removed_spans)) for row in found]
     assert unordered(actual) == unordered(expected)
     assert {row.text for row in found if not row.n_removed} <= {text for _, text in rows}
 
@@ -54,6 +52,7 @@ def test_the_merged_sketch_passes_every_repeat_and_few_other_windows():
     texts = [[prose(n, 2000), prose(99, 100)] for n in range(2)]
     blocks = [pa.table({"block": [number] * 2, "text": own}) for number, own in enumerate(texts)]
     layout = substrings._Layout(window=35, blocks=2, shards=1, shard_width=25_000)
-    answers = substrings._merge_sketches(pa.concat_tables(substrings._sketch(block, layout) for block in blocks), layout)
+    sketches = pa.concat_tables(substrings._sketch(block, layout) for block in blocks)
+    answers = substrings._merge_sketches(sketches, layout)
     hashes = substrings._hash_windows(blocks[0], 35)[1]
     assert 66 <= len(substrings._estimated_repeated(hashes, answers.slice(0, 1), layout)) < 66 + 0.05 * 2000

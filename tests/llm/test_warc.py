@@ -44,7 +44,7 @@ def test_records_come_back_as_responses_and_revisits(archive):
         )
         for key, html, _ in PAGES
     ]
-    found = warc.read_records(archive[1]).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    found = warc.read_records(archive[1])["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     assert unordered(found.collect()) == unordered(expected)
 
 
