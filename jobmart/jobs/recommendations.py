@@ -77,4 +77,5 @@ def publish_best(lists: Mapping[str, DataFrame], profiles: DataFrame, postings:
     choice = [(name, count, name == winner) for name, count in hits.items()]
     replace_table(local_table(profiles.sparkSession, choice, _CHOICE), f"{root}/choice")
     chosen = judged[winner].withColumn("ranker", F.lit(winner))
-    return replace_table(chosen.selectExpr("user_id", "rank", "ranker", "id", "double(score) AS score", "hit"), f"{root}/lists")
+    columns = ("user_id", "rank", "ranker", "id", "double(score) AS score", "hit")
+    return replace_table(chosen.selectExpr(*columns), f"{root}/lists")

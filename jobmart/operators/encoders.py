@@ -119,7 +119,8 @@ class LanguageModel:
     def fingerprint(self) -> str:
         """A name for exactly this model, tokenizer and window."""
         model, tokenizer, max_tokens = self._parts.value
-        return f"model-{hashlib.sha256(model).hexdigest()[:24]}-{hashlib.sha256(tokenizer).hexdigest()[:16]}-{max_tokens}"
+        digests = (hashlib.sha256(part).hexdigest()[:20] for part in (model, tokenizer))
+        return "-".join(["model", *digests, str(max_tokens)])
 
     def __call__(self, term_sets: DataFrame) -> DataFrame:
         parts = self._parts

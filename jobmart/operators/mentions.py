@@ -36,7 +36,11 @@ def _scan(documents: DataFrame, wanted: list[str]) -> DataFrame:
             found = []
             for document in batch.to_pylist():
                 text = f" {document.pop('text')} "
-                whole = (t for end, t in automaton.iter(text) if _JOINERS.isdisjoint((text[end - len(t)], text[end + 1])))
+                whole = (
+                    term
+                    for end, term in automaton.iter(text)
+                    if text[end - len(term)] not in _JOINERS and text[end + 1] not in _JOINERS
+                )
                 found += ({**document, "term": term, "mentions": count} for term, count in Counter(whole).items())
             yield pa.RecordBatch.from_pylist(found, _MENTIONS)
 
@@ -71,5 +75,6 @@ def mentioned_skills(lake: DataFrame, details: DataFrame, resumes: DataFrame, pr
     owned = resumes.join(profiles, "user_id").select(
         F.lit("resume"), F.col("resume_id").cast("string"), F.explode(terms("skills"))
     )
-    listed = posted.selectExpr("'posting' AS source", "id AS doc_id", "term").union(owned).withColumn("listed", F.lit(True))
+    listed = posted.selectExpr("'posting' AS source", "id AS doc_id", "term").union(owned)
+    listed = listed.withColumn("listed", F.lit(True))
     return find_mentions(documents, posted).join(listed, ["source", "doc_id", "term"], "left").fillna({"listed": False})

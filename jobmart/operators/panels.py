@@ -65,7 +65,8 @@ def list_panels(listing: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         .groupBy("job", "id", "snapshot_date")
         .agg(*greatest("read_cnt", "apply_cnt", "posting_date", "expiration_date"))
     )
-    return top_k(list_entries(postings, "job"), ["job", "panel"], list_order(), k).select("job", "panel", "label", "amount")
+    listed = top_k(list_entries(postings, "job"), ["job", "panel"], list_order(), k)
+    return listed.select("job", "panel", "label", "amount")
 
 
 def dashboard_panels(listing: DataFrame) -> DataFrame:

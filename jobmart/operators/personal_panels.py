@@ -49,7 +49,8 @@ def _charts(offers: DataFrame, kinds: DataFrame) -> DataFrame:
 
 
 def _lists(offers: DataFrame, kinds: DataFrame, k: int) -> DataFrame:
-    entries = list_entries(offers.withColumnsRenamed({"posted": "posting_date", "deadline": "expiration_date"}), *MARKET, *NEEDS)
+    dated = offers.withColumnsRenamed({"posted": "posting_date", "deadline": "expiration_date"})
+    entries = list_entries(dated, *MARKET, *NEEDS)
     contenders = top_k(entries, [*MARKET, *NEEDS, "panel"], list_order(), k)
     chosen = top_k(contenders.join(kinds, MARKET).where(QUALIFIES), [*_KIND, "panel"], list_order(), k)
     return chosen.select(*_KIND, "panel", "label", F.lit(None).cast("date").alias("week"), "amount")
@@ -67,7 +68,8 @@ def personal_panels(lake: DataFrame, profiles: DataFrame, k: int = LIST_LENGTH)
         vacancies(lake, None, *_SHOWN)
         .withColumn("term", F.explode(F.array_append(term_set("job_name"), _ANY_JOB)))
         .join(splittable(kinds.select(*MARKET).distinct()), MARKET, "left_semi")
-        .select(*MARKET, *NEEDS, "id", "snapshot_date", "posted", "deadline", *_SHOWN[-2:], _chart_labels().alias("charts"))
+        .withColumn("charts", _chart_labels())
+        .select(*MARKET, *NEEDS, "id", "snapshot_date", "posted", "deadline", "read_cnt", "apply_cnt", "charts")
     )
     panels = _charts(offers, kinds).union(_lists(offers, kinds, k))
     return people.join(panels, _KIND).select("user_id", "panel", "label", "week", "amount")

@@ -82,7 +82,8 @@ def recommend_refresh(
     *earlier, newest = snapshots_of(lake)[-2:] or [None]
     for snapshot in (*earlier, newest):
         changes = jobs.refresh_recommendations(lake, profiles, encoder, f"{root}/lists", f"{root}/vectors", snapshot)
-    known = open_postings(lake.where(in_snapshots(earlier)), "job_name").selectExpr("job_name", "true AS known").distinct()
+    before = open_postings(lake.where(in_snapshots(earlier)), "job_name")
+    known = before.selectExpr("job_name", "true AS known").distinct()
     names = _open(spark, data_dir).join(splittable(known), "job_name", "left").select("id", "known")
     reused = "IF(rank IS NULL, NULL, known IS NOT NULL) AS reused"
     return changes.join(splittable(names), "id", "left").selectExpr(*changes.columns, reused)

@@ -202,7 +202,9 @@ class PartitionedTable:
         self.finish_swap()
         self._write(self.clustered(rows.select(*self.schema.names)), "append")
 
-    def replace_owned(self, rows: DataFrame, partitions: Collection[Sequence], owner: Column, owners: DataFrame) -> None:
+    def replace_owned(
+        self, rows: DataFrame, partitions: Collection[Sequence], owner: Column, owners: DataFrame
+    ) -> None:
         """Put ``rows`` in place of the stored rows whose ``owner`` is in the one-column ``owners``.
 
         The other rows of these partitions exist nowhere else, and a swap removes a folder before it

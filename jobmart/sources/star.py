@@ -31,7 +31,9 @@ class StarMart:
         self.spark = spark
         self.facts = PartitionedTable(spark, f"{root}/facts", _FACTS, DAY_KEY.names)
         self.values = {name: StateTable(spark, f"{root}/{name}", _VALUES, "key") for name in _DIMENSIONS}
-        self.links = {name: PartitionedTable(spark, f"{root}/{name}_links", _LINKS, DAY_KEY.names) for name in _DIMENSIONS}
+        self.links = {
+            name: PartitionedTable(spark, f"{root}/{name}_links", _LINKS, DAY_KEY.names) for name in _DIMENSIONS
+        }
 
     def load(self, lake: DataFrame) -> None:
         """Replace the days that ``lake`` holds by their last snapshots, and leave all other days alone.

@@ -89,7 +89,7 @@ class NewPostings:
             *as_last_seen("title", "company_name", snapshot="earliness"),
             F.count_if("first_on_page").alias("pages"),
         )
-        return start(postings, f"{self.root}/checkpoint", lambda changes, _: self.table.upsert(changes), every, "update")
+        return start(postings, f"{self.root}/checkpoint", lambda rows, _: self.table.upsert(rows), every, "update")
 
     def read(self) -> DataFrame:
         """The new postings so far, one row each."""

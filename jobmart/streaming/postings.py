@@ -67,7 +67,8 @@ class JobAlerts:
                 return
             due = self._due(rows).groupBy(*self.alerts.key).agg(F.min("snapshot_date").alias("snapshot_date"))
             sent = self.alerts.read().withColumnRenamed("snapshot_date", "sent_on")
-            self.alerts.upsert(due.join(sent, self.alerts.key, "left").where("sent_on IS NULL OR snapshot_date < sent_on"))
+            earlier = due.join(sent, self.alerts.key, "left").where("sent_on IS NULL OR snapshot_date < sent_on")
+            self.alerts.upsert(earlier)
 
         # A late row can pull an alert back from any later day, but never touches an earlier one.
         published = [date.fromisoformat(day) for (day,) in self.digests.partitions()]

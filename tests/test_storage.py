@@ -40,7 +40,8 @@ def test_merging_one_row_rewrites_no_stored_file(spark, tmp_path):
     merge_lake_rows(table(spark, "lake_postings", [lake_row("a"), lake_row("b")]), str(tmp_path))
     before = stored_files(tmp_path)
     merge_lake_rows(table(spark, "lake_postings", [lake_row("a", 12)]), str(tmp_path))
-    assert before < stored_files(tmp_path) and spark.read.parquet(*map(str, stored_files(tmp_path) - before)).count() == 1
+    assert before < stored_files(tmp_path)
+    assert spark.read.parquet(*map(str, stored_files(tmp_path) - before)).count() == 1
 
 
 def test_an_older_snapshot_never_overwrites_a_newer_one(spark, tmp_path):

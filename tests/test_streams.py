@@ -159,9 +159,12 @@ ONE_MORE = {
 }
 
 
-@pytest.mark.parametrize("name", ["stream_counter_growth", "stream_job_alerts", "stream_new_postings", "stream_raw_to_lake"])
+@pytest.mark.parametrize(
+    "name", ["stream_counter_growth", "stream_job_alerts", "stream_new_postings", "stream_raw_to_lake"]
+)
 def test_a_batch_of_one_new_row_rewrites_no_stored_file(spark, tmp_path, name):
-    folder, source = write_tables(tmp_path / "data", user_profiles=[{"user_id": 1, "desired_job": "java"}]), INPUTS[name]
+    source = INPUTS[name]
+    folder = write_tables(tmp_path / "data", user_profiles=[{"user_id": 1, "desired_job": "java"}])
     arrivals, stored = Path(folder, f"{source}.parquet"), []
     arrivals.unlink()
     for number in range(2):

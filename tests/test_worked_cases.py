@@ -121,7 +121,11 @@ def two_days(tmp_path_factory):
         (seekers.profile_matches, "user_id id", [(1, "a")]),
         (seekers.personal_dashboard, "user_id wanted eligible", [(1, 2, 1), (2, 0, 0)]),
         (seekers.skill_gaps, "user_id term share", [(1, "go", 0.5)]),
-        (seekers.skill_supply_demand, "term postings holders seekers", [("go", 1, 1, 0), ("java", 2, 0, 1), ("sql", 1, 1, 0)]),
+        (
+            seekers.skill_supply_demand,
+            "term postings holders seekers",
+            [("go", 1, 1, 0), ("java", 2, 0, 1), ("sql", 1, 1, 0)],
+        ),
         (
             recommendations.extract_skills,
             "doc_id term mentions listed",
