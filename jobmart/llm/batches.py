@@ -179,12 +179,10 @@ class WordCache:
     """Applies a costly function from words to bytes once per distinct word, remembering a fixed amount.
 
     Known words are looked up by one Arrow call per piece, whose cost grows with their number, so
-    pieces should be of about ``PIECE_BYTES``.
+    pieces should be of about an eighth of the capacity. A worker then needs some ten times the capacity.
     """
 
-    PIECE_BYTES = 8 * 2**20
-
-    def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]], capacity_bytes: int = 64 * 2**20):
+    def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]], capacity_bytes: int):
         self._compute, self._capacity_bytes = compute, capacity_bytes
         self._words = self._results = pa.array([], pa.large_binary())
 
@@ -192,10 +190,11 @@ class WordCache:
         """The function's bytes for all words end to end, and the byte bounds of each text."""
         if self._words.nbytes + self._results.nbytes > self._capacity_bytes:
             # Words are in order of first sight, so the frequent ones are among the first.
-            self._words, self._results = (known[: len(known) // 2] for known in (self._words, self._results))
+            self._words, self._results = (known[: len(known) * 3 // 4] for known in (self._words, self._results))
         known = len(self._words)
         encoded = pa.concat_arrays([self._words, words.column().cast(pa.large_binary())]).dictionary_encode()
         new = encoded.dictionary[known:].to_numpy(zero_copy_only=False).tolist()
         self._results = pa.concat_arrays([self._results, pa.array(list(self._compute(new)), pa.large_binary())])
         self._words = encoded.dictionary
+        pa.default_memory_pool().release_unused()
         return concatenated(self._results, encoded.indices.to_numpy()[known:], words.bounds)

@@ -30,6 +30,7 @@ from jobmart.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 _NO_MERGE = sys.maxsize
+_CACHE_BYTES = 28 * 2**20
 _DECODED_BYTES_PER_STEP = 2**16
 
 
@@ -133,7 +134,7 @@ class Encoder:
         without_model = spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
         front = Tokenizer.from_str(json.dumps(without_model))
         self._normalizer, self._splitter = front.normalizer, front.pre_tokenizer
-        self._cache = WordCache(self._encode_each) if encodes_word_by_word(spec) else None
+        self._cache = WordCache(self._encode_each, _CACHE_BYTES) if encodes_word_by_word(spec) else None
         self._latin_word = latin_word_matcher(spec)
 
     def _pre_tokens(self, text: str) -> Iterable[bytes]:
@@ -232,7 +233,7 @@ def _encode_rows(
     encoder = per_worker(docs.sparkSession, Encoder, _definition(tokenizer_path))
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, limit=WordCache.PIECE_BYTES):
+        for piece in pieces(batches, limit=_CACHE_BYTES // 8):
             ids = encoder().encode(piece["text"])
             columns = {"id": piece["id"], "n_tokens": np.diff(flat_bytes(ids)[1]) // 4, "token_ids": ids}
             yield pa.record_batch(columns | ({"decoded": decoder().decode(ids)} if decoder else {}))

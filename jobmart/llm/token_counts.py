@@ -28,6 +28,7 @@ WORD_START = "▁"
 # How far below the rarest piece a character outside the vocabulary scores.
 UNKNOWN_PENALTY = 10.0
 
+_CACHE_BYTES = 28 * 2**20
 _TERMINAL = struct.Struct("<qd")
 
 
@@ -110,7 +111,7 @@ def _terminal_table(piece_scores: Mapping[str, float], byte_fallback: bool, max_
     def terminals(words: list[bytes]) -> list[bytes]:
         return [_TERMINAL.pack(*trie.terminal(WORD_START + word.decode(errors="replace"))) for word in words]
 
-    return WordCache(terminals), trie.terminal(WORD_START)
+    return WordCache(terminals, _CACHE_BYTES), trie.terminal(WORD_START)
 
 
 def count_tokens(
@@ -129,7 +130,7 @@ def count_tokens(
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stored, (mark_count, mark_score) = table()
-        for piece in pieces(batches, limit=WordCache.PIECE_BYTES):
+        for piece in pieces(batches, limit=_CACHE_BYTES // 8):
             words = Words(pc.replace_substring(piece["text"], WORD_START, " "), separators=b" ")
             terminals = np.frombuffer(stored.apply(words)[0], [("count", "<i8"), ("score", "<f8")])
             sizes = np.diff(words.text_bounds)

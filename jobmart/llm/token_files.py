@@ -35,6 +35,7 @@ from jobmart.sources import files
 
 ship_with_tasks(__name__)
 
+_CACHE_BYTES = 64 * 2**20
 _TOKENS_PER_BATCH = 2**20
 
 
@@ -49,7 +50,7 @@ class _LibraryEncoder:
         spec = json.loads(definition)
         self._latin_word, self._alphabet = latin_word_matcher(spec), byte_alphabet()
         self._tokenize = self._tokenizer.model.tokenize
-        self._cache = WordCache(self._encode_each) if encodes_word_by_word(spec) else None
+        self._cache = WordCache(self._encode_each, _CACHE_BYTES) if encodes_word_by_word(spec) else None
 
     def _ids(self, text: str) -> list[int]:
         if not (word := self._latin_word(text)):
@@ -114,7 +115,7 @@ def write_token_files(
             pa.ipc.new_stream(key_file, first.select(["id"]).schema) as keys,
         ):
             offset_file.write(np.zeros(1, "<u8"))
-            for piece in pieces(chain([first], batches), limit=WordCache.PIECE_BYTES):
+            for piece in pieces(chain([first], batches), limit=_CACHE_BYTES // 8):
                 ids, bounds = encoder().encode(piece["text"])
                 token_file.write(np.insert(ids, bounds[1:], end_id).astype(dtype))
                 offset_file.write((tokens + np.cumsum(np.diff(bounds) + 1)).astype("<u8"))
