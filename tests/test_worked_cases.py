@@ -93,10 +93,11 @@ def test_a_stop_in_mid_swap_loses_no_other_run_or_document(spark, tmp_path, monk
 def two_days(tmp_path_factory):
     """Posting a stays and gains views, b goes, and c comes. User 1 wants Java in Seoul, user 2 anything."""
     a = {"job_name": "Java,SQL", "location_name": "서울 > 다솜구", "company_name": "A", "experience_level_min": 2}
+    a["salary_name"] = "3,000~4,000만원"
     lake = [
         lake_row("a", 11, read_cnt=10, posting_date="2025-03-11T07:00:00+0900", **a),
         lake_row("b", 11, read_cnt=4, job_name="Go", company_name="A", posting_date="2025-03-11T09:00:00+0900"),
-        lake_row("a", 12, read_cnt=25, posting_date="2025-03-11T07:00:00+0900", **a),
+        lake_row("a", 12, read_cnt=25, apply_cnt=5, posting_date="2025-03-11T07:00:00+0900", **a),
         lake_row("c", 12, read_cnt=1, job_name="Java, Go", company_name="C", keyword=None),
     ]
     profiles = [
@@ -117,7 +118,26 @@ def two_days(tmp_path_factory):
     ("query", "columns", "expected"),
     [
         (history.snapshot_changes, "id change", [("b", "removed"), ("c", "added")]),
-        (market.company_hiring, "company_name postings", [("A", 2), ("C", 1)]),
+        (history.trending_postings, "id views gain", [("a", 25, 15)]),
+        (history.posting_lifetimes, "id outcome", [("a", "listed"), ("b", "unknown"), ("c", "listed")]),
+        (history.posting_history, "id version snapshots", [("a", 1, 2), ("b", 1, 1), ("c", 1, 1)]),
+        (history.collection_lag, "snapshot_date median_hours", [(march(11), 2.0), (march(12), None)]),
+        (market.company_hiring, "company postings active views", [("A", 2, 1, 29), ("C", 1, 1, 1)]),
+        (market.competition_by_job, "term apply_rate", [("java", 0.2), ("sql", 0.2)]),
+        (
+            market.salary_by_job,
+            "term band p50",
+            [("go", "entry", None), ("java", "entry", None), ("java", "junior", 3000.0), ("sql", "junior", 3000.0)],
+        ),
+        (
+            market.job_demand_trend,
+            "term postings week_mean",
+            [*[("go", 1, 1.0)] * 2, ("java", 1, 1.0), ("java", 2, 1.5), *[("sql", 1, 1.0)] * 2],
+        ),
+        (quality.lake_quality_report, "lake_rows null_list_rows bad_posting_dates", [(2, 0, 0), (2, 1, 1)]),
+        (quality.mart_fanout_audit, "mart_rows lost_postings", [(2, 1), (3, 0)]),
+        (quality.location_cleanup, "clean_location postings", [("서울시 다솜구", 1), ("세종시", 2)]),
+        (seekers.personal_feed, "user_id feed id", [(1, "newest", "a")]),
         (seekers.profile_matches, "user_id id", [(1, "a")]),
         (seekers.personal_dashboard, "user_id wanted eligible", [(1, 2, 1), (2, 0, 0)]),
         (seekers.skill_gaps, "user_id term share", [(1, "go", 0.5)]),
@@ -156,6 +176,7 @@ def test_a_typed_input_drives_every_panel(spark, two_days):
         ("job", "java", 1),
         ("job", "sql", 1),
         ("keyword", "bonus", 1),
+        ("most_applied", "a", 5),
         ("most_viewed", "a", 25),
         ("newest", "a", 1),
         ("region", "서울시", 1),
