@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from jobmart.llm.batches import pieces
 from jobmart.llm.columns import named, text_of
 from jobmart.llm.storage import attempt_name, create, locate, qualified
-from jobmart.runtime import ship_with_tasks, shuffle_tasks, splittable
+from jobmart.runtime import materialize, ship_with_tasks, shuffle_tasks
 from jobmart.sources import files
 
 ship_with_tasks(__name__)
@@ -130,15 +130,18 @@ def _parse(member: bytes) -> dict:
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Pages with the ``original_id`` and ``original_url`` of an earlier page of the same payload."""
+    """Pages with the ``original_id`` and ``original_url`` of an earlier page of the same payload.
+
+    The originals are stored first. Spark then knows their size, and shuffles pages only if they are many.
+    """
     keyed = pages.withColumn("content", F.unhex(F.sha2("payload", 256)))
-    originals = (
+    originals = materialize(
         keyed.where(F.octet_length("payload") >= min_revisit_bytes)
         .groupBy("content")
         .agg(F.count("*").alias("copies"), F.expr("min(IF(page_id IS NULL, NULL, (page_id, url))) AS original"))
         .where("copies > 1")
     )
-    return keyed.join(splittable(originals), "content", "left").selectExpr(
+    return keyed.join(originals, "content", "left").selectExpr(
         "page_id",
         "url",
         "payload",
