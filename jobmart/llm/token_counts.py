@@ -29,7 +29,6 @@ WORD_START = "▁"
 UNKNOWN_PENALTY = 10.0
 
 _CACHE_BYTES = 28 * 2**20
-_TERMINAL = struct.Struct("<qd")
 
 
 @dataclass(frozen=True)
@@ -109,7 +108,7 @@ def _terminal_table(piece_scores: Mapping[str, float], byte_fallback: bool, max_
     trie = PrefixTrie(piece_scores, byte_fallback, max_nodes)
 
     def terminals(words: list[bytes]) -> list[bytes]:
-        return [_TERMINAL.pack(*trie.terminal(WORD_START + word.decode(errors="replace"))) for word in words]
+        return [struct.pack("<qd", *trie.terminal(WORD_START + word.decode(errors="replace"))) for word in words]
 
     return WordCache(terminals, _CACHE_BYTES), trie.terminal(WORD_START)
 
