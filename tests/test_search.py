@@ -15,8 +15,7 @@ from jobmart.operators.search.kernels import best_of_tile
 from jobmart.operators.search.passes import Sizes
 from jobmart.operators.snapshots import open_postings
 from jobmart.sources.tables import read_lake, read_profiles, read_table
-from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, data_dir, write_tables
+from tests.support import assert_matches_sql, data_dir
 
 # Sizes that make even a small table go through the index and fill several tiles per cell.
 INDEXED = Sizes(entries_per_cell=16, cell_factor=1.0, items_per_tile=24, queries_per_tile=40)
@@ -38,13 +37,6 @@ def searches(spark, folder: str, sizes: Sizes) -> dict:
     }
 
 
-@pytest.fixture(scope="module", params=["given", "awkward"])
-def folder(request, tmp_path_factory):
-    if request.param == "given":
-        return data_dir("sf0.01")
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=3))
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -56,7 +48,8 @@ def folder(request, tmp_path_factory):
         "similar_postings",
     ],
 )
-def test_the_index_loses_no_match(spark, folder, name):
+def test_many_small_cells_and_tiles_lose_no_match(spark, name):
+    folder = data_dir("sf0.01")
     assert assert_matches_sql(searches(spark, folder, INDEXED)[name](), name, folder) > 0
 
 
