@@ -7,7 +7,7 @@ which spreads even a category that holds most postings over all tasks.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.functions.locations import clean_location, province
@@ -43,16 +43,21 @@ def postings_by_region(listing: DataFrame) -> DataFrame:
     )
 
 
-def _with_share(labelled: DataFrame, wholes: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
-    """Postings per key and label, and their ``share`` of the key's postings in ``wholes``."""
-    totals = wholes.groupBy(*keys).agg(F.count_distinct("id").alias("total"))
-    counts = labelled.groupBy(*keys, label).agg(distinct_postings())
-    return counts.join(totals, list(keys)).selectExpr(*keys, label, "postings", "postings / total AS share")
+def _with_share(labelled: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    """Postings per key and label, and their ``share`` of the key's postings, from one pass.
+
+    The window sees a row per label and one for the whole key, which has the greatest count.
+    """
+    counts = labelled.groupingSets([[*keys, label], keys], *keys, label).agg(
+        F.grouping(label).alias("whole"), distinct_postings()
+    )
+    share = F.col("postings") / F.max("postings").over(Window.partitionBy(*keys))
+    return counts.withColumn("share", share).where("whole = 0").select(*keys, label, "postings", "share")
 
 
 def postings_by_category(listing: DataFrame, column: str) -> DataFrame:
     """Postings per value of a column, null included, and their ``share`` of the day's postings."""
-    return _with_share(listing, listing, [DAY], column)
+    return _with_share(listing, [DAY], column)
 
 
 def postings_by_education(listing: DataFrame) -> DataFrame:
@@ -99,7 +104,8 @@ def benefits_by_job(listing: DataFrame, benefit_column: str = "keyword") -> Data
     jobs = listing.select(DAY, "id", named_entries(benefit_column).alias("benefits"), "job_name").withColumn(
         "job_name", F.explode(named_entries("job_name"))
     )
-    return _with_share(jobs.withColumn("benefit", F.explode("benefits")), jobs, [DAY, "job_name"], "benefit")
+    offers = jobs.withColumn("benefit", F.explode_outer("benefits"))
+    return _with_share(offers, [DAY, "job_name"], "benefit").where(F.col("benefit").isNotNull())
 
 
 def benefit_matrix(benefits: DataFrame, columns: Sequence[str]) -> DataFrame:
