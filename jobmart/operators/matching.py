@@ -6,13 +6,13 @@ comparisons left over. Reports that do not list every match first collapse each
 distinct combinations, whose number does not grow with the popularity of a job.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.functions.locations import provinces
 from jobmart.functions.text import parse_integer, single_term, term_set, terms, trim
 from jobmart.functions.times import Snapshot, day_of_text
-from jobmart.operators.ranking import top_k
+from jobmart.operators.ranking import rank_by_count, top_k
 from jobmart.operators.shortlists import CLOSING_DAYS
 from jobmart.operators.snapshots import open_postings
 from jobmart.operators.tiling import TILE, Side, tile_by_key
@@ -144,25 +144,29 @@ def skill_gaps(lake: DataFrame, profiles: DataFrame, k: int = 5) -> DataFrame:
     """Per seeker, the terms most asked for along with their desired job that they do not list.
 
     A seeker with n skills finds their gaps among the job's first n + k terms, so they look up just
-    those positions and never meet the job's whole vocabulary.
+    those positions and never meet the job's whole vocabulary. Each job's list is cut by its counts,
+    before any sorting, to the ``depth`` that its own seekers need.
     """
     people = profiles.select(
         "user_id", single_term("desired_job").alias("job"), term_set("skills").alias("known")
     )
-    most_known = people.agg(F.max(F.array_size("known"))).first()[0] or 0
-    together = (
+    depths = people.groupBy("job").agg(F.expr(f"1 + max(array_size(known)) + {k} AS depth"))
+    together = materialize(
         open_postings(lake, "job_name")
         .select(terms("job_name").alias("terms"))
         .select("terms", F.explode_outer("terms").alias("job"))
         .select("job", F.explode("terms").alias("term"))
         .groupBy("job", "term")
         .agg(F.count("*").alias("postings"))
+        .join(splittable(depths), "job")
     )
     # Paired with itself a job counts all its postings, and it is sorted to the front.
-    order = [F.expr("term = job").desc(), F.desc("postings"), "term"]
+    among_ties = Window.partitionBy("job", "postings").orderBy(F.expr("term = job").desc(), "term")
     asked = (
-        top_k(together, ["job"], order, 1 + most_known + k)
-        .withColumnRenamed("rank", "position")
+        rank_by_count(together, ["job"], "postings")
+        .where("rank <= depth")
+        .withColumn("position", F.col("rank") - 1 + F.row_number().over(among_ties))
+        .where("position <= depth")
         .withColumn("share", F.expr("postings / max(postings) OVER (PARTITION BY job)"))
     )
     gaps = (
