@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from jobmart.functions import payloads
 from jobmart.functions.times import SEOUL, Snapshot, snapshot_keys
 from jobmart.operators.snapshots import in_snapshots
-from jobmart.runtime import materialize, ship_with_tasks, splittable, spread
+from jobmart.runtime import materialize, ship_with_tasks, shuffle_tasks, splittable, spread
 
 ship_with_tasks(__name__)
 
@@ -37,11 +37,12 @@ _JSON_TYPES = {
 def later_pages(searches: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """One row per search and ``page`` from 1 to ``ceil(total / page_size)``."""
     last = F.expr(f"(total - 1) div {page_size} + 1")
-    # Two steps keep the arrays short however large a total is.
+    # Stretches of pages are dealt out to all tasks, so no array and no task holds a huge search whole.
     starts = F.sequence(F.lit(1), last, F.lit(_PAGES_PER_STRETCH))
     stretch = F.sequence("first", F.least(F.col("first") + (_PAGES_PER_STRETCH - 1), last))
     return (
         searches.withColumn("first", F.explode(F.when(F.col("total") > 0, starts)))
+        .repartition(shuffle_tasks(searches.sparkSession))
         .withColumn("page", F.explode(stretch.cast("array<int>")))
         .drop("first")
     )

@@ -20,6 +20,7 @@ from jobmart.sources.files import PartitionedTable
 _DOCUMENT = record(source=STRING, jobs=TABLES["raw_snapshots"]["jobs"].dataType)
 _LINE = joined(record(value=STRING), SNAPSHOT_KEY)
 _DOCUMENTS_PER_FILE = 32
+_POSTINGS_PER_FILE = 2_000
 
 
 def read_documents(spark: SparkSession, *paths: str, multi_line: bool, **options: str) -> DataFrame:
@@ -50,14 +51,18 @@ def _read_snapshots(table: PartitionedTable, snapshots: Collection[Snapshot], mu
     return read_documents(table.spark, *folders, multi_line=multi_line, basePath=table.root)
 
 
-def export_documents(documents: DataFrame, snapshots: Collection[Snapshot], folder: str) -> DataFrame:
+def export_documents(
+    documents: DataFrame, snapshots: Collection[Snapshot], folder: str, postings_per_file: int = _POSTINGS_PER_FILE
+) -> DataFrame:
     """Write the documents of some snapshots as indented JSON files, and read them back.
 
-    A file per document would mean millions of small files, so each holds an array of a few dozen.
+    A file per document would mean millions of small files, so each holds an array of a few dozen,
+    or fewer where they are large: a snapshot gets a file for every ``postings_per_file`` postings.
     """
     spark, keys = documents.sparkSession, SNAPSHOT_KEY.names
+    files = F.greatest(F.count("*") / _DOCUMENTS_PER_FILE, F.sum(F.array_size("jobs.job.id")) / postings_per_file)
     # One row per snapshot, and so bounded by the calendar.
-    needed = documents.groupBy(*keys).agg(F.ceil(F.count("*") / _DOCUMENTS_PER_FILE).alias("files"))
+    needed = documents.groupBy(*keys).agg(F.ceil(files).alias("files"))
     arrays = (
         documents.join(F.broadcast(needed), keys)
         .withColumn("file", F.pmod(F.xxhash64("source"), "files"))

@@ -7,13 +7,15 @@ from jobmart import runtime
 from jobmart.functions.times import Snapshot
 from jobmart.operators.flatten import build_lake
 from jobmart.operators.mart import build_mart
+from jobmart.operators.matching import profile_matches, skill_gaps
+from jobmart.operators.pages import later_pages
 from jobmart.operators.snapshots import open_postings
-from jobmart.operators.matching import profile_matches
 from jobmart.operators.tiling import TILE, Side, tile_by_key
 from jobmart.plans.registry import all_queries
 from jobmart.sources.lake import Lake
+from jobmart.sources.raw import export_documents
 from jobmart.sources.tables import read_lake, read_table
-from tests.support import data_dir, lake_row, march, rows, table
+from tests.support import api_posting, data_dir, lake_row, march, rows, table
 
 FOLDER = data_dir("sf0.001")
 
@@ -44,6 +46,47 @@ def test_top_lists_are_cut_before_they_are_shuffled(spark, capsys, name):
     assert any(line.endswith("10, Partial") for line in plan.splitlines())
 
 
+@pytest.mark.parametrize("name", ["postings_by_education", "benefits_by_job"])
+def test_counts_and_their_shares_come_from_one_scan(spark, capsys, name):
+    assert plan_of(all_queries()[name](spark, FOLDER), capsys).count("ReadSchema") == 1
+
+
+def test_the_pages_of_one_huge_search_are_planned_by_many_tasks(spark):
+    pages = later_pages(spark.sql("SELECT 110L * 400000 AS total"))
+    sizes = [size for _, size in pages.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400_000 and max(sizes) < sum(sizes) / 4
+
+
+def test_exported_files_grow_in_number_with_the_postings(spark, tmp_path):
+    def files_for(postings: int) -> int:
+        jobs = {"total": str(postings), "job": [api_posting(str(number)) for number in range(postings)]}
+        uploads = table(spark, "raw_snapshots", [{"path": f"search-{n}", "jobs": jobs} for n in range(20)])
+        documents = uploads.selectExpr(
+            "path AS source", "jobs", "DATE '2025-03-11' AS snapshot_date", "10 AS snapshot_hour"
+        )
+        exported = export_documents(documents, [Snapshot(march(11), 10)], str(tmp_path / str(postings)), 50)
+        assert rows(exported.select(F.array_size("jobs.job"))) == [(postings,)] * 20
+        return len(exported.inputFiles())
+
+    assert files_for(1) == 1 and files_for(50) >= 8
+
+
+def test_a_seeker_with_very_many_skills_still_finds_the_gaps_behind_them(spark):
+    skills = [f"skill{number:04}" for number in range(1_203)]
+    postings = [lake_row("a", job_name=",".join(["java", *skills])), lake_row("b", job_name="java,skill1202")]
+    seekers = [
+        {"user_id": 1, "desired_job": "java", "skills": ",".join(skills[:1_200])},
+        {"user_id": 2, "desired_job": "java"},
+    ]
+    gaps = skill_gaps(table(spark, "lake_postings", postings), table(spark, "user_profiles", seekers), k=2)
+    assert rows(gaps) == [
+        (1, 1, "skill1202", 2, 1.0),
+        (1, 2, "skill1200", 1, 0.5),
+        (2, 1, "skill1202", 2, 1.0),
+        (2, 2, "skill0000", 1, 0.5),
+    ]
+
+
 def test_input_is_spread_only_on_request_and_then_evenly_whatever_its_keys(spark):
     same_id = read_lake(spark, FOLDER).withColumn("id", F.lit("hot"))
     assert runtime.spread(same_id) is same_id
