@@ -43,21 +43,17 @@ def postings_by_region(listing: DataFrame) -> DataFrame:
     )
 
 
-def _with_share(labelled: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
-    """Postings per key and label, and their ``share`` of the key's postings, from one pass.
-
-    The window sees a row per label and one for the whole key, which has the greatest count.
-    """
-    counts = labelled.groupingSets([[*keys, label], keys], *keys, label).agg(
-        F.grouping(label).alias("whole"), distinct_postings()
-    )
-    share = F.col("postings") / F.max("postings").over(Window.partitionBy(*keys))
-    return counts.withColumn("share", share).where("whole = 0").select(*keys, label, "postings", "share")
+def _with_share(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each count's ``share`` of the greatest of its keys, which is that of a row for their whole."""
+    return counts.withColumn("share", F.col("postings") / F.max("postings").over(Window.partitionBy(*keys)))
 
 
 def postings_by_category(listing: DataFrame, column: str) -> DataFrame:
     """Postings per value of a column, null included, and their ``share`` of the day's postings."""
-    return _with_share(listing, [DAY], column)
+    counts = listing.groupingSets([[DAY, column], [DAY]], DAY, column).agg(
+        F.grouping(column).alias("whole"), distinct_postings()
+    )
+    return _with_share(counts, [DAY]).where("whole = 0").drop("whole")
 
 
 def postings_by_education(listing: DataFrame) -> DataFrame:
@@ -104,8 +100,10 @@ def benefits_by_job(listing: DataFrame, benefit_column: str = "keyword") -> Data
     jobs = listing.select(DAY, "id", named_entries(benefit_column).alias("benefits"), "job_name").withColumn(
         "job_name", F.explode(named_entries("job_name"))
     )
-    offers = jobs.withColumn("benefit", F.explode_outer("benefits"))
-    return _with_share(offers, [DAY, "job_name"], "benefit").where(F.col("benefit").isNotNull())
+    # Every posting also offers the null benefit, which thus counts the whole job in the same pass.
+    offers = jobs.withColumn("benefit", F.explode_outer(F.array_append("benefits", F.lit(None).cast("string"))))
+    counts = offers.groupBy(DAY, "job_name", "benefit").agg(distinct_postings())
+    return _with_share(counts, [DAY, "job_name"]).where(F.col("benefit").isNotNull())
 
 
 def benefit_matrix(benefits: DataFrame, columns: Sequence[str]) -> DataFrame:
