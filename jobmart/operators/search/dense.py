@@ -115,7 +115,7 @@ class _CentroidIndex:
 
         cells = F.array_remove(F.arrow_udf(reachable, "array<bigint>")("embedding", "floor"), F.col("cell"))
         return materialize(self.first_probes.join(floors, "query", "left").withColumn("cells", cells)).selectExpr(
-            "* EXCEPT (cell, cells)", "explode_outer(cells) AS cell"
+            "* EXCEPT (cell, cells)", "explode(cells) AS cell"
         )
 
     def _placed(self, rows: DataFrame) -> DataFrame:

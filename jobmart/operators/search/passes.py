@@ -67,7 +67,7 @@ class Search:
 
         The result is ready to be joined on ``query`` with those who asked, however many share one.
         """
-        filed = index(materialize(queries), materialize(items))
+        filed = index(queries, materialize(items))
         seeds = materialize(best(self.visit(filed.first_probes, filed.entries(filed.first_probes)), self.k))
         probes = filed.further_probes(seeds.where(F.col("rank") == self.k).selectExpr("query", "score AS floor"))
         if probes.isEmpty():

@@ -72,11 +72,11 @@ def _term_rows(lists: DataFrame, key: str) -> DataFrame:
 
 class _TermIndex:
     def __init__(self, queries: DataFrame, items: DataFrame, measure: Measure, k: int, per_cell: int):
-        self.queries, self.items, self.measure = queries, items, measure
+        self.queries, self.items, self.measure = materialize(queries), items, measure
         self.holders = materialize(_term_rows(items, "id").groupBy("term").agg(F.count("*").alias("holders")))
         self.filed = materialize(self._file(items, per_cell))
         self.leads = materialize(self._leads(k))
-        self.first_probes = self.leads.where("is_first").select("query", "cell").join(queries, "query")
+        self.first_probes = self.leads.where("is_first").select("query", "cell").join(self.queries, "query")
 
     def entries(self, probes: DataFrame) -> DataFrame:
         """The index holds narrow rows. Term lists are fetched only for the cells that are visited."""
