@@ -2,9 +2,10 @@
 
 Each takes a listing (see ``operators.mart.listed_postings``). A posting's rows are merged before
 it is ranked, so it appears once and its counters are never summed. Ties go to the smallest id.
+Postings are ranked on their id and one value alone; text is merged only for those that make a list.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -53,28 +54,38 @@ def matching_postings(listing: DataFrame, wanted: DashboardInput) -> DataFrame:
     return listing.where(wanted.matches()).groupBy(DAY, "id").agg(*shown)
 
 
-def _postings(listing: DataFrame, *columns: str) -> DataFrame:
-    return listing.groupBy(DAY, "id").agg(*greatest(*_HEADLINE, *columns))
+def _postings(listing: DataFrame, column: str) -> DataFrame:
+    return listing.groupBy(DAY, "id").agg(*greatest(column))
 
 
-def _first(postings: DataFrame, order: Column, k: int, groups: Sequence[str] = (DAY,)) -> DataFrame:
-    details = [name for name in postings.columns if name not in groups]
-    return top_k(postings, groups, [order, "id"], k).select(*groups, "rank", *details)
+def _with_listed(ranked: DataFrame, listing: DataFrame, *columns: str) -> DataFrame:
+    """Ranked postings beside some columns of each row that the listing has for them."""
+    listed = listing.selectExpr(f"{DAY} AS listed_day", "id AS listed_id", *columns)
+    return listed.join(ranked, F.expr(f"{DAY} <=> listed_day AND id <=> listed_id"))
+
+
+def _first(listing: DataFrame, postings: DataFrame, order: Column, k: int, *more: str) -> DataFrame:
+    """Each day's first ``k`` of ``postings``, with their headline and ``more`` columns of the listing."""
+    # These are k rows a day, and so bounded by the calendar.
+    ranked = F.broadcast(top_k(postings, [DAY], [order, "id"], k))
+    shown = (*_HEADLINE, *more)
+    described = _with_listed(ranked, listing, *shown).groupBy(*ranked.columns).agg(*greatest(*shown))
+    return described.select(DAY, "rank", "id", *_HEADLINE, *postings.drop(DAY, "id").columns, *more)
 
 
 def most_viewed(listing: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each day's postings with the most views."""
-    return _first(_postings(listing, "read_cnt"), F.desc_nulls_last("read_cnt"), k)
+    return _first(listing, _postings(listing, "read_cnt"), F.desc_nulls_last("read_cnt"), k)
 
 
 def most_applied(listing: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each day's postings with the most applications."""
-    return _first(_postings(listing, "apply_cnt", "read_cnt"), F.desc_nulls_last("apply_cnt"), k)
+    return _first(listing, _postings(listing, "apply_cnt"), F.desc_nulls_last("apply_cnt"), k, "read_cnt")
 
 
 def newest_postings(listing: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each day's postings with the latest posting day."""
-    return _first(_postings(listing, "posting_date"), F.desc_nulls_last("posting_date"), k)
+    return _first(listing, _postings(listing, "posting_date"), F.desc_nulls_last("posting_date"), k)
 
 
 def closing_soon(listing: DataFrame, k: int = LIST_LENGTH, days: int = CLOSING_DAYS) -> DataFrame:
@@ -84,14 +95,21 @@ def closing_soon(listing: DataFrame, k: int = LIST_LENGTH, days: int = CLOSING_D
         .withColumn("days_left", F.datediff("expiration_date", DAY))
         .where(F.col("days_left").between(0, days))
     )
-    return _first(closing, F.asc("days_left"), k)
+    return _first(listing, closing, F.asc("days_left"), k)
 
 
 def top_viewed_by_job(listing: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Per day and job name, the postings with the most views."""
+    """Per day and job name, the postings with the most views. Only a posting's rows with that job are merged."""
+    with_jobs, shown = listing.withColumn("jobs", named_entries("job_name")), ("title", "company_name")
     postings = (
-        listing.withColumn("job_name", F.explode(named_entries("job_name")))
-        .groupBy(DAY, "job_name", "id")
-        .agg(*greatest("title", "company_name", "read_cnt"))
+        with_jobs.withColumn("job_name", F.explode("jobs")).groupBy(DAY, "job_name", "id").agg(*greatest("read_cnt"))
+    )
+    # The lists grow with the job names, so it is left to Spark whether to broadcast them.
+    ranked = top_k(postings, [DAY, "job_name"], [F.desc_nulls_last("read_cnt"), "id"], k)
+    return (
+        _with_listed(ranked, with_jobs, "jobs", *shown)
+        .where("array_contains(jobs, job_name)")
+        .groupBy(*ranked.columns)
+        .agg(*greatest(*shown))
+        .select(DAY, "job_name", "rank", "id", *shown, "read_cnt")
     )
-    return _first(postings, F.desc_nulls_last("read_cnt"), k, (DAY, "job_name"))

@@ -34,6 +34,26 @@ def test_every_input_field_is_optional(spark, wanted, ids):
     assert rows(found, "id") == [(posting_id,) for posting_id in ids]
 
 
+def test_a_listed_posting_gets_the_text_of_all_its_rows_for_that_job(spark):
+    lake = [
+        lake_row("a", job_name="Java", title="first", read_cnt=9),
+        lake_row("a", job_name="Go", title="second", read_cnt=1),
+        lake_row("a", 12, job_name="Java", title="third", read_cnt=2),
+        lake_row(None, job_name="Go", title="no id", read_cnt=5),
+    ]
+    listing, shown = daily_listing(table(spark, "lake_postings", lake)), ("rank", "id", "title", "read_cnt")
+    assert rows(shortlists.most_viewed(listing), *shown) == [
+        (1, "a", "second", 9),
+        (1, "a", "third", 2),
+        (2, None, "no id", 5),
+    ]
+    assert rows(shortlists.top_viewed_by_job(listing, k=1), "job_name", *shown) == [
+        ("Go", 1, None, "no id", 5),
+        ("Java", 1, "a", "first", 9),
+        ("Java", 1, "a", "third", 2),
+    ]
+
+
 def test_a_refresh_replaces_all_panels_and_a_missing_day_none(spark, tmp_path):
     lake = table(spark, "lake_postings", [lake_row("a", 11, read_cnt=5), lake_row("b", 12, job_name="Go")])
     publish_dashboard(lake, str(tmp_path), march(11))

@@ -46,6 +46,14 @@ def test_top_lists_are_cut_before_they_are_shuffled(spark, capsys, name):
     assert any(line.endswith("10, Partial") for line in plan.splitlines())
 
 
+@pytest.mark.parametrize("name", ["most_viewed", "closing_soon", "top_viewed_by_job"])
+def test_top_lists_are_ranked_without_their_text(spark, capsys, name):
+    all_queries()[name](spark, FOLDER).explain()
+    plan = capsys.readouterr().out
+    ranking = plan[plan.index("WindowGroupLimit") :]
+    assert "HashAggregate" in ranking and "SortAggregate" not in ranking and "title" not in ranking
+
+
 @pytest.mark.parametrize("name", ["postings_by_education", "benefits_by_job"])
 def test_counts_and_their_shares_come_from_one_scan(spark, capsys, name):
     assert plan_of(all_queries()[name](spark, FOLDER), capsys).count("ReadSchema") == 1
