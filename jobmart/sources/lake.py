@@ -1,5 +1,6 @@
 """The lake: one flat Parquet row per posting and snapshot."""
 
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -8,10 +9,12 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobmart.functions.paths import day_of_path
 from jobmart.functions.text import parse_integer
 from jobmart.functions.times import Snapshot
+from jobmart.operators.snapshots import last_of_each_day, snapshots_of
 from jobmart.runtime import local_table
 from jobmart.schemas import DAY_KEY, LAKE, LAKE_ROW, SNAPSHOT_KEY, STRING, TABLES, joined
 from jobmart.sources.files import PartitionedTable, exists
@@ -38,6 +41,15 @@ class Lake(PartitionedTable):
         newest_first = (self.read([s]) for s in reversed(self.snapshots()) if day in (None, s.day))
         return next((rows for rows in newest_first if not rows.isEmpty()), self.read([]))
 
+    def read_daily(self) -> DataFrame:
+        """Each day's last snapshot with rows. An earlier one is opened only where the later ones are empty."""
+        chosen, untried = [], self.snapshots()
+        while candidates := last_of_each_day(untried):
+            chosen += snapshots_of(self.read(candidates))
+            settled, tried = {snapshot.day for snapshot in chosen}, set(candidates)
+            untried = [snapshot for snapshot in untried if snapshot.day not in settled and snapshot not in tried]
+        return self.read(chosen)
+
     def replace_documents(self, rows: DataFrame, sources: DataFrame, snapshots: Collection[Snapshot]) -> None:
         """Put ``rows`` in place of what ``sources`` gave some snapshots before. Other documents keep theirs."""
         self.replace_owned(rows, snapshots, F.col("source"), sources.toDF("replaced_source"))
@@ -71,19 +83,25 @@ class LakeFolder:
         return reader.load(self.folder).select("path", F.col("modificationTime").alias("modified_at"))
 
     def rows(self, paths: Mapping[date, str]) -> DataFrame:
-        days = [self._conformed(path, day) for day, path in paths.items()]
-        return reduce(DataFrame.unionByName, days, local_table(self.spark, [], _DATED_ROW))
-
-    def _conformed(self, path: str, day: date) -> DataFrame:
-        """One snapshot in the lake's types. Files written by other tools may hold numbers as text."""
-        stored = self.spark.read.parquet(path)
+        """All days that are stored with the same types are read in one scan."""
+        by_schema = defaultdict(list)
+        for path in paths.values():
+            # A snapshot folder is this library's own; other tools write dated files, in types of their choice.
+            by_schema[self.spark.read.parquet(path).schema if path.endswith(".parquet") else LAKE_ROW].append(path)
+        scans = [self._conformed(schema, alike) for schema, alike in by_schema.items()]
+        return reduce(DataFrame.unionByName, scans) if scans else local_table(self.spark, [], _DATED_ROW)
+
+    def _conformed(self, schema: StructType, paths: list[str]) -> DataFrame:
+        """Some snapshots in the lake's types. Files written by other tools may hold numbers as text."""
+        stored = self.spark.read.schema(schema).parquet(*paths)
         retyped = {}
         for wanted in LAKE_ROW:
-            if stored.schema[wanted.name].dataType != wanted.dataType:
+            if schema[wanted.name].dataType != wanted.dataType:
                 text = F.col(wanted.name).cast("string")
                 is_text = wanted.dataType == STRING
                 retyped[wanted.name] = text if is_text else parse_integer(text, wanted.dataType)
-        return stored.withColumns({**retyped, "snapshot_date": F.lit(day)}).select(*_DATED_ROW.names)
+        day = day_of_path("_metadata.file_path")
+        return stored.withColumns({**retyped, "snapshot_date": day}).select(*_DATED_ROW.names)
 
 
 @dataclass(frozen=True)

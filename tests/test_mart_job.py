@@ -93,6 +93,33 @@ def test_a_lake_file_with_counters_as_text_is_read(spark, tmp_path):
     assert rows(Mart(spark, str(tmp_path / "mart")).read(), "id", "read_cnt", "apply_cnt") == [("7", 100, None)]
 
 
+def test_days_stored_in_the_same_types_share_one_scan(spark, tmp_path, capsys):
+    root = tmp_path / "job lake"
+    for day in (11, 12, 13):
+        write_file(root, f"2025/03/{day}/p.parquet", f"dated{day}")
+    for day in (14, 15):
+        publish(spark, root, Snapshot(march(day), day), f"own{day}")
+    (root / "2025/03/16").mkdir()
+    pq.write_table(pa.table({name: ["16"] for name in LAKE_ROW.names}), root / "2025/03/16/p.parquet")
+
+    lake = LakeFolder(spark, str(root))
+    found = lake.rows({day: source.path for day, source in mart_job.choose_sources(lake).items()})
+    ids = ["dated11", "dated12", "dated13", "own14", "own15", "16"]
+    assert rows(found, "snapshot_date", "id") == [(march(int(name[-2:])), name) for name in ids]
+    found.explain("formatted")
+    assert capsys.readouterr().out.count("ReadSchema") == 2
+    assert rows(lake.rows({})) == []
+
+
+def test_the_daily_rows_come_from_each_days_last_snapshot_with_rows(spark, tmp_path):
+    assert rows(Lake(spark, str(tmp_path)).read_daily()) == []
+    for day, hour, ids in ((11, 10, "a"), (11, 12, "b"), (12, 10, "c"), (12, 12, ""), (13, 10, "")):
+        lake = publish(spark, tmp_path, Snapshot(march(day), hour), *ids)
+    # A file damaged for the test, which would fail the read if it were opened.
+    (tmp_path / "snapshot_date=2025-03-11/snapshot_hour=10/part-9.parquet").write_text("no Parquet")
+    assert rows(lake.read_daily(), "id", "snapshot_hour") == [("b", 12), ("c", 10)]
+
+
 def test_the_day_folder_must_be_given_dated_and_filled(spark, tmp_path):
     for folder in ("", None, f"{tmp_path}/latest", f"{tmp_path}/2025/02/30"):
         with pytest.raises(ValueError):
