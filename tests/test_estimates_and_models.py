@@ -140,6 +140,13 @@ def test_word2vec_recommendations_mostly_share_a_skill(spark, folder):
     assert_ranked_lists(found, "user_id", "id", "score", 10)
 
 
+def test_the_same_training_settings_serve_ten_times_the_postings(spark):
+    larger = data_dir("sf0.1")
+    neighbours = result(recommendations.learn_term_vectors(spark, larger))
+    assert quality.context_lift(neighbours, quality.term_lists(larger)) >= 3
+    assert quality.share_with_common_term(result(recommendations.recommend_word2vec(spark, larger)), larger) >= 0.85
+
+
 def test_segments_are_tight_and_their_distances_true(spark, folder):
     found = result(predictions.posting_segments(spark, folder))
     measures = quality.segment_measures(found, folder)
