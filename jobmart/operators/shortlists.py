@@ -2,7 +2,7 @@
 
 Each takes a listing (see ``operators.mart.listed_postings``). A posting's rows are merged before
 it is ranked, so it appears once and its counters are never summed. Ties go to the smallest id.
-Postings are ranked on their id and one value alone; text is merged only for those that make a list.
+The daily lists are ranked on the id and one value alone, and text is merged only for their postings.
 """
 
 from collections.abc import Collection
@@ -58,18 +58,17 @@ def _postings(listing: DataFrame, column: str) -> DataFrame:
     return listing.groupBy(DAY, "id").agg(*greatest(column))
 
 
-def _with_listed(ranked: DataFrame, listing: DataFrame, *columns: str) -> DataFrame:
-    """Ranked postings beside some columns of each row that the listing has for them."""
-    listed = listing.selectExpr(f"{DAY} AS listed_day", "id AS listed_id", *columns)
-    return listed.join(ranked, F.expr(f"{DAY} <=> listed_day AND id <=> listed_id"))
-
-
 def _first(listing: DataFrame, postings: DataFrame, order: Column, k: int, *more: str) -> DataFrame:
     """Each day's first ``k`` of ``postings``, with their headline and ``more`` columns of the listing."""
     # These are k rows a day, and so bounded by the calendar.
     ranked = F.broadcast(top_k(postings, [DAY], [order, "id"], k))
     shown = (*_HEADLINE, *more)
-    described = _with_listed(ranked, listing, *shown).groupBy(*ranked.columns).agg(*greatest(*shown))
+    described = (
+        listing.selectExpr(f"{DAY} AS listed_day", "id AS listed_id", *shown)
+        .join(ranked, F.expr(f"{DAY} <=> listed_day AND id <=> listed_id"))
+        .groupBy(*ranked.columns)
+        .agg(*greatest(*shown))
+    )
     return described.select(DAY, "rank", "id", *_HEADLINE, *postings.drop(DAY, "id").columns, *more)
 
 
@@ -99,17 +98,15 @@ def closing_soon(listing: DataFrame, k: int = LIST_LENGTH, days: int = CLOSING_D
 
 
 def top_viewed_by_job(listing: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Per day and job name, the postings with the most views. Only a posting's rows with that job are merged."""
-    with_jobs, shown = listing.withColumn("jobs", named_entries("job_name")), ("title", "company_name")
+    """Per day and job name, the postings with the most views.
+
+    These lists grow with the job names and cannot be broadcast, so the text is merged in the same pass.
+    """
+    shown = ("title", "company_name", "read_cnt")
     postings = (
-        with_jobs.withColumn("job_name", F.explode("jobs")).groupBy(DAY, "job_name", "id").agg(*greatest("read_cnt"))
-    )
-    # The lists grow with the job names, so it is left to Spark whether to broadcast them.
-    ranked = top_k(postings, [DAY, "job_name"], [F.desc_nulls_last("read_cnt"), "id"], k)
-    return (
-        _with_listed(ranked, with_jobs, "jobs", *shown)
-        .where("array_contains(jobs, job_name)")
-        .groupBy(*ranked.columns)
+        listing.withColumn("job_name", F.explode(named_entries("job_name")))
+        .groupBy(DAY, "job_name", "id")
         .agg(*greatest(*shown))
-        .select(DAY, "job_name", "rank", "id", *shown, "read_cnt")
     )
+    ranked = top_k(postings, [DAY, "job_name"], [F.desc_nulls_last("read_cnt"), "id"], k)
+    return ranked.select(DAY, "job_name", "rank", "id", *shown)

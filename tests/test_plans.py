@@ -46,8 +46,8 @@ def test_top_lists_are_cut_before_they_are_shuffled(spark, capsys, name):
     assert any(line.endswith("10, Partial") for line in plan.splitlines())
 
 
-@pytest.mark.parametrize("name", ["most_viewed", "closing_soon", "top_viewed_by_job"])
-def test_top_lists_are_ranked_without_their_text(spark, capsys, name):
+@pytest.mark.parametrize("name", ["most_viewed", "closing_soon"])
+def test_daily_top_lists_are_ranked_without_their_text(spark, capsys, name):
     all_queries()[name](spark, FOLDER).explain()
     plan = capsys.readouterr().out
     ranking = plan[plan.index("WindowGroupLimit") :]
