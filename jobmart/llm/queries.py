@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from jobmart.llm import (
     bpe,
     decontamination,
+    exact_duplicates,
     licenses,
     near_duplicates,
     quality_classifier,
@@ -102,3 +103,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states, and the most restrictive category among them."""
     return licenses.scan_licenses(_documents(spark, data_dir))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose texts differ in white space at most, and keep the first of each group."""
+    return exact_duplicates.exact_duplicate_groups(_documents(spark, data_dir))

@@ -6,5 +6,5 @@ from jobmart.sources.tables import table_path
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``pages``, ``benchmark`` and ``labels``, with the columns it was stored with."""
+    """One of ``documents``, ``embeddings``, ``pages``, ``benchmark`` and ``labels``, as it was stored."""
     return spark.read.parquet(table_path(data_dir, name))

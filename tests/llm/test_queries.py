@@ -23,7 +23,9 @@ def select(sql: str) -> list[tuple]:
         return sorted(connection.execute(sql).fetchall(), key=repr)
 
 
-@pytest.mark.parametrize("name", ["benchmark_overlap", "near_duplicate_components", "repeated_passages"])
+@pytest.mark.parametrize(
+    "name", ["benchmark_overlap", "exact_copies", "near_duplicate_components", "repeated_passages"]
+)
 def test_query_matches_its_statement(spark, name):
     assert rows(getattr(queries, name)(spark, FOLDER)) == select(statement(name))
 
