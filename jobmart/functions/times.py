@@ -42,6 +42,11 @@ class Snapshot(NamedTuple):
         local = instant.astimezone(ZoneInfo(zone))
         return cls(local.date(), local.hour)
 
+    @classmethod
+    def from_text(cls, day: str, hour: str) -> "Snapshot":
+        """The snapshot whose keys are written as in a folder's name."""
+        return cls(date.fromisoformat(day), int(hour))
+
     @classmethod
     def from_stamp(cls, run_stamp: str, zone: str = SEOUL) -> "Snapshot":
         """The snapshot that a UTC ``yyyyMMddHH`` stamp names."""

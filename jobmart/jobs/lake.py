@@ -1,7 +1,6 @@
 """The lake job: raw JSON snapshots to flat Parquet."""
 
 import logging
-from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +14,8 @@ from jobmart.operators.flatten import (
     with_snapshot,
 )
 from jobmart.operators.snapshots import snapshots_of
+from jobmart.runtime import materialize
+from jobmart.sources.documents import DOCUMENT_KEY, present_and_withdrawn
 from jobmart.sources.files import replace_table
 from jobmart.sources.lake import Lake
 from jobmart.sources.raw import RawStore, export_documents, read_documents
@@ -43,15 +44,18 @@ def load_raw_snapshot(
         {"snapshot_date": F.lit(snapshot.day), "snapshot_hour": F.lit(snapshot.hour)}
     )
     lake = Lake(spark, lake_root)
-    lake.replace_documents(build_lake(documents, category), documents.select("source").distinct(), [snapshot])
+    lake.replace_documents(build_lake(documents, category), materialize(documents.select(*DOCUMENT_KEY)))
     return lake.folder(snapshot)
 
 
-def load_collected(
-    spark: SparkSession, raw_root: str, snapshots: Collection[Snapshot], lake_root: str
-) -> None:
-    """Rebuild some lake snapshots from all that the collector has stored for them."""
-    Lake(spark, lake_root).publish(build_lake(RawStore(spark, raw_root).read(snapshots)), snapshots)
+def load_collected(spark: SparkSession, raw_root: str, lake_root: str, after: int = 0) -> int:
+    """Carry the runs that a raw store has stored or withdrawn since its commit ``after`` into the lake.
+
+    Rows of all other documents stay, in the same snapshots too. Returns the last commit taken in.
+    """
+    changes = RawStore(spark, raw_root).changes(after)
+    Lake(spark, lake_root).replace_documents(build_lake(changes.rows), changes.documents)
+    return changes.number
 
 
 def invalid_uploads(uploads: DataFrame) -> DataFrame:
@@ -69,13 +73,14 @@ def load_uploads(
     Returns these snapshots.
     """
     uploads = with_snapshot(uploads)
-    current = latest_uploads(uploads)
+    current = materialize(latest_uploads(uploads.drop("jobs")))
     if rejected := replace_table(invalid_uploads(current), rejected_path).count():
         log.warning("%d documents have an invalid run stamp; see %s", rejected, rejected_path)
 
-    valid = current.where(F.col("snapshot_date").isNotNull()).withColumnRenamed("path", "source")
-    snapshots = snapshots_of(uploads)
-    documents = export_documents(valid, snapshots, raw_root)
-    sources = uploads.select("path").distinct()
-    Lake(uploads.sparkSession, lake_root).replace_documents(build_lake(documents), sources, snapshots)
+    snapshots, lake = snapshots_of(uploads), Lake(uploads.sparkSession, lake_root)
+    valid = latest_uploads(uploads).where(F.col("snapshot_date").isNotNull()).withColumnRenamed("path", "source")
+    rows = build_lake(export_documents(valid, snapshots, raw_root))
+    sources = current.withColumnRenamed("path", "source")
+    earlier = lake.documents(snapshots).join(sources, "source", "left_semi")
+    lake.replace_documents(rows, present_and_withdrawn(sources, earlier))
     return snapshots

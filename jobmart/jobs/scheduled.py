@@ -1,6 +1,6 @@
 """A scheduled run from end to end: collect, then lake, then mart.
 
-Each step reads what the one before it stored and replaces whole snapshots or days, so a run that
+Each step reads what the one before it stored and replaces whole documents or days, so a run that
 stopped anywhere is simply started again.
 """
 
@@ -14,6 +14,7 @@ from jobmart.jobs.collect import collect_snapshot, store_runs
 from jobmart.jobs.lake import load_collected, load_raw_snapshot
 from jobmart.jobs.mart import refresh_day, refresh_from_lake
 from jobmart.sources.lake import Lake
+from jobmart.sources.raw import RawStore
 
 
 @dataclass(frozen=True)
@@ -49,8 +50,9 @@ def run_all(pages: DataFrame, run_time: datetime, layers: Layers) -> str:
 
 def catch_up_lake(pages: DataFrame, layers: Layers) -> list[Snapshot]:
     """``run_collection`` for every run time in a log at once. Returns the snapshots stored."""
+    before = RawStore(pages.sparkSession, layers.raw).log.head().number
     snapshots = store_runs(pages, layers.raw).snapshots
-    load_collected(pages.sparkSession, layers.raw, snapshots, layers.lake)
+    load_collected(pages.sparkSession, layers.raw, layers.lake, before)
     return snapshots
 
 

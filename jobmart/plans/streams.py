@@ -5,12 +5,13 @@ Called again with the same ``output_dir``, a job resumes and takes in only the f
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobmart.jobs.scheduled import Layers
 from jobmart.runtime import new_folder
 from jobmart.sources.files import replace_table
 from jobmart.sources.lake import Lake
 from jobmart.sources.mart import Mart
 from jobmart.sources.tables import read_lake, read_profiles, stream_table, table_path
-from jobmart.streaming.collection import RunCollector, start_lake_updates
+from jobmart.streaming.collection import Chain, RunCollector, start_lake_updates
 from jobmart.streaming.collector import NewPostings, PageHealth
 from jobmart.streaming.layers import LakeUpdater, start_mart_updates
 from jobmart.streaming.postings import CounterGrowth, JobAlerts, JobTrend
@@ -37,6 +38,15 @@ def stream_collect_to_lake(spark: SparkSession, data_dir: str, output_dir: str |
     return Lake(spark, f"{root}/lake").read().selectExpr("try_cast(source AS bigint) AS run_id", *shown)
 
 
+def stream_collect_to_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Follow arriving API pages through all three layers in one job, and read the mart back."""
+    root = output_dir or new_folder(spark, "streamed-chain")
+    chain = Chain(spark, Layers.under(root), f"{root}/chain-state")
+    chain.start(stream_table(spark, data_dir, "api_pages")).awaitTermination()
+    replace_table(chain.collector.failed_runs(), f"{root}/failed-runs")
+    return chain.read_mart()
+
+
 def stream_lake_to_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each day's mart equal to that day's last lake snapshot, and read it back."""
     root = output_dir or new_folder(spark, "streamed-mart")

@@ -3,11 +3,12 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +18,10 @@ CALENDAR_LIMIT = 10 * 366 * 24
 
 SPREAD_INPUT = "spark.jobmart.spreadInput"
 
+_JOBS_AT_ONCE = 8
+# The folders that this run has made for itself, which are the only ones that it may remove.
+_own_folders: set[str] = set()
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path as Hadoop's own object."""
@@ -38,9 +43,26 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def own_folder(parent: str, purpose: str) -> str:
+    """The path of a new folder that no other job or run uses."""
+    path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    _own_folders.add(path)
+    return path
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a folder in shared storage that no other job or run uses."""
-    return f"{shared_folder(spark)}/jobmart/{purpose}-{uuid.uuid4().hex}"
+    """An ``own_folder`` in shared storage."""
+    return own_folder(f"{shared_folder(spark)}/jobmart", purpose)
+
+
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this run got it from ``own_folder``, and say whether it did."""
+    if path not in _own_folders:
+        return False
+    file_system, hadoop_path = resolve(spark, path)
+    file_system.delete(hadoop_path, True)
+    _own_folders.discard(path)
+    return True
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -101,6 +123,13 @@ def splittable(summary: DataFrame) -> DataFrame:
     return summary.coalesce(shuffle_tasks(summary.sparkSession))
 
 
+def side_by_side[T, R](spark: SparkSession, job: Callable[[T], R], arguments: Iterable[T]) -> list[R]:
+    """Run a Spark job for each argument, several at a time, as one alone would not fill the cluster."""
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), argument) for argument in arguments]
+        return [future.result() for future in running]
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those settings that the session leaves open, for as long as the block runs."""

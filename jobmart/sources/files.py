@@ -1,17 +1,22 @@
 """Folder operations on any Hadoop file system, and Parquet tables that reruns replace."""
 
 import hashlib
-from collections.abc import Collection, Sequence
+import threading
+import time
+from collections.abc import Collection, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobmart.runtime import collect_bounded, local_table, resolve, session_defaults, splittable
+from jobmart.runtime import local_table, resolve, session_defaults
 
 # A task keeps a file open for each of up to a month of partitions, and so need not sort its rows.
 _UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 _SLOT, _VERSION = "slot-", "_VERSION_"
+# The local file system checks a name and takes it in two steps, between which no other thread may come.
+_NAMING = threading.Lock()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -44,6 +49,93 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, without the hidden ones; none if there is no such folder."""
+    file_system, hadoop_path = resolve(spark, folder)
+    if not file_system.isDirectory(hadoop_path):
+        return []
+    names = (status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def data_files(spark: SparkSession, base: str, folders: Collection[str]) -> Iterator[str]:
+    """The files in some ``key=value`` folders and in those below them. All paths are relative to ``base``."""
+    for folder in folders:
+        for name in children(spark, f"{base}/{folder}"):
+            yield from data_files(spark, base, [f"{folder}/{name}"]) if "=" in name else [f"{folder}/{name}"]
+
+
+def age(spark: SparkSession, path: str) -> float:
+    """The seconds since a file was last written; 0 if it is gone."""
+    file_system, hadoop_path = resolve(spark, path)
+    statuses = file_system.globStatus(hadoop_path)
+    return time.time() - statuses[0].getModificationTime() / 1_000 if statuses else 0.0
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small text file."""
+    file_system, hadoop_path = resolve(spark, path)
+    stream = file_system.open(hadoop_path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    file_system, hadoop_path = resolve(spark, path)
+    stream = file_system.create(hadoop_path, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def create_if_free(spark: SparkSession, path: str) -> bool:
+    """Create an empty file unless the name is taken, and say whether it was free."""
+    file_system, hadoop_path = resolve(spark, path)
+    with _NAMING:
+        try:
+            return file_system.createNewFile(hadoop_path)
+        except Py4JJavaError:
+            if file_system.exists(hadoop_path):
+                return False
+            raise
+
+
+def rename_if_free(spark: SparkSession, path: str, new_path: str) -> bool:
+    """Give a file or folder a new path unless that is taken, and say whether it was free."""
+    (file_system, source), (_, target) = resolve(spark, path), resolve(spark, new_path)
+    with _NAMING:
+        if file_system.exists(target):
+            return False
+        file_system.mkdirs(target.getParent())
+        if not file_system.rename(source, target):
+            raise OSError(f"Could not move {path} to {new_path}")
+        return True
+
+
+def move_contents(spark: SparkSession, source: str, target: str, left: Collection[str] = (), below: str = "") -> None:
+    """Move what one folder holds into another, but for the relative paths ``left``.
+
+    Folders of the same name are merged and nothing is overwritten, so a move that was cut off can be repeated.
+    """
+    for name in children(spark, f"{source}/{below}"):
+        path = below + name
+        if path not in left and not rename_if_free(spark, f"{source}/{path}", f"{target}/{path}"):
+            move_contents(spark, source, target, left, f"{path}/")
+
+
+def read_below(
+    spark: SparkSession, base: str, paths: list[str], schema: StructType, file_format: str = "parquet"
+) -> DataFrame:
+    """Some files or folders of the partitioned table at ``base``; no rows if there are none."""
+    if not paths:
+        return local_table(spark, [], schema)
+    return spark.read.schema(schema).format(file_format).option("basePath", base).load(paths)
+
+
 def _some_data_file(spark: SparkSession, folder: str) -> str | None:
     """The name of one data file in a folder. Every write gives its files new names."""
     file_system, hadoop_path = resolve(spark, f"{folder}/part-*")
@@ -170,11 +262,8 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[Sequence] | None = None) -> DataFrame:
         """The whole table, or some partitions of it without listing the others."""
-        folders = self.stored_folders(partitions)
-        if not folders:
-            return local_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).format(self.file_format)
-        return reader.option("basePath", self.root).load(folders).select(*self.schema.names)
+        rows = read_below(self.spark, self.root, self.stored_folders(partitions), self.schema, self.file_format)
+        return rows.select(*self.schema.names)
 
     def replace(self, rows: DataFrame, partitions: Collection[Sequence]) -> None:
         """Make the given partitions hold exactly ``rows``, and leave all others as they are.
@@ -183,60 +272,27 @@ class PartitionedTable:
         a partition that gets no rows, which would keep stale ones, so that one is then
         overwritten with a file without rows.
         """
-        self.finish_swap()
-        self._swap(rows, partitions)
-
-    def _swap(self, rows: DataFrame, partitions: Collection[Sequence]) -> None:
         if not partitions:
             return
         rows = rows.select(*self.schema.names)
-        before = {folder: _some_data_file(self.spark, folder) for folder in map(self.folder, partitions)}
+        before = [(partition, _some_data_file(self.spark, self.folder(partition))) for partition in partitions]
         self._write(rows, "overwrite")
-        for folder, old_file in before.items():
-            if _some_data_file(self.spark, folder) == old_file:
-                nothing = rows.drop(*self.keys).limit(0)
-                nothing.write.mode("overwrite").format(self.file_format).save(folder)
+        for partition, old_file in before:
+            if _some_data_file(self.spark, self.folder(partition)) == old_file:
+                self.write_empty(partition)
+
+    def write_empty(self, partition: Sequence) -> None:
+        """Make a partition consist of one file without rows."""
+        nothing = local_table(self.spark, [], self.schema).drop(*self.keys)
+        nothing.write.mode("overwrite").format(self.file_format).save(self.folder(partition))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows beside those already stored."""
-        self.finish_swap()
-        self._write(self.clustered(rows.select(*self.schema.names)), "append")
-
-    def replace_owned(
-        self, rows: DataFrame, partitions: Collection[Sequence], owner: Column, owners: DataFrame
-    ) -> None:
-        """Put ``rows`` in place of the stored rows whose ``owner`` is in the one-column ``owners``.
-
-        The other rows of these partitions exist nowhere else, and a swap removes a folder before it
-        moves the new one in. So the new contents are first staged in a hidden folder, from which
-        ``finish_swap`` completes the work after a stop.
-        """
-        self.finish_swap()
-        rows = rows.select(*self.schema.names)
-        if not self.stored_folders(partitions):
-            return self.replace(self.clustered(rows), partitions)
-        others = self.read(partitions).join(splittable(owners), owner == owners[owners.columns[0]], "left_anti")
-        self.clustered(rows.union(others)).write.mode("overwrite").parquet(self._stage)
-        keys = StructType([self.schema[key] for key in self.keys])
-        local_table(self.spark, partitions, keys).coalesce(1).write.parquet(f"{self._stage}/partitions")
-        touch(self.spark, f"{self._stage}/_READY")
-        self.finish_swap()
-
-    @property
-    def _stage(self) -> str:
-        return f"{self.root}/_staged"
-
-    def finish_swap(self) -> None:
-        """Publish what ``replace_owned`` has staged, if anything, and empty the stage."""
-        if exists(self.spark, f"{self._stage}/_READY") and not exists(self.spark, f"{self._stage}/_DONE"):
-            partitions = collect_bounded(self.spark.read.parquet(f"{self._stage}/partitions"))
-            self._swap(self.spark.read.schema(self.schema).parquet(f"{self._stage}/part-*"), partitions)
-            touch(self.spark, f"{self._stage}/_DONE")
-            self.spark.range(0).selectExpr("string(id)").write.mode("overwrite").text(self._stage)
-
-    def origin(self, partition: Sequence) -> str:
-        """The names of a partition's files, which change whenever its rows do."""
-        return " ".join(sorted(matching(self.spark, f"{self.folder(partition)}/[^_.]*")))
+        """Add rows beside those already stored, in well-sized files."""
+        self.add_files(self.clustered(rows))
+
+    def add_files(self, rows: DataFrame) -> None:
+        """Add rows as they are spread over tasks: a file for each task and partition."""
+        self._write(rows.select(*self.schema.names), "append")
 
     def mark_built(self, partition: Sequence, origin: str) -> None:
         """Record what a partition was built from. Replacing it removes the record with it."""

@@ -1,10 +1,10 @@
 """The lake: one flat Parquet row per posting and snapshot."""
 
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import cached_property, reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,28 +13,24 @@ from pyspark.sql.types import StructType
 
 from jobmart.functions.paths import day_of_path
 from jobmart.functions.text import parse_integer
-from jobmart.functions.times import Snapshot
 from jobmart.operators.snapshots import last_of_each_day, snapshots_of
 from jobmart.runtime import local_table
-from jobmart.schemas import DAY_KEY, LAKE, LAKE_ROW, SNAPSHOT_KEY, STRING, TABLES, joined
-from jobmart.sources.files import PartitionedTable, exists
+from jobmart.schemas import DAY_KEY, LAKE, LAKE_ROW, STRING, TABLES, joined
+from jobmart.sources.documents import DocumentTable
+from jobmart.sources.files import exists
 
 _DATED_ROW = joined(LAKE_ROW, DAY_KEY)
 
 
-class Lake(PartitionedTable):
-    """The lake as this library writes it: a folder per snapshot day and hour.
+class Lake(DocumentTable):
+    """The lake as this library writes it: a folder per snapshot day and hour, with buckets of documents.
 
     Beside the posting's columns every row names its ``source``, the raw document it came from,
     so that a rerun of one document can replace its own rows and no others.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, LAKE, SNAPSHOT_KEY.names)
-
-    def snapshots(self) -> list[Snapshot]:
-        """The published snapshots, the empty ones included, oldest first."""
-        return sorted(Snapshot(date.fromisoformat(day), int(hour)) for day, hour in self.partitions())
+    def __init__(self, spark: SparkSession, root: str, documents_per_bucket: int = 1_024):
+        super().__init__(spark, root, LAKE, documents_per_bucket=documents_per_bucket)
 
     def read_newest(self, day: date | None = None) -> DataFrame:
         """The newest snapshot with rows, or that of one day, without opening the older ones."""
@@ -50,14 +46,6 @@ class Lake(PartitionedTable):
             untried = [snapshot for snapshot in untried if snapshot.day not in settled and snapshot not in tried]
         return self.read(chosen)
 
-    def replace_documents(self, rows: DataFrame, sources: DataFrame, snapshots: Collection[Snapshot]) -> None:
-        """Put ``rows`` in place of what ``sources`` gave some snapshots before. Other documents keep theirs."""
-        self.replace_owned(rows, snapshots, F.col("source"), sources.toDF("replaced_source"))
-
-    def publish(self, rows: DataFrame, snapshots: Collection[Snapshot]) -> None:
-        """Make some snapshots hold exactly ``rows``; those without any become empty."""
-        self.replace(self.clustered(rows), snapshots)
-
 
 class LakeFiles(Protocol):
     """A lake seen as files, from which the mart job picks one snapshot a day."""
@@ -71,12 +59,23 @@ class LakeFiles(Protocol):
 
 @dataclass(frozen=True)
 class LakeFolder:
-    """The Parquet files below a folder, in the partitioned or the dated layout."""
+    """The Parquet files below a folder, in the partitioned or the dated layout.
+
+    If that is a ``Lake`` or a part of one, its manifest stands in for the listing. A snapshot's time is
+    then that of the last change to its rows, which merging its files does not move.
+    """
 
     spark: SparkSession
     folder: str
 
     def listing(self) -> DataFrame:
+        if (head := self._lake.log.head()).number:
+            listed = (
+                (f"{self._lake.folder(snapshot)}/part-*.parquet", head.snapshots[snapshot].changed_at)
+                for snapshot in head.published()
+            )
+            below = [file for file in listed if file[0].startswith(f"{self.folder.rstrip('/')}/")]
+            return local_table(self.spark, below, TABLES["lake_files"])
         if not exists(self.spark, self.folder):
             return local_table(self.spark, [], TABLES["lake_files"])
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
@@ -84,6 +83,9 @@ class LakeFolder:
 
     def rows(self, paths: Mapping[date, str]) -> DataFrame:
         """All days that are stored with the same types are read in one scan."""
+        if (head := self._lake.log.head()).number:
+            chosen = [own for own in head.published() if paths.get(own.day) == self._lake.folder(own)]
+            return self._lake.read(chosen).select(*_DATED_ROW.names)
         by_schema = defaultdict(list)
         for path in paths.values():
             # A snapshot folder is this library's own; other tools write dated files, in types of their choice.
@@ -91,6 +93,10 @@ class LakeFolder:
         scans = [self._conformed(schema, alike) for schema, alike in by_schema.items()]
         return reduce(DataFrame.unionByName, scans) if scans else local_table(self.spark, [], _DATED_ROW)
 
+    @cached_property
+    def _lake(self) -> Lake:
+        return Lake(self.spark, self.folder.partition("/snapshot_date=")[0])
+
     def _conformed(self, schema: StructType, paths: list[str]) -> DataFrame:
         """Some snapshots in the lake's types. Files written by other tools may hold numbers as text."""
         stored = self.spark.read.schema(schema).parquet(*paths)

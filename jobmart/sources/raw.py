@@ -6,7 +6,7 @@ array of them, are read too. A document's ``source`` is its file, unless it name
 """
 
 from collections.abc import Collection
-from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +15,12 @@ from jobmart.functions import payloads
 from jobmart.functions.times import Snapshot
 from jobmart.runtime import local_table, shuffle_tasks
 from jobmart.schemas import SNAPSHOT_KEY, STRING, TABLES, joined, record
+from jobmart.sources.documents import Changes, DocumentTable, present_and_withdrawn
 from jobmart.sources.files import PartitionedTable
 
 _DOCUMENT = record(source=STRING, jobs=TABLES["raw_snapshots"]["jobs"].dataType)
 _LINE = joined(record(value=STRING), SNAPSHOT_KEY)
+_SOURCE_OF_LINE = """regexp_extract(value, '^[{]"source":"([^"]*)"')"""
 _DOCUMENTS_PER_FILE = 32
 _POSTINGS_PER_FILE = 2_000
 
@@ -44,11 +46,10 @@ def read_documents(spark: SparkSession, *paths: str, multi_line: bool, **options
     return documents.drop("corrupt")
 
 
-def _read_snapshots(table: PartitionedTable, snapshots: Collection[Snapshot], multi_line: bool) -> DataFrame:
-    folders = table.stored_folders(snapshots)
-    if not folders:
-        return local_table(table.spark, [], joined(_DOCUMENT, SNAPSHOT_KEY))
-    return read_documents(table.spark, *folders, multi_line=multi_line, basePath=table.root)
+def _read_below(spark: SparkSession, base: str, paths: list[str], multi_line: bool = False) -> DataFrame:
+    if not paths:
+        return local_table(spark, [], joined(_DOCUMENT, SNAPSHOT_KEY))
+    return read_documents(spark, *paths, multi_line=multi_line, basePath=base).drop("bucket")
 
 
 def export_documents(
@@ -72,29 +73,26 @@ def export_documents(
     )
     table = PartitionedTable(spark, folder, _LINE, keys, "text", maxRecordsPerFile="1")
     table.replace(arrays, snapshots)
-    return _read_snapshots(table, snapshots, multi_line=True)
+    return _read_below(spark, table.root, table.stored_folders(snapshots), multi_line=True)
 
 
 class RawStore:
-    """The collector's output: a folder of JSON lines per snapshot, each line naming its run."""
+    """The collector's output: JSON lines by snapshot and bucket of runs, each line naming its run."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._lines = PartitionedTable(spark, root, _LINE, SNAPSHOT_KEY.names, "text")
+        self._lines = DocumentTable(spark, root, _LINE, "text", _SOURCE_OF_LINE)
+        self._parse = partial(_read_below, spark)
+        self.log = self._lines.log
 
     def location(self, snapshot: Snapshot) -> str:
         """The folder of one snapshot."""
         return self._lines.folder(snapshot)
 
-    def origins(self) -> dict[Snapshot, str]:
-        """Each stored snapshot, with a text that changes whenever its documents do."""
-        snapshots = (Snapshot(date.fromisoformat(day), int(hour)) for day, hour in self._lines.partitions())
-        return {snapshot: self._lines.origin(snapshot) for snapshot in snapshots}
+    def write(self, pages: DataFrame, runs: DataFrame, withdrawn: DataFrame | None = None) -> None:
+        """Store the pages of ``runs`` in place of what these runs stored before, and remove those ``withdrawn``.
 
-    def write(self, pages: DataFrame, runs: DataFrame, snapshots: Collection[Snapshot]) -> None:
-        """Store the pages of ``runs`` in place of what these runs stored before.
-
-        ``pages`` has ``run_id``, ``page``, the run's ``total``, the ``jobs`` text and the snapshot
-        keys. Other runs of the same snapshots keep their documents.
+        Runs have their ``run_id`` and snapshot keys; one that is in both tables is stored. ``pages`` also
+        has ``page``, the run's ``total`` and the ``jobs`` text. All other runs keep their documents.
         """
         line = F.format_string(
             '{"source":"%s","page":%s,"jobs":{"total":%s,"job":%s}}',
@@ -104,9 +102,14 @@ class RawStore:
             payloads.unescape_astral("job"),
         )
         new = pages.withColumn("job", payloads.posting_array("jobs")).withColumn("value", line)
-        owner = F.get_json_object("value", "$.source")
-        self._lines.replace_owned(new, snapshots, owner, runs.select(F.col("run_id").cast("string")))
+        both = (runs, runs.limit(0) if withdrawn is None else withdrawn)
+        named = (side.withColumn("source", F.col("run_id").cast("string")) for side in both)
+        self._lines.replace_documents(new, present_and_withdrawn(*named))
+
+    def read(self, snapshots: Collection[Snapshot] | None = None) -> DataFrame:
+        """The documents of some snapshots, or of all, with their snapshot keys."""
+        return self._lines.read(snapshots, self._parse)
 
-    def read(self, snapshots: Collection[Snapshot]) -> DataFrame:
-        """The documents of some snapshots, with their snapshot keys."""
-        return _read_snapshots(self._lines, snapshots, multi_line=False)
+    def changes(self, after: int) -> Changes:
+        """The runs that were stored or withdrawn since the commit ``after``, and what they now hold."""
+        return self._lines.changes(after, self._parse)

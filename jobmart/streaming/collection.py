@@ -1,37 +1,44 @@
-"""Storing collector runs while their pages arrive, and keeping the lake in step with the raw store."""
+"""Storing collector runs while their pages arrive, and carrying them on to the lake and the mart."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, BooleanType
 
-from jobmart.functions.times import local_day
+from jobmart.functions.times import snapshot_at
 from jobmart.jobs.lake import load_collected
+from jobmart.jobs.scheduled import Layers
 from jobmart.operators.pages import pages_of_runs, summarize_runs
-from jobmart.operators.snapshots import snapshots_of
-from jobmart.runtime import collect_bounded, splittable
-from jobmart.schemas import DATE, LONG, SNAPSHOT_KEY, TABLES, joined, record
+from jobmart.operators.snapshots import last_of_each_day
+from jobmart.runtime import collect_bounded, local_table, splittable
+from jobmart.schemas import LONG, SNAPSHOT_KEY, TABLES, joined, record
 from jobmart.sources import files
-from jobmart.sources.lake import Lake
+from jobmart.sources.commits import Bookmark
 from jobmart.sources.raw import RawStore
 from jobmart.sources.state import StateTable
+from jobmart.streaming.layers import MartFollower
 from jobmart.streaming.runner import cached, start
 
-_LOG = joined(TABLES["api_pages"], record(log_day=DATE))
-_RUNS = joined(record(run_id=LONG, failed=BooleanType(), log_days=ArrayType(DATE)), SNAPSHOT_KEY)
+log = logging.getLogger(__name__)
+
+_LOG_PART = record(log_hour=LONG, batch=LONG)
+_LOG = joined(TABLES["api_pages"], _LOG_PART)
+_RUNS = joined(record(run_id=LONG, failed=BooleanType(), log_parts=ArrayType(_LOG_PART)), SNAPSHOT_KEY)
 
 
 class RunCollector:
     """Keeps the raw store equal to the good runs of all pages so far, in whatever order they come.
 
-    A late page can complete a run, fail it or move it to an earlier hour, so pages are logged by
-    day, and each run that a batch touches is judged again on all of its own.
+    A late page can complete a run, fail it or move it to an earlier hour. Pages are therefore logged by
+    hour and batch, and each run that a batch touches is judged again from the parts that hold its own.
     """
 
     def __init__(self, spark: SparkSession, raw_root: str, state_root: str):
         self.state_root = state_root
         self.store = RawStore(spark, raw_root)
-        self.log = files.PartitionedTable(spark, f"{state_root}/pages", _LOG, ["log_day"])
+        self.log = files.PartitionedTable(spark, f"{state_root}/pages", _LOG, _LOG_PART.names)
         self.runs = StateTable(spark, f"{state_root}/runs", _RUNS, "run_id")
 
     def start(self, pages: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -42,39 +49,73 @@ class RunCollector:
         """The runs that are not stored, as their pages stand now."""
         return self.runs.read().where("failed").select("run_id", *SNAPSHOT_KEY.names)
 
-    def apply(self, pages: DataFrame, _: int) -> None:
+    def apply(self, pages: DataFrame, batch_number: int) -> None:
         """Take in one batch. Copies in the log count once and the runs move on last, so it may be repeated."""
-        pages = pages.withColumn("log_day", local_day("snapshot_ts"))
+        pages = pages.withColumns({"log_hour": snapshot_at("snapshot_ts"), "batch": F.lit(batch_number).cast(LONG)})
         self.log.append(pages)
         before = self.runs.matching(pages)
-        run_days = pages.select("run_id", "log_day").union(before.select("run_id", F.explode("log_days")))
-        with cached(run_days.groupBy("run_id").agg(F.collect_set("log_day").alias("log_days"))) as touched:
-            days = collect_bounded(touched.select(F.explode("log_days")).distinct())
-            logged = self.log.read(days).join(splittable(touched.select("run_id")), "run_id", "left_semi")
+        parts = pages.select("run_id", *_LOG_PART.names).union(before.select("run_id", F.inline("log_parts")))
+        log_parts = F.collect_set(F.struct(*_LOG_PART.names)).alias("log_parts")
+        with cached(parts.groupBy("run_id").agg(log_parts)) as touched:
+            wanted = collect_bounded(touched.select(F.inline("log_parts")).distinct())
+            logged = self.log.read(wanted).join(splittable(touched.select("run_id")), "run_id", "left_semi")
             with cached(summarize_runs(logged)) as runs:
                 good = runs.where("NOT failed")
-                stored_at = good.unionByName(before.where("NOT failed"), allowMissingColumns=True)
-                self.store.write(pages_of_runs(logged, good), runs, snapshots_of(stored_at))
+                self.store.write(pages_of_runs(logged, good), good, before.where("NOT failed"))
+                if failed := runs.where("failed").count():
+                    log.warning("Batch %d leaves %d runs failed or without their first page", batch_number, failed)
                 self.runs.upsert(runs.join(touched, "run_id"))
 
 
+class LakeFollower:
+    """Keeps the collector's rows in a lake equal to a raw store, whether a stream or the batch collector fills it.
+
+    The store's ledger names the runs that have changed and the buckets that hold them, so nothing else is
+    listed or read. Rows that other documents put into the lake stay.
+    """
+
+    def __init__(self, spark: SparkSession, raw_root: str, lake_root: str, state_root: str):
+        self.spark, self.raw_root, self.lake_root = spark, raw_root, lake_root
+        self.bookmark = Bookmark(spark, state_root)
+
+    def catch_up(self) -> None:
+        """Take in the store's new commits. The bookmark moves last, so a stop repeats them, which is harmless."""
+        self.bookmark.move_to(load_collected(self.spark, self.raw_root, self.lake_root, self.bookmark.read()))
+
+
 def start_lake_updates(
     spark: SparkSession, raw_root: str, lake_root: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the lake equal to the JSON in a raw store, whether a stream or the batch collector wrote it.
+    """Run a ``LakeFollower`` whenever the raw store has a new commit."""
+    follower = LakeFollower(spark, raw_root, lake_root, checkpoint)
+    return start(RawStore(spark, raw_root).log.stream(), checkpoint, lambda *_: follower.catch_up(), every)
 
-    New files are only a signal. A snapshot is loaded whenever its files are not those that it was last
-    loaded from, so a rewritten or withdrawn document changes its own rows and a stop loses nothing.
+
+class Chain:
+    """One running job from arriving API pages to the raw store, the lake and each day's mart.
+
+    Each layer reads what the one before it has committed, and remembers how far it got. A run that a late
+    page spoils leaves all three, and its day falls back to the latest hour that still has a document.
     """
-    store, lake = RawStore(spark, raw_root), Lake(spark, lake_root)
-
-    def apply(*_) -> None:
-        origins = store.origins()
-        stale = [snapshot for snapshot, origin in origins.items() if not lake.is_built(snapshot, origin)]
-        load_collected(spark, raw_root, stale, lake_root)
-        for snapshot in stale:
-            lake.mark_built(snapshot, origins[snapshot])
-
-    files.make_folder(spark, raw_root)
-    arrivals = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d").text(raw_root)
-    return start(arrivals, checkpoint, apply, every)
+
+    def __init__(self, spark: SparkSession, layers: Layers, state_root: str):
+        self.spark, self.state_root = spark, state_root
+        self.collector = RunCollector(spark, layers.raw, f"{state_root}/collector")
+        self.to_lake = LakeFollower(spark, layers.raw, layers.lake, f"{state_root}/lake")
+        self.to_mart = MartFollower(spark, layers.lake, layers.mart, f"{state_root}/mart")
+
+    def start(self, pages: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of ``api_pages`` rows at an interval, or without one until it has caught up."""
+        return start(pages, f"{self.state_root}/checkpoint", self.apply, every)
+
+    def apply(self, pages: DataFrame, batch_number: int) -> None:
+        """Take one batch through all three layers. It may be repeated after a stop in any of them."""
+        self.collector.apply(pages, batch_number)
+        self.to_lake.catch_up()
+        self.to_mart.catch_up()
+
+    def read_mart(self) -> DataFrame:
+        """The mart, with the ``snapshot_hour`` that each of its days stands for."""
+        hours = local_table(self.spark, last_of_each_day(self.to_mart.lake.snapshots()), SNAPSHOT_KEY)
+        rows = self.to_mart.mart.read()
+        return rows.join(F.broadcast(hours), "snapshot_date").select(*rows.columns, "snapshot_hour")

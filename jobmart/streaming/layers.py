@@ -1,18 +1,20 @@
 """Keeping the lake and the mart current as documents and snapshots arrive."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobmart.functions.times import Snapshot
 from jobmart.jobs.lake import invalid_uploads
 from jobmart.jobs.mart import write_days
 from jobmart.operators.flatten import build_lake, latest_uploads, with_snapshot
 from jobmart.operators.snapshots import in_snapshots, last_of_each_day, snapshots_of
 from jobmart.schemas import LAKE_ROW, SNAPSHOT_KEY, STRING, TIMESTAMP, joined, record
 from jobmart.sources import files
+from jobmart.sources.commits import Bookmark
+from jobmart.sources.documents import present_and_withdrawn
 from jobmart.sources.lake import Lake
 from jobmart.sources.mart import Mart
 from jobmart.sources.state import StateTable
@@ -28,7 +30,7 @@ class LakeUpdater:
 
     A ledger holds the upload that each path currently stands for. A newer one replaces that
     upload's rows, even if it is empty or has an invalid stamp, and an older one is ignored.
-    New documents are appended, so only a rerun rewrites a snapshot.
+    New documents get new files, and a rerun rewrites only the bucket that holds it.
     """
 
     def __init__(self, spark: SparkSession, lake_root: str, state_root: str):
@@ -44,7 +46,7 @@ class LakeUpdater:
         """The documents that are not in the lake because their run stamp is invalid."""
         return invalid_uploads(self.ledger.read())
 
-    def apply(self, uploads: DataFrame, batch_number: int) -> None:
+    def apply(self, uploads: DataFrame, _: int) -> None:
         """Take in one batch. The ledger moves on last, so a stop before that repeats the batch."""
         ledger = self.ledger.read()
         newer = (
@@ -55,22 +57,39 @@ class LakeUpdater:
         with cached(newer):
             entries = newer.select(*_LEDGER.names)
             valid = newer.where(F.col("snapshot_date").isNotNull()).withColumnRenamed("path", "source")
-            # A batch that was begun before may have appended some of its rows already.
-            begun = f"{self.state_root}/begun/{batch_number}"
-            replaced = ledger.join(entries, "path", "left_semi")
-            rewritten = snapshots_of(replaced.union(entries) if files.exists(self.spark, begun) else replaced)
-            files.touch(self.spark, begun)
-            rows, in_rewritten = build_lake(valid), in_snapshots(rewritten)
-            self.lake.replace_documents(rows.where(in_rewritten), entries.select("path"), rewritten)
-            self.lake.append(rows.where(~in_rewritten))
-            for snapshot in snapshots_of(entries):
-                if not self.lake.stored_folders([snapshot]):
-                    self.lake.publish(rows.limit(0), [snapshot])
+            replaced = ledger.join(entries, "path", "left_semi").withColumnRenamed("path", "source")
+            self.lake.replace_documents(build_lake(valid), present_and_withdrawn(valid, replaced))
             if rejected := invalid_uploads(entries).count():
                 log.warning("Rejected %d documents with an invalid run stamp", rejected)
             self.ledger.upsert(entries)
 
 
+class MartFollower:
+    """Keeps each day's mart equal to that day's last snapshot in a ``Lake``, going by the lake's manifest."""
+
+    def __init__(self, spark: SparkSession, lake_root: str, mart_root: str, state_root: str):
+        self.lake, self.mart = Lake(spark, lake_root), Mart(spark, mart_root)
+        self.bookmark = Bookmark(spark, state_root)
+
+    def catch_up(self) -> list[date]:
+        """Rebuild the days whose last snapshot has changed or is now another, and return them.
+
+        A day that has no snapshot left is cleared. Days already built are skipped after a stop.
+        """
+        head = self.lake.log.head()
+        last = {snapshot.day: snapshot for snapshot in last_of_each_day(head.published())}
+        origins = {
+            day: repr((last[day], head.snapshots[last[day]].changed_at) if day in last else None)
+            for day, _ in head.changed_after(self.bookmark.read())
+        }
+        stale = [day for day, origin in origins.items() if not self.mart.is_built((day,), origin)]
+        write_days(self.lake.read([last[day] for day in stale if day in last]), stale, self.mart.root)
+        for day in stale:
+            self.mart.mark_built((day,), origins[day])
+        self.bookmark.move_to(head.number)
+        return stale
+
+
 def start_mart_updates(
     spark: SparkSession,
     lake_path: str,
@@ -83,27 +102,26 @@ def start_mart_updates(
 
     A batch is only a signal. A changed snapshot that is its day's last is read whole from the lake,
     so one that arrives in pieces or is rewritten ends up right, and a late earlier one changes
-    nothing. In a lake with a folder per snapshot the changes are found from the file listing, so a
-    snapshot without rows clears its day. In a flat table they are the snapshots of the new rows.
+    nothing. A ``Lake`` is followed by its commits, so a snapshot without rows clears its day. In
+    any other Parquet table the changed snapshots are those of the rows in new files.
     """
     schema = joined(LAKE_ROW, SNAPSHOT_KEY)
-    lake, mart = Lake(spark, lake_path), Mart(spark, mart_root)
+    follower = MartFollower(spark, lake_path, mart_root, checkpoint)
 
-    def follow_folders(snapshots: list[Snapshot]) -> None:
-        origins = {snapshot: lake.origin(snapshot) for snapshot in last_of_each_day(snapshots)}
-        stale = [snapshot for snapshot, origin in origins.items() if not mart.is_built((snapshot.day,), origin)]
-        write_days(lake.read(stale), [snapshot.day for snapshot in stale], mart_root)
-        for snapshot in stale:
-            mart.mark_built((snapshot.day,), origins[snapshot])
+    def has_commits() -> bool:
+        return not files.exists(spark, lake_path) or files.exists(spark, follower.lake.log.folder)
 
     def apply(arrivals: DataFrame, _: int) -> None:
-        if snapshots := lake.snapshots():
-            return follow_folders(snapshots)
+        if has_commits():
+            follower.catch_up()
+            return
         arrived = snapshots_of(arrivals)
         days = [snapshot.day for snapshot in arrived]
         rows = files.read_parquet(spark, lake_path, schema).where(F.col("snapshot_date").isin(days))
         stale = set(last_of_each_day(snapshots_of(rows))).intersection(arrived)
         write_days(rows.where(in_snapshots(stale)), [snapshot.day for snapshot in stale], mart_root)
 
+    if has_commits():
+        return start(follower.lake.log.stream(), checkpoint, apply, every)
     arrivals = files.stream_parquet(spark, lake_path, schema, max_files_per_batch)
     return start(arrivals.select(*SNAPSHOT_KEY.names), checkpoint, apply, every)

@@ -100,13 +100,13 @@ def stored_files(folder: Path) -> set[Path]:
 
 def stop_in_mid_swap(patch: pytest.MonkeyPatch) -> None:
     """Make a table's next swap stop after it has emptied the old folders, and before the new ones are in."""
-    swap = PartitionedTable._swap
+    swap = PartitionedTable.replace
 
     def empty_then_stop(self, new_rows, partitions):
         swap(self, new_rows.limit(0), partitions)
         raise RuntimeError("stopped by the test")
 
-    patch.setattr(PartitionedTable, "_swap", empty_then_stop)
+    patch.setattr(PartitionedTable, "replace", empty_then_stop)
 
 
 def database(folder: str) -> duckdb.DuckDBPyConnection:

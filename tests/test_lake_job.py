@@ -40,7 +40,7 @@ def test_every_leaf_lands_in_its_own_column(spark, tmp_path):
     folder = load_raw_snapshot(spark, raw, "2025031116", str(tmp_path / "lake"))
 
     assert folder.endswith("lake/snapshot_date=2025-03-12/snapshot_hour=1")
-    assert spark.read.parquet(folder).drop("source").first().asDict() == leaves | {
+    assert spark.read.parquet(folder).drop("source", "bucket").first().asDict() == leaves | {
         "id": "5",
         "industry_code": "301",
         "opening_date": "2025-03-10T23:30:00Z",

@@ -36,6 +36,7 @@ from tests.support import (
 INPUTS = {
     "stream_raw_to_lake": "raw_snapshots",
     "stream_collect_to_lake": "api_pages",
+    "stream_collect_to_mart": "api_pages",
     "stream_lake_to_mart": "lake_postings",
     "stream_page_health": "api_pages",
     "stream_new_postings": "api_pages",
