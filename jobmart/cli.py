@@ -9,17 +9,22 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.functions.times import Snapshot
-from jobmart.jobs import collect, dashboard, lake, mart, recommendations, scheduled
-from jobmart.operators.encoders import LanguageModel, MeanOfTerms
+from jobmart.jobs import collect, compaction, dashboard, lake, mart, recommendations, scheduled
+from jobmart.jobs.profiles import publish_repaired_profiles
+from jobmart.operators.encoders import Encoder, LanguageModel, MeanOfTerms
+from jobmart.operators.recommend import for_typed_skills
+from jobmart.operators.word_vectors import Training
 from jobmart.plans.registry import all_queries
 from jobmart.runtime import local_table
 from jobmart.schemas import LONG, TABLES, record
 from jobmart.session import build_session
 from jobmart.sources.api import HttpSender, LiveTransport
 from jobmart.sources.catalog import run_sql
-from jobmart.sources.files import exists, read_published
+from jobmart.sources.files import exists, read_published, replace_table, stream_parquet
 from jobmart.sources.lake import Lake, LakeFolder
-from jobmart.sources.vectors import StoredVectors
+from jobmart.sources.tables import read_as, table_path
+from jobmart.sources.vectors import PostingIndexes
+from jobmart.streaming.collection import Chain
 
 ACCESS_KEY_VARIABLE = "JOBMART_ACCESS_KEY"
 
@@ -33,14 +38,10 @@ def _existing(spark: SparkSession, path: str) -> str:
     return path
 
 
-def _stored(spark: SparkSession, name: str, path: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(path)
-
-
 def _pages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """The responses of the scheduled time: from a log, or fetched now."""
     if args.pages:
-        return _stored(spark, "api_pages", args.pages)
+        return read_as(spark, "api_pages", args.pages)
     transport = LiveTransport(HttpSender(args.api_url, os.environ[ACCESS_KEY_VARIABLE]), args.delay, args.connections)
     # The run is numbered by its scheduled time, so that a retry replaces it.
     search = local_table(spark, [(int(args.run_time.timestamp()),)], record(run_id=LONG))
@@ -57,6 +58,14 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> Result:
     return scheduled.run_all(_pages(spark, args), args.run_time, scheduled.Layers.under(args.root))
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> Result:
+    """Carry API pages through the raw store and the lake to the mart, as their files arrive."""
+    layers = scheduled.Layers.under(args.root)
+    pages = stream_parquet(spark, _existing(spark, args.pages), TABLES["api_pages"], args.files_per_batch)
+    Chain(spark, layers, f"{args.root}/chain-state").start(pages, args.every).awaitTermination()
+    return layers.mart
+
+
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Result:
     """Flatten raw JSON into one snapshot of the lake."""
     return lake.load_raw_snapshot(spark, args.raw_path, args.run_stamp, args.lake, multi_line=not args.lines)
@@ -75,6 +84,11 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> Result:
     )
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> Result:
+    """Merge the small files of the lake's snapshots."""
+    return compaction.compact_lake(spark, _existing(spark, args.lake), args.first_day, args.last_day, args.file_bytes)
+
+
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> Result:
     """Publish the dashboard's panels for one day."""
     stored = Lake(spark, _existing(spark, args.lake))
@@ -88,24 +102,49 @@ def _panels(spark: SparkSession, args: argparse.Namespace) -> Result:
     return dashboard.panels_for_input(rows, args.job, args.region, args.years, args.education)
 
 
+def _encoder(spark: SparkSession, args: argparse.Namespace) -> Encoder:
+    return LanguageModel(spark, args.model) if args.model else MeanOfTerms(read_published(spark, args.term_vectors))
+
+
+def _snapshot_rows(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    stored = Lake(spark, _existing(spark, args.lake))
+    if args.snapshot and args.snapshot not in stored.snapshots():
+        raise LookupError(f"The lake has no snapshot of {args.snapshot.day} at {args.snapshot.hour}h")
+    return stored.read([args.snapshot]) if args.snapshot else stored.read_newest()
+
+
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> Result:
     """Publish each user's most similar postings."""
-    if args.model:
-        encoder = LanguageModel(spark, args.model)
-    else:
-        encoder = MeanOfTerms(read_published(spark, args.term_vectors))
-    if args.vector_store:
-        encoder = StoredVectors(encoder, args.vector_store)
-    profiles = _stored(spark, "user_profiles", args.profiles)
-    snapshot = Snapshot.from_stamp(args.run_stamp) if args.run_stamp else None
-    stored = Lake(spark, _existing(spark, args.lake))
-    if snapshot and snapshot not in stored.snapshots():
-        raise LookupError(f"The lake has no snapshot for {args.run_stamp}")
-    rows = stored.read([snapshot]) if snapshot else stored.read_newest()
-    recommendations.publish_recommendations(rows, profiles, encoder, args.to, snapshot, args.length)
+    rows, profiles = _snapshot_rows(spark, args), read_as(spark, "user_profiles", args.profiles)
+    changes = recommendations.refresh_recommendations(
+        rows, profiles, _encoder(spark, args), args.to, args.vector_store, args.snapshot, args.length
+    )
+    if args.changes:
+        replace_table(changes, args.changes)
     return args.to
 
 
+def _search(spark: SparkSession, args: argparse.Namespace) -> Result:
+    """Show the postings that are most similar to typed skills, such as "Python, Spark"."""
+    indexes = PostingIndexes(spark, args.vector_store, _encoder(spark, args))
+    index = indexes.store(_snapshot_rows(spark, args), args.snapshot) if args.lake else indexes.open(args.snapshot)
+    return for_typed_skills(index, args.skills, indexes.encoder, args.length)
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> Result:
+    """Learn term vectors from the lake's job names, for use as --term-vectors."""
+    training = Training(args.dimensions, args.min_postings, passes=args.passes, partitions=args.partitions)
+    recommendations.publish_term_vectors(Lake(spark, _existing(spark, args.lake)).read(), args.to, training)
+    return args.to
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> Result:
+    """Publish the profiles with jobs, skills and provinces as postings write them, for use as --profiles."""
+    rows = Lake(spark, _existing(spark, args.lake)).read()
+    publish_repaired_profiles(rows, read_as(spark, "user_profiles", args.profiles), args.to)
+    return table_path(args.to, "user_profiles")
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> Result:
     """Ask the stored lake and mart a question in SQL."""
     return run_sql(spark, args.text, _existing(spark, args.lake), _existing(spark, args.mart))
@@ -137,6 +176,10 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--connections", type=int, default=1)
         options.add_argument("--repairs", type=int, default=2, help="how often failed pages are requested again")
 
+    options = command(_follow, "pages", "root")
+    options.add_argument("--every", help='keep running at an interval such as "1 minute"; else stop when caught up')
+    options.add_argument("--files-per-batch", type=int)
+
     options = command(_lake, "raw-path", "lake")
     options.add_argument("--run-stamp", required=True, help="UTC yyyyMMddHH")
     options.add_argument("--lines", action="store_true", help="a document per line, as the collector writes")
@@ -148,24 +191,40 @@ def _parser() -> argparse.ArgumentParser:
     many_days.add_argument("--last-day", type=date.fromisoformat)
     many_days.add_argument("--force", action="store_true", help="also rebuild days that are up to date")
 
+    compact = command(_compact, "lake")
+    compact.add_argument("--first-day", type=date.fromisoformat, default=date.min)
+    compact.add_argument("--last-day", type=date.fromisoformat, default=date.max)
+    compact.add_argument("--file-bytes", type=int, default=compaction.TARGET_FILE_BYTES)
+
     command(_dashboard, "lake", "to").add_argument("--day", type=date.fromisoformat)
 
     panels = command(_panels, "lake")
     for name, kind in (("job", str), ("region", str), ("years", int), ("education", int)):
         panels.add_argument(f"--{name}", type=kind)
 
-    options = command(_recommend, "lake", "profiles", "to")
-    encoder = options.add_mutually_exclusive_group(required=True)
-    encoder.add_argument("--term-vectors", metavar="PATH", help="a Parquet table of term and embedding")
-    encoder.add_argument("--model", metavar="PATH", help="a folder with model.onnx and tokenizer.json")
-    options.add_argument("--run-stamp", help="the snapshot as UTC yyyyMMddHH; by default the newest")
-    options.add_argument("--vector-store", metavar="PATH", help="keep vectors here, and encode only new texts")
-    options.add_argument("--length", type=int, default=10)
+    recommend, search = command(_recommend, "lake", "profiles", "to"), command(_search, "vector-store")
+    for options in (recommend, search):
+        encoder = options.add_mutually_exclusive_group(required=True)
+        encoder.add_argument("--term-vectors", metavar="PATH", help="a Parquet table of term and embedding")
+        encoder.add_argument("--model", metavar="PATH", help="a folder with model.onnx and tokenizer.json")
+        options.add_argument(
+            "--run-stamp", dest="snapshot", type=Snapshot.from_stamp, help="UTC yyyyMMddHH; by default the newest"
+        )
+        options.add_argument("--length", type=int, default=10)
+    recommend.add_argument("--vector-store", metavar="PATH", help="keep vectors here, and encode only new texts")
+    recommend.add_argument("--changes", metavar="PATH", help="publish here how each list has changed")
+    search.add_argument("--lake", metavar="PATH", help="index the snapshot first, unless the store has it")
+    search.add_argument("skills", nargs="+")
+
+    options = command(_train, "lake", "to")
+    for name in ("dimensions", "min_postings", "passes", "partitions"):
+        options.add_argument(f"--{name.replace('_', '-')}", type=int, default=getattr(Training, name))
+    command(_repair, "lake", "profiles", "to")
 
     sql, query = command(_sql, "lake", "mart"), command(_query, "data")
     sql.add_argument("text")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of %(choices)s")
-    for options in (many_days, panels, sql, query):
+    for options in (many_days, compact, panels, search, sql, query):
         options.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
         options.add_argument("--show", type=int, default=20, metavar="ROWS")
     return parser

@@ -49,10 +49,15 @@ def provinces(locations: Column | str) -> Column:
     return F.array_distinct(F.array_compact(F.transform(F.split(locations, ","), province)))
 
 
-def display_name(short_name: Column, names: Mapping[str, str] = PROVINCES) -> Column:
+def display_name(name: Column, names: Mapping[str, str] = PROVINCES) -> Column:
     """The display name of a province. Names that are not listed exactly pass through."""
     lookup = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
-    return F.coalesce(F.try_element_at(lookup, short_name), short_name)
+    return F.coalesce(F.try_element_at(lookup, name), name)
+
+
+def short_name(name: Column, names: Mapping[str, str] = PROVINCES) -> Column:
+    """The inverse of ``display_name``."""
+    return display_name(name, {shown: short for short, shown in names.items()})
 
 
 def clean_location(location: Column | str, names: Mapping[str, str] = PROVINCES) -> Column:

@@ -63,6 +63,11 @@ def single_term(text: Column | str) -> Column:
     return blank_to_null(F.lower(text))
 
 
+def words(text: Column | str) -> Column:
+    """The stretches of text between Unicode white space."""
+    return F.regexp_extract_all(text, F.lit(f"[^{_SPACE}]+"), 0)
+
+
 def tokens(text: Column | str) -> Column:
     """The lower-cased words of free text. ``+`` and ``#`` count as letters, for C++ and C#."""
     return F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), F.lower)

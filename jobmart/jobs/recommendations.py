@@ -8,13 +8,14 @@ from pyspark.sql.types import BooleanType
 
 from jobmart.functions.times import Snapshot
 from jobmart.operators import evaluation, recommend
-from jobmart.operators.encoders import Encoder, embed_texts
+from jobmart.operators.encoders import Encoder, embed_texts, identity_of
+from jobmart.operators.mentions import mentioned_skills
 from jobmart.operators.snapshots import all_postings, open_postings
-from jobmart.operators.word_vectors import learn_term_vectors
+from jobmart.operators.word_vectors import Training, learn_term_vectors
 from jobmart.runtime import local_table, materialize
 from jobmart.schemas import LONG, STRING, record
-from jobmart.sources.files import published_folder, replace_table
-from jobmart.sources.vectors import StoredVectors
+from jobmart.sources.files import published_folder, read_published, replace_table
+from jobmart.sources.vectors import PostingIndexes, StoredVectors
 
 _CHOICE = record(ranker=STRING, hits=LONG, chosen=BooleanType())
 
@@ -26,15 +27,46 @@ def publish_recommendations(
     path: str,
     snapshot: Snapshot | None = None,
     k: int = recommend.LIST_LENGTH,
+    vector_store: str | None = None,
+    encoder_id: str | None = None,
 ) -> DataFrame:
     """Replace the stored recommendations by each user's ``k`` most similar postings of a snapshot.
 
-    The snapshot is by default the newest. Returns the table as stored.
+    The snapshot is by default the newest. With a ``vector_store``, only term sets that it lacks for this
+    encoder are encoded, and the snapshot's index is kept there for later runs and typed searches.
+    Returns the table as stored.
     """
+    if vector_store:
+        stored = StoredVectors(encoder, vector_store, encoder_id or identity_of(encoder))
+        index = PostingIndexes(lake.sparkSession, vector_store, stored).store(lake, snapshot)
+        return replace_table(recommend.from_index(index, profiles, stored, k), path)
     postings = open_postings(lake, "job_name", snapshot=snapshot)
     return replace_table(recommend.by_embedding(postings, profiles, encoder, k), path)
 
 
+def publish_by_extracted_skills(
+    lake: DataFrame,
+    details: DataFrame,
+    resumes: DataFrame,
+    profiles: DataFrame,
+    encoder: Encoder,
+    root: str,
+    k: int = recommend.LIST_LENGTH,
+    mentions_path: str | None = None,
+) -> DataFrame:
+    """Store the skills that descriptions and résumés mention as ``mentions``, and rank by them into ``lists``.
+
+    Both tables lie under ``root``, and a rerun replaces them. Given the ``mentions_path`` of an earlier
+    extraction, no text is searched again.
+    """
+    if mentions_path:
+        mentions = read_published(lake.sparkSession, mentions_path)
+    else:
+        mentions = replace_table(mentioned_skills(lake, details, resumes, profiles), f"{root}/mentions")
+    lists = recommend.by_extracted_skills(open_postings(lake, "job_name"), profiles, resumes, mentions, encoder, k)
+    return replace_table(lists, f"{root}/lists")
+
+
 def publish_text_vectors(lake: DataFrame, profiles: DataFrame, encoder: Encoder, path: str) -> DataFrame:
     """Replace the stored vectors of every distinct ``skills`` and ``job_name`` text."""
     skills = profiles.select(F.lit("skills").alias("source"), F.col("skills").alias("text"))
@@ -42,9 +74,9 @@ def publish_text_vectors(lake: DataFrame, profiles: DataFrame, encoder: Encoder,
     return replace_table(embed_texts(skills.union(job_names).dropna().distinct(), encoder), path)
 
 
-def publish_term_vectors(lake: DataFrame, path: str) -> DataFrame:
+def publish_term_vectors(lake: DataFrame, path: str, training: Training = Training()) -> DataFrame:
     """Learn term vectors from all postings and store them in the form that ``MeanOfTerms`` reads."""
-    return replace_table(learn_term_vectors(all_postings(lake, "job_name")), path)
+    return replace_table(learn_term_vectors(all_postings(lake, "job_name"), training), path)
 
 
 def refresh_recommendations(
@@ -52,8 +84,10 @@ def refresh_recommendations(
     profiles: DataFrame,
     encoder: Encoder,
     path: str,
-    vector_store: str,
+    vector_store: str | None,
     snapshot: Snapshot | None = None,
+    k: int = recommend.LIST_LENGTH,
+    encoder_id: str | None = None,
 ) -> DataFrame:
     """Publish a snapshot's lists from stored vectors, and return what changed against the lists before.
 
@@ -61,7 +95,7 @@ def refresh_recommendations(
     previous lists stay published.
     """
     previous = published_folder(lake.sparkSession, path)
-    after = publish_recommendations(lake, profiles, StoredVectors(encoder, vector_store), path, snapshot)
+    after = publish_recommendations(lake, profiles, encoder, path, snapshot, k, vector_store, encoder_id)
     before = lake.sparkSession.read.parquet(previous) if previous else after.limit(0)
     return evaluation.list_changes(before, after, open_postings(lake, "job_name", snapshot=snapshot))
 

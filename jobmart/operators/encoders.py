@@ -5,6 +5,8 @@ An encoder is any function from a DataFrame of distinct, sorted ``terms`` to one
 """
 
 import hashlib
+import logging
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import batched
@@ -20,11 +22,28 @@ from jobmart.runtime import materialize, ship_with_tasks, shuffle_tasks, splitta
 
 ship_with_tasks(__name__)
 
+log = logging.getLogger(__name__)
+
 Encoder = Callable[[DataFrame], DataFrame]
 
 # The model is broadcast, and a single ONNX file cannot be larger than this anyway.
 _MAX_MODEL_BYTES = 2**31 - 1
 _WINDOWS_AT_ONCE = 32
+# Encoders without a fingerprint, by address. They are kept alive, so that no other gets the same one.
+_unnamed: dict[int, tuple[Encoder, str]] = {}
+
+
+def identity_of(encoder: Encoder) -> str:
+    """The name under which an encoder's vectors are stored: its ``fingerprint()``, which changes with its weights.
+
+    Nothing tells whether a plain function is that of an earlier run, so it gets a new name in each.
+    """
+    if hasattr(encoder, "fingerprint"):
+        return encoder.fingerprint()
+    if id(encoder) not in _unnamed:
+        log.warning("Give %r an encoder_id, or later runs cannot reuse its stored vectors", encoder)
+        _unnamed[id(encoder)] = encoder, f"unnamed-{uuid.uuid4().hex}"
+    return _unnamed[id(encoder)][1]
 
 
 @dataclass(frozen=True)

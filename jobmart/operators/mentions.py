@@ -1,10 +1,9 @@
 """Finding known jobs and skills in free text."""
 
-import math
 import string
+import sys
 from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
 
 import ahocorasick
 import pyarrow as pa
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.text import terms
 from jobmart.operators.snapshots import as_last_seen
-from jobmart.runtime import materialize, ship_with_tasks
+from jobmart.runtime import collect_bounded, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -22,42 +21,55 @@ _JOINERS = frozenset(string.ascii_letters + string.digits + "+#")
 _MENTIONS = pa.schema({"source": pa.string(), "doc_id": pa.string(), "term": pa.string(), "mentions": pa.int64()})
 
 
-def _scan(documents: DataFrame, wanted: list[str]) -> DataFrame:
-    dictionary = documents.sparkSession.sparkContext.broadcast(wanted)
+def _beginnings(dictionary: DataFrame, limit: int) -> dict[str, list[int]]:
+    """How the terms begin, each beginning with the lengths of its terms. They are cut until ``limit`` are left."""
+    for width in (32, 16, 8, 4, 2, 1):
+        lengths = dictionary.groupBy(F.left("term", F.lit(width))).agg(F.collect_set(F.length("term")))
+        if len(found := lengths.limit(limit + 1).collect()) <= limit:
+            return dict(found)
+    return dict(collect_bounded(lengths, sys.maxunicode))
+
+
+def _scan(documents: DataFrame, beginnings: dict[str, list[int]]) -> DataFrame:
+    """The stretches of each text that stand free, begin like a term and are as long as one."""
+    wanted = documents.sparkSession.sparkContext.broadcast(beginnings)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not dictionary.value:
+        if not wanted.value:
             return
         automaton = ahocorasick.Automaton()
-        for term in dictionary.value:
-            automaton.add_word(term, term)
+        for beginning, lengths in wanted.value.items():
+            automaton.add_word(beginning, (len(beginning), lengths))
         automaton.make_automaton()
+
+        def stretches(text: str) -> Iterator[str]:
+            for last, (width, lengths) in automaton.iter(text):
+                start = last + 1 - width
+                if text[start - 1] not in _JOINERS:
+                    ends = (start + length for length in lengths)
+                    yield from (text[start:end] for end in ends if end < len(text) and text[end] not in _JOINERS)
+
         for batch in batches:
             found = []
             for document in batch.to_pylist():
-                text = f" {document.pop('text')} "
-                whole = (
-                    term
-                    for end, term in automaton.iter(text)
-                    if text[end - len(term)] not in _JOINERS and text[end + 1] not in _JOINERS
-                )
-                found += ({**document, "term": term, "mentions": count} for term, count in Counter(whole).items())
+                counts = Counter(stretches(f" {document.pop('text')} "))
+                found += ({**document, "term": term, "mentions": count} for term, count in counts.items())
             yield pa.RecordBatch.from_pylist(found, _MENTIONS)
 
     return documents.mapInArrow(scan, "source string, doc_id string, term string, mentions bigint")
 
 
-def find_mentions(documents: DataFrame, dictionary: DataFrame, bytes_per_pass: int = 2**23) -> DataFrame:
+def find_mentions(documents: DataFrame, dictionary: DataFrame, max_patterns: int = 2**16) -> DataFrame:
     """How often each ``text``, known by ``source`` and ``doc_id``, holds each lower-case ``term``.
 
-    Mentions may overlap. Texts are scanned where they lie, by an Aho-Corasick automaton. The dictionary
-    is sent to the tasks in shares of about ``bytes_per_pass``, with one scan for each share.
+    Mentions may overlap. Texts are scanned once, where they lie, by an Aho-Corasick automaton. It holds
+    at most ``max_patterns`` beginnings of terms, however large the dictionary is, and a join with the
+    dictionary settles what it finds.
     """
     dictionary = materialize(dictionary.select("term").distinct())
-    passes = math.ceil((dictionary.agg(F.sum(F.octet_length("term"))).first()[0] or 1) / bytes_per_pass)
     texts = documents.select("source", "doc_id", F.lower("text").alias("text")).dropna(subset="text")
-    shares = (dictionary.where(F.pmod(F.xxhash64("term"), F.lit(passes)) == share) for share in range(passes))
-    return reduce(DataFrame.union, (_scan(texts, share.toArrow()["term"].to_pylist()) for share in shares))
+    found = _scan(texts, _beginnings(dictionary, max_patterns))
+    return found.join(dictionary, "term", "left_semi").select(*found.columns)
 
 
 def mentioned_skills(lake: DataFrame, details: DataFrame, resumes: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ Recommenders take the open postings (``id``, ``job_name``) and the profiles, and
 terms score alike and ties go to the smallest id, so only the first ``k`` of them enter the search.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +16,22 @@ from jobmart.operators import tfidf
 from jobmart.operators.encoders import Encoder
 from jobmart.operators.matching import LEVELS, NEEDS, seekers
 from jobmart.operators.ranking import top_k
-from jobmart.operators.search import kernels
-from jobmart.operators.search.dense import nearest_vectors
-from jobmart.operators.search.hashing import HashTables
-from jobmart.operators.search.passes import Sizes, query_key
-from jobmart.operators.search.sparse import COSINE, JACCARD, SHARED_TERMS, nearest_lists
+from jobmart.operators.search import filters
+from jobmart.operators.search.dense import VectorIndex
+from jobmart.operators.search.postings import COSINE, JACCARD, SHARED_TERMS
+from jobmart.operators.search.shards import Settings, query_key
+from jobmart.operators.search.sparse import nearest_lists
 from jobmart.operators.snapshots import as_last_seen
-from jobmart.runtime import materialize
+from jobmart.runtime import local_table, materialize, splittable
+from jobmart.schemas import STRING, record
 
 LIST_LENGTH = 10
+# What an index keeps of each posting, to show it without going back to the lake.
+SHOWN = ("title", "company_name", "url", "job_name")
+TERM_RANKERS = {"keyword": SHARED_TERMS, "tfidf": COSINE}
+
+# An index numbers this many postings of each set of terms, so that a search can pass over the later ones.
+_NUMBERED_EQUALS = 500
 
 
 def _has_terms() -> Column:
@@ -48,37 +56,56 @@ def _first_of_equals(postings: DataFrame, k: int, equal_in: Sequence[str] = ("te
     return top_k(postings.where(_has_terms()), equal_in, ["id"], k).drop("rank")
 
 
-def _lists_of(users: DataFrame, found: DataFrame) -> DataFrame:
-    return users.select("user_id", "query").join(found, "query").select("user_id", "rank", "id", "score")
+def _lists_of(users: DataFrame, found: DataFrame, *more: str) -> DataFrame:
+    return users.select("user_id", "query").join(found, "query").select("user_id", "rank", "id", "score", *more)
+
+
+def _embedded(rows: DataFrame, encoder: Encoder) -> DataFrame:
+    """Rows with an ``embedding`` in place of their terms, each set being encoded once."""
+    rows = materialize(rows)
+    vectors = encoder(rows.select("terms").distinct()).selectExpr("terms", "CAST(embedding AS array<double>)")
+    return materialize(rows.join(splittable(vectors), "terms").drop("terms"))
+
+
+def _both_embedded(queries: DataFrame, items: DataFrame, encoder: Encoder) -> tuple[DataFrame, DataFrame]:
+    both = _embedded(items.unionByName(queries, allowMissingColumns=True), encoder)
+    sides = (("query", queries), ("id", items))
+    return tuple(both.dropna(subset=key).select(*side.drop("terms").columns, "embedding") for key, side in sides)
 
 
-def _embedded(queries: DataFrame, items: DataFrame, encoder: Encoder) -> tuple[DataFrame, DataFrame]:
-    """Both sides with an ``embedding`` in place of their terms, each set being encoded once."""
-    items = materialize(items)
-    term_sets = queries.select("terms").union(items.select("terms")).distinct()
-    vectors = materialize(encoder(term_sets).select("terms", "embedding"))
-    return tuple(side.join(vectors, "terms").drop("terms") for side in (queries, items))
+def by_terms(
+    postings: DataFrame,
+    profiles: DataFrame,
+    rankers: Collection[str] = tuple(TERM_RANKERS),
+    k: int = LIST_LENGTH,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """The lists of several of the ``TERM_RANKERS``, told apart by ``ranker``, from one index and one pass."""
+    users, corpus = _users(profiles), _with_terms(postings)
+    measures = [replace(TERM_RANKERS[name], name=name) for name in rankers]
+    if any(measure.weighted for measure in measures):
+        corpus = materialize(corpus)
+        idf = tfidf.inverse_frequencies(corpus)
+        queries, items = tfidf.weigh(_queries(users), "query", idf), tfidf.weigh(_first_of_equals(corpus, k), "id", idf)
+    else:
+        queries, items = _queries(users), _first_of_equals(corpus, k)
+    found = nearest_lists(queries, items, k, measures, settings=settings)
+    return _lists_of(users, found.withColumnRenamed("measure", "ranker"), "ranker")
 
 
 def by_keyword(
-    postings: DataFrame, profiles: DataFrame, k: int = LIST_LENGTH, sizes: Sizes = Sizes()
+    postings: DataFrame, profiles: DataFrame, k: int = LIST_LENGTH, settings: Settings = Settings()
 ) -> DataFrame:
     """Rank by the number of terms that skills and job names share."""
-    users = _users(profiles)
-    items = _first_of_equals(_with_terms(postings), k)
-    found = nearest_lists(_queries(users), items, k, SHARED_TERMS, sizes=sizes)
-    return _lists_of(users, found.withColumn("score", F.col("score").cast("int")))
+    lists = by_terms(postings, profiles, ["keyword"], k, settings).drop("ranker")
+    return lists.withColumn("score", F.col("score").cast("int"))
 
 
 def by_tfidf(
-    postings: DataFrame, profiles: DataFrame, k: int = LIST_LENGTH, sizes: Sizes = Sizes()
+    postings: DataFrame, profiles: DataFrame, k: int = LIST_LENGTH, settings: Settings = Settings()
 ) -> DataFrame:
     """Rank by TF-IDF cosine, under which a shared rare skill counts more than a common one."""
-    users, corpus = _users(profiles), materialize(_with_terms(postings))
-    idf = materialize(tfidf.inverse_frequencies(corpus))
-    queries = tfidf.weigh(_queries(users), "query", idf)
-    items = tfidf.weigh(_first_of_equals(corpus, k), "id", idf)
-    return _lists_of(users, nearest_lists(queries, items, k, COSINE, sizes=sizes))
+    return by_terms(postings, profiles, ["tfidf"], k, settings).drop("ranker")
 
 
 def by_embedding(
@@ -86,27 +113,95 @@ def by_embedding(
     profiles: DataFrame,
     encoder: Encoder,
     k: int = LIST_LENGTH,
-    approximate: HashTables | None = None,
-    sizes: Sizes = Sizes(),
+    recall: float | None = None,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Rank by the cosine of the encoded skills and job names, which need share no term.
 
-    The lists are exact, unless ``approximate`` says how to search.
+    The lists are exact, unless ``recall`` says what share of the true best is enough.
     """
     users = _users(profiles)
-    queries, items = _embedded(_queries(users), _first_of_equals(_with_terms(postings), k), encoder)
-    return _lists_of(users, (approximate.nearest if approximate else nearest_vectors)(queries, items, k, sizes=sizes))
+    queries, items = _both_embedded(_queries(users), _first_of_equals(_with_terms(postings), k), encoder)
+    index = VectorIndex.build(items)
+    probes = None if recall is None else index.probes_for(queries, k, recall, settings)
+    return _lists_of(users, index.nearest(queries, k, probes, settings=settings))
+
+
+def index_postings(postings: DataFrame, encoder: Encoder, earlier: VectorIndex | None = None) -> VectorIndex:
+    """An index of all postings that have a vector, with their ``SHOWN`` columns, for lists of any length."""
+    described = _with_terms(postings, *SHOWN).where(_has_terms())
+    numbered = top_k(described.select("id", "terms"), ["terms"], ["id"], _NUMBERED_EQUALS)
+    described = described.join(numbered.selectExpr("id", "rank AS among_equals"), "id", "left")
+    return VectorIndex.build(_embedded(described, encoder), earlier)
+
+
+def _search(index: VectorIndex, queries: DataFrame, encoder: Encoder, k: int, settings: Settings) -> DataFrame:
+    if k <= _NUMBERED_EQUALS:
+        index = index.where(F.col("among_equals") <= k)
+    return index.nearest(_embedded(queries, encoder), k, settings=settings)
+
+
+def from_index(
+    index: VectorIndex, profiles: DataFrame, encoder: Encoder, k: int = LIST_LENGTH, settings: Settings = Settings()
+) -> DataFrame:
+    """``by_embedding`` from what ``index_postings`` made with this encoder. Only skills are encoded."""
+    users = _users(profiles)
+    return _lists_of(users, _search(index, _queries(users), encoder, k, settings))
+
+
+def for_typed_skills(
+    index: VectorIndex, texts: Sequence[str], encoder: Encoder, k: int = LIST_LENGTH, settings: Settings = Settings()
+) -> DataFrame:
+    """The best postings of such an index for each ``typed_text``, such as "Python, Spark", ready to be shown.
+
+    Only the texts are encoded. One without a vector finds nothing.
+    """
+    typed = local_table(index.items.sparkSession, [(text,) for text in dict.fromkeys(texts)], record(typed_text=STRING))
+    typed = typed.withColumn("terms", term_set("typed_text")).withColumn("query", query_key("terms"))
+    found = _search(index, _queries(typed.drop("typed_text")), encoder, k, settings)
+    return typed.join(found, "query").join(index.items, "id").select("typed_text", "rank", "id", *SHOWN, "score")
 
 
 def eligible_by_embedding(
-    vacancies: DataFrame, profiles: DataFrame, encoder: Encoder, k: int = LIST_LENGTH, sizes: Sizes = Sizes()
+    vacancies: DataFrame, profiles: DataFrame, encoder: Encoder, k: int = LIST_LENGTH, settings: Settings = Settings()
 ) -> DataFrame:
     """``by_embedding`` among the ``matching.vacancies`` that each user can apply to."""
     users = _users(seekers(profiles), "region", *LEVELS)
     offers = _first_of_equals(_with_terms(vacancies, "region", *NEEDS), k, ["terms", "region", *NEEDS])
-    queries, items = _embedded(_queries(users), offers, encoder)
-    found = nearest_vectors(queries, items, k, within=["region"], allowed=kernels.meets_needs, sizes=sizes)
-    return _lists_of(users, found)
+    queries, items = _both_embedded(_queries(users), offers, encoder)
+    return _lists_of(users, VectorIndex.build(items).nearest(queries, k, allowed=filters.can_apply, settings=settings))
+
+
+def _with_mentioned(rows: DataFrame, key: str, listed: str, mentioned: DataFrame) -> DataFrame:
+    """Rows with the terms that were ``mentioned`` for their key added to the list in the column ``listed``."""
+    extra = mentioned.groupBy(key).agg(F.collect_set("term").alias("extra"))
+    return materialize(rows.join(extra, key, "left").select(key, F.concat_ws(",", listed, "extra").alias(listed)))
+
+
+def by_extracted_skills(
+    postings: DataFrame,
+    profiles: DataFrame,
+    resumes: DataFrame,
+    mentions: DataFrame,
+    encoder: Encoder,
+    k: int = LIST_LENGTH,
+) -> DataFrame:
+    """``by_embedding`` on the listed terms together with those that descriptions and résumés mention.
+
+    ``mentions`` is what ``mentioned_skills`` found; no text is read here. ``shared_terms`` shows why a
+    posting was chosen: the terms that both sides have, also those without a vector.
+    """
+    owners = resumes.selectExpr("string(resume_id) AS doc_id", "user_id")
+    in_postings = mentions.where("source = 'posting'").withColumnRenamed("doc_id", "id")
+    in_resumes = mentions.where("source = 'resume'").join(owners, "doc_id")
+    postings = _with_mentioned(postings, "id", "job_name", in_postings)
+    profiles = _with_mentioned(profiles, "user_id", "skills", in_resumes)
+    lists = by_embedding(postings, profiles, encoder, k)
+    return (
+        lists.join(profiles.select("user_id", term_set("skills").alias("skills")), "user_id")
+        .join(_with_terms(postings), "id")
+        .select(*lists.columns, F.array_intersect("skills", "terms").alias("shared_terms"))
+    )
 
 
 def with_descriptions(postings: DataFrame, details: DataFrame) -> DataFrame:
@@ -120,7 +215,7 @@ def by_resume(
     resumes: DataFrame,
     text_columns: Sequence[str] = ("title", "job_name", "keyword", "description"),
     k: int = LIST_LENGTH,
-    sizes: Sizes = Sizes(),
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Rank by TF-IDF cosine between the whole text of a résumé and that of a posting."""
     words = F.sort_array(tokens(F.concat_ws(" ", *text_columns)))
@@ -130,11 +225,11 @@ def by_resume(
     texts = resumes.select("query", "resume_text").distinct()
     queries = tfidf.weigh(texts.withColumn("terms", tokens("resume_text")), "query", idf)
     items = tfidf.weigh(_first_of_equals(corpus, k), "id", idf)
-    found = nearest_lists(queries, items, k, COSINE, sizes=sizes)
+    found = nearest_lists(queries, items, k, [COSINE], settings=settings)
     return resumes.join(found, "query").select("resume_id", "rank", "user_id", "id", "score")
 
 
-def similar_postings(postings: DataFrame, k: int = 5, sizes: Sizes = Sizes()) -> DataFrame:
+def similar_postings(postings: DataFrame, k: int = 5, settings: Settings = Settings()) -> DataFrame:
     """For each posting, those of other companies whose terms have the greatest Jaccard index."""
     described = materialize(
         _with_terms(postings.withColumnRenamed("company_name", "company"), "company").withColumn(
@@ -147,7 +242,7 @@ def similar_postings(postings: DataFrame, k: int = 5, sizes: Sizes = Sizes()) ->
     per_company = _first_of_equals(described.drop("query"), wanted, ["terms", "company"])
     items = _first_of_equals(per_company, 2 * wanted)
     queries = described.where(_has_terms()).drop("id").distinct()
-    found = nearest_lists(queries, items, wanted, JACCARD, allowed=kernels.other_company, sizes=sizes)
+    found = nearest_lists(queries, items, wanted, [JACCARD], filters.other_company, settings)
     others = (
         described.select("id", "query")
         .join(found.selectExpr("query", "id AS similar_id", "score", "rank AS place"), "query")

@@ -1,10 +1,11 @@
 """Top-k similarity search that does not score every query against every item.
 
 Queries have a ``query`` key and items an ``id``. A search returns ``query``, ``id``, ``score`` and
-``rank``, best first, with ties going to the smallest id. Items are filed in cells. A first pass
-over each query's most promising cells finds a floor under its k-th best score, and a second pass
-visits only the cells that could still reach that floor, so the result is exact.
+``rank``, best first, with ties going to the smallest id.
 
-``dense`` files embeddings by nearest centroid, and ``sparse`` files term lists by their terms.
-``hashing`` is the approximate search, with a single pass.
+Spark cuts the items into ``shards`` of bounded size and brings the queries to them. A task indexes its
+shard once and streams any number of queries through it. A query's k-th best match so far is its *bar*:
+it goes along to further shards, and whatever cannot beat it is passed over.
+
+``sparse`` searches lists of terms through ``postings``, and ``dense`` searches embeddings through ``cells``.
 """

@@ -1,33 +1,35 @@
-"""Cosine search on embeddings.
+"""Cosine search on embeddings, exact or tuned to a recall, through an index that can be stored.
 
-Each item is filed under its nearest centroid, which bounds its cosine with a query in two ways. It
-lies within the cell's radius of that centroid, and it lies beyond the plane halfway between that
-centroid and the query's own. A cell is visited only if neither bound rules it out.
+The index files every item in a cell, and consecutive cells make a shard. A query first visits the shard of
+its closest cell. With the bar found there, it visits the other shards that have a cell which could beat it.
+An approximate search does the same among only the query's few closest cells, its ``probes``.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from jobmart.operators.search.kernels import PairFilter, dense_cosine, unit_rows
-from jobmart.operators.search.passes import COSINE_DECIMALS, Search, Sizes
-from jobmart.runtime import collect_bounded, materialize, ship_with_tasks
+from jobmart.operators.search.cells import Cells, CellSearch, chunks, fit_centroids, place, unit_rows
+from jobmart.operators.search.shards import NO_BAR, PairFilter, Settings, best, looked_up, visit_shards
+from jobmart.runtime import collect_bounded, local_table, materialize, ship_with_tasks, splittable
 
 ship_with_tasks(__name__)
 
-# Centroids are broadcast. Their number is below the square root of that of the items, and is checked.
-_MAX_CENTROID_VALUES = 2**25
-_FITTING_STEPS = 3
-_ROWS_AT_ONCE = 1_024
-# Added to every bound, so that rounding never rules out a match.
-_MARGIN = 10.0**-COSINE_DECIMALS
+# Centroids are broadcast and fitted in one process, so both they and their sample are bounded.
+MAX_CELLS = 2**14
+MAX_SAMPLE_VALUES = 2**23
+CALIBRATION_QUERIES = 1_024
+
+_SAMPLE_PER_CELL, _LEAST_SAMPLE_PER_CELL = 32, 8
+_MATCHES = "query binary, id string, score double"
+_CELL = "cell long, centroid array<double>, size long, radius double"
 
 
 def has_direction() -> Column:
@@ -35,94 +37,184 @@ def has_direction() -> Column:
     return F.expr("array_min(embedding) < 0 OR array_max(embedding) > 0")
 
 
-def nearest_vectors(
-    queries: DataFrame,
-    items: DataFrame,
-    k: int,
-    *,
-    within: Sequence[str] = (),
-    allowed: PairFilter | None = None,
-    sizes: Sizes = Sizes(),
-) -> DataFrame:
-    """The ``k`` items with the greatest cosine to each query, by their ``embedding``, exactly."""
-    search = Search(k, dense_cosine, -1.0, COSINE_DECIMALS, within, allowed, sizes)
-    index = partial(_CentroidIndex, cell_factor=sizes.cell_factor)
-    return search.run(queries.where(has_direction()), items.where(has_direction()), index)
-
-
-def _chunks(length: int) -> Iterator[slice]:
-    return (slice(start, start + _ROWS_AT_ONCE) for start in range(0, length, _ROWS_AT_ONCE))
-
-
-def _angle(cosine: np.ndarray) -> np.ndarray:
-    return np.arccos(np.clip(cosine, -1, 1))
-
-
-def place(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nearest centroid of each unit vector, and the angle between the two."""
-    cells = np.concatenate([(vectors[some] @ centroids.T).argmax(1) for some in _chunks(len(vectors))])
-    return cells, _angle((vectors * centroids[cells]).sum(1))
+def _centroids_for(items: DataFrame, earlier: np.ndarray | None) -> np.ndarray:
+    """About as many centroids as the square root of the items. Poor ones cost time, but never an exact match."""
+    count, dimensions = items.agg(F.count("*"), F.max(F.array_size("embedding"))).first()
+    if not count:
+        return np.zeros((0, 0))
+    most = max(MAX_SAMPLE_VALUES // dimensions, _LEAST_SAMPLE_PER_CELL)
+    cells = min(math.isqrt(count), MAX_CELLS, most // _LEAST_SAMPLE_PER_CELL)
+    if earlier is not None and earlier.shape[1] == dimensions and 2 * len(earlier) >= cells:
+        return earlier
+    wanted = min(_SAMPLE_PER_CELL * cells, most)
+    drawn = items.select(F.xxhash64("id").alias("draw"), "embedding").where(f"pmod(draw, {count}) < {wanted}")
+    return fit_centroids(unit_rows(drawn.limit(2 * wanted).toArrow().sort_by("draw")["embedding"]), cells)
 
 
-def cells_in_reach(vectors: np.ndarray, floors: np.ndarray, centroids: np.ndarray, radii: np.ndarray) -> np.ndarray:
-    """For each unit vector and each cell, whether an item there may have a cosine of its floor."""
-    cosines, widest = vectors @ centroids.T, _angle(floors - _MARGIN)[:, None]
-    within_radius = _angle(cosines) - radii <= widest + _MARGIN
+@dataclass(frozen=True)
+class VectorIndex:
+    """All ``items`` that have a direction, each with its ``cell``, and the ``cells`` that they are filed in."""
 
-    apart = np.sqrt(np.maximum(2 - 2 * centroids[cosines.argmax(1)] @ centroids.T, 0))
-    reach = np.where(widest < np.pi / 2, np.sin(widest), 1)
-    within_plane = cosines.max(1, keepdims=True) - cosines <= reach * apart + _MARGIN
-    return within_radius & within_plane
+    items: DataFrame
+    cells: Cells
 
+    @classmethod
+    def build(cls, items: DataFrame, earlier: "VectorIndex | None" = None) -> "VectorIndex":
+        """Index items by their ``embedding``. They are read three times, and keep their other columns.
 
-def _fit_centroids(items: DataFrame, cell_factor: float) -> np.ndarray:
-    """Spherical k-means on all items. Poor centroids cost time, but never a match."""
-    count, dimensions = items.agg(F.count("*"), F.max(F.array_size("embedding"))).first()
-    if not count:
-        return np.zeros((0, 0))
-    cells = max(math.ceil(math.sqrt(count) / cell_factor), 2)
-    if cells * dimensions > _MAX_CENTROID_VALUES:
-        raise ValueError(f"{cells} centroids are too many to broadcast; raise cell_factor")
-    means = KMeans(k=cells, initMode="random", maxIter=_FITTING_STEPS, distanceMeasure="cosine", seed=0)
-    centroids = np.array(means.fit(items.select(array_to_vector("embedding").alias("features"))).clusterCenters())
-    return centroids / np.linalg.norm(centroids, axis=1, keepdims=True)
-
-
-class _CentroidIndex:
-    def __init__(self, queries: DataFrame, items: DataFrame, cell_factor: float):
-        fitted = _fit_centroids(items, cell_factor)
-        self.centroids = items.sparkSession.sparkContext.broadcast(fitted)
-        self.filed, self.first_probes = self._placed(items), self._placed(queries if len(fitted) else queries.limit(0))
-        # An empty cell keeps a radius that no query reaches.
-        self.radii = np.full(len(fitted), -np.inf)
-        for cell, radius in collect_bounded(self.filed.groupBy("cell").max("angle"), len(fitted)):
-            self.radii[cell] = radius
-
-    def entries(self, probes: DataFrame) -> DataFrame:
-        return self.filed
-
-    def further_probes(self, floors: DataFrame) -> DataFrame:
-        centroids, radii = self.centroids, self.radii
-
-        def reachable(embeddings: pa.Array, known_floors: pa.Array) -> pa.Array:
-            vectors, lowest = unit_rows(embeddings), np.asarray(known_floors.fill_null(-1.0))
-            lists = []
-            for some in _chunks(len(vectors)):
-                in_reach = cells_in_reach(vectors[some], lowest[some], centroids.value, radii)
-                offsets = np.append(0, in_reach.sum(1).cumsum()).astype(np.int32)
-                lists.append(pa.ListArray.from_arrays(offsets, in_reach.nonzero()[1]))
-            return pa.concat_arrays(lists)
-
-        cells = F.array_remove(F.arrow_udf(reachable, "array<bigint>")("embedding", "floor"), F.col("cell"))
-        return materialize(self.first_probes.join(floors, "query", "left").withColumn("cells", cells)).selectExpr(
-            "* EXCEPT (cell, cells)", "explode(cells) AS cell"
-        )
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        centroids = self.centroids
+        Centroids are fitted on a sample of about 32 items each. Those of an ``earlier`` index over the same
+        kind of vectors are taken instead, until the items have grown fourfold.
+        """
+        items = items.where(has_direction())
+        centroids = _centroids_for(items, earlier.cells.centroids if earlier else None)
 
         def nearest(embeddings: pa.Array) -> pa.Array:
-            return pa.StructArray.from_arrays(place(unit_rows(embeddings), centroids.value), ["cell", "angle"])
-
-        placed = rows.withColumn("place", F.arrow_udf(nearest, "cell bigint, angle double")("embedding"))
-        return materialize(placed.select(*rows.columns, "place.*"))
+            return pa.StructArray.from_arrays(place(unit_rows(embeddings), centroids), ["cell", "angle"])
+
+        placed = items.withColumn("place", F.arrow_udf(nearest, "cell bigint, angle double")("embedding"))
+        filed = materialize(placed.select(*items.columns, "place.*"))
+        sizes, radii = np.zeros(len(centroids), np.int64), np.zeros(len(centroids))
+        for cell, size, radius in collect_bounded(filed.groupBy("cell").agg(F.count("*"), F.max("angle")), MAX_CELLS):
+            sizes[cell], radii[cell] = size, radius
+        return cls(filed.drop("angle"), Cells(centroids, sizes, radii))
+
+    def save(self, folder: str) -> None:
+        """Store the index, in place of an unfinished one. Items are sorted by cell, so a search reads few of them."""
+        spark, cells = self.items.sparkSession, self.cells
+        by_cell = self.items.repartitionByRange("cell", "id").sortWithinPartitions("cell", "id")
+        by_cell.write.parquet(f"{folder}/items", "overwrite")
+        rows = zip(range(len(cells.sizes)), cells.centroids, cells.sizes, cells.radii, strict=True)
+        local_table(spark, rows, StructType.fromDDL(_CELL)).coalesce(1).write.parquet(f"{folder}/cells", "overwrite")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "VectorIndex":
+        """The index that was saved in a folder. Nothing is fitted or filed again."""
+        rows = sorted(collect_bounded(spark.read.schema(_CELL).parquet(f"{folder}/cells"), MAX_CELLS))
+        centroids, sizes, radii = (np.array([row[name] for row in rows]) for name in ("centroid", "size", "radius"))
+        return cls(spark.read.parquet(f"{folder}/items"), Cells(np.atleast_2d(centroids), sizes, radii))
+
+    def where(self, condition: Column) -> "VectorIndex":
+        """The index of only some items. Each cell must keep all its items, or at least as many as are asked for."""
+        return replace(self, items=self.items.where(condition))
+
+    def nearest(
+        self,
+        queries: DataFrame,
+        k: int,
+        probes: int | None = None,
+        allowed: PairFilter | None = None,
+        settings: Settings = Settings(),
+    ) -> DataFrame:
+        """The ``k`` items with the greatest cosine to each query: exactly, or from only ``probes`` cells."""
+        spark, queries = self.items.sparkSession, queries.where(has_direction())
+        nothing = local_table(spark, [], StructType.fromDDL(_MATCHES))
+        if not self.cells.sizes.sum():
+            return best(nothing, k)
+        layout = _Layout.of(spark, self.cells, settings)
+        items = self.items if allowed else self.items.select("id", "embedding", "cell")
+
+        def open_shard(own_items: pa.Table) -> CellSearch:
+            return CellSearch(own_items, layout.cells.value, k, probes, allowed, settings.meter)
+
+        def visit(visits: DataFrame) -> DataFrame:
+            if not (visitors := dict(collect_bounded(visits.groupBy("shard").count(), layout.shards))):
+                return nothing
+            return visit_shards(visits, layout.items_of(items, visitors), visitors, open_shard, _MATCHES, settings)
+
+        at_home = layout.at_home(queries)
+        found = best(visit(at_home.withColumn("bar", F.expr(NO_BAR))), k)
+        if layout.shards > 1:
+            found = materialize(found)
+            bars = found.where(F.col("rank") == k).selectExpr("query", "(score, id) AS bar")
+            further = visit(layout.elsewhere(at_home.join(bars, "query", "left"), k, probes))
+            found = best(found.drop("rank").union(further), k)
+        return splittable(found)
+
+    def probes_for(self, queries: DataFrame, k: int, recall: float, settings: Settings = Settings()) -> int:
+        """The fewest probes at which such queries find the share ``recall`` of their true ``k`` best.
+
+        It is measured against the exact lists of up to ``CALIBRATION_QUERIES`` of them, and must hold by
+        three standard errors. So the probes follow the size and the shape of the data.
+        """
+        if not 0 < recall <= 1:
+            raise ValueError("recall must be above 0 and at most 1")
+        sample = materialize(queries.where(has_direction()).orderBy(F.xxhash64("query")).limit(CALIBRATION_QUERIES))
+        exact = self.nearest(sample, k, settings=replace(settings, meter=None))
+        truth = exact.join(self.items.select("id", "cell"), "id")
+        lists = truth.groupBy("query").agg(F.collect_list("cell").alias("cells")).join(sample, "query").toArrow()
+        if not len(lists):
+            return 1
+        # For each true match, how many probes it takes to reach its cell.
+        needed = []
+        for vector, cells in zip(unit_rows(lists["embedding"]), lists["cells"].to_pylist(), strict=True):
+            closeness = self.cells.closeness(vector)
+            needed.append((closeness > closeness[cells, None]).sum(axis=1) + 1)
+        for probes in np.unique(np.concatenate(needed)).tolist():
+            shares = (np.array(needed) <= probes).mean(axis=1)
+            if shares.mean() - 3 * shares.std() / math.sqrt(len(shares)) >= recall:
+                break
+        return probes
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """Cells laid end to end and cut into shards of ``per_shard`` items. A huge cell spans several."""
+
+    cells: Broadcast
+    per_shard: int
+    shards: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, cells: Cells, settings: Settings) -> "_Layout":
+        per_shard = max(settings.values_per_shard // cells.centroids.shape[1], 1)
+        return cls(spark.sparkContext.broadcast(cells), per_shard, math.ceil(cells.sizes.sum() / per_shard))
+
+    def _cell_ranges(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first and the last cell of each shard."""
+        ends, starts = np.cumsum(self.cells.value.sizes), np.arange(self.shards) * self.per_shard
+        lasts = np.minimum(starts + self.per_shard, ends[-1]) - 1
+        return np.searchsorted(ends, starts, "right"), np.searchsorted(ends, lasts, "right")
+
+    def _shard(self, key: str) -> Column:
+        sizes = self.cells.value.sizes
+        slot = looked_up(np.cumsum(sizes) - sizes, "cell") + F.pmod(F.hash(key), looked_up(sizes, "cell"))
+        return F.floor(slot / self.per_shard)
+
+    def items_of(self, items: DataFrame, shards: dict[int, int]) -> DataFrame:
+        """The items of the cells that some shards hold, each with its ``shard``."""
+        firsts, lasts = self._cell_ranges()
+        cells = {cell for shard in shards for cell in range(firsts[shard], lasts[shard] + 1)}
+        return items.where(f"cell IN ({', '.join(map(str, cells))})").withColumn("shard", self._shard("id"))
+
+    def at_home(self, queries: DataFrame) -> DataFrame:
+        """Each query with a ``shard`` of its closest cell."""
+        if self.shards == 1:
+            return queries.withColumn("shard", F.lit(0).cast("long"))
+        closest = self._per_query(lambda closeness, _: pa.array(closeness.argmax(axis=1)), "bigint")
+        placed = materialize(queries.withColumn("cell", closest("embedding", F.lit(None).cast("double"))))
+        return placed.withColumn("shard", self._shard("query")).drop("cell")
+
+    def elsewhere(self, queries: DataFrame, k: int, probes: int | None) -> DataFrame:
+        """Each query once for every other ``shard`` that has a cell in which its ``bar`` could be beaten."""
+        cells, (firsts, lasts) = self.cells, self._cell_ranges()
+
+        def in_reach(closeness: np.ndarray, floors: np.ndarray) -> pa.Array:
+            open_cells = cells.value.ceilings(closeness, k, probes) >= floors[:, None]
+            so_far = np.pad(np.cumsum(open_cells, axis=1), ((0, 0), (1, 0)))
+            open_shards = so_far[:, lasts + 1] > so_far[:, firsts]
+            offsets = np.append(0, open_shards.sum(axis=1).cumsum()).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, open_shards.nonzero()[1])
+
+        others = F.array_remove(self._per_query(in_reach, "array<bigint>")("embedding", "bar.score"), F.col("shard"))
+        return materialize(queries.withColumn("shard", others)).withColumn("shard", F.explode("shard"))
+
+    def _per_query(self, route: Callable[[np.ndarray, np.ndarray], pa.Array], kind: str) -> Callable[..., Column]:
+        """A function of the columns for embedding and least score, from one of closeness and least score."""
+        cells, width = self.cells, max(len(self.cells.value.sizes), self.shards)
+
+        def apply(embeddings: pa.Array, scores: pa.Array) -> pa.Array:
+            vectors, floors = unit_rows(embeddings), np.asarray(scores.fill_null(-1.0))
+            parts = chunks(len(vectors), width)
+            return pa.concat_arrays([route(cells.value.closeness(vectors[some]), floors[some]) for some in parts])
+
+        return F.arrow_udf(apply, kind)

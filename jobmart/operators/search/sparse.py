@@ -1,125 +1,66 @@
-"""Search on lists of terms: shared terms, Jaccard index or TF-IDF cosine.
+"""Exact search on lists of terms: shared terms, Jaccard index or TF-IDF cosine.
 
-Every list is read from its rarest term to its commonest. The ``reach`` of a term is what it and
-the later terms can still add to a score. Two lists whose rarest shared term is ``t`` score no more
-than their two reaches at ``t`` allow, so the long item lists of common terms, where reaches are
-small, are mostly passed over. This is prefix filtering (Bayardo et al., "Scaling Up All Pairs
-Similarity Search", 2007) with a threshold of each query's own.
+Each item goes to one shard, chosen by its id, so no vector is copied per term and no term is a hot key.
+Shards are searched in waves of growing size. What a query has found in the earlier waves is its bar in the
+next, where most posting lists are then passed over and few matches come back.
 """
 
-import sys
-from dataclasses import dataclass
+import math
+from collections.abc import Iterator, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from jobmart.operators.search import kernels
-from jobmart.operators.search.passes import COSINE_DECIMALS, Search, Sizes
-from jobmart.runtime import materialize, splittable
+from jobmart.operators.search.postings import Measure, TermIndex
+from jobmart.operators.search.shards import NO_BAR, PairFilter, Settings, best, visit_shards
+from jobmart.runtime import local_table, materialize, splittable
 
-# The first pass takes a query's most promising cells until they hold this many matches per rank.
-_SEEDS_PER_RANK = 20
-# The items of a common term are split into this many cells per halving of their reach.
-_BANDS = 4
+_MATCHES = "query binary, measure string, id string, score double"
+_WAVE_GROWTH = 8
 
 
-@dataclass(frozen=True)
-class Measure:
-    """A similarity, with the SQL for a term's reach and for the bound that two reaches give.
-
-    ``rest`` is the sum of the squared weights from the term onward, and ``whole`` that of the list.
-    """
-
-    scorer: kernels.Scorer
-    least: float
-    decimals: int | None
-    reach: str
-    bound: str
+def _waves(shards: int) -> Iterator[range]:
+    done = 0
+    while done < shards:
+        yield (wave := range(done, min(max(_WAVE_GROWTH * done, 1), shards)))
+        done = wave.stop
 
 
-SHARED_TERMS = Measure(kernels.sparse_product, 1.0, None, "rest", "least(reach, item_reach)")
-JACCARD = Measure(kernels.jaccard, sys.float_info.min, None, "rest / whole", "1 / (1 / reach + 1 / item_reach - 1)")
-COSINE = Measure(
-    kernels.sparse_product, 10.0**-COSINE_DECIMALS, COSINE_DECIMALS, "rest / whole", "sqrt(reach * item_reach)"
-)
+def _bars(found: DataFrame, k: int, measures: Sequence[Measure]) -> DataFrame:
+    """Per query, its k-th match under each measure, in a column of the measure's name."""
+    bars = (F.expr(f"max(IF(measure = '{measure.name}', (score, id), NULL)) AS {measure.name}") for measure in measures)
+    return found.where(F.col("rank") == k).groupBy("query").agg(*bars)
 
 
 def nearest_lists(
     queries: DataFrame,
     items: DataFrame,
     k: int,
-    measure: Measure,
-    *,
-    allowed: kernels.PairFilter | None = None,
-    sizes: Sizes = Sizes(),
+    measures: Sequence[Measure],
+    allowed: PairFilter | None = None,
+    settings: Settings = Settings(),
 ) -> DataFrame:
-    """The ``k`` items most similar to each query, among those that score above zero.
+    """The ``k`` items most similar to each query under each ``measure``, among those that score above zero.
 
-    Both sides have at least one of their distinct ``terms``, and for ``COSINE`` their positive ``weights``.
+    Both sides have one or more distinct ``terms``, and for a cosine their ``weights``, none below zero.
+    All measures share the shuffles and the index.
     """
-    search = Search(k, measure.scorer, measure.least, measure.decimals, (), allowed, sizes)
-    index = partial(_TermIndex, measure=measure, k=k, per_cell=sizes.entries_per_cell)
-    return search.run(queries, items, index)
-
-
-def _term_rows(lists: DataFrame, key: str) -> DataFrame:
-    weight = "weights[position]" if "weights" in lists.columns else "1D"
-    return lists.select("*", F.posexplode("terms").alias("position", "term")).selectExpr(
-        key, "term", f"pow({weight}, 2) AS mass"
-    )
-
-
-class _TermIndex:
-    def __init__(self, queries: DataFrame, items: DataFrame, measure: Measure, k: int, per_cell: int):
-        self.queries, self.items, self.measure = materialize(queries), items, measure
-        self.holders = materialize(_term_rows(items, "id").groupBy("term").agg(F.count("*").alias("holders")))
-        self.filed = materialize(self._file(items, per_cell))
-        self.leads = materialize(self._leads(k))
-        self.first_probes = self.leads.where("is_first").select("query", "cell").join(self.queries, "query")
-
-    def entries(self, probes: DataFrame) -> DataFrame:
-        """The index holds narrow rows. Term lists are fetched only for the cells that are visited."""
-        visited = self.filed.join(splittable(probes.select("cell").distinct()), "cell", "left_semi")
-        return visited.select("id", "cell").distinct().join(self.items, "id")
-
-    def further_probes(self, floors: DataFrame) -> DataFrame:
-        visits = (
-            self.leads.where("NOT is_first")
-            .join(floors, "query", "left")
-            .where(f"floor IS NULL OR bound >= floor - 1e-{COSINE_DECIMALS}")
-        )
-        return materialize(visits.select("query", "floor", "cell")).join(self.queries, "query")
-
-    def _reaches(self, lists: DataFrame, key: str) -> DataFrame:
-        whole_list = Window.partitionBy(key)
-        onward = whole_list.orderBy(F.desc_nulls_last("holders"), "term")
-        return (
-            _term_rows(lists, key)
-            .join(self.holders, "term", "left")
-            .withColumns({"rest": F.sum("mass").over(onward), "whole": F.sum("mass").over(whole_list)})
-            .selectExpr(key, "term", "holders", f"{self.measure.reach} AS reach")
-        )
-
-    def _file(self, items: DataFrame, per_cell: int) -> DataFrame:
-        """Each item's cell for each of its terms. Rare terms share cells, so that none is tiny."""
-        rare_entries = self.holders.where(F.col("holders") <= per_cell).agg(F.sum("holders")).first()[0]
-        shared_cell = f"pmod(xxhash64(term), {(rare_entries or 0) // per_cell + 1})"
-        own_cell = f"shiftrightunsigned(xxhash64(term, floor(log2(reach) * {_BANDS})), 1)"
-        cell = f"IF(holders <= {per_cell}, {shared_cell}, {own_cell}) AS cell"
-        return self._reaches(items, "id").selectExpr("id", "term", "reach", cell)
-
-    def _leads(self, k: int) -> DataFrame:
-        """Per query, the cells that hold its terms, with a ``bound`` on the scores to be found there."""
-        directory = self.filed.groupBy("term", "cell").agg(
-            F.max("reach").alias("item_reach"), F.count("*").alias("matches")
-        )
-        most_promising = Window.partitionBy("query").orderBy(F.desc("bound"), "cell")
-        matches_before = F.sum("matches").over(most_promising) - F.col("matches")
-        return (
-            self._reaches(self.queries, "query")
-            .join(directory, "term")
-            .groupBy("query", "cell")
-            .agg(F.expr(f"max({self.measure.bound}) AS bound"), F.sum("matches").alias("matches"))
-            .withColumn("is_first", matches_before < k * _SEEDS_PER_RANK)
-        )
+    both = materialize(items.unionByName(queries, allowMissingColumns=True))
+    askers, values = both.agg(F.count("query"), F.expr("sum(IF(query IS NULL, size(terms), 0))")).first()
+    shards = math.ceil(values / settings.values_per_shard) if askers else 0
+    items = both.where("query IS NULL").select(*items.columns, F.expr(f"pmod(xxhash64(id), {shards}) AS shard"))
+    queries = both.where("query IS NOT NULL").select(*queries.columns)
+
+    index = partial(TermIndex, k=k, measures=measures, allowed=allowed, meter=settings.meter)
+    found = local_table(both.sparkSession, [], StructType.fromDDL(_MATCHES))
+    barred = queries.withColumns({measure.name: F.expr(NO_BAR) for measure in measures})
+    for wave in _waves(shards):
+        if wave.start:
+            found = materialize(best(found, k, "measure"))
+            barred = queries.join(_bars(found, k, measures), "query", "left")
+        visits = barred.withColumn("shard", F.expr(f"explode(sequence({wave.start}L, {wave.stop - 1}))"))
+        matches = visit_shards(visits, items, dict.fromkeys(wave, askers), index, _MATCHES, settings)
+        found = found.drop("rank").union(matches)
+    return splittable(best(found, k, "measure"))

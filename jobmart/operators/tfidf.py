@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 def inverse_frequencies(postings: DataFrame) -> DataFrame:
     """``idf = ln((N + 1) / (df + 1))`` per ``term`` in the postings' ``terms``.
 
-    A term that every posting has weighs nothing and is left out.
+    A term that every posting has weighs nothing.
     """
     return (
         postings.select(F.explode(F.array_distinct("terms")).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("holders"))
         .withColumn("corpus", postings.agg(F.count("*")).scalar())
-        .where("holders < corpus")
         .selectExpr("term", "ln((corpus + 1) / (holders + 1)) AS idf")
     )
 

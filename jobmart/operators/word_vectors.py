@@ -1,63 +1,151 @@
-"""Learning vectors for jobs and skills from the company they keep in postings."""
+"""Learning vectors for jobs and skills from the company they keep in postings.
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
+This is Word2Vec's skip-gram with negative sampling (Mikolov et al., 2013). Its loss depends on the postings
+only through how often each term occurs beside each other one, so Spark counts that once and training never
+reads them again. Each pass then holds one of the two sets of vectors still, while tasks fit those of their
+own terms in the other. No two tasks touch the same vector, so their number does not affect the result.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from jobmart.functions.text import term_set
 from jobmart.operators.ranking import top_k
-from jobmart.operators.search.dense import nearest_vectors
-from jobmart.operators.search.passes import query_key
-from jobmart.runtime import local_table, materialize
-from jobmart.schemas import STRING, record
+from jobmart.operators.search.dense import VectorIndex
+from jobmart.operators.search.shards import query_key
+from jobmart.runtime import collect_bounded, local_table, materialize, parallelism, ship_with_tasks
+from jobmart.schemas import LONG, STRING, record
+
+ship_with_tasks(__name__)
 
 TERM_VECTORS = record(term=STRING, embedding=ArrayType(DoubleType()))
 
+# The vocabulary and its vectors go to every task, so their size is checked against this.
+MAX_MODEL_VALUES = 2**24
+
+_NOISE_DRAWS = 2_048
+_PAIRS_AT_ONCE = 2**16
+_STEPS, _STEP_SIZE, _PRIOR = 30, 0.1, 2.0
+
+
+@dataclass(frozen=True)
+class Training:
+    """How term vectors are learned. ``partitions`` is by default the number of the cluster's cores."""
+
+    dimensions: int = 32
+    min_postings: int = 5
+    window: int = 8
+    negatives: float = 1.0
+    passes: int = 4
+    partitions: int | None = None
+    seed: int = 7
+
+
+def _neighbours(lists: DataFrame, window: int) -> DataFrame:
+    """How often each ``term`` is within ``window`` places of a ``context``, with every list shuffled into a ring."""
+    ring = "sort_array(transform(terms, term -> (xxhash64(term, draw), term))).term"
+    near = f"filter(sequence(1, size(terms) - 1), step -> least(step, size(terms) - step) <= {window})"
+    return (
+        lists.where("size(terms) > 1")
+        .withColumn("draw", F.xxhash64("terms"))
+        .selectExpr(f"{ring} AS ring", f"{near} AS steps", "postings")
+        .selectExpr("*", "posexplode(ring) AS (place, term)")
+        .withColumn("step", F.explode("steps"))
+        .groupBy("term", F.expr("ring[(place + step) % size(ring)] AS context"))
+        .agg(F.sum("postings").alias("together"))
+    )
+
+
+def _sigmoid(values: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(values / 2)
 
-def learn_term_vectors(
-    postings: DataFrame,
-    dimensions: int = 32,
-    min_postings: int = 5,
-    passes: int = 40,
-    partitions: int = 2,
-    seed: int = 7,
-) -> DataFrame:
-    """Word2Vec vectors, as ``term`` and ``embedding``, for the terms that enough postings list.
 
-    Each ``job_name`` is a sentence. Its order means nothing, so it is shuffled for each of the
-    ``passes``. Training runs in ``partitions`` tasks, whose models MLlib averages: a large lake wants
-    more of those and fewer passes. MLlib refuses a vocabulary whose vectors it cannot broadcast.
+def fit_terms(rows: pa.RecordBatch, own: np.ndarray, others: np.ndarray, noise: np.ndarray) -> np.ndarray:
+    """Better vectors for some terms, by Adam steps on their part of the loss.
+
+    A row has a term's ``number`` and its ``contexts``. ``noise`` is the expected number of times that
+    each term is drawn as a negative for one observed pair.
     """
-    lists = materialize(postings.select("id", term_set("job_name").alias("terms")))
-    listed = lists.select(F.explode("terms").alias("term")).groupBy("term").count()
-    if listed.where(F.col("count") >= min_postings).isEmpty():
-        return local_table(postings.sparkSession, [], TERM_VECTORS)
-
-    sentences = (
-        lists.withColumn("reading", F.explode(F.sequence(F.lit(1), F.lit(passes))))
-        .withColumn("draw", F.xxhash64("id", "reading", F.lit(seed)))
-        .repartition(partitions, "draw")
-        .sortWithinPartitions("draw")
-        .selectExpr("sort_array(transform(terms, term -> struct(xxhash64(term, draw), term))).term AS sentence")
+    lengths = np.asarray(pc.list_value_length(rows["contexts"]))
+    contexts, counts = map(np.asarray, rows["contexts"].flatten().flatten())
+    starts, seen, drawn = np.cumsum(lengths) - lengths, others[contexts], others[noise > 0]
+    expected = np.outer(np.add.reduceat(counts, starts), noise[noise > 0])
+    vectors = own[np.asarray(rows["number"])]
+    drift, spread = np.zeros_like(vectors), np.zeros((len(vectors), 1))
+    for step in range(1, _STEPS + 1):
+        pull = counts * _sigmoid(-np.einsum("ij,ij->i", np.repeat(vectors, lengths, axis=0), seen))
+        push = expected * _sigmoid(vectors @ drawn.T)
+        ascent = np.add.reduceat(pull[:, None] * seen, starts) - push @ drawn - _PRIOR * vectors
+        drift, spread = 0.7 * drift + 0.3 * ascent, 0.9 * spread + 0.1 * (ascent**2).mean(axis=1, keepdims=True)
+        pace = _STEP_SIZE * (1 - step / (_STEPS + 1)) * np.sqrt(1 - 0.9**step) / (1 - 0.7**step)
+        vectors = vectors + pace * drift / np.sqrt(spread + 1e-12)
+    return vectors
+
+
+def _one_pass(contexts: DataFrame, own: np.ndarray, others: np.ndarray, noise: np.ndarray) -> np.ndarray:
+    model = contexts.sparkSession.sparkContext.broadcast((own, others, noise))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            costs = np.cumsum(np.asarray(pc.list_value_length(batch["contexts"])) + _NOISE_DRAWS // 32)
+            cuts = [0, *np.flatnonzero(np.diff(costs // _PAIRS_AT_ONCE)) + 1, len(batch)]
+            for rows in (batch[start:end] for start, end in zip(cuts, cuts[1:], strict=False)):
+                yield pa.record_batch({"number": rows["number"], "vector": list(fit_terms(rows, *model.value))})
+
+    fitted = contexts.mapInArrow(fit, "number long, vector array<double>").toArrow()
+    model.unpersist()
+    vectors = own.copy()
+    vectors[np.asarray(fitted["number"])] = np.asarray(pc.list_flatten(fitted["vector"])).reshape(-1, own.shape[1])
+    return vectors
+
+
+def learn_term_vectors(postings: DataFrame, training: Training = Training()) -> DataFrame:
+    """Word2Vec vectors, as ``term`` and ``embedding``, for the terms that enough postings list in ``job_name``.
+
+    A term that is never listed with another keeps its random start. A vocabulary of more than
+    ``MAX_MODEL_VALUES / dimensions`` terms raises ``ValueError``; raise ``min_postings`` then.
+    """
+    spark = postings.sparkSession
+    lists = materialize(postings.groupBy(term_set("job_name").alias("terms")).agg(F.count("*").alias("postings")))
+    listed = lists.select(F.explode("terms").alias("term"), "postings").groupBy("term").sum("postings")
+    common = listed.where(F.col("sum(postings)") >= training.min_postings)
+    vocabulary = dict(sorted(collect_bounded(common, MAX_MODEL_VALUES // training.dimensions)))
+    if not vocabulary:
+        return local_table(spark, [], TERM_VECTORS)
+
+    numbers = F.broadcast(local_table(spark, enumerate(vocabulary), record(number=LONG, term=STRING)))
+    contexts = materialize(
+        _neighbours(lists, training.window)
+        .join(numbers, "term")
+        .join(numbers.toDF("other", "context"), "context")
+        .repartition(training.partitions or parallelism(spark), "number")
+        .groupBy("number")
+        .agg(F.expr("sort_array(collect_list((other, together))) AS contexts"))
     )
-    model = Word2Vec(
-        inputCol="sentence",
-        vectorSize=dimensions,
-        minCount=min_postings * passes,
-        windowSize=8,
-        numPartitions=partitions,
-        maxIter=2,
-        seed=seed,
-    ).fit(materialize(sentences))
-    return model.getVectors().select(F.col("word").alias("term"), vector_to_array("vector").alias("embedding"))
+
+    random = np.random.default_rng(training.seed)
+    weights = np.cumsum(np.array(list(vocabulary.values())) ** 0.75)
+    own, others = random.normal(0, training.dimensions**-0.5, (2, len(vocabulary), training.dimensions))
+    for _ in range(training.passes):
+        # Evenly spaced draws from the noise distribution, which all terms of a pass share.
+        draws = np.searchsorted(weights, (np.arange(_NOISE_DRAWS) + random.random()) / _NOISE_DRAWS * weights[-1])
+        noise = np.bincount(draws, minlength=len(vocabulary)) * training.negatives / _NOISE_DRAWS
+        own, others = others, _one_pass(contexts, own, others, noise)
+    return local_table(spark, zip(vocabulary, own + others, strict=True), TERM_VECTORS)
 
 
 def nearest_terms(term_vectors: DataFrame, k: int = 5) -> DataFrame:
     """For each term, the ``k`` other terms whose vectors have the greatest cosine with its own."""
     vectors = term_vectors.withColumn("query", query_key("term"))
-    found = nearest_vectors(vectors.select("query", "embedding"), vectors.selectExpr("term AS id", "embedding"), k + 1)
+    index = VectorIndex.build(vectors.selectExpr("term AS id", "embedding"))
+    found = index.nearest(vectors.select("query", "embedding"), k + 1)
     others = (
         vectors.select("query", "term")
         .join(found.selectExpr("query", "id AS neighbour", "score AS similarity"), "query")

@@ -1,5 +1,7 @@
 """Recommending the newest snapshot's postings, and the vectors that go into it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.jobs import recommendations as jobs
@@ -7,11 +9,15 @@ from jobmart.operators import evaluation, recommend, word_vectors
 from jobmart.operators.encoders import Encoder, MeanOfTerms
 from jobmart.operators.matching import vacancies
 from jobmart.operators.mentions import mentioned_skills
-from jobmart.operators.search.hashing import HashTables
 from jobmart.operators.snapshots import in_snapshots, open_postings, snapshots_of
+from jobmart.operators.word_vectors import Training
 from jobmart.runtime import materialize, new_folder, splittable
 from jobmart.sources.files import replace_table
 from jobmart.sources.tables import read_lake, read_profiles, read_table
+from jobmart.sources.vectors import PostingIndexes
+
+# Two inputs as users type them: a tidy one, and one with padding, a repeat and a word that is no skill.
+TYPED_SKILLS = ("Python, Spark, Airflow", "프론트엔드,REACT , react,,운전")
 
 
 def _open(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -34,14 +40,10 @@ def recommend_by_embedding(
     )
 
 
-def recommend_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly each user's ten closest postings, from only the cells that their skills hash to."""
-    return recommend.by_embedding(
-        _open(spark, data_dir),
-        read_profiles(spark, data_dir),
-        _pretrained(spark, data_dir),
-        approximate=HashTables(),
-    )
+def recommend_approx(spark: SparkSession, data_dir: str, recall: float = 0.96) -> DataFrame:
+    """Nearly each user's ten closest postings, from as few cells of the index as reach the wanted recall."""
+    postings, profiles = _open(spark, data_dir), read_profiles(spark, data_dir)
+    return recommend.by_embedding(postings, profiles, _pretrained(spark, data_dir), recall=recall)
 
 
 def recommend_eligible(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,25 +65,34 @@ def recommend_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.by_tfidf(_open(spark, data_dir), read_profiles(spark, data_dir))
 
 
-def _learned(spark: SparkSession, data_dir: str, path: str | None = None) -> Encoder:
-    return MeanOfTerms(jobs.publish_term_vectors(read_lake(spark, data_dir), path or new_folder(spark, "term-vectors")))
+def _learned(spark: SparkSession, data_dir: str, training: Training, path: str | None = None) -> MeanOfTerms:
+    path = path or new_folder(spark, "term-vectors")
+    return MeanOfTerms(jobs.publish_term_vectors(read_lake(spark, data_dir), path, training))
 
 
-def recommend_word2vec(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def recommend_word2vec(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, training: Training = Training()
+) -> DataFrame:
     """Each user's ten closest postings, by vectors learned from the lake's own job names."""
-    encoder = _learned(spark, data_dir, output_dir)
+    encoder = _learned(spark, data_dir, training, output_dir)
     return recommend.by_embedding(_open(spark, data_dir), read_profiles(spark, data_dir), encoder)
 
 
 def recommend_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, encoder: Encoder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    encoder: Encoder | None = None,
+    encoder_id: str | None = None,
 ) -> DataFrame:
     """Publish the lists of the second-newest snapshot, refresh them from stored vectors, and list the changes."""
     root, encoder = output_dir or new_folder(spark, "refreshed"), encoder or _pretrained(spark, data_dir)
     lake, profiles = read_lake(spark, data_dir), read_profiles(spark, data_dir)
     *earlier, newest = snapshots_of(lake)[-2:] or [None]
     for snapshot in (*earlier, newest):
-        changes = jobs.refresh_recommendations(lake, profiles, encoder, f"{root}/lists", f"{root}/vectors", snapshot)
+        changes = jobs.refresh_recommendations(
+            lake, profiles, encoder, f"{root}/lists", f"{root}/vectors", snapshot, encoder_id=encoder_id
+        )
     before = open_postings(lake.where(in_snapshots(earlier)), "job_name")
     known = before.selectExpr("job_name", "true AS known").distinct()
     names = _open(spark, data_dir).join(splittable(known), "job_name", "left").select("id", "known")
@@ -101,18 +112,20 @@ def _all_recommenders(
     spark: SparkSession, data_dir: str, postings: DataFrame, word2vec: Encoder | None = None
 ) -> dict[str, DataFrame]:
     profiles = read_profiles(spark, data_dir)
+    by_terms = materialize(recommend.by_terms(postings, profiles))
     return {
         "embedding": recommend.by_embedding(postings, profiles, _pretrained(spark, data_dir)),
-        "keyword": recommend.by_keyword(postings, profiles),
-        "tfidf": recommend.by_tfidf(postings, profiles),
+        **{name: by_terms.where(f"ranker = '{name}'").drop("ranker") for name in recommend.TERM_RANKERS},
         **({"word2vec": recommend.by_embedding(postings, profiles, word2vec)} if word2vec else {}),
     }
 
 
-def select_recommender(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def select_recommender(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, training: Training = Training()
+) -> DataFrame:
     """Publish the lists of the recommender, of four, that finds the most postings for users' desired jobs."""
     root, postings = output_dir or new_folder(spark, "selected"), materialize(_open(spark, data_dir))
-    lists = _all_recommenders(spark, data_dir, postings, _learned(spark, data_dir, f"{root}/term-vectors"))
+    lists = _all_recommenders(spark, data_dir, postings, _learned(spark, data_dir, training, f"{root}/term-vectors"))
     return jobs.publish_best(lists, read_profiles(spark, data_dir), postings, root)
 
 
@@ -123,16 +136,48 @@ def extract_skills(spark: SparkSession, data_dir: str, output_dir: str | None =
     return replace_table(found, output_dir or new_folder(spark, "mentions"))
 
 
+def recommend_by_extracted_skills(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    encoder: Encoder | None = None,
+    k: int = recommend.LIST_LENGTH,
+    mentions_dir: str | None = None,
+) -> DataFrame:
+    """Store each user's ten best postings by the skills that both sides list or mention, and show those shared.
+
+    ``mentions_dir`` may be the output of an earlier ``extract_skills``.
+    """
+    tables = (read_table(spark, data_dir, name) for name in ("lake_postings", "posting_details", "resumes"))
+    root, encoder = output_dir or new_folder(spark, "detailed"), encoder or _pretrained(spark, data_dir)
+    return jobs.publish_by_extracted_skills(*tables, read_profiles(spark, data_dir), encoder, root, k, mentions_dir)
+
+
+def search_typed_skills(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    texts: Sequence[str] = TYPED_SKILLS,
+    k: int = recommend.LIST_LENGTH,
+    encoder: Encoder | None = None,
+    encoder_id: str | None = None,
+) -> DataFrame:
+    """The ten closest open postings for each typed skill string, from an index that is stored once."""
+    encoder = encoder or _pretrained(spark, data_dir)
+    indexes = PostingIndexes(spark, output_dir or new_folder(spark, "vectors"), encoder, encoder_id)
+    return recommend.for_typed_skills(indexes.store(read_lake(spark, data_dir)), texts, encoder, k)
+
+
 def compare_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, how far the embedding, keyword and TF-IDF recommenders agree on their top ten."""
     lists = _all_recommenders(spark, data_dir, materialize(_open(spark, data_dir)))
     return evaluation.agreement(read_profiles(spark, data_dir), lists)
 
 
-def recommender_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommender_accuracy(spark: SparkSession, data_dir: str, training: Training = Training()) -> DataFrame:
     """How often each recommender, given only skills, finds postings for the desired job."""
     postings = materialize(_open(spark, data_dir))
-    lists = _all_recommenders(spark, data_dir, postings, _learned(spark, data_dir))
+    lists = _all_recommenders(spark, data_dir, postings, _learned(spark, data_dir, training))
     return evaluation.accuracy(read_profiles(spark, data_dir), postings, lists)
 
 
@@ -153,7 +198,8 @@ def embed_texts(
     )
 
 
-def learn_term_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def learn_term_vectors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, training: Training = Training()
+) -> DataFrame:
     """Store Word2Vec vectors learned from the job names, and list each term's five nearest."""
-    path = output_dir or new_folder(spark, "term-vectors")
-    return word_vectors.nearest_terms(jobs.publish_term_vectors(read_lake(spark, data_dir), path))
+    return word_vectors.nearest_terms(_learned(spark, data_dir, training, output_dir).term_vectors)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.jobs.dashboard import publish_feeds, publish_personal_panels
+from jobmart.jobs.profiles import publish_repaired_profiles
 from jobmart.operators import matching
 from jobmart.runtime import new_folder
 from jobmart.sources.tables import read_lake, read_profiles
@@ -38,3 +39,10 @@ def skill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def skill_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per skill, the postings that ask for it against the seekers who have or want it."""
     return matching.skill_supply_demand(read_lake(spark, data_dir), read_profiles(spark, data_dir))
+
+
+def repair_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the profiles with jobs, skills and provinces as postings write them, and show what stays unknown."""
+    root = output_dir or new_folder(spark, "repaired")
+    repaired = publish_repaired_profiles(read_lake(spark, data_dir), read_profiles(spark, data_dir), root)
+    return repaired.select("user_id", "desired_job", "job_known", "known_skills", "unknown_words", "region")

@@ -13,7 +13,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return read_as(spark, name, table_path(data_dir, name))
+
+
+def read_as(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """What lies at any path, under the schema of one of the tables. It may be plain or published in versions."""
+    return spark.read.schema(TABLES[name]).parquet(files.published_folder(spark, path) or path)
 
 
 def read_lake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,21 @@
-"""A store of encoded term sets that outlives the run, so that each is encoded once."""
+"""Stores of vectors that outlive the run: encoded term sets, and the indexed postings of each snapshot.
+
+Each encoder has a folder of its own in a store, so none is ever given another's vectors.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DoubleType
 
-from jobmart.operators.encoders import Encoder
-from jobmart.runtime import materialize
+from jobmart.functions.times import Snapshot
+from jobmart.operators.encoders import Encoder, identity_of
+from jobmart.operators.recommend import SHOWN, index_postings
+from jobmart.operators.search.dense import VectorIndex
+from jobmart.operators.snapshots import newest_snapshot, open_postings
+from jobmart.runtime import local_table, materialize
 from jobmart.schemas import INT, STRING, record
+from jobmart.sources import files
 from jobmart.sources.state import StateTable
 
 _VECTORS = record(terms=ArrayType(STRING), known_terms=INT, embedding=ArrayType(DoubleType()))
@@ -17,18 +25,67 @@ _VECTORS = record(terms=ArrayType(STRING), known_terms=INT, embedding=ArrayType(
 class StoredVectors:
     """An encoder that answers from the store at ``root``, after adding what that lacks.
 
-    Each ``encoder_id`` has a folder of its own, so no encoder is given another's vectors. By default
-    the id is the encoder's ``fingerprint()``, which changes with its weights.
+    ``encoder_id`` names the encoder's folder; see ``identity_of`` for the default.
     """
 
     encoder: Encoder
     root: str
     encoder_id: str | None = None
 
+    def fingerprint(self) -> str:
+        return self.encoder_id or identity_of(self.encoder)
+
     def __call__(self, term_sets: DataFrame) -> DataFrame:
-        folder = f"{self.root}/{self.encoder_id or self.encoder.fingerprint()}"
-        store = StateTable(term_sets.sparkSession, folder, _VECTORS, "terms")
+        spark = term_sets.sparkSession
+        store = StateTable(spark, f"{self.root}/{self.fingerprint()}", _VECTORS, "terms")
         missing = materialize(term_sets.join(store.read(), "terms", "left_anti"))
         if not missing.isEmpty():
-            store.upsert(self.encoder(missing).to(_VECTORS))
+            encoded = self.encoder(missing).unionByName(local_table(spark, [], _VECTORS), allowMissingColumns=True)
+            store.upsert(encoded.to(_VECTORS))
         return term_sets.join(store.read(), "terms")
+
+
+class PostingIndexes:
+    """One encoder's search indexes, one for each snapshot, with what is shown of every posting."""
+
+    def __init__(self, spark: SparkSession, root: str, encoder: Encoder, encoder_id: str | None = None):
+        self.spark, self.encoder = spark, encoder
+        self.root = f"{root.rstrip('/')}/{encoder_id or identity_of(encoder)}/indexes"
+
+    def snapshots(self) -> list[Snapshot]:
+        """The snapshots that have a finished index, oldest first."""
+        steps = (marker.split("/")[-4:-2] for marker in files.matching(self.spark, f"{self.root}/*/*/*/_BUILT_*"))
+        return sorted({Snapshot.from_text(*keys) for keys in steps})
+
+    def open(self, snapshot: Snapshot | None = None) -> VectorIndex:
+        """The index of a snapshot, by default the newest stored. Raises ``LookupError`` if there is none."""
+        snapshot = snapshot or max(self.snapshots(), default=None)
+        if not (builds := snapshot and self._builds(snapshot)):
+            raise LookupError(f"{self.root} has no index of {snapshot or 'any snapshot'}")
+        return VectorIndex.load(self.spark, f"{self._folder(snapshot)}/{builds[max(builds)]}")
+
+    def store(self, lake: DataFrame, snapshot: Snapshot | None = None) -> VectorIndex:
+        """The index of a snapshot of the lake, by default the newest, which is built unless it is stored.
+
+        A snapshot that was rerun with other postings is indexed anew. A new index takes over the
+        centroids of the newest stored one, so nothing is fitted again.
+        """
+        snapshot = snapshot or newest_snapshot(lake)
+        postings = open_postings(lake, *SHOWN, snapshot=snapshot)
+        if snapshot is None:
+            return index_postings(postings, self.encoder)
+        (contents,) = postings.selectExpr("hex(coalesce(bit_xor(xxhash64(to_json(struct(*)))), 0))").first()
+        folder, builds = f"{self._folder(snapshot)}/{contents}", self._builds(snapshot)
+        if contents not in builds.values():
+            index_postings(postings, self.encoder, self.open() if self.snapshots() else None).save(folder)
+        if not builds or builds[max(builds)] != contents:
+            files.touch(self.spark, f"{folder}/_BUILT_{len(builds)}")
+        return VectorIndex.load(self.spark, folder)
+
+    def _folder(self, snapshot: Snapshot) -> str:
+        return f"{self.root}/{snapshot.day}/{snapshot.hour}"
+
+    def _builds(self, snapshot: Snapshot) -> dict[int, str]:
+        """The contents that a snapshot has had, numbered in the order in which they became current."""
+        markers = (path.split("/") for path in files.matching(self.spark, f"{self._folder(snapshot)}/*/_BUILT_*"))
+        return {int(marker.removeprefix("_BUILT_")): contents for *_, contents, marker in markers}

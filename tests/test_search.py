@@ -1,4 +1,4 @@
-"""The indexed search returns what scoring every pair returns."""
+"""The indexed search returns what scoring every pair returns, and scores few of them."""
 
 import numpy as np
 import pyarrow as pa
@@ -9,104 +9,160 @@ from hypothesis import strategies as st
 from jobmart.operators import recommend
 from jobmart.operators.encoders import MeanOfTerms
 from jobmart.operators.matching import vacancies
-from jobmart.operators.search import dense, passes
-from jobmart.operators.search.hashing import HashTables
-from jobmart.operators.search.kernels import best_of_tile
-from jobmart.operators.search.passes import Sizes
+from jobmart.operators.search import sparse
+from jobmart.operators.search.cells import Cells, CellSearch, fit_centroids, place, unit_rows
+from jobmart.operators.search.dense import VectorIndex
+from jobmart.operators.search.postings import COSINE, JACCARD, SHARED_TERMS, TermIndex
+from jobmart.operators.search.shards import Meter, Settings
 from jobmart.operators.snapshots import open_postings
+from jobmart.plans import recommendations
 from jobmart.sources.tables import read_lake, read_profiles, read_table
-from tests.support import assert_matches_sql, data_dir
+from tests.support import assert_matches_sql, data_dir, lake_row, rows, write_tables
 
-# Sizes that make even a small table go through the index and fill several tiles per cell.
-INDEXED = Sizes(entries_per_cell=16, cell_factor=1.0, items_per_tile=24, queries_per_tile=40)
+BAR = pa.struct({"score": pa.float64(), "id": pa.string()})
 
 
-def searches(spark, folder: str, sizes: Sizes) -> dict:
+def search(spark, name: str, folder: str, chosen: Settings):
     lake, profiles = read_lake(spark, folder), read_profiles(spark, folder)
     postings = open_postings(lake, "job_name", "company_name", "title", "keyword")
     described = recommend.with_descriptions(postings, read_table(spark, folder, "posting_details"))
     encoder = MeanOfTerms(read_table(spark, folder, "term_vectors"))
-    resumes = read_table(spark, folder, "resumes")
-    return {
-        "recommend_keyword": lambda: recommend.by_keyword(postings, profiles, sizes=sizes),
-        "recommend_tfidf": lambda: recommend.by_tfidf(postings, profiles, sizes=sizes),
-        "recommend_by_embedding": lambda: recommend.by_embedding(postings, profiles, encoder, sizes=sizes),
-        "recommend_eligible": lambda: recommend.eligible_by_embedding(vacancies(lake), profiles, encoder, sizes=sizes),
-        "recommend_from_resume": lambda: recommend.by_resume(described, resumes, sizes=sizes),
-        "similar_postings": lambda: recommend.similar_postings(postings, sizes=sizes),
-    }
+    operator, *inputs = {
+        "recommend_keyword": (recommend.by_keyword, postings, profiles),
+        "recommend_tfidf": (recommend.by_tfidf, postings, profiles),
+        "recommend_by_embedding": (recommend.by_embedding, postings, profiles, encoder),
+        "recommend_eligible": (recommend.eligible_by_embedding, vacancies(lake), profiles, encoder),
+        "recommend_from_resume": (recommend.by_resume, described, read_table(spark, folder, "resumes")),
+        "similar_postings": (recommend.similar_postings, postings),
+    }[name]
+    return operator(*inputs, settings=chosen)
 
 
 @pytest.mark.parametrize(
-    "name",
+    ("name", "values_per_shard"),
     [
-        "recommend_keyword",
-        "recommend_tfidf",
-        "recommend_by_embedding",
-        "recommend_eligible",
-        "recommend_from_resume",
-        "similar_postings",
+        ("recommend_keyword", 150),
+        ("recommend_tfidf", 150),
+        ("recommend_by_embedding", 500),
+        ("recommend_eligible", 2_000),
+        ("recommend_from_resume", 1_200),
+        ("similar_postings", 150),
     ],
 )
-def test_many_small_cells_and_tiles_lose_no_match(spark, name):
+def test_many_small_shards_lose_no_match(spark, name, values_per_shard):
     folder = data_dir("sf0.01")
-    assert assert_matches_sql(searches(spark, folder, INDEXED)[name](), name, folder) > 0
+    assert assert_matches_sql(search(spark, name, folder, Settings(values_per_shard, 200)), name, folder) > 0
 
 
-@pytest.fixture
-def compared(monkeypatch) -> list[int]:
-    """The number of pairs in each pass of the searches that a test runs."""
-    counts, tile_by_key = [], passes.tile_by_key
-
-    def counting(queries, items, keys):
-        counts.append(queries.rows.select(*keys).join(items.rows.select(*keys), keys).count())
-        return tile_by_key(queries, items, keys)
-
-    monkeypatch.setattr(passes, "tile_by_key", counting)
-    return counts
-
-
-@pytest.mark.parametrize("name", ["recommend_by_embedding", "recommend_tfidf"])
-def test_the_index_compares_a_small_share_of_all_pairs(spark, compared, name):
-    folder = data_dir("sf0.1")
-    searches(spark, folder, Sizes(entries_per_cell=32, cell_factor=0.5))[name]()
-    all_pairs = read_profiles(spark, folder).count() * open_postings(read_lake(spark, folder), "title").count()
-    assert 0 < sum(compared) < 0.25 * all_pairs
-
-
-def test_the_approximate_search_compares_about_as_much_per_query_on_sixteen_times_the_items(spark, compared):
+@pytest.mark.parametrize(
+    "name", ["recommend_keyword", "recommend_tfidf", "recommend_from_resume", "recommend_by_embedding"]
+)
+def test_the_default_settings_meet_a_small_share_of_all_pairs_that_falls_with_size(spark, name):
+    shares = []
+    for folder in (data_dir("sf0.01"), data_dir("sf0.1")):
+        meter = Meter(spark)
+        search(spark, name, folder, Settings(meter=meter)).write.format("noop").mode("append").save()
+        askers = read_table(spark, folder, "resumes" if name == "recommend_from_resume" else "user_profiles")
+        shares.append(meter.met.value / askers.count() / open_postings(read_lake(spark, folder), "title").count())
+        assert 0 < meter.scored.value <= meter.met.value
+    assert shares[1] < min(0.25, 0.7 * shares[0]), shares
+
+
+@pytest.mark.parametrize("count", [1_024, 16_384])
+def test_the_approximate_search_reaches_its_recall_at_any_size_even_on_shapeless_vectors(spark, count):
     embedding = "transform(sequence(1, 32), axis -> xxhash64(id, axis) / 1e19) AS embedding"
-    queries = spark.range(-200, 0).selectExpr("binary(string(id)) AS query", embedding)
-    for items in (1_024, 16_384):
-        found = HashTables().nearest(queries, spark.range(items).selectExpr("string(id) AS id", embedding), 10)
-    assert found.count() == 2_000 and compared[1] < 1.5 * compared[0]
-
-
-@settings(max_examples=300, deadline=None)
-@given(items=st.integers(1, 400), k=st.integers(1, 5), tied_share=st.floats(0, 1), seed=st.integers(0, 2**16))
-def test_a_tile_keeps_each_querys_best_with_rounded_ties_going_to_the_smallest_id(items, k, tied_share, seed):
-    random, shape = np.random.default_rng(seed), (4, items)
-    near_ties = random.choice([-1, 0, 0.5, 0.5000004, 0.5000006, 1], shape, p=[0.2, 0.2, 0.2, 0.2, 0.19, 0.01])
-    scores = np.where(random.random(shape) < tied_share, near_ties, random.uniform(-1, 0.51, shape))
-    best = best_of_tile(lambda _: lambda _: scores.copy(), k, -1.0, 6, None)
-    found = best(pa.table({"query": range(len(scores))}), pa.table({"id": range(items)})).to_pylist()
-    for query, row in enumerate(scores.round(6)):
-        kept = sorted((-match["score"], match["id"]) for match in found if match["query"] == query)
-        assert kept == sorted((-score, item) for item, score in enumerate(row))[:k]
-
-
-@pytest.mark.parametrize("dimensions", [2, 3, 16])
-def test_a_cell_out_of_reach_holds_nothing_above_the_floor(dimensions):
-    random = np.random.default_rng(dimensions)
-    queries, items, centroids = (random.normal(size=(count, dimensions)) for count in (200, 2_000, 30))
-    for vectors in (queries, items, centroids):
-        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    floors = random.uniform(-1, 1, len(queries))
-
-    cells, angles = dense.place(items, centroids)
-    radii = np.array([angles[cells == cell].max(initial=-np.inf) for cell in range(len(centroids))])
-
-    skipped = ~dense.cells_in_reach(queries, floors, centroids, radii)[:, cells]
-
-    assert skipped.any()
-    assert not (skipped & (queries @ items.T >= floors[:, None])).any()
+    items = spark.range(count).selectExpr("string(id) AS id", embedding)
+    seen, unseen = (spark.range(-n, 300 - n).selectExpr("binary(string(id)) AS query", embedding) for n in (600, 300))
+    index, meter = VectorIndex.build(items), Meter(spark)
+
+    found = index.nearest(unseen, 10, index.probes_for(seen, 10, 0.92), settings=Settings(meter=meter)).collect()
+
+    cosines = unit_rows(unseen.toArrow()["embedding"]) @ unit_rows(items.toArrow()["embedding"]).T
+    tenth = np.sort(cosines)[:, -10]
+    assert len(found) == 3_000 and meter.met.value < 0.7 * cosines.size
+    assert all(abs(row.score - cosines[int(row.query), int(row.id)]) < 1e-6 for row in found)
+    assert np.mean([row.score >= tenth[int(row.query)] - 1e-6 for row in found]) >= 0.9
+
+
+def test_keyword_and_tfidf_share_one_pass_and_their_overlaps_are_as_worked_out(spark, tmp_path, monkeypatch):
+    """Ten postings ask for two common skills and one for a rare skill. The user has all three.
+
+    By keyword the ten win. By TF-IDF the rare one leads, and nine of them follow. Only it has a vector.
+    """
+    lake = [*(lake_row(f"p{n}", job_name="java,sql") for n in range(10)), lake_row("rare", job_name="cobol")]
+    profiles = [{"user_id": 1, "skills": "Java, SQL, COBOL"}, {"user_id": 2}]
+    vectors = [{"term": "cobol", "embedding": [1.0]}]
+    folder = write_tables(tmp_path, lake_postings=lake, user_profiles=profiles, term_vectors=vectors)
+    passes, visit = [], sparse.visit_shards
+    monkeypatch.setattr(sparse, "visit_shards", lambda *arguments: passes.append(1) or visit(*arguments))
+
+    assert rows(recommendations.compare_recommenders(spark, folder)) == [
+        (1, "embedding", "keyword", 1, 10, 0),
+        (1, "embedding", "tfidf", 1, 10, 1),
+        (1, "keyword", "tfidf", 10, 10, 9),
+        (2, "embedding", "keyword", 0, 0, 0),
+        (2, "embedding", "tfidf", 0, 0, 0),
+        (2, "keyword", "tfidf", 0, 0, 0),
+    ]
+    assert len(passes) == 1
+
+
+def random_bars(random, scores: np.ndarray) -> list[dict | None]:
+    """For half of the queries, a bar that ties with one of their items, under an id between two of the shard's."""
+    bars = [{"score": random.choice(own), "id": f"{random.integers(len(own)):04}+"} for own in scores]
+    return [bar if bar["score"] > 0 and random.random() < 0.5 else None for bar in bars]
+
+
+def assert_best(found: pa.Table, scores: np.ndarray, bars: list[dict | None], k: int, least: float) -> None:
+    for query, (own, bar) in enumerate(zip(scores, bars, strict=True)):
+        ranked = sorted((-score, f"{item:04}") for item, score in enumerate(own) if score > least)
+        expected = [match for match in ranked if not bar or match < (-bar["score"], bar["id"])][:k]
+        assert sorted((-row["score"], row["id"]) for row in found.to_pylist() if row["query"] == query) == expected
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.sampled_from([SHARED_TERMS, JACCARD, COSINE]), st.integers(1, 600), st.integers(1, 40), st.integers(0, 2**16))
+def test_a_shard_of_term_lists_finds_the_best_above_each_bar_with_ties_to_the_smallest_id(measure, count, terms, seed):
+    random = np.random.default_rng(seed)
+    held = random.random((8 + count, terms)) < random.uniform(0.5, 3) / np.arange(2, terms + 2)
+    held[~held.any(axis=1), 0] = True
+    weights = held * random.integers(1, 3, held.shape) * np.log(np.arange(1, terms + 1))
+    lists = pa.table(
+        {
+            "terms": [[f"t{term}" for term in np.flatnonzero(own)] for own in held],
+            "weights": [values[own] for values, own in zip(weights, held, strict=True)],
+        }
+    )
+    shared, sizes = held[:8].astype(float) @ held[8:].T, held.sum(axis=1)
+    unit = weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-9)
+    scores = {
+        SHARED_TERMS: shared,
+        JACCARD: shared / (sizes[:8, None] + sizes[8:] - shared),
+        COSINE: (unit[:8] @ unit[8:].T).round(6),
+    }[measure]
+    bars, k = random_bars(random, scores), int(random.integers(1, 6))
+
+    index = TermIndex(lists[8:].append_column("id", [[f"{item:04}" for item in range(count)]]), k, [measure])
+    found = index(lists[:8].append_column("query", [range(8)]).append_column(measure.name, pa.array(bars, BAR)))
+
+    assert_best(found, scores, bars, k, least=0)
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.sampled_from([1, 2, 3, 16]), st.integers(1, 600), st.integers(1, 30), st.integers(0, 2**16))
+def test_a_shard_of_vectors_finds_the_best_above_each_bar_with_ties_to_the_smallest_id(dimensions, count, cells, seed):
+    random = np.random.default_rng(seed)
+    distinct = random.normal(size=(random.integers(1, 400), dimensions))
+    embeddings = pa.array(list(distinct[random.integers(len(distinct), size=8 + count)]))
+    unit = unit_rows(embeddings)
+    centroids = np.vstack([fit_centroids(unit[8:], cells), unit[:2]])
+    filed, angles = place(unit[8:], centroids)
+    radii = np.array([angles[filed == cell].max(initial=0) for cell in range(len(centroids))])
+    scores = (unit[:8] @ unit[8:].T).round(6)
+    bars, k = random_bars(random, scores), int(random.integers(1, 6))
+
+    items = pa.table({"id": [f"{item:04}" for item in range(count)], "embedding": embeddings[8:], "cell": filed})
+    shard = CellSearch(items, Cells(centroids, np.bincount(filed, minlength=len(centroids)), radii), k)
+    found = shard(pa.table({"query": range(8), "embedding": embeddings[:8], "bar": pa.array(bars, BAR)}))
+
+    assert_best(found, scores, bars, k, least=-2)

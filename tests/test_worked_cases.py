@@ -208,10 +208,10 @@ def test_stored_vectors_are_encoded_once_and_never_shared_between_encoders(spark
     assert encoded(2.0) == [([2.0],)]
 
 
-def test_overlapping_mentions_are_found_however_the_dictionary_is_shared_out(spark):
-    documents = spark.sql("SELECT 's' AS source, 'd' AS doc_id, 'React Native, C++ 가가가' AS text")
+def test_overlapping_mentions_are_found_even_if_the_tasks_get_only_the_beginnings_of_terms(spark):
+    documents = spark.sql("SELECT 's' AS source, 'd' AS doc_id, 'React Native, C++ 가가가 reach' AS text")
     dictionary = spark.sql("SELECT explode(array('react', 'react native', 'c', '가가')) AS term")
-    found = find_mentions(documents, dictionary, bytes_per_pass=10)
+    found = find_mentions(documents, dictionary, max_patterns=3)
     assert rows(found, "term", "mentions") == [("react native", 1), ("react", 1), ("가가", 2)]
 
 
