@@ -49,7 +49,7 @@ def store_runs(pages: DataFrame, raw_root: str) -> Collected:
         if stored:
             snapshots.append(Snapshot(day, hour))
     good = runs.where(~F.col("failed"))
-    RawStore(pages.sparkSession, raw_root).write(page_ops.pages_of_runs(pages, good), good, snapshots)
+    RawStore(pages.sparkSession, raw_root).write(page_ops.pages_of_runs(pages, good), good)
     return Collected(runs, snapshots)
 
 
