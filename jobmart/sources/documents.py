@@ -39,10 +39,8 @@ BUCKET_KEY = [*SNAPSHOT_KEY.names, "bucket"]
 Scan = Callable[[str, list[str]], DataFrame]
 
 _LEDGER_KEY = [*SNAPSHOT_KEY.names, "commit"]
-# ``buckets`` is null for a document that was withdrawn, and ``earlier`` for one that is new.
-_LEDGER = joined(
-    record(source=STRING, buckets=ArrayType(STRING), earlier=ArrayType(STRING)), SNAPSHOT_KEY, record(commit=LONG)
-)
+# ``buckets`` is null for a document that was withdrawn.
+_LEDGER = joined(record(source=STRING, buckets=ArrayType(STRING)), SNAPSHOT_KEY, record(commit=LONG))
 _MAX_BUCKETS_AT_ONCE = 2**20
 _READ_ATTEMPTS = 20
 
@@ -59,6 +57,11 @@ def _folder(place: Sequence, keys: Sequence[str] = BUCKET_KEY) -> str:
     return "/".join(f"{key}={value}" for key, value in zip(keys, place, strict=False))
 
 
+def _in_sized_files(rows: DataFrame) -> DataFrame:
+    """Bring each bucket's rows together; one that holds a huge document is split over several tasks."""
+    return rows.hint("rebalance", *map(F.col, BUCKET_KEY))
+
+
 def present_and_withdrawn(present: DataFrame, earlier: DataFrame) -> DataFrame:
     """Documents for ``replace_documents``: those of ``earlier`` are withdrawn, unless they are ``present`` too."""
     return present.selectExpr(*DOCUMENT_KEY, "false AS withdrawn").union(earlier.selectExpr(*DOCUMENT_KEY, "true"))
@@ -138,23 +141,25 @@ class DocumentTable:
             return []
         with self._writing() as draft:
             new_bucket = self._new_bucket(draft, max(arriving.values()))
-            existing = [snapshot for snapshot in arriving if snapshot in draft.snapshots]
-            known = self.documents(existing).withColumnRenamed("buckets", "earlier")
-            entries = documents.join(known, DOCUMENT_KEY, "left").where("earlier IS NOT NULL OR NOT withdrawn")
-            buckets = F.when(~F.col("withdrawn"), F.array(F.coalesce(F.array_min("earlier"), new_bucket)))
-            reruns = self._stage_ledger(draft, entries.withColumn("buckets", buckets)).where("earlier IS NOT NULL")
-            leaving = self._per_snapshot(reruns, "count(*)") if existing else {}
-
-            rows, replaced = self._with_source(rows.select(*self.schema.names)), []
+            known = self.documents(arriving).withColumnRenamed("buckets", "earlier")
+            reruns, leaving = known.join(documents, DOCUMENT_KEY, "left_semi"), {}
+            if draft.snapshots.keys() & arriving:
+                reruns.write.parquet(path := f"{self.root}/{draft.stage}/_work/reruns")
+                reruns = self.spark.read.schema(reruns.schema).parquet(path)
+                leaving = self._per_snapshot(reruns, "count(*)")
+
+            # A document that is here already goes back to its bucket, where its neighbours join it.
+            bucket = F.coalesce(F.array_min("earlier"), new_bucket)
+            entries = documents.join(reruns, DOCUMENT_KEY, "left").where("earlier IS NOT NULL OR NOT withdrawn")
+            entries = entries.withColumn("buckets", F.when(~F.col("withdrawn"), F.array(bucket)))
+            rows = self._with_source(rows.select(*self.schema.names)).join(reruns, DOCUMENT_KEY, "left")
+            rows, replaced = rows.withColumn("bucket", bucket).drop("earlier"), []
             if leaving:
                 replaced = [_folder(place) for place in self._buckets(reruns, "earlier")]
                 neighbours = self._with_source(self._scan(self.log.head(), replaced, self._bucketed))
-                rows = rows.join(reruns.select(*DOCUMENT_KEY, "buckets"), DOCUMENT_KEY, "left")
-                rows = rows.withColumn("bucket", F.coalesce(F.get("buckets", 0), new_bucket)).drop("buckets")
                 rows = rows.unionByName(neighbours.join(reruns, DOCUMENT_KEY, "left_anti"))
-            else:
-                rows = rows.withColumn("bucket", new_bucket)
-            self._stage_rows(draft, rows.hint("rebalance", *map(F.col, BUCKET_KEY)))
+            steps = partial(self._stage_rows, rows=_in_sized_files(rows)), partial(self._stage_ledger, entries=entries)
+            side_by_side(self.spark, lambda stage: stage(draft), steps)
 
             states = {}
             for snapshot, count in arriving.items():
@@ -180,8 +185,10 @@ class DocumentTable:
                 name = self._new_bucket(draft, most)
             else:
                 name = self._bucket_name(draft, bucket)
-            self._stage_rows(draft, rows.withColumn("bucket", name).hint("rebalance", *map(F.col, BUCKET_KEY)))
-            counts = self._per_snapshot(self._stage_ledger_of(draft, self._staged_rows(draft)), "count(*)")
+            self._stage_rows(draft, _in_sized_files(rows.withColumn("bucket", name)))
+            entries = self._entries_of(self._staged_rows(draft))
+            self._stage_ledger(draft, entries)
+            counts = self._per_snapshot(entries, "count(*)")
             states = {snapshot: SnapshotState(counts.get(snapshot, 0), since=draft.number) for snapshot in snapshots}
             if others := counts.keys() - states.keys():
                 raise ValueError(f"Some rows belong to other snapshots than those to be published: {sorted(others)}")
@@ -201,7 +208,7 @@ class DocumentTable:
             checksum = f"(count(*), sum(CAST(xxhash64({values}) AS decimal(38, 0))))"
             if self._per_snapshot(staged, checksum) != self._per_snapshot(self.read(snapshots), checksum):
                 raise ValueError(f"The repacked files of {self.root} do not hold the same rows as the old ones")
-            self._stage_ledger_of(draft, staged)
+            self._stage_ledger(draft, self._entries_of(staged))
             self._commit(draft, {}, [_folder(snapshot) for snapshot in snapshots])
 
     def recover(self) -> None:
@@ -314,15 +321,12 @@ class DocumentTable:
         stage = f"{self.root}/{draft.stage}"
         return self._bucketed(stage, [f"{stage}/{day}" for day in files.children(self.spark, stage)])
 
-    def _stage_ledger(self, draft: Manifest, entries: DataFrame) -> DataFrame:
-        stage = f"{self.root}/{draft.stage}"
-        ledger = files.PartitionedTable(self.spark, f"{stage}/_ledger", _LEDGER, _LEDGER_KEY)
-        ledger.add_files(entries.withColumn("commit", F.lit(draft.number)))
-        return self._entries(stage, [f"{ledger.root}/{day}" for day in files.children(self.spark, ledger.root)])
+    def _stage_ledger(self, draft: Manifest, entries: DataFrame) -> None:
+        numbered = entries.withColumn("commit", F.lit(draft.number)).select(*_LEDGER.names)
+        numbered.write.partitionBy(*_LEDGER_KEY).parquet(f"{self.root}/{draft.stage}/_ledger")
 
-    def _stage_ledger_of(self, draft: Manifest, staged: DataFrame) -> DataFrame:
-        entries = self._with_source(staged).groupBy(*DOCUMENT_KEY).agg(F.collect_set("bucket").alias("buckets"))
-        return self._stage_ledger(draft, entries.unionByName(local_table(self.spark, [], _LEDGER), True))
+    def _entries_of(self, rows: DataFrame) -> DataFrame:
+        return self._with_source(rows).groupBy(*DOCUMENT_KEY).agg(F.collect_set("bucket").alias("buckets"))
 
     def _table_at(self, base: str) -> files.PartitionedTable:
         return files.PartitionedTable(self.spark, base, self._stored_schema, BUCKET_KEY, self.file_format)
