@@ -14,6 +14,7 @@ from jobmart.functions.locations import clean_location, province
 from jobmart.functions.text import named_entries, split_list
 from jobmart.functions.times import period_start
 from jobmart.operators.ranking import rank_by_count
+from jobmart.runtime import shuffle_tasks
 
 DAY = "snapshot_date"
 FILTER_FIELDS = ("job_name", "province", "education", "experience")
@@ -100,12 +101,24 @@ def industry_trend(listing: DataFrame, grains: Sequence[str] = ("day", "week", "
 
 
 def benefits_by_job(listing: DataFrame, benefit_column: str = "keyword") -> DataFrame:
-    """Postings per job and benefit, and their ``share`` of all the job's postings."""
-    jobs = listing.select(DAY, "id", named_entries(benefit_column).alias("benefits"), "job_name").withColumn(
-        "job_name", F.explode(named_entries("job_name"))
+    """Postings per job and benefit, and their ``share`` of all the job's postings.
+
+    A posting with one row gives each pair once, so ids go through the shuffle only for those with several.
+    """
+    lists = listing.select(DAY, "id", "job_name", F.col(benefit_column).alias("benefits"))
+    lists = lists.repartition(shuffle_tasks(listing.sparkSession), DAY, "id").distinct()
+    repeated = F.when(F.count("*").over(Window.partitionBy(DAY, "id")) > 1, F.col("id"))
+    # The empty benefit is offered by all, and so counts the job's postings.
+    benefits = F.array_append(named_entries("benefits"), "")
+    counts = (
+        lists.select(DAY, repeated.alias("repeated"), benefits.alias("benefits"), "job_name")
+        .withColumn("job_name", F.explode(named_entries("job_name")))
+        .withColumn("benefit", F.explode("benefits"))
+        .groupBy(DAY, "job_name", "benefit")
+        .agg(F.expr("count_if(repeated IS NULL) + count(DISTINCT repeated) AS postings"))
     )
-    offers = jobs.withColumn("benefit", F.explode_outer("benefits"))
-    return _with_share(offers, [DAY, "job_name"], "benefit").where(F.col("benefit").isNotNull())
+    share = F.col("postings") / F.max("postings").over(Window.partitionBy(DAY, "job_name"))
+    return counts.withColumn("share", share).where("benefit <> ''")
 
 
 def benefit_matrix(benefits: DataFrame, columns: Sequence[str]) -> DataFrame:
