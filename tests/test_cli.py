@@ -44,6 +44,20 @@ def test_each_job_prints_the_location_that_the_next_one_takes(spark, run, data,
     assert rows(read_published(spark, lists)) == [(1, 1, "first", 1.0)]
 
 
+def test_followed_pages_can_be_compacted_searched_and_recommended_to_repaired_profiles(spark, run, data, tmp_path):
+    lake, out = f"--lake {tmp_path}/lake", tmp_path / "out"
+    mart = run(f"follow --pages {data}/api_pages.parquet --root {tmp_path}")
+    assert rows(spark.read.parquet(mart), "id", "keyword") == [("first", "a"), ("first", "b")]
+    assert "2025-03-19" in run(f"compact {lake} --first-day 2025-03-19")
+
+    profiles = run(f"repair {lake} --profiles {data}/user_profiles.parquet --to {out}")
+    learned = run(f"train {lake} --to {out}/learned --min-postings 1 --passes 1")
+    vectors = f"--term-vectors {learned} --vector-store {out}/vectors"
+    run(f"recommend {lake} --profiles {profiles} {vectors} --to {out}/lists --changes {out}/changes")
+    assert rows(read_published(spark, f"{out}/changes"), "user_id", "id", "change") == [(1, "first", "entered")]
+    assert "first" in run(f"search {vectors}", "JAVA, Go")
+
+
 def test_a_live_run_fetches_with_the_key_from_the_environment(spark, run, tmp_path, monkeypatch):
     body = api_page(1, 0, [api_posting("fetched")], total=0)["body"]
     # The key is made up for the test.

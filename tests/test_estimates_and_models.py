@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobmart.jobs.dashboard import publish_job_sketches
+from jobmart.jobs.recommendations import publish_term_vectors
 from jobmart.operators import forecast, roles, sketches
+from jobmart.operators.word_vectors import Training
 from jobmart.plans import market, predictions, recommendations
 from jobmart.plans.registry import all_queries
 from jobmart.sources.files import read_published
@@ -134,6 +136,15 @@ def test_a_tiny_vocabulary_has_few_neighbours(spark, tmp_path, job_name, pairs):
     assert rows(found, "term", "neighbour") == pairs
 
 
+def test_the_number_of_training_tasks_does_not_change_the_vectors_and_that_of_passes_does(spark, tmp_path):
+    def learned(**settings) -> np.ndarray:
+        vectors = publish_term_vectors(read_lake(spark, GIVEN), str(tmp_path), Training(**settings))
+        return np.stack(result(vectors).sort_values("term")["embedding"])
+
+    alone = learned(passes=2, partitions=1)
+    assert np.abs(learned(passes=2, partitions=8) - alone).max() < 1e-6 < np.abs(learned(passes=1) - alone).mean()
+
+
 def test_word2vec_recommendations_mostly_share_a_skill(spark, folder):
     found = result(recommendations.recommend_word2vec(spark, folder))
     assert quality.share_with_common_term(found, folder) >= 0.85

@@ -1,5 +1,6 @@
 """Streams reach the batch result in any order and batching, and across stops."""
 
+import json
 import random
 from pathlib import Path
 
@@ -9,13 +10,18 @@ from pyspark.errors import StreamingQueryException
 
 from jobmart.functions.times import Snapshot
 from jobmart.jobs.collect import store_runs
+from jobmart.jobs.lake import load_raw_snapshot
+from jobmart.jobs.scheduled import Layers, catch_up_lake
 from jobmart.plans import streams
 from jobmart.schemas import LAKE
+from jobmart.sources import files
+from jobmart.sources.commits import Bookmark
 from jobmart.sources.files import PartitionedTable
 from jobmart.sources.lake import Lake
 from jobmart.sources.mart import Mart
 from jobmart.sources.state import StateTable
-from jobmart.streaming.collection import start_lake_updates
+from jobmart.sources.tables import stream_table
+from jobmart.streaming.collection import Chain, start_lake_updates
 from jobmart.streaming.layers import LakeUpdater, start_mart_updates
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -49,7 +55,9 @@ INPUTS = {
 def deliver(folder: Path, name: str, records: list[dict]) -> None:
     """Add a file to a table that is a folder."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, records), folder / f"{len(list(folder.iterdir()))}.parquet")
+    path = folder / f"{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(name, records), folder / "_unfinished")
+    (folder / "_unfinished").rename(path)
 
 
 def stop_after_writing(patch: pytest.MonkeyPatch) -> None:
@@ -148,6 +156,68 @@ def test_the_lake_follows_what_the_batch_collector_stores(spark, tmp_path):
     assert collect(api_page(1, 0, [])) == [("2", "b")]
 
 
+def test_another_documents_rows_outlast_the_stream_a_batch_catch_up_and_a_withdrawn_run(spark, tmp_path):
+    layers = Layers.under(str(tmp_path))
+    chain, lake = Chain(spark, layers, str(tmp_path / "state")), Lake(spark, layers.lake)
+    (tmp_path / "other.json").write_text(json.dumps({"jobs": {"job": [api_posting("other")]}}))
+    load_raw_snapshot(spark, str(tmp_path / "other.json"), "2025031901", layers.lake)
+
+    chain.apply(table(spark, "api_pages", [api_page(1, 0, [api_posting("streamed")])]), 0)
+    catch_up_lake(table(spark, "api_pages", [api_page(2, 0, [api_posting("batch")])]), layers)
+    assert rows(lake.read(), "id") == [("batch",), ("other",), ("streamed",)]
+
+    chain.apply(table(spark, "api_pages", [api_page(1, 1, body="{")]), 1)
+    assert rows(lake.read(), "id") == rows(chain.read_mart(), "id") == [("batch",), ("other",)]
+
+
+def test_a_spoiled_run_leaves_all_layers_of_a_running_chain_and_its_day_falls_back(spark, tmp_path):
+    chain = Chain(spark, Layers.under(str(tmp_path)), str(tmp_path / "state"))
+    (tmp_path / "api_pages.parquet").mkdir()
+    running = chain.start(stream_table(spark, str(tmp_path), "api_pages"), every="1 second")
+
+    def arrive(*pages):
+        deliver(tmp_path / "api_pages.parquet", "api_pages", list(pages))
+        running.processAllAvailable()
+        return rows(chain.read_mart(), "id", "snapshot_hour")
+
+    try:
+        # The last run of the 19th is good but has no postings, so that day starts out empty.
+        runs = {1: ("ten", utc(19, 1)), 2: (None, utc(19, 3)), 3: ("next day", utc(20, 1))}
+        first_pages = (api_page(run, 0, [api_posting(name)] * bool(name), at=at) for run, (name, at) in runs.items())
+        assert arrive(*first_pages) == [("next day", 10)]
+        next_day = stored_files(tmp_path / "mart/snapshot_date=2025-03-20")
+        assert arrive(api_page(2, 1, body="{", at=utc(19, 3))) == [("next day", 10), ("ten", 10)]
+        assert arrive(api_page(1, 1, body="[]")) == [("next day", 10)]
+    finally:
+        running.stop()
+    assert stored_files(tmp_path / "mart/snapshot_date=2025-03-20") == next_day
+    assert rows(chain.to_mart.mart.read(), "id") == rows(chain.to_mart.lake.read(), "id") == [("next day",)]
+    assert rows(spark.read.json(str(tmp_path / "raw")), "source") == [("3",)]
+    assert rows(chain.collector.failed_runs(), "run_id") == [(1,), (2,)]
+
+
+def test_a_batch_lists_and_reads_only_what_it_changes_and_survives_a_stop_in_each_layer(spark, tmp_path, monkeypatch):
+    chain = Chain(spark, Layers.under(str(tmp_path)), str(tmp_path / "state"))
+    history = [api_page(1, 0, [api_posting("old")], at=utc(18, 1)), api_page(2, 0, [api_posting("same hour")])]
+    chain.apply(table(spark, "api_pages", history), 0)
+    # All pages and raw files so far are damaged for the test, and would fail the batch if it opened one.
+    for path in stored_files(tmp_path / "raw") | stored_files(tmp_path / "state/collector/pages"):
+        if "_ledger" not in path.parts:
+            path.write_text("damaged")
+    visited, resolve = [], files.resolve
+    monkeypatch.setattr(files, "resolve", lambda session, path: visited.append(path) or resolve(session, path))
+
+    pages = table(spark, "api_pages", [api_page(3, 0, [api_posting("new")])])
+    for owner, step in ((Bookmark, "move_to"), (Mart, "replace_days")):
+        with monkeypatch.context() as patch, pytest.raises(TypeError, match="not callable"):
+            patch.setattr(owner, step, None)
+            chain.apply(pages, 1)
+    chain.apply(pages, 1)
+
+    assert visited and not [path for path in visited if "2025-03-18" in path or "snapshot_date=*" in path]
+    assert rows(chain.read_mart(), "id") == [("new",), ("old",), ("same hour",)]
+
+
 ONE_MORE = {
     "lake_postings": lambda n: lake_row(f"p{n}", 11 + n, read_cnt=n, posting_date=f"2025-03-{11 + n}T09:00:00+0900"),
     "api_pages": lambda n: api_page(n, 0, [api_posting(f"p{n}")]),

@@ -9,7 +9,7 @@ from jobmart.jobs.dashboard import panels_for_input
 from jobmart.jobs.lake import load_raw_snapshot
 from jobmart.operators.encoders import MeanOfTerms
 from jobmart.operators.mentions import find_mentions
-from jobmart.plans import history, ingestion, market, quality, recommendations, seekers, streams
+from jobmart.plans import dashboard, history, ingestion, market, quality, recommendations, seekers, streams
 from jobmart.sources.files import read_published
 from jobmart.sources.lake import Lake
 from jobmart.sources.star import StarMart
@@ -146,6 +146,24 @@ def two_days(tmp_path_factory):
             "term postings holders seekers",
             [("go", 1, 1, 0), ("java", 2, 0, 1), ("sql", 1, 1, 0)],
         ),
+        (recommendations.recommend_keyword, "user_id id score", [(1, "a", 1), (2, "c", 1)]),
+        # Both open postings ask for Java, which therefore weighs nothing.
+        (recommendations.recommend_tfidf, "user_id id score", [(1, "a", 1.0), (2, "c", 1.0)]),
+        # Only a is in Seoul, and it needs more years than user 2 has.
+        (recommendations.recommend_eligible, "user_id rank id", [(1, 1, "a"), (2, 1, "c")]),
+        # Five tokens are in a alone, once each: sql, bonus, java를, javascript and go+. The résumé has one of them.
+        (recommendations.recommend_from_resume, "resume_id user_id id score", [(5, 1, "a", round(5**-0.5, 6))]),
+        (recommendations.similar_postings, "id similar_id score", [("a", "c", 1 / 3), ("c", "a", 1 / 3)]),
+        (
+            recommendations.recommend_by_extracted_skills,
+            "user_id rank id score shared_terms",
+            [
+                (1, 1, "a", 0.707107, ["sql"]),
+                (1, 2, "c", 0.0, []),
+                (2, 1, "c", 1.0, ["go"]),
+                (2, 2, "a", 0.707107, ["go"]),
+            ],
+        ),
         (
             recommendations.extract_skills,
             "doc_id term mentions listed",
@@ -170,6 +188,72 @@ def test_two_days_of_three_postings(spark, two_days, query, columns, expected):
     assert rows(query(spark, two_days), *columns.split()) == expected
 
 
+@pytest.fixture(scope="module")
+def one_noon(tmp_path_factory):
+    """Five postings for Java and SQL, two of them one vacancy, and a sixth for Java whose two rows disagree."""
+    alike = {"job_name": "Java,SQL", "job_code": "1,2", "keyword": "bonus,bonus,", "title": "Developer"}
+    lake = [
+        lake_row(name, 11, 12, company_name=company, apply_cnt=applied, required_education_level_name="BA", **alike)
+        for name, company, applied in zip("abcde", "XXYZW", (9, 100, None, 9, 0), strict=True)
+    ]
+    dates = {"opening_date": "2025-03-11T15:00:00Z", "expiration_date": "2025-03-13T23:59:59+0900"}
+    lake += [
+        lake_row("f", 11, 12, experience_level_name="new", posting_date="2025-03-10T16:00:00Z", **dates),
+        lake_row("f", 11, 12, keyword="bonus, meals", job_name="Java", job_code="2"),
+    ]
+    codes = [("2", "301"), ("22", "301"), ("22", "301"), ("2", "1001,301")]
+    elements = [api_posting("p", job_mid_code=job, industry_code=industry) for job, industry in codes]
+    return write_tables(
+        tmp_path_factory.mktemp("one-noon"),
+        lake_postings=lake,
+        lake_files=[{"path": "lake/2025/03/11/postings_2025_03_11_14h.parquet", "modified_at": utc(11)}],
+        raw_snapshots=[{"path": "search", "uploaded_at": utc(11), "jobs": {"job": elements}}],
+    )
+
+
+@pytest.mark.parametrize(
+    ("query", "shown", "expected"),
+    [
+        (dashboard.postings_by_education, "true", [("BA", 5, 5 / 6), (None, 1, 1 / 6)]),
+        (dashboard.postings_by_experience, "true", [("new", 1, 1 / 6), (None, 6, 1.0)]),
+        (dashboard.postings_by_keyword, "true", [("bonus", 6, 1), ("meals", 1, 2)]),
+        (dashboard.postings_by_job, "true", [("Java", 6, 1), ("SQL", 5, 2)]),
+        (dashboard.benefits_by_job, "job_name = 'Java'", [("bonus", 6, 1.0), ("meals", 1, 1 / 6)]),
+        (dashboard.most_applied, "rank = instr('badecf', id)", [(n, None) for n in (0, 100, 9, 9, None, None)]),
+        (dashboard.newest_postings, "rank = instr('fabcde', id)", [*[(None,)] * 5, (march(11),)]),
+        (
+            dashboard.dashboard_filter_cube,
+            "unset_mask IN (5, 15)",
+            [
+                (15, None, None, None, None, 6),
+                (5, "Java", None, "BA", None, 5),
+                (5, "Java", None, None, None, 1),
+                (5, "SQL", None, "BA", None, 5),
+            ],
+        ),
+        (
+            quality.category_filter_audit,
+            "true",
+            [("2", "1001,301", 1, 1, False, True), ("2", "301", 1, 1, True, True), ("22", "301", 2, 1, True, False)],
+        ),
+        (
+            quality.missed_snapshots,
+            "snapshot_hour <= 14",
+            [(10, "missing", 0, None), (12, "present", 6, None), (14, "empty", 0, None)],
+        ),
+        (quality.code_dictionary, "true", [("job", "1", "Java", 1, 5), ("job", "2", "SQL", 2, 6)]),
+        (history.repost_groups, "id IN ('b', 'c')", [("b", "a", 2, march(11)), ("c", "c", 1, march(11))]),
+        (market.open_postings_calendar, "open_postings > 0", [(march(12), 1, 1, 0), (march(13), 1, 0, 1)]),
+        (market.skill_pairs, "true", [("java", "sql", 5, 1.0, 5 / 6)]),
+        (market.frequent_skill_sets, "true", [("java,sql", 2, 5, 5 / 6)]),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_the_last_columns_for_six_postings(spark, one_noon, query, shown, expected):
+    result = query(spark, one_noon).where(shown)
+    assert rows(result, *result.columns[-len(expected[0]) :]) == expected
+
+
 def test_a_typed_input_drives_every_panel(spark, two_days):
     lake = spark.read.parquet(f"{two_days}/lake_postings.parquet")
     assert rows(panels_for_input(lake, job="Java", region="서울"), "panel", "label", "amount") == [
