@@ -5,42 +5,82 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A ``text`` that puts a work under ``license``, an SPDX identifier where there is one."""
+    """A ``text`` that puts a work under ``license``, an SPDX identifier where there is one.
+
+    Related licences differ in a word or two, so a match must hold the ``key_phrase`` word for word.
+    A template that ``yields`` counts only in a document that matches no other.
+    """
 
     license: str
     category: str
     text: str
+    key_phrase: str = ""
+    yields: bool = False
 
 
 # Licence categories, from the least to the most restrictive.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "restricted", "proprietary")
 
+# The Creative Commons licences: each one's category and its long names, old and new.
+_CREATIVE_COMMONS = {
+    "BY": ("permissive", "Attribution"),
+    "BY-SA": ("copyleft", "Attribution-ShareAlike"),
+    "BY-ND": ("restricted", "Attribution-NoDerivatives", "Attribution-NoDerivs"),
+    "BY-NC": ("restricted", "Attribution-NonCommercial"),
+    "BY-NC-SA": ("restricted", "Attribution-NonCommercial-ShareAlike"),
+    "BY-NC-ND": ("restricted", "Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"),
+}
+
 # Each licence's category and the names by which notices call it.
 _NAMES = {
-    "CC0-1.0": ("public_domain", "CC0 1.0", "the CC0 1.0 Universal Public Domain Dedication"),
+    "CC0-1.0": ("public_domain", "CC0 1.0", "the CC0 1.0 Universal"),
+    "Unlicense": ("public_domain", "the Unlicense"),
     "MIT": ("permissive", "the MIT License"),
     "ISC": ("permissive", "the ISC License"),
     "BSD-2-Clause": ("permissive", "the BSD 2-Clause License"),
     "BSD-3-Clause": ("permissive", "the BSD 3-Clause License"),
-    "Apache-2.0": ("permissive", "the Apache License, Version 2.0", "the Apache 2.0 License"),
-    "CC-BY-4.0": ("permissive", "CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": ("copyleft", "CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "MPL-2.0": ("copyleft", "the Mozilla Public License, Version 2.0"),
+    "Apache-2.0": ("permissive", "the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"),
+    "GFDL-1.2": ("copyleft", "the GNU Free Documentation License, Version 1.2"),
+    "GFDL-1.3": ("copyleft", "the GNU Free Documentation License, Version 1.3"),
+    "MPL-1.1": ("copyleft", "the Mozilla Public License, Version 1.1"),
+    "MPL-2.0": ("copyleft", "the Mozilla Public License, Version 2.0", "the Mozilla Public License 2.0"),
+    "LGPL-2.0": ("copyleft", "the GNU Library General Public License, version 2"),
     "LGPL-2.1": ("copyleft", "the GNU Lesser General Public License, version 2.1"),
     "LGPL-3.0": ("copyleft", "the GNU Lesser General Public License, version 3"),
-    "GPL-2.0": ("copyleft", "the GNU General Public License, version 2"),
-    "GPL-3.0": ("copyleft", "the GNU General Public License, version 3"),
+    "GPL-1.0": ("copyleft", "the GNU General Public License, version 1"),
+    "GPL-2.0": ("copyleft", "the GNU General Public License, version 2", "the GNU General Public License v2"),
+    "GPL-3.0": ("copyleft", "the GNU General Public License, version 3", "the GNU General Public License v3"),
     "AGPL-3.0": ("copyleft", "the GNU Affero General Public License, version 3"),
-    "CC-BY-NC-4.0": (
-        "restricted",
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    "CC-BY-ND-4.0": ("restricted", "CC BY-ND 4.0"),
-    "CC-BY-NC-SA-4.0": ("restricted", "CC BY-NC-SA 4.0"),
-    "CC-BY-NC-ND-4.0": ("restricted", "CC BY-NC-ND 4.0"),
+    **{
+        f"CC-{short}-{version}": (
+            category,
+            f"CC {short} {version}",
+            *(f"{article} Creative Commons {name} {version}" for name in names for article in ("a", "the")),
+        )
+        for short, (category, *names) in _CREATIVE_COMMONS.items()
+        for version in ("3.0", "4.0")
+    },
+}
+_OPENINGS = ("licensed under", "released under", "distributed under", "available under", "under the terms of")
+
+# The full texts of the long licences are known by their headings.
+_HEADINGS = {
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "MPL-1.1": "MOZILLA PUBLIC LICENSE Version 1.1 1. Definitions",
+    "MPL-2.0": "Mozilla Public License Version 2.0 1. Definitions",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    **{
+        f"CC-{short}-4.0": f"Creative Commons {name} 4.0 International Public License"
+        for short, (_, name, *_) in _CREATIVE_COMMONS.items()
+    },
 }
-_OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
 
 # The standard wording of the short licences and file headers.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -79,7 +119,7 @@ OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License."""
 
-_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of {} as
+_GNU_HEADER = """free software: you can redistribute it and/or modify it under the terms of {} as
 published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."""
 
 _MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
@@ -93,21 +133,27 @@ _TEXTS = (
     ("BSD-3-Clause", f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
     ("Apache-2.0", _APACHE_HEADER),
     ("MPL-2.0", _MPL_HEADER),
+    ("LGPL-2.0", _GNU_HEADER.format("the GNU Library General Public License", "2")),
     ("LGPL-2.1", _GNU_HEADER.format("the GNU Lesser General Public License", "2.1")),
     ("LGPL-3.0", _GNU_HEADER.format("the GNU Lesser General Public License", "3")),
+    ("GPL-1.0", _GNU_HEADER.format("the GNU General Public License", "1")),
     ("GPL-2.0", _GNU_HEADER.format("the GNU General Public License", "2")),
     ("GPL-3.0", _GNU_HEADER.format("the GNU General Public License", "3")),
     ("AGPL-3.0", _GNU_HEADER.format("the GNU Affero General Public License", "3")),
 )
 
+_EXACT = (*_HEADINGS.items(), *((license_id, f"SPDX-License-Identifier: {license_id}") for license_id in _NAMES))
+
 TEMPLATES = (
     *(
-        Template(license_id, category, f"{opening} {name}")
+        Template(license_id, category, f"{opening} {name}", key_phrase=name)
         for license_id, (category, *names) in _NAMES.items()
         for name in names
         for opening in _OPENINGS
     ),
+    *(Template(license_id, _NAMES[license_id][0], text, key_phrase=text) for license_id, text in _EXACT),
     *(Template(license_id, _NAMES[license_id][0], text) for license_id, text in _TEXTS),
     Template("Unlicense", "public_domain", "This is free and unencumbered software released into the public domain."),
-    Template("All-Rights-Reserved", "proprietary", "All rights reserved."),
+    # The copyright line above a grant usually says this too.
+    Template("All-Rights-Reserved", "proprietary", "All rights reserved.", yields=True),
 )

@@ -1,7 +1,8 @@
 """Finding licences by the Dice coefficient of word bigrams, in Spark SQL functions alone.
 
 A licence may be a whole file or one sentence in a page, so a text is compared as a whole and by
-paragraph, line and sentence. Two exact bounds spare most comparisons. For a coefficient of t:
+paragraph, line and sentence. Wherever it has a template's first two words, a window of that template's
+length is compared too. Two exact bounds spare most comparisons. For a coefficient of t:
 
 - the smaller of two bigram sets has at least t / (2 - t) of the other's size;
 - so a match lacks at most the remainder of a template's bigrams, and holds one of any more than that.
@@ -24,13 +25,14 @@ MAX_TEMPLATE_BYTES = 2**22
 
 _WORD = "[a-z0-9]+"
 _PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"(?<=[.!?])\s+")
-_TEMPLATES_DDL = "array<struct<license: string, category: string, size: int, bigrams: array<string>>>"
-_MATCHES_DDL = "array<struct<dice: double, license: string, category: string>>"
+_TEMPLATES_DDL = """array<struct<license: string, category: string, yields: boolean, key_phrase: string,
+                                 opening: string, length: int, size: int, bigrams: array<string>>>"""
+_MATCHES_DDL = "array<struct<dice: double, size: int, license: string, category: string, yields: boolean>>"
 
 
-def template_bigrams(text: str) -> set[tuple[str, str]]:
-    """The bigrams of a text after the normalisation that ``scan_licenses`` applies."""
-    return set(pairwise(re.findall(_WORD, text.lower().replace("licenc", "licens"))))
+def template_words(text: str) -> list[str]:
+    """The words of a text after the normalisation that ``scan_licenses`` applies."""
+    return re.findall(_WORD, text.lower().replace("licenc", "licens"))
 
 
 def _words(text: Column) -> Column:
@@ -42,28 +44,75 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(F.array_compact(pairs))
 
 
-def _anchors(bigrams: set[tuple[str, str]], percent: int) -> set[str]:
+def _anchors(template: Template, percent: int) -> set[str]:
     """Words of which every match holds one. Long words are preferred, as they are rare in other text."""
+    if required := template_words(template.key_phrase):
+        return {max(required, key=lambda word: (word != "the", len(word)))}
+    bigrams = set(pairwise(template_words(template.text)))
     may_lack = len(bigrams) * (200 - 2 * percent) // (200 - percent)
     longer_words = sorted((max(pair, key=len) for pair in bigrams), key=lambda word: (-len(word), word))
     return set(longer_words[: may_lack + 1])
 
 
-def _best_match(bigrams: Column, templates: Column, percent: int) -> Column:
-    """The template nearest to a passage, or null if none is near enough. Ties go to the greater id."""
-    size = F.size(bigrams).cast("long")
+def _record(template: Template) -> dict:
+    words = template_words(template.text)
+    bigrams = sorted(set(map(" ".join, pairwise(words))))
+    return {
+        "license": template.license,
+        "category": template.category,
+        "yields": template.yields,
+        "key_phrase": " ".join(["", *template_words(template.key_phrase), ""]),
+        "opening": " ".join(words[:2]),
+        "length": len(words),
+        "size": len(bigrams),
+        "bigrams": bigrams,
+    }
 
-    def within_size_bounds(template: Column) -> Column:
-        return (200 - percent) * F.least(size, template["size"]) >= percent * F.greatest(size, template["size"])
 
-    def scored(template: Column) -> Column:
-        dice = 2 * F.size(F.array_intersect(bigrams, template["bigrams"])) / (size + template["size"])
-        return F.struct(dice.alias("dice"), *(template[name].alias(name) for name in ("license", "category")))
+def _spaced(words: Column) -> Column:
+    return F.concat_ws(" ", F.lit(""), words, F.lit(""))
 
-    nearest = F.array_max(F.transform(F.filter(templates, within_size_bounds), scored))
+
+def _nearest(words: Column, templates: Column, percent: int) -> Column:
+    """The template nearest to a passage, or null if none is near enough. Ties go to the longer, then the greater id."""
+
+    def compare(passage: Column) -> Column:
+        size = F.size(passage["bigrams"]).cast("long")
+
+        def is_candidate(template: Column) -> Column:
+            smaller, larger = F.least(size, template["size"]), F.greatest(size, template["size"])
+            return ((200 - percent) * smaller >= percent * larger) & passage["spaced"].contains(template["key_phrase"])
+
+        def scored(template: Column) -> Column:
+            dice = 2 * F.size(F.array_intersect(passage["bigrams"], template["bigrams"])) / (size + template["size"])
+            fields = (template[name].alias(name) for name in ("size", "license", "category", "yields"))
+            return F.struct(dice.alias("dice"), *fields)
+
+        return F.array_max(F.transform(F.filter(templates, is_candidate), scored))
+
+    nearest = let(F.struct(_bigrams(words).alias("bigrams"), _spaced(words).alias("spaced")), compare)
     return let(nearest, lambda best: F.when(best["dice"] >= percent / 100, best))
 
 
+def _window_matches(words: Column, templates: Column, openings: list[str], percent: int) -> Column:
+    """For each place at which templates open, the one that is nearest to a window of its own length."""
+
+    def two_words(place: Column) -> Column:
+        return F.concat_ws(" ", F.slice(words, place, 2))
+
+    def best_from(place: Column) -> Column:
+        opened = let(two_words(place), lambda opening: F.filter(templates, lambda own: own["opening"] == opening))
+        return F.array_max(
+            F.transform(
+                opened,
+                lambda own: let(F.slice(words, place, own["length"]), lambda cut: _nearest(cut, F.array(own), percent)),
+            )
+        )
+
+    places = F.filter(F.sequence(F.lit(1), F.size(words)), lambda place: two_words(place).isin(openings))
+    return F.transform(places, best_from)
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
@@ -76,34 +125,42 @@ def scan_licenses(
     A passage matches its nearest template if the Dice coefficient is at least ``percent`` %. Texts are
     normalised to their lower-cased ASCII words and numbers, with "licence" spelled "license".
     ``license`` and ``dice`` are those of the best match, and ``category`` is the most restrictive of
-    all matches. Without a match these three are null and ``licenses`` is empty.
+    all matches. Without a match these three are null and ``licenses`` is empty. "All rights reserved"
+    counts only where nothing is granted.
 
-    A null or empty text matches nothing. Rows are independent: repeated ones repeat, a null id stays
-    null, and no rows give no rows. Other columns are ignored.
+    A null or empty text matches nothing, and a very long one is scanned whole. Rows are independent:
+    repeated ones repeat, a null id stays null, and no rows give no rows. Other columns are ignored.
     """
     if not 0 < percent <= 100 or sum(len(template.text.encode()) for template in templates) > MAX_TEMPLATE_BYTES:
         raise ValueError(f"percent must be from 1 to 100, and the templates at most {MAX_TEMPLATE_BYTES} bytes")
     if unknown := {template.category for template in templates} - set(CATEGORIES):
         raise ValueError(f"Unknown categories: {sorted(unknown)}")
-    prepared = [(template, bigrams) for template in templates if (bigrams := template_bigrams(template.text))]
-    anchors = sorted(set().union(*(_anchors(bigrams, percent) for _, bigrams in prepared)))
-    records = [
-        {"license": t.license, "category": t.category, "size": len(bigrams), "bigrams": sorted(map(" ".join, bigrams))}
-        for t, bigrams in prepared
-    ]
-    constant = F.from_json(F.lit(json.dumps(records)), _TEMPLATES_DDL)
+    usable = [template for template in templates if len(template_words(template.text)) > 1]
+    anchors = sorted(set().union(*(_anchors(template, percent) for template in usable)))
+    records = [_record(template) for template in usable]
+    constant, text = F.from_json(F.lit(json.dumps(records)), _TEMPLATES_DDL), F.col("text")
 
     def anchored(words: Column) -> Column:
         return F.exists(words, lambda word: word.isin(anchors))
 
-    def match(words: Column) -> Column:
-        return F.when(anchored(words), let(_bigrams(words), lambda bigrams: _best_match(bigrams, constant, percent)))
+    def matches(words: Column, possible: Column) -> Column:
+        def of_passage(passage: Column) -> Column:
+            return let(_words(passage), lambda own: F.when(anchored(own), _nearest(own, possible, percent)))
+
+        passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, pattern) for pattern in _PASSAGE_BREAKS)))
+        in_windows = _window_matches(words, possible, sorted({own["opening"] for own in records}), percent)
+        return F.array_compact(F.concat(F.transform(passages, of_passage), in_windows))
+
+    def scan(words: Column) -> Column:
+        possible = let(_spaced(words), lambda whole: F.filter(constant, lambda own: whole.contains(own["key_phrase"])))
+        found = let(possible, lambda own: matches(words, own))
+        return F.when(anchored(words), found).otherwise(F.array().cast(_MATCHES_DDL))
 
-    text = F.col("text")
-    passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, pattern) for pattern in _PASSAGE_BREAKS)))
-    matches = F.array_compact(F.transform(passages, lambda passage: let(_words(passage), match)))
-    scanned = docs.select(named(id_col).alias("id"), text_of(text_col).alias("text")).withColumn(
-        "matches", once(F.when(anchored(_words(text)), matches).otherwise(F.array().cast(_MATCHES_DDL)))
+    firm = F.filter("found", lambda match: ~match["yields"])
+    scanned = (
+        docs.select(named(id_col).alias("id"), text_of(text_col).alias("text"))
+        .withColumn("found", once(let(_words(text), scan)))
+        .withColumn("matches", F.when(F.size(firm) > 0, firm).otherwise(F.col("found")))
     )
     strictest = F.array_max(F.transform("matches.category", lambda own: F.array_position(F.lit(list(CATEGORIES)), own)))
     return scanned.select(

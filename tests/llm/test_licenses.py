@@ -1,29 +1,82 @@
 import re
+from itertools import pairwise
 
 import pytest
 
 from jobmart.llm.license_templates import TEMPLATES, Template
-from jobmart.llm.licenses import scan_licenses, template_bigrams
+from jobmart.llm.licenses import scan_licenses, template_words
 from tests.llm.corpus import edited, frame, prose, unordered, with_odd_rows
 
 FULL_MIT = max((template.text for template in TEMPLATES if template.license == "MIT"), key=len)
+PREPARED = [(template, template_words(template.text), template_words(template.key_phrase)) for template in TEMPLATES]
 
+# Notices as they stand in real files; the owners are made up for the test.
+BSD_FILE = """/* Copyright (c) 2019, Example Labs. All rights reserved.
+ *
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ *
+ *   * Redistributions of source code must retain the above copyright notice,
+ *     this list of conditions and the following disclaimer.
+ *   * Redistributions in binary form must reproduce the above copyright notice,
+ *     this list of conditions and the following disclaimer in the documentation
+ *     and/or other materials provided with the distribution.
+ *   * Neither the name of Example Labs nor the names of its contributors may be
+ *     used to endorse or promote products derived from this software without
+ *     specific prior written permission.
+ *
+ * THIS SOFTWARE IS PROVIDED BY EXAMPLE LABS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+ * WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS
+ * FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL EXAMPLE LABS OR CONTRIBUTORS BE LIABLE
+ * FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT
+ * NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR
+ * BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+ * LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+ * SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE. */
+"""
+COMMONS_NOTICE = "This work is licensed under a Creative Commons {} International License."
+STANDARD_WORDING = {
+    COMMONS_NOTICE.format("Attribution-NoDerivatives 4.0"): (["CC-BY-ND-4.0"], "restricted"),
+    COMMONS_NOTICE.format("Attribution-NonCommercial-ShareAlike 4.0"): (["CC-BY-NC-SA-4.0"], "restricted"),
+    COMMONS_NOTICE.format("Attribution 4.0"): (["CC-BY-4.0"], "permissive"),
+    COMMONS_NOTICE.format("Attribution-Unheard-Of 4.0"): ([], None),
+    BSD_FILE + prose(1, 400): (["BSD-3-Clause"], "permissive"),
+    f"   GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n{prose(2, 900)}": (["LGPL-3.0"], "copyleft"),
+    f"Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n{prose(3, 900)}": (["CC0-1.0"], "public_domain"),
+    "This project is licensed under the MIT License - see the LICENSE file for details.": (["MIT"], "permissive"),
+    "// SPDX-License-Identifier: GPL-3.0-or-later\nint main() {}": (["GPL-3.0"], "copyleft"),
+    "Copyright 2024 Acme Corp, all rights reserved.": (["All-Rights-Reserved"], "proprietary"),
+}
 
-def plain_matches(text: str | None) -> list[tuple[float, str]]:
-    text, templates, matches = text or "", [(template_bigrams(t.text), t.license) for t in TEMPLATES], []
+
+def plain_matches(text: str | None) -> list[tuple]:
+    """Every passage and window against every template, without any bound."""
+
+    def scored(words: list[str], template: Template, wording: list[str], key_phrase: list[str]) -> tuple:
+        own, other = set(pairwise(words)), set(pairwise(wording))
+        named = " ".join(["", *key_phrase, ""]) in " ".join(["", *words, ""])
+        return named * 2 * len(own & other) / (len(own) + len(other)), len(other), template.license, template.yields
+
+    text, matches = text or "", []
     for passage in {text, *text.split("\n\n"), *text.split("\n"), *re.split(r"(?<=[.!?])\s+", text)}:
-        own = template_bigrams(passage)
-        matches.append(max((2 * len(own & other) / (len(own) + len(other)), name) for other, name in templates))
-    return [match for match in matches if match[0] >= 0.8]
+        words = template_words(passage)
+        matches.append(max(scored(words, *prepared) for prepared in PREPARED))
+    words = template_words(text)
+    for at in range(len(words)):
+        opened = [prepared for prepared in PREPARED if prepared[1][:2] == words[at : at + 2]]
+        matches.append(max((scored(words[at : at + len(own[1])], *own) for own in opened), default=(0,)))
+    matches = [match for match in matches if match[0] >= 0.8]
+    return [match for match in matches if not match[3]] or matches
 
 
 def test_pruning_loses_no_match_of_comparing_with_every_template(spark):
-    changed = [edited(t.text, changes, changes) for t in TEMPLATES[::5] + TEMPLATES[-14:] for changes in (0, 1, 3)]
+    texts = [template.text.replace("-", " ") for template in TEMPLATES[::7] + TEMPLATES[-14:]]
+    changed = [edited(text, changes, changes) for text in texts for changes in (0, 1, 3)]
     rows = with_odd_rows([*changed, *(edited(FULL_MIT, changes, 1) for changes in range(10, 24))])
     found = scan_licenses(frame(spark, rows)).select("doc_id", "licenses", "dice").collect()
     matches = [plain_matches(text) for _, text in rows]
     expected = [
-        (key, sorted({name for _, name in own}), max(own)[0] if own else None) for (key, _), own in zip(rows, matches)
+        (key, sorted({match[2] for match in own}), max(own)[0] if own else None) for (key, _), own in zip(rows, matches)
     ]
     assert unordered(found) == unordered(expected)
 
@@ -32,12 +85,14 @@ def test_licences_are_found_in_any_passage_and_told_from_their_relatives(spark):
     cases = {
         f"Copyright 2020 A. Person\n\n{FULL_MIT}": (["MIT"], "permissive"),
         f"{prose(1, 30_000)}\nLICENCED UNDER CC BY-NC 4.0.\n{prose(2, 20)}": (["CC-BY-NC-4.0"], "restricted"),
-        "Released under the MIT License. All rights reserved.": (["All-Rights-Reserved", "MIT"], "proprietary"),
+        "Released under the MIT License. All rights reserved.": (["MIT"], "permissive"),
         "This work is licensed under the GNU General Public License, version 2.": (["GPL-2.0"], "copyleft"),
         "She was released under the terms of her driving license.": ([], None),
+        **STANDARD_WORDING,
     }
-    found = scan_licenses(frame(spark, enumerate(cases))).orderBy("doc_id").collect()
-    assert [(row.licenses, row.category) for row in found] == list(cases.values())
+    found = scan_licenses(frame(spark, enumerate(cases)))
+    assert [(row.licenses, row.category) for row in sorted(found.collect())] == list(cases.values())
+    assert not re.search("Python|Arrow|Pandas", found._jdf.queryExecution().optimizedPlan().toString())
 
 
 def test_own_templates_no_templates_and_no_documents(spark):
