@@ -2,7 +2,8 @@
 
 The test is BayesLSH-Lite (Satuluri and Parthasarathy, 2012): signatures are compared a batch of
 hashes at a time, a pair is dropped as soon as the posterior probability that it reaches the
-threshold is negligible, and the pairs that are left are verified on their full sets.
+threshold is negligible, and the pairs that are left are verified on their full sets: first on hashes,
+which is quick, and then on the words themselves, since hashes can be made to collide.
 """
 
 import math
@@ -110,6 +111,15 @@ class MinHash:
         return (banded[left] == banded[right]).reshape(-1, self.bands, self.band_rows).all(axis=2).argmax(axis=1)
 
     def linked(self, one: np.ndarray, other: np.ndarray) -> bool:
-        """Whether two full shingle sets reach the threshold."""
+        """Whether two full sets of hashed shingles reach the threshold."""
         shared = np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)
         return 100 * shared >= self.percent * (len(one) + len(other) - shared)
+
+    def shingles_of(self, words: list[bytes]) -> set[tuple[bytes, ...]]:
+        """The shingles of a text's words, unhashed."""
+        return set(zip(*(words[step:] for step in range(min(self.shingle_words, len(words)))), strict=False))
+
+    def confirmed(self, one: set, other: set) -> bool:
+        """Whether two sets of unhashed shingles reach the threshold."""
+        shared = len(one & other)
+        return 100 * shared >= self.percent * (len(one) + len(other) - shared)

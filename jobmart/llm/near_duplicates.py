@@ -2,16 +2,19 @@
 
 Components need enough links, not all of them, so the pairs of a bucket are never listed:
 
-1. Documents with equal shingle sets are folded into one.
+1. Documents with equal words are folded into one.
 2. Every document that shares a band is verified against a single partner, the most central document
    of its buckets. That joins a group of near copies of any size with one comparison each.
-3. In buckets whose members are still not all joined, the rest are compared with each other and with
-   the joined ones. This runs in tiles of bounded size on signatures alone, and texts are fetched only
-   for the survivors of the Bayesian test. No candidate is dropped, however large its bucket.
+3. In buckets whose members are still not all joined, those are set aside that have too many shingles of
+   their own to reach the threshold with any other. That spares pages which merely share a template.
+4. The rest are compared with each other and with the joined ones. This runs in tiles of bounded size on
+   signatures alone, and texts are fetched only for the survivors of the Bayesian test. No candidate that
+   could be linked is dropped, however large its bucket.
 """
 
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,18 +38,28 @@ _TILE_COLUMNS = "tile long, band int, side int, id long, label long"
 _ROW_WEIGHT = 512
 _PAIRS_PER_STEP = 2**17
 
+Store = Callable[[DataFrame], DataFrame]
+
+
+def _words(text: pa.Scalar) -> list[bytes]:
+    return text.as_buffer().to_pybytes().lower().split()
+
 
 def _signed(texts: DataFrame, method: MinHash) -> DataFrame:
-    """Each text's ``n_shingles``, a digest of its set as ``content``, and its ``signature``."""
+    """Each text's ``n_shingles``, a digest of its words as ``content``, and its ``signature``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            sets = list(method.shingle_sets(piece["text"]))
+            sets, sizes, contents = list(method.shingle_sets(piece["text"])), [], []
+            for hashes, words in zip(sets, map(_words, piece["text"]), strict=True):
+                all_distinct = len(hashes) > len(words) - method.shingle_words
+                sizes.append(len(hashes if all_distinct else method.shingles_of(words)))
+                contents.append(hashlib.blake2b(b" ".join(words), digest_size=20).digest())
             yield pa.record_batch({
                 "id": piece["id"],
                 "copy": piece["copy"],
-                "n_shingles": pa.array(map(len, sets), pa.int64()),
-                "content": [hashlib.blake2b(own, digest_size=16).digest() for own in sets],
+                "n_shingles": sizes,
+                "content": contents,
                 "signature": [method.signature(own) for own in sets],
             })
 
@@ -103,6 +116,10 @@ def _verified(tiles: DataFrame, contested: DataFrame, method: MinHash) -> DataFr
         sets = [own for piece in pieces(table.to_batches()) for own in method.shingle_sets(piece["text"])]
         labels, parents, links = table["label"].to_pylist(), {}, []
 
+        @lru_cache(maxsize=4)
+        def unhashed(row: int) -> set:
+            return method.shingles_of(_words(table["text"][row]))
+
         def root(label: int) -> int:
             while label in parents:
                 parents[label] = parents.get(parents[label], parents[label])
@@ -112,7 +129,8 @@ def _verified(tiles: DataFrame, contested: DataFrame, method: MinHash) -> DataFr
         for left, right in _surviving_pairs(table, method):
             for one, other in zip(left.tolist(), right.tolist(), strict=True):
                 a, b = root(labels[one]), root(labels[other])
-                if a != b and method.linked(sets[one], sets[other]):
+                alike = a != b and method.linked(sets[one], sets[other])
+                if alike and method.confirmed(unhashed(one), unhashed(other)):
                     parents[b] = a
                     links.append((labels[one], labels[other]))
         yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T.copy()), ["a", "b"])
@@ -153,17 +171,51 @@ def _star_tiles(members: DataFrame, weights: DataFrame, tile_weight: int) -> Dat
     )
 
 
+def _could_be_linked(unsettled: DataFrame, contested: DataFrame, method: MinHash, store: Store) -> DataFrame:
+    """The members of some buckets that can still reach the threshold with another member.
+
+    A document's ``own`` shingles are in no other of them, so it shares at most the rest. A partner adds its
+    own to the union, and whatever else it needs to be as large as the bucket's smallest member.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            sets = list(method.shingle_sets(piece["text"]))
+            holders = np.repeat(piece["id"].to_numpy(), list(map(len, sets)))
+            yield pa.record_batch({"id": holders, "shingle": np.concatenate(sets).view(np.int64)})
+
+    texts = contested.select("id", "text").join(unsettled.select("id").distinct(), "id", "left_semi")
+    counted = store(
+        texts.mapInArrow(list_shingles, "id long, shingle long")
+        .groupBy("shingle")
+        .agg(F.min("id").alias("id"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("id")
+        .agg(F.count("*").alias("own"))
+    )
+    members = unsettled.join(counted, "id", "left").fillna({"own": 0})
+    least = members.groupBy("bucket").agg(F.min("own").alias("least_own"), F.min("n_shingles").alias("least_size"))
+    union = "greatest(n_shingles + least_own, least_size + own)"
+    hopeful = members.join(splittable(least), "bucket").where(f"100 * (n_shingles - own) >= {method.percent} * {union}")
+    # A document that would fall short even with a partner of its size can only be the larger side of a link.
+    distant = F.expr(f"100 * (n_shingles - own) < {method.percent} * (n_shingles + own)")
+    return store(hopeful.withColumn("distant", distant))
+
+
 def _bucket_tiles(labelled: DataFrame, tile_weight: int) -> DataFrame:
-    """Tiles that cover every pair of a bucket but those within its heaviest label, the ``major``.
+    """Tiles that cover every pair of a bucket but those within its ``major``.
 
-    The others fill the first ``minor_blocks`` of a bucket's blocks and the major fills the rest. There
-    is a tile for each minor block and each block from it on.
+    That is its heaviest label, whose members are joined already, or else its ``distant`` members, no two
+    of which can be linked. The others fill the first ``minor_blocks`` of a bucket's blocks and the major
+    fills the rest. There is a tile for each minor block and each block from it on.
     """
     unsettled = (
-        labelled.groupBy("bucket", "label")
-        .agg(F.sum("weight").alias("weight"))
+        labelled.withColumn("label", F.expr("explode(IF(distant, array(label, NULL), array(label)))"))
+        .withColumn("counted", F.expr("IF(label IS NULL, 0, weight)"))
+        .groupBy("bucket", "label")
+        .agg(F.sum("weight").alias("weight"), F.sum("counted").alias("counted"))
         .groupBy("bucket")
-        .agg(F.expr("max((weight, label)) AS major"), F.sum("weight").alias("total"))
+        .agg(F.expr("max((weight, label)) AS major"), F.sum("counted").alias("total"))
         .where("total > major.weight")
         .selectExpr(
             "bucket",
@@ -172,11 +224,12 @@ def _bucket_tiles(labelled: DataFrame, tile_weight: int) -> DataFrame:
             f"bigint(ceil(major.weight / {tile_weight})) AS major_blocks",
         )
     )
-    block = "IF(label = major, minor_blocks + pmod(xxhash64(id), major_blocks), pmod(xxhash64(id), minor_blocks))"
+    block = "IF(in_major, minor_blocks + pmod(xxhash64(id), major_blocks), pmod(xxhash64(id), minor_blocks))"
     return (
         labelled.join(splittable(unsettled), "bucket")
+        .withColumn("in_major", F.expr("coalesce(label = major, distant)"))
         .withColumn("block", F.expr(block))
-        .withColumn("other", F.expr("explode(sequence(0, minor_blocks + IF(label = major, 0, major_blocks) - 1))"))
+        .withColumn("other", F.expr("explode(sequence(0, minor_blocks + IF(in_major, 0, major_blocks) - 1))"))
         .selectExpr(
             "xxhash64(bucket, least(block, other), greatest(block, other)) AS tile",
             "band",
@@ -206,14 +259,17 @@ def _components(texts: DataFrame, method: MinHash, tile_weight: int) -> DataFram
         contested = store(
             texts.join(distinct.join(centralities, "id"), ["id", "copy"])
             .dropDuplicates(["id", "copy"])
-            .selectExpr("id", "centrality", f"n_shingles + {_ROW_WEIGHT} AS weight", "signature", "text")
+            .selectExpr("id", "centrality", "n_shingles", f"n_shingles + {_ROW_WEIGHT} AS weight", "signature", "text")
         )
         weights = contested.select("id", "centrality", "weight")
         star_links = store(_verified(_star_tiles(members, weights, tile_weight), contested, method))
         # Equal labels are known to be connected: a leader and the followers that were linked to it.
-        labels = weights.join(star_links.selectExpr("b AS id", "a AS leader"), "id", "left")
-        labelled = members.join(labels.selectExpr("id", "weight", "coalesce(leader, id) AS label"), "id")
-        survivors = _screened(_bucket_tiles(labelled, tile_weight), contested, method)
+        labels = contested.join(star_links.selectExpr("b AS id", "a AS leader"), "id", "left")
+        labelled = members.join(labels.selectExpr("id", "n_shingles", "weight", "coalesce(leader, id) AS label"), "id")
+        mixed = labelled.groupBy("bucket").agg(F.expr("min(label) <> max(label) AS mixed")).where("mixed")
+        unsettled = store(labelled.join(splittable(mixed), "bucket", "left_semi"))
+        hopeful = _could_be_linked(unsettled, contested, method, store)
+        survivors = _screened(_bucket_tiles(hopeful, tile_weight), contested, method)
         links = star_links.union(_verified(survivors, contested, method))
         roots = connected_components(links).selectExpr("node AS id", "component")
         by_content = distinct.join(roots, "id", "left").selectExpr("content", "coalesce(component, id) AS component")
@@ -244,7 +300,8 @@ def near_duplicate_groups(
 
     A null text or one without words has no shingles and is linked with nothing. A text shorter than a
     shingle is one shingle. There is one row per id: of rows that share one, the text with the greatest
-    hash counts. Rows with a null id are left out. Other columns are ignored.
+    hash counts. Rows with a null id are left out, and no rows give no rows. A very long text is signed
+    and verified whole. Other columns are ignored.
     """
     groups = _components(_keyed(docs, id_col, text_col, text_of(text_col).alias("text")), method, tile_weight)
     return groups.select(F.col("id").alias(id_col), "n_shingles", "component_id", F.expr("id = component_id AS kept"))

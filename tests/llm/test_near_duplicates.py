@@ -2,10 +2,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from jobmart.llm import near_duplicates
 from jobmart.llm.minhash import MinHash
 from jobmart.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import AWKWARD_TEXTS, edited, frame, plain_components, prose
 
+# Two words made up for the test so that their hashes are equal.
+COLLIDING = ("abcdefghijklmnop", "yoaouopz^3aa\\^4g")
+
 
 def difficult_texts() -> list[str | None]:
     base, passage, stream = prose(1, 120), prose(2, 100), prose(3, 400).split()
@@ -16,6 +20,10 @@ def difficult_texts() -> list[str | None]:
         *(" ".join(stream[first : first + 100]) for first in range(0, 300, 9)),
         base.upper(),
         *("a b c", "A  b\tc", "a b c d", "x x x x", "x x x x x x"),
+        *COLLIDING,
+        " ".join(f"{word} and the same" for word in COLLIDING),
+        prose(4, 30_000),
+        edited(prose(4, 30_000), 100, 1),
         *AWKWARD_TEXTS,
         *AWKWARD_TEXTS,
     ]
@@ -39,6 +47,26 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [3, 7, 8, 9]
 
 
+def test_the_colliding_words_do_collide():
+    assert np.array_equal(*MinHash().shingle_sets(pa.array(COLLIDING)))
+
+
+def test_pages_that_only_share_a_template_are_not_compared_with_each_other(spark, monkeypatch):
+    """The pages are 71 % alike, and one of them has a near copy. An id with two texts counts once."""
+    pages = [f"{prose(1, 150)} {prose(100 + page, 30)}" for page in range(1_000)]
+    rows = [*enumerate(pages), (1_000, f"{pages[7]} more"), (1_001, "one text"), (1_001, "another")]
+    compared, tiles_of = [], near_duplicates._bucket_tiles
+
+    def noting(members, tile_weight):
+        compared.extend(key for (key,) in members.select("id").distinct().collect())
+        return tiles_of(members, tile_weight)
+
+    monkeypatch.setattr(near_duplicates, "_bucket_tiles", noting)
+    found = near_duplicate_groups(frame(spark, rows)).collect()
+    assert len(found) == 1_002 and [(row.doc_id, row.component_id) for row in found if not row.kept] == [(1_000, 7)]
+    assert sorted(compared) == [7, 1_000]
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(frame(spark, [])).collect() == []
 
