@@ -7,9 +7,9 @@ Documents are shuffled once, into blocks of a few megabytes, and each block is r
    the block is told which of them truly are.
 3. It cuts those windows out of its texts.
 
-The sketch grows with the corpus, so it is never broadcast. It is cut into shards of a fixed size; a
-block sends each shard the counters it touched, and gets a bit back for each. A block reports a
-counter or a window once, so a passage in every document costs no more than any other.
+The sketch grows with the corpus, so it is never broadcast. A block sends the counters that it touched
+through a ``butterfly`` network, which adds them up, and gets a bit back for each. Digests go the same
+way. A block reports a counter or a window once, so a passage in every document costs no more than any other.
 """
 
 import hashlib
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
 
 from jobmart.llm.batches import Words, binary_column, bounds_of, pieces, run_bounds, scrambled, sums
+from jobmart.llm.butterfly import MESSAGES, Butterfly, Keys, bits_of
 from jobmart.llm.columns import named, text_of
 from jobmart.runtime import ship_with_tasks, shuffle_tasks
 from jobmart.schemas import LONG, record
@@ -34,40 +35,46 @@ ship_with_tasks(__name__)
 _SKETCH_ROWS = 2
 # About six counters per window and row, at which some 2 % of unique windows are estimated as repeated.
 _COUNTERS_PER_TEXT_BYTE = 1
-_COUNTERS_PER_SHARD = 2**25
 _DIGEST = np.dtype([("high", "<u8"), ("low", "<u8")])
 _CUT_COLUMNS = record(n_words=LONG, n_removed=LONG, removed_spans=ArrayType(record(start=LONG, end=LONG)))
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """How a corpus is cut up. Every sketch row is ``shards * shard_width`` counters wide."""
+    """How a corpus is cut up. Each node of the ``network`` adds up ``shard_width`` counters of every sketch row."""
 
     window: int
     blocks: int
-    shards: int
+    network: Butterfly
     shard_width: int
 
+    @classmethod
+    def sized_for(cls, text_bytes: int, window: int, block_bytes: int, least_blocks: int = 1) -> "_Layout":
+        blocks = max(least_blocks, math.ceil(text_bytes / block_bytes))
+        network = Butterfly.between(blocks)
+        return cls(window, blocks, network, math.ceil(text_bytes * _COUNTERS_PER_TEXT_BYTE / network.nodes))
+
     def counters(self, hashes: np.ndarray) -> Iterator[np.ndarray]:
         """For each sketch row, every window's counter. A shard holds its slice of all rows."""
+        width = self.network.nodes * self.shard_width
         for row in range(_SKETCH_ROWS):
-            shard, column = np.divmod(scrambled(hashes + row) % (self.shards * self.shard_width), self.shard_width)
+            shard, column = np.divmod(scrambled(hashes + row) % width, self.shard_width)
             yield ((shard * _SKETCH_ROWS + row) * self.shard_width + column).astype(np.int64)
 
     @property
-    def shard_size(self) -> int:
-        return _SKETCH_ROWS * self.shard_width
+    def counter_keys(self) -> Keys:
+        return Keys(_pack, _unpack, np.argsort, lambda counters, _: counters // (_SKETCH_ROWS * self.shard_width))
 
 
 def _pack(ascending: np.ndarray) -> bytes:
-    """Ascending integers below 2**32 as their gaps, byte plane by byte plane, compressed."""
-    planes = np.diff(ascending, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Ascending integers as their gaps, byte plane by byte plane, compressed."""
+    planes = np.diff(ascending, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
     return len(planes).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
     planes = pa.decompress(packed[4:], int.from_bytes(packed[:4], "little"), "zstd")
-    return np.cumsum(np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4"), dtype=np.int64)
+    return np.cumsum(np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view("<i8"))
 
 
 def _in_order(block: pa.Table) -> list[pa.RecordBatch]:
@@ -81,31 +88,10 @@ def _hash_windows(block: pa.Table, window: int) -> tuple[list[Words], np.ndarray
 
 
 def _sketch(block: pa.Table, layout: _Layout) -> pa.Table:
-    """A block's sketch, shard by shard: the counters it ``touched``, and those touched ``again``."""
+    """A block's sketch as messages: the counters that it touched, and which of them more than once."""
     counters = np.sort(np.concatenate(list(layout.counters(_hash_windows(block, layout.window)[1]))))
-    bounds = run_bounds(counters)
-    touched, again = counters[bounds[:-1]], np.diff(bounds) > 1
-    shard_bounds = run_bounds(touched // layout.shard_size).tolist()
-    parts = list(map(slice, shard_bounds[:-1], shard_bounds[1:]))
-    return pa.table({
-        "shard": touched[shard_bounds[:-1]] // layout.shard_size,
-        "block": pa.repeat(block["block"][0], len(parts)),
-        "touched": pa.array([_pack(touched[part] % layout.shard_size) for part in parts], pa.binary()),
-        "again": pa.array([np.packbits(again[part]).tobytes() for part in parts], pa.binary()),
-    })
-
-
-def _bits(packed: bytes, count: int) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(packed, np.uint8), count=count).view(bool)
-
-
-def _merge_sketches(parts: pa.Table, layout: _Layout) -> pa.Table:
-    """Add up one shard of all sketches, and tell each block which of its counters reached two."""
-    merged, packed = np.zeros(layout.shard_size, np.uint8), parts["touched"].to_pylist()
-    for touched, again in zip(map(_unpack, packed), parts["again"].to_pylist(), strict=True):
-        merged[touched] = np.minimum(merged[touched] + 1 + _bits(again, len(touched)), 2)
-    repeated = [np.packbits(merged[_unpack(touched)] == 2).tobytes() for touched in packed]
-    return parts.select(["block", "shard"]).append_column("repeated", pa.array(repeated, pa.binary()))
+    bounds, number = run_bounds(counters), block["block"][0].as_py()
+    return layout.network.messages(layout.counter_keys, number, counters[bounds[:-1]], np.diff(bounds) > 1)
 
 
 def _estimated_repeated(hashes: np.ndarray, answers: pa.Table, layout: _Layout) -> np.ndarray:
@@ -113,9 +99,7 @@ def _estimated_repeated(hashes: np.ndarray, answers: pa.Table, layout: _Layout)
     rows = list(layout.counters(hashes))
     counters = np.sort(np.concatenate(rows))
     touched = counters[run_bounds(counters)[:-1]]
-    sizes = np.diff(run_bounds(touched // layout.shard_size))
-    bits = zip(answers.sort_by("shard")["repeated"].to_pylist(), sizes, strict=True)
-    repeated = pa.array(touched[np.concatenate([_bits(*answer) for answer in bits])])
+    repeated = pa.array(touched[bits_of(answers.sort_by("node"), "repeated")])
     windows = np.arange(len(hashes))
     for row in rows:
         windows = windows[pc.is_in(row[windows], repeated).to_numpy(zero_copy_only=False)]
@@ -134,53 +118,36 @@ def _digests(texts: list[Words], windows: np.ndarray, window: int) -> np.ndarray
     return np.frombuffer(digests, _DIGEST)
 
 
-def _by_digest(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts digests, and the bounds of equal ones in that order."""
-    order = np.lexsort((digests["low"], digests["high"]))
-    return order, run_bounds(digests[order])
-
-
-_CANDIDATES = pa.schema({"group": pa.int64(), "block": pa.int64(), "digests": pa.binary(), "windows": pa.binary()})
+_DIGEST_KEYS = Keys(
+    np.ndarray.tobytes,
+    lambda packed: np.frombuffer(packed, _DIGEST),
+    lambda digests: np.lexsort((digests["low"], digests["high"])),
+    lambda digests, ranges: ((digests["high"] >> 32) * ranges >> 32).astype(np.int64),
+)
 
 
 def _candidates(block: pa.Table, answers: pa.Table, layout: _Layout) -> pa.Table:
-    """A block's distinct candidates by ``group`` of digests, each with its window if it has but one.
+    """A block's distinct candidates as messages, each digest with its first window as a note.
 
-    Those that the block itself repeats are settled. They are announced with the window -1, and
-    their windows travel in a row without digests.
+    Those that the block itself repeats are settled. All their windows are the note of a message without keys.
     """
-    if not len(answers):
-        return _CANDIDATES.empty_table()
     texts, hashes = _hash_windows(block, layout.window)
     windows = _estimated_repeated(hashes, answers, layout)
     digests = _digests(texts, windows, layout.window)
-    order, bounds = _by_digest(digests)
-    copies, windows = np.diff(bounds), windows[order]
-    distinct, only_window = digests[order[bounds[:-1]]], np.where(copies == 1, windows[bounds[:-1]], -1)
-    groups = ((distinct["high"] >> 32) * layout.blocks >> 32).astype(np.int64)
-    cuts, number = run_bounds(groups), block["block"][0].as_py()
-    questions = [
-        groups[cuts[:-1]],
-        np.full(len(cuts) - 1, number),
-        binary_column(distinct.tobytes(), cuts * _DIGEST.itemsize),
-        binary_column(only_window.astype("<i4"), cuts * 4),
-    ]
-    settled = {"group": number, "block": number, "windows": _pack(np.sort(windows[np.repeat(copies > 1, copies)]))}
-    return pa.concat_tables([pa.table(questions, _CANDIDATES), pa.Table.from_pylist([settled], _CANDIDATES)])
-
-
-def _repeated_windows(candidates: pa.Table) -> pa.Table:
-    """Group candidates by digest, and tell each block its ``windows`` that another block has too."""
-    asked = candidates["digests"].is_valid()
-    questions, settled = candidates.filter(asked), candidates.filter(pc.invert(asked))
-    windows = [np.frombuffer(packed, "<i4") for packed in questions["windows"].to_pylist()]
-    order, bounds = _by_digest(np.frombuffer(b"".join(questions["digests"].to_pylist()), _DIGEST))
-    repeated = np.empty(len(order), bool)
-    repeated[order] = np.repeat(np.diff(bounds) > 1, np.diff(bounds))
-    verdicts = np.split(repeated, bounds_of([len(own) for own in windows])[1:-1])
-    answers = [_pack(np.sort(own[verdict & (own >= 0)])) for own, verdict in zip(windows, verdicts)]
-    answered = pa.table({"block": questions["block"], "windows": pa.array(answers, pa.binary())})
-    return pa.concat_tables([answered, settled.select(["block", "windows"]).cast(answered.schema)])
+    order, number = _DIGEST_KEYS.order(digests), block["block"][0].as_py()
+    bounds = run_bounds(digests[order])
+    firsts, copies = order[bounds[:-1]], np.diff(bounds)
+    asked = layout.network.messages(_DIGEST_KEYS, number, digests[firsts], copies > 1, windows[firsts].astype("<i4"))
+    note = _pack(np.sort(windows[order[np.repeat(copies > 1, copies)]]))
+    settled = {"sender": number, "node": number, "count": 0, "note": note, "keys": b"", "again": b""}
+    return pa.concat_tables([asked, pa.Table.from_pylist([settled], asked.schema)])
+
+
+def _repeated_windows(verdicts: pa.Table) -> np.ndarray:
+    """The windows of a block that occur again, from the verdicts on its candidates. Some are named twice."""
+    asked, settled = verdicts.filter(pc.field("count") > 0), verdicts.filter(pc.field("count") == 0)
+    firsts = np.frombuffer(b"".join(asked["note"].to_pylist()), "<i4")
+    return np.concatenate([firsts[bits_of(asked, "repeated")], *map(_unpack, settled["note"].to_pylist())])
 
 
 def _cut_piece(piece: pa.RecordBatch, words: Words, first: np.ndarray, window: int) -> pa.RecordBatch:
@@ -211,7 +178,7 @@ def _cut_piece(piece: pa.RecordBatch, words: Words, first: np.ndarray, window: i
 
 def _cut(block: pa.Table, answers: pa.Table, window: int) -> pa.Table:
     """A block without the words of its repeated windows."""
-    repeated = np.concatenate([np.zeros(0, np.int64), *map(_unpack, answers["windows"].to_pylist())])
+    repeated = _repeated_windows(answers)
     done, before = [], 0
     for piece in _in_order(block):
         words = Words(piece["text"])
@@ -222,13 +189,6 @@ def _cut(block: pa.Table, answers: pa.Table, window: int) -> pa.Table:
     return pa.Table.from_batches(done)
 
 
-def _layout(docs: DataFrame, window: int, block_bytes: int, text_col: str) -> _Layout:
-    size = docs.agg(F.sum(F.octet_length(text_of(text_col)))).first()[0] or 1
-    tasks, width = shuffle_tasks(docs.sparkSession), size * _COUNTERS_PER_TEXT_BYTE
-    shards = max(tasks, math.ceil(_SKETCH_ROWS * width / _COUNTERS_PER_SHARD))
-    return _Layout(window, max(tasks, math.ceil(size / block_bytes)), shards, math.ceil(width / shards))
-
-
 def remove_repeated_passages(
     docs: DataFrame, window: int = 35, block_bytes: int = 6 * 2**20, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -243,10 +203,12 @@ def remove_repeated_passages(
 
     A null text stays null and has no words; a text of fewer words than a window is unchanged. Every
     row is returned, whatever its id. Repeated rows are copies of each other, and so lose their words.
+    A very long text is read whole, in a block that is as much larger. No rows give no rows.
     """
     if window < 1:
         raise ValueError("window must be positive")
-    layout = _layout(docs, window, block_bytes, text_col)
+    text_bytes = docs.agg(F.sum(F.octet_length(text_of(text_col)))).first()[0] or 1
+    layout = _Layout.sized_for(text_bytes, window, block_bytes, shuffle_tasks(docs.sparkSession))
     carried = [name for name in docs.columns if name.lower() not in _CUT_COLUMNS.names]
     # The other columns ride along under neutral names; the text's own place says whether it is null.
     others = (named(name).isNull() if name == text_col else named(name) for name in carried)
@@ -260,24 +222,12 @@ def remove_repeated_passages(
         # Each pass names its columns afresh. The plans stay equal, so Spark shuffles the rows once.
         return rows.toDF(*rows.columns).groupBy("block")
 
-    estimates = (
-        blocks()
-        .applyInArrow(lambda block: _sketch(block, layout), "shard long, block long, touched binary, again binary")
-        .groupBy("shard")
-        .applyInArrow(lambda parts: _merge_sketches(parts, layout), "block long, shard long, repeated binary")
-    )
-    repeats = (
-        blocks()
-        .cogroup(estimates.groupBy("block"))
-        .applyInArrow(
-            lambda block, answers: _candidates(block, answers, layout),
-            "`group` long, block long, digests binary, windows binary",
-        )
-        .groupBy("group")
-        .applyInArrow(lambda candidates: _repeated_windows(candidates), "block long, windows binary")
-    )
+    sketches = blocks().applyInArrow(lambda block: _sketch(block, layout), MESSAGES)
+    estimates = layout.network.verdicts(layout.counter_keys, sketches).groupBy("sender")
+    candidates = blocks().cogroup(estimates).applyInArrow(lambda block, own: _candidates(block, own, layout), MESSAGES)
+    repeats = layout.network.verdicts(_DIGEST_KEYS, candidates).groupBy("sender")
     schema = StructType([rows.schema["others"], StructField("kept", BinaryType()), *_CUT_COLUMNS])
-    cut = blocks().cogroup(repeats.groupBy("block")).applyInArrow(lambda block, own: _cut(block, own, window), schema)
+    cut = blocks().cogroup(repeats).applyInArrow(lambda block, own: _cut(block, own, window), schema)
     restored = {name: F.col(f"others.c{place}") for place, name in enumerate(carried)}
     restored[text_col] = F.when(~restored[text_col], F.col("kept").cast("string"))
     return cut.select(*(column.alias(name) for name, column in restored.items()), *_CUT_COLUMNS.names)

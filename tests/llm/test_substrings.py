@@ -3,13 +3,14 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from jobmart.llm import substrings
+from jobmart.llm import butterfly, substrings
 from jobmart.llm.substrings import remove_repeated_passages
 from tests.llm.corpus import covered, frame, positions, prose, runs, split, unordered, with_odd_rows
 
 
-@pytest.mark.parametrize(("window", "counters_per_byte"), [(35, 1), (2, 0.001)])
-def test_the_words_of_repeated_windows_go_even_if_the_sketch_is_full(spark, monkeypatch, window, counters_per_byte):
+@pytest.mark.parametrize(("window", "counters_per_byte", "fan_out"), [(35, 1, 512), (2, 0.001, 512), (35, 1, 3)])
+def test_repeated_windows_go_even_if_the_sketch_is_full(spark, monkeypatch, window, counters_per_byte, fan_out):
+    monkeypatch.setattr(butterfly, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(substrings, "_COUNTERS_PER_TEXT_BYTE", counters_per_byte)
     passage, short = prose(1, 50), prose(2, 34)
     rows = with_odd_rows([
@@ -51,8 +52,16 @@ def test_no_documents_give_no_rows(spark):
 def test_the_merged_sketch_passes_every_repeat_and_few_other_windows():
     texts = [[prose(n, 2000), prose(99, 100)] for n in range(2)]
     blocks = [pa.table({"block": [number] * 2, "text": own}) for number, own in enumerate(texts)]
-    layout = substrings._Layout(window=35, blocks=2, shards=1, shard_width=25_000)
+    layout = substrings._Layout(window=35, blocks=2, network=butterfly.Butterfly(1, 1), shard_width=25_000)
     sketches = pa.concat_tables(substrings._sketch(block, layout) for block in blocks)
-    answers = substrings._merge_sketches(sketches, layout)
+    answers = layout.network.answer(layout.counter_keys, sketches)
     hashes = substrings._hash_windows(blocks[0], 35)[1]
     assert 66 <= len(substrings._estimated_repeated(hashes, answers.slice(0, 1), layout)) < 66 + 0.05 * 2000
+
+
+@pytest.mark.parametrize("text_bytes", [30 * 10**9, 3 * 10**12, 10**14])
+def test_a_block_sends_a_bounded_number_of_messages_however_large_the_corpus(text_bytes):
+    layout = substrings._Layout.sized_for(text_bytes, 35, 6 * 2**20)
+    messages = substrings._sketch(pa.table({"block": [layout.blocks - 1], "text": [prose(1, 30_000)]}), layout)
+    assert len(messages) <= butterfly.MAX_FAN_OUT and layout.network.levels <= 3
+    assert layout.blocks <= layout.network.nodes < 1.1 * layout.blocks
