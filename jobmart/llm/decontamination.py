@@ -6,7 +6,7 @@ so two texts that share such a run share a fingerprint. Training and test finger
 and each hit is extended to the whole runs that chose it, which are compared word for word.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.llm.batches import Words, bounds_of, pieces
-from jobmart.llm.columns import id_type, ids_and_texts, named, once, text_of
+from jobmart.llm.columns import id_type, ids_and_texts, named, text_of
 from jobmart.llm.storage import scratch_tables
 from jobmart.runtime import materialize, ship_with_tasks, splittable
 
@@ -26,6 +26,8 @@ SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 _SEED = pa.struct({"fingerprint": pa.int64(), "span": pa.int32(), "first": pa.int64(), "context": pa.string()})
 _SEED_DDL = "struct<fingerprint: long, span: int, first: long, context: string>"
+_RUN = ["fingerprint", "span", "phrase"]
+_FOUND = ("words", "items")
 
 
 def winnow(words: Words, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -122,39 +124,44 @@ def _spans(positions: Column) -> Column:
     return F.zip_with(starts, lasts, lambda start, last: F.struct(start.alias("start"), (last + 1).alias("end")))
 
 
-def _overlaps(docs: DataFrame, items: DataFrame, window: int, filter_bits: int) -> DataFrame:
+def _runs(
+    docs: DataFrame, items: DataFrame, window: int, filter_bits: int, store: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All documents, those of their runs that share a fingerprint with an item, and the items' runs."""
     if window < 1 or not 64 <= filter_bits <= 2**28 or filter_bits & filter_bits - 1:
         raise ValueError("window must be positive, and filter_bits a power of two from 2**6 to 2**28")
+    item_seeds = store(_item_seeds(items, window))
+    spans = sorted(item_seeds.agg(F.collect_set("span")).first()[0])
+    scanned = store(_document_seeds(docs, spans, _bit_filter(item_seeds, filter_bits)))
+    hits = scanned.select("id", "copy", F.inline("seeds")).join(
+        splittable(item_seeds.select("fingerprint").distinct()), "fingerprint", "left_semi"
+    )
+    return scanned, _extended(hits, "id", "copy"), _extended(item_seeds, "item")
+
+
+def _overlaps(docs: DataFrame, items: DataFrame, window: int, filter_bits: int) -> DataFrame:
+    """Runs are joined with distinct phrases, and a document then once with each distinct set of items.
+
+    So a prompt that many items share multiplies nothing.
+    """
     with scratch_tables(docs.sparkSession) as store:
-        item_seeds = store(_item_seeds(items, window))
-        spans = sorted(item_seeds.agg(F.collect_set("span")).first()[0])
-        scanned = store(_document_seeds(docs, spans, _bit_filter(item_seeds, filter_bits)))
-        hits = scanned.select("id", "copy", F.inline("seeds")).join(
-            splittable(item_seeds.select("fingerprint").distinct()), "fingerprint", "left_semi"
+        scanned, doc_runs, item_runs = _runs(docs, items, window, filter_bits, store)
+        holders = item_runs.groupBy(*_RUN).agg(F.expr("sort_array(collect_set(item)) AS items"))
+        phrases = store(holders.withColumn("item_set", F.expr("unhex(sha2(to_json(items), 256))")))
+        matched = store(
+            doc_runs.join(phrases.drop("items"), _RUN)
+            .groupBy("id", "copy", "item_set")
+            .agg(F.expr("array_distinct(flatten(collect_set(sequence(start, start + span - 1)))) AS words"))
         )
-        item_runs = _extended(item_seeds, "item").drop("start").distinct()
         found = (
-            _extended(hits, "id", "copy")
-            .join(splittable(item_runs), ["fingerprint", "span", "phrase"])
+            matched.join(splittable(phrases.select("item_set", "items").distinct()), "item_set")
             .groupBy(F.col("id").alias("found_id"), F.col("copy").alias("found_copy"))
-            .agg(
-                F.expr("collect_set(sequence(start, start + span - 1)) AS runs"),
-                F.expr("sort_array(collect_set(item)) AS items"),
-            )
-        )
-        hit = F.sort_array(F.array_distinct(F.flatten(F.coalesce("runs", F.array()))))
-        return materialize(
-            scanned.join(found, F.expr("id <=> found_id AND copy = found_copy"), "left")
-            .withColumn("hit", once(hit))
-            .select(
-                "id",
-                "copy",
-                "n_words",
-                F.size("hit").cast("long").alias("n_hit"),
-                _spans(F.col("hit")).alias("spans"),
-                F.coalesce("items", F.array()).alias("items"),
-            )
+            .agg(*(F.expr(f"sort_array(array_distinct(flatten(collect_list({own})))) AS {own}") for own in _FOUND))
         )
+        rows = scanned.join(found, F.expr("id <=> found_id AND copy = found_copy"), "left")
+        rows = rows.withColumns({name: F.coalesce(name, F.array()) for name in _FOUND})
+        n_hit, spans = F.size("words").cast("long").alias("n_hit"), _spans(F.col("words")).alias("spans")
+        return materialize(rows.select("id", "copy", "n_words", n_hit, spans, "items"))
 
 
 def find_benchmark_overlap(
@@ -177,7 +184,8 @@ def find_benchmark_overlap(
 
     Null texts have no words, and items without words match nothing. There is a row for each input
     row, also for repeated rows and null ids. Items that share an id count once, and an item with a
-    null id marks words but is not listed. With no items nothing is hit. Other columns are ignored.
+    null id marks words but is not listed. With no items nothing is hit, and no documents give no rows.
+    Very long texts are searched whole. Other columns are ignored.
     """
     items = ids_and_texts(benchmark, item_id_col, item_text_col)
     found = _overlaps(ids_and_texts(docs, id_col, text_col), items, window, filter_bits)
@@ -196,7 +204,10 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which ``find_benchmark_overlap`` finds nothing, with all their columns."""
     items = ids_and_texts(benchmark, item_id_col, item_text_col)
-    found = _overlaps(ids_and_texts(docs, id_col, text_col), items, window, filter_bits).where("n_hit > 0")
+    with scratch_tables(docs.sparkSession) as store:
+        _, doc_runs, item_runs = _runs(ids_and_texts(docs, id_col, text_col), items, window, filter_bits, store)
+        leaked = doc_runs.join(splittable(item_runs.select(*_RUN).distinct()), _RUN, "left_semi")
+        found = materialize(leaked.select("id", "copy").distinct())
     copy = F.xxhash64(text_of(text_col))
     rows = docs.select(named(id_col).alias("id"), copy.alias("copy"), F.struct("*").alias("row"))
     same_row = F.expr("docs.id <=> found.id AND docs.copy = found.copy")

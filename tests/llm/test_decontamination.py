@@ -47,6 +47,13 @@ def test_overlaps_are_those_of_comparing_all_windows_however_small_the_filter(sp
     assert all(row.n_hit == sum(end - start for start, end in row.spans) for row in found)
 
 
+def test_a_prompt_that_all_items_share_is_found_with_all_of_them(spark):
+    prompt = prose(1, 40)
+    docs, items = ([(key, f"{prompt} {prose(first + key, 12)}") for key in range(1_200)] for first in (10_000, 20_000))
+    found = find_benchmark_overlap(frame(spark, docs), frame(spark, items, "item_id"))
+    assert found.where("n_hit >= 40 AND size(items) = 1200").count() == 1_200
+
+
 def test_clean_rows_stay_with_all_their_columns(spark):
     docs = frame(spark, [(1, "the leaked answer"), (1, "clean"), (2, None), (None, "leaked answer"), (None, "clean")])
     kept = drop_contaminated(docs, frame(spark, [(1, "Leaked answer")], "item_id"))
