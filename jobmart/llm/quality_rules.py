@@ -1,8 +1,8 @@
 """Quality rules by distribution divergence, in Spark SQL functions alone and without a shuffle.
 
 Prose in a language has a typical mix of character classes and of common words. A document is
-rejected when either of its two histograms is far, in Jensen-Shannon distance, from that of every
-reference language, provided that it is long enough for the histogram to mean something.
+kept if there is a reference language to which both of its histograms are near, in Jensen-Shannon
+distance. A histogram is judged only if the text is long enough for it to mean something.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.llm.columns import WORD, let, named, once, text_of, total
+from jobmart.operators.ranking import top_k
+from jobmart.runtime import collect_bounded
 
+# References become constants of the plan, so their number is bounded.
+MAX_LANGUAGES = 256
 CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "punctuation", "other")
 
 
@@ -122,8 +126,24 @@ def _repeated_lines(text: Column) -> Column:
     return let(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded)))
 
 
+def _nearest_language(rules: QualityRules) -> Column:
+    """The language that a text fits best, from the columns ``classes``, ``common`` and ``n_words``.
+
+    That is one whose limits it keeps, if there is any, and of those the one with the nearest words.
+    """
+    n_words = F.col("n_words")
+    word_limit = F.sqrt(rules.max_word_distance**2 + rules.word_noise / F.greatest(n_words, F.lit(1)))
+
+    def judged(to: Column) -> Column:
+        odd_characters = (to["classes"] > rules.max_class_distance) & (F.length("text") >= rules.min_characters)
+        odd_words = (n_words >= rules.min_histogram_words) & (to["words"] > word_limit)
+        return F.struct(odd_words.alias("odd_words"), odd_characters.alias("odd_characters"), to.alias("to"))
+
+    return F.array_min(F.transform(_distances(rules.references), judged))
+
+
 def _distances(references: Sequence[LanguageReference]) -> Column:
-    """Both distances to each language, from the columns ``classes``, ``common`` and ``n_words``."""
+    """Both distances to each language."""
     class_shares = F.transform("classes", lambda count: count / F.greatest(F.length("text"), F.lit(1)))
 
     def to(reference: LanguageReference) -> Column:
@@ -157,28 +177,24 @@ def _judged(docs: DataFrame, carried: Column, rules: QualityRules, text_col: str
         raise ValueError("At least one language reference is needed")
     common_words = sorted({word for reference in rules.references for word in reference.words})
     n_words = F.col("n_words")
-    word_limit = F.sqrt(rules.max_word_distance**2 + rules.word_noise / F.greatest(n_words, F.lit(1)))
     reason = (
         F.when(n_words < rules.min_words, "too_short")
         .when(100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words, "repetitive")
-        .when(
-            (F.length("text") >= rules.min_characters) & (F.col("class_distance") > rules.max_class_distance),
-            "unusual_characters",
-        )
-        .when((n_words >= rules.min_histogram_words) & (F.col("word_distance") > word_limit), "unusual_words")
+        .when(F.col("nearest.odd_characters"), "unusual_characters")
+        .when(F.col("nearest.odd_words"), "unusual_words")
     )
     return (
         _measured(docs.select(carried.alias("carried"), text_of(text_col).alias("text")))
         .withColumn("n_words", F.size("words").cast("long"))
         .withColumn("n_repeat_words", once(_repeat_words(F.col("words")).cast("long")))
         .withColumn("common", once(F.filter("words", lambda word: word.isin(common_words))))
-        .withColumn("distances", once(_distances(rules.references)))
+        .withColumn("nearest", once(_nearest_language(rules)))
         .withColumns({
             "n_symbols": _removed(F.col("rest"), "[#*$%&|<>]+").cast("long"),
             "n_dup_lines": _repeated_lines(F.col("text")).cast("long"),
-            "language": F.when(F.size("common") > 0, F.array_min("distances")["language"]),
-            "class_distance": F.array_min("distances.classes"),
-            "word_distance": F.array_min("distances.words"),
+            "language": F.when((F.size("common") > 0) & ~F.col("nearest.odd_words"), F.col("nearest.to.language")),
+            "class_distance": F.col("nearest.to.classes"),
+            "word_distance": F.col("nearest.to.words"),
         })
         .withColumn("rejected_for", reason)
     )
@@ -189,12 +205,12 @@ def judge_quality(
 ) -> DataFrame:
     """Each row's id, its counts and distances, whether it is ``kept``, and what it is ``rejected_for``.
 
-    Words are separated by ASCII white space and compared unchanged. ``language`` is the reference
-    with the nearest word histogram. Prose in a language without a reference is rejected for its
-    words, so add one with ``fit_reference``.
+    Words are separated by ASCII white space and compared unchanged. Both distances are to the one
+    reference that the text fits best. ``language`` names it, and is null if the text's words fit none.
+    Such prose is rejected for its words, so give the rules references from ``fit_references``.
 
-    A null text is empty, and so too short. Rows are independent: repeated ones repeat, a null id
-    stays null, and no rows give no rows. Other columns are ignored.
+    A null text is empty, and so too short, and a very long one is counted whole. Rows are independent:
+    repeated ones repeat, a null id stays null, and no rows give no rows. Other columns are ignored.
     """
     return _judged(docs, named(id_col), rules, text_col).select(
         F.col("carried").alias(id_col),
@@ -210,13 +226,24 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules(), text
     return _judged(docs, F.struct("*"), rules, text_col).where("rejected_for IS NULL").select("carried.*")
 
 
-def fit_reference(trusted: DataFrame, language: str, words: int = 15, text_col: str = "text") -> LanguageReference:
-    """The reference for a language, counted over all of some trusted texts in it. Raises if they have no words."""
-    measured = _measured(trusted.select(text_of(text_col).alias("text")))
+def fit_references(
+    trusted: DataFrame, words: int = 30, language_col: str = "lang", text_col: str = "text"
+) -> list[LanguageReference]:
+    """A reference for each language of some trusted texts, counted over all of them.
+
+    Texts without a language or without words are left out, and a language with only such texts gets none.
+    """
+    texts = trusted.select(named(language_col).cast("string").alias("language"), text_of(text_col).alias("text"))
+    measured = _measured(texts.dropna()).where("size(words) > 0")
     class_totals = (F.sum(F.col("classes")[place]) for place in range(len(CHARACTER_CLASSES)))
-    n_words, *classes = measured.agg(F.sum(F.size("words")), *class_totals).first()
-    if not n_words:
-        raise ValueError(f"No words to learn {language} from")
-    top = measured.selectExpr("explode(words) AS word").groupBy("word").count().orderBy(F.desc("count"), "word")
-    shares = {word: count / n_words for word, count in top.take(words)}
-    return LanguageReference(language, tuple(count / sum(classes) for count in classes), shares)
+    totals = collect_bounded(measured.groupBy("language").agg(F.sum(F.size("words")), *class_totals), MAX_LANGUAGES)
+    counts = measured.selectExpr("language", "explode(words) AS word").groupBy("language", "word").count()
+    commonest = collect_bounded(top_k(counts, ["language"], [F.desc("count"), "word"], words), MAX_LANGUAGES * words)
+    return [
+        LanguageReference(
+            language,
+            tuple(count / sum(classes) for count in classes),
+            {word: count / n_words for own, word, count, _ in sorted(commonest) if own == language},
+        )
+        for language, n_words, *classes in sorted(totals)
+    ]

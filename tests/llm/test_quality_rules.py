@@ -1,13 +1,16 @@
+import math
 import re
+import unicodedata
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from jobmart.llm.quality_rules import (
+    LANGUAGES,
     QualityRules,
     drop_low_quality,
-    fit_reference,
+    fit_references,
     jensen_shannon_distance,
     judge_quality,
 )
@@ -36,6 +39,28 @@ def plain_counts(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
+def plain_verdict(text: str) -> tuple[bool, float, float]:
+    """Whether a text of 200 characters or more fits a language, and its distances to the one that it fits best."""
+
+    def class_of(character: str) -> int:
+        kind = unicodedata.category(character)
+        tests = (kind[0] in "LM" and kind != "Lu", kind == "Lu", kind[0] == "N", character in " \n", character in ".,")
+        return (*tests, True).index(True)
+
+    def distance(shares: list[float], others: list[float]) -> float:
+        pairs = [*zip(shares, others), *zip(others, shares)]
+        return math.sqrt(sum(p * math.log2(2 * p / (p + q)) for p, q in pairs if p > 0) / 2)
+
+    words, classes, fits = split(text), Counter(map(class_of, text)), []
+    for language in LANGUAGES:
+        own, usual = [words.count(word) / len(words) for word in language.words], list(language.words.values())
+        by_words = distance([*own, 1 - sum(own)], [*usual, 1 - sum(usual)])
+        by_classes = distance([classes[place] / len(text) for place in range(6)], language.classes)
+        odd_words = len(words) >= 100 and by_words**2 > 0.25**2 + 4 / len(words)
+        fits.append((odd_words, by_classes > 0.25, by_words, by_classes))
+    return not any(min(fits)[:2]), *min(fits)[2:]
+
+
 def test_counts_are_those_of_plain_counting_and_each_fault_is_named(spark):
     rows = with_odd_rows([*REASONS, "a a a", "a a a a", "a b\n \n \na b\na b \na b\r\n<&>😀", "x " * 20_000])
     judged = judge_quality(frame(spark, rows))
@@ -44,6 +69,9 @@ def test_counts_are_those_of_plain_counting_and_each_fault_is_named(spark):
     by_id = {row.doc_id: row for row in found}
     assert [by_id[key].rejected_for for key in range(len(REASONS))] == list(REASONS.values())
     assert all(row.kept == (row.rejected_for is None) for row in found) and by_id[0].language == "en"
+    for key, text in enumerate(REASONS):
+        if not (row := by_id[key]).base_failed:
+            assert (row.kept, row.word_distance, row.class_distance) == pytest.approx(plain_verdict(text))
     assert not re.search("Python|Arrow|Pandas", judged._jdf.queryExecution().optimizedPlan().toString())
 
 
@@ -57,10 +85,12 @@ def test_good_rows_stay_with_all_their_columns(spark):
 
 def test_a_fitted_reference_admits_another_language(spark):
     cyrillic = str.maketrans("etaoinshrdlucmfwETAOINSHRDLUCMFW", "етаоинсхрдлуцмфвЕТАОИНСХРДЛУЦМФВ")
-    reference = fit_reference(frame(spark, [(1, prose(7, 3000).translate(cyrillic)), (2, None)]), "xx")
+    trusted = [("xx", prose(7, 3000).translate(cyrillic)), ("en", prose(7, 3000)), ("none", None), (None, GOOD)]
+    references = fit_references(spark.createDataFrame(trusted, "lang string, text string"))
+    assert [(reference.language, len(reference.words)) for reference in references] == [("en", 30), ("xx", 30)]
     docs = frame(spark, [(1, GOOD.translate(cyrillic))])
-    assert judge_quality(docs).first().rejected_for == "unusual_words"
-    assert judge_quality(docs, QualityRules(references=[reference])).select("kept", "language").first() == (True, "xx")
+    assert judge_quality(docs).select("rejected_for", "language").first() == ("unusual_words", None)
+    assert judge_quality(docs, QualityRules(references=references)).select("kept", "language").first() == (True, "xx")
 
 
 def test_the_distance_has_its_known_values(spark):
