@@ -4,21 +4,26 @@ Each stage is a function of ``(spark, docs, data_dir)``. All but the last return
 were given, for the documents that they keep. An empty input gives an empty output in every stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.llm import bpe, decontamination, near_duplicates, quality_rules, substrings
 from jobmart.llm.columns import named
 from jobmart.llm.minhash import MinHash
+from jobmart.llm.quality_rules import QualityRules
 from jobmart.llm.queries import BPE_TOKENIZER
 from jobmart.llm.storage import tokenizer_file
 from jobmart.llm.tables import read_corpus_table
-from jobmart.runtime import materialize
+from jobmart.runtime import materialize, new_folder, remove_own
 
 
-def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def keep_good_documents(
+    spark: SparkSession, docs: DataFrame, data_dir: str, rules: QualityRules = QualityRules()
+) -> DataFrame:
     """Drop what the quality rules reject, null and empty texts among it. Repeated rows are judged alike."""
-    return quality_rules.drop_low_quality(docs)
+    return quality_rules.drop_low_quality(docs, rules)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,11 +54,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens``, packed ``token_ids`` and the text ``decoded`` from them.
+    """Each row's ``doc_id``, ``n_tokens`` and packed ``token_ids``, which ``bpe.decode`` turns back into text.
 
     A null or empty text has no tokens.
     """
-    return bpe.round_trip(docs, tokenizer_file(BPE_TOKENIZER))
+    return bpe.encode(docs, tokenizer_file(BPE_TOKENIZER))
 
 
 STAGES = [
@@ -65,9 +70,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, each on what the one before it stored as Parquet."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, rules: QualityRules = QualityRules()) -> DataFrame:
+    """Apply all stages to the table ``documents``, each on what the one before it stored as Parquet.
+
+    A stage's copy of the corpus is removed as soon as the next stage has finished.
+    """
+    *filters, last = (partial(stage, rules=rules) if stage is keep_good_documents else stage for _, stage in STAGES)
+    docs, copies = read_corpus_table(spark, sf_dir, "documents"), []
+    try:
+        for stage in filters:
+            copies.append(new_folder(spark, "stage"))
+            stage(spark, docs, sf_dir).write.parquet(copies[-1])
+            docs = spark.read.parquet(copies[-1])
+            if len(copies) > 1:
+                remove_own(spark, copies.pop(0))
+        return materialize(last(spark, docs, sf_dir))
+    finally:
+        for copy in copies:
+            remove_own(spark, copy)
