@@ -1,3 +1,6 @@
+from pathlib import Path
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -33,9 +36,10 @@ def data_dir(spark, tmp_path_factory):
 def test_every_stage_takes_effect_and_clean_text_arrives_whole(spark, data_dir):
     library = Tokenizer.from_file(WORD_BPE)
     left = {1: prose(1, 200), 4: prose(4, 96), 5: prose(5, 96), 7: prose(7, 30_000)}
-    expected = {key: library.decode(library.encode(text).ids, skip_special_tokens=False) for key, text in left.items()}
+    expected = {key: library.encode(text, add_special_tokens=False).ids for key, text in left.items()}
     encoded = corpus_pipeline.run(spark, data_dir).collect()
-    assert sorted((row.doc_id, row.decoded) for row in encoded) == [*expected.items()]
+    assert sorted((row.doc_id, np.frombuffer(row.token_ids, "<u4").tolist()) for row in encoded) == [*expected.items()]
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/stage-*"))
 
 
 def test_cut_texts_get_their_new_length_and_keep_their_other_columns(spark, data_dir):

@@ -23,6 +23,23 @@ def test_an_interaction_is_learned_by_a_pair_and_not_without():
     assert np.array_equal(AdditiveModel.from_json(paired.to_json()).probability(rows), paired.probability(rows))
 
 
+def test_fitting_and_scoring_are_those_of_boosting_row_by_row():
+    """With features of two values, every tree is the one split between them."""
+    random = np.random.default_rng(1)
+    rows = random.integers(0, 2, (300, 3)).astype(float)
+    labels = (rows @ [2.0, -1.0, 0.5] + random.logistic(size=300) > 0.7).astype(float)
+    log_odds = [math.log((labels.sum() + 1) / (301 - labels.sum()))] * 300
+    for feature in [0, 1, 2] * 5:
+        for value in (0, 1):
+            side = [row for row in range(300) if rows[row, feature] == value]
+            expected = [1 / (1 + math.exp(-log_odds[row])) for row in side]
+            step = (labels[side].sum() - sum(expected)) / (sum(p * (1 - p) for p in expected) + 1)
+            for row in side:
+                log_odds[row] += 0.08 * step
+    model = fit(rows, labels, Boosting(rounds=5, pairs=0))
+    assert model.probability(rows) == pytest.approx([1 / (1 + math.exp(-value)) for value in log_odds])
+
+
 def test_features_are_those_of_a_text_alone():
     text = "Go go go go!\nGo go go go!\n7 |"
     alone, among_others = measure(pa.array([text]))[0], measure(pa.array(["go go", None, text, "", "Go go go go!"]))

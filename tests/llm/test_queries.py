@@ -1,15 +1,19 @@
 """The ready-made corpus queries on the given tables."""
 
+import base64
+import hashlib
 import zlib
 
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from jobmart.llm import queries
 from jobmart.llm.sql import statement
+from jobmart.llm.storage import tokenizer_file
 from tests.llm.corpus import WORD_BPE
 from tests.support import data_dir, rows
 
@@ -39,6 +43,33 @@ def test_stored_ids_follow_each_other_in_id_order(spark):
     assert sorted(rows(queries.stored_token_ids(spark, FOLDER))) == expected
 
 
+def test_every_page_is_a_response_or_revisits_the_first_with_its_payload(spark):
+    first_with, expected = {}, []
+    for page in pq.read_table(f"{FOLDER}/pages.parquet").sort_by("page_id").to_pylist():
+        payload = (page["html"] or "").encode()
+        first = first_with.setdefault(payload, page["page_id"])
+        digest = base64.b32encode(hashlib.sha1(payload).digest())
+        kind = ("response", None) if first == page["page_id"] else ("revisit", first)
+        expected.append((page["page_id"], len(payload), digest.decode(), *kind))
+    assert sorted(rows(queries.archived_pages(spark, FOLDER))) == expected
+
+
+def test_ids_and_decoded_texts_are_those_of_the_tokenizers_library(spark):
+    library, expected = Tokenizer.from_file(WORD_BPE), []
+    for key, text in select("SELECT doc_id, text FROM documents"):
+        ids = library.encode(text, add_special_tokens=False).ids
+        forms = np.array(ids, "<u4").tobytes(), library.decode(ids, skip_special_tokens=False).encode()
+        expected.append((key, len(ids), *(hashlib.sha256(form).hexdigest() for form in forms)))
+    assert rows(queries.bpe_round_trip(spark, FOLDER)) == sorted(expected, key=repr)
+
+
+def test_unigram_counts_are_close_to_those_of_the_vocabularys_own_tokenizer(spark):
+    library = SentencePieceProcessor(tokenizer_file(queries.UNIGRAM_VOCABULARY))
+    own = {key: len(library.encode(text)) for key, text in select("SELECT doc_id, text FROM documents")}
+    counted = dict(rows(queries.unigram_token_counts(spark, FOLDER), "doc_id", "n_tokens"))
+    assert counted.keys() == own.keys() and sum(counted.values()) == pytest.approx(sum(own.values()), rel=0.03)
+
+
 def test_the_classifier_is_right_on_held_out_documents(spark):
     labels = dict(select("SELECT doc_id, quality FROM labels"))
     scores = queries.quality_scores(spark, FOLDER).where("held_out").collect()
