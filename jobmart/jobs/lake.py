@@ -78,7 +78,8 @@ def load_uploads(
         log.warning("%d documents have an invalid run stamp; see %s", rejected, rejected_path)
 
     snapshots, lake = snapshots_of(uploads), Lake(uploads.sparkSession, lake_root)
-    valid = latest_uploads(uploads).where(F.col("snapshot_date").isNotNull()).withColumnRenamed("path", "source")
+    winners = uploads.join(current.select("path", "uploaded_at"), ["path", "uploaded_at"], "left_semi")
+    valid = winners.where(F.col("snapshot_date").isNotNull()).withColumnRenamed("path", "source")
     rows = build_lake(export_documents(valid, snapshots, raw_root))
     sources = current.withColumnRenamed("path", "source")
     earlier = lake.documents(snapshots).join(sources, "source", "left_semi")

@@ -38,7 +38,8 @@ def _plain_forms(text: str) -> Column:
 
 def posted_terms(lake: DataFrame) -> DataFrame:
     """Every ``term`` that a job name in the lake holds, in its plain form."""
-    return lake.select("job_name").distinct().select(F.explode(terms(_plain_forms("job_name"))).alias("term")).distinct()
+    job_names = lake.select("job_name").distinct()
+    return job_names.select(F.explode(terms(_plain_forms("job_name"))).alias("term")).distinct()
 
 
 def _read_skills(profiles: DataFrame, dictionary: DataFrame) -> DataFrame:

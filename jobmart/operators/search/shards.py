@@ -89,7 +89,7 @@ def visit_shards(
         for batch in batches:
             if leading_items := batch["query"].null_count:
                 held.append(batch.slice(0, leading_items))
-            if leading_items < len(batch):
+            if held and leading_items < len(batch):
                 find = find or open_shard(pa.Table.from_batches(held).sort_by("id").combine_chunks())
                 yield from find(pa.table(batch.slice(leading_items))).to_batches()
 

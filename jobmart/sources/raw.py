@@ -55,7 +55,7 @@ def _read_below(spark: SparkSession, base: str, paths: list[str], multi_line: bo
 def export_documents(
     documents: DataFrame, snapshots: Collection[Snapshot], folder: str, postings_per_file: int = _POSTINGS_PER_FILE
 ) -> DataFrame:
-    """Write the documents of some snapshots as indented JSON files, and read them back.
+    """Write the documents of some snapshots as indented JSON files, each once, and read them back.
 
     A file per document would mean millions of small files, so each holds an array of a few dozen,
     or fewer where they are large: a snapshot gets a file for every ``postings_per_file`` postings.
@@ -68,6 +68,7 @@ def export_documents(
         documents.join(F.broadcast(needed), keys)
         .withColumn("file", F.pmod(F.xxhash64("source"), "files"))
         .repartition(shuffle_tasks(spark), *keys, "file")
+        .dropDuplicates([*keys, "file", "source"])
         .groupBy(*keys, "file")
         .agg(F.to_json(F.collect_list(F.struct(*_DOCUMENT.names)), {"pretty": "true"}).alias("value"))
     )

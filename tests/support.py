@@ -94,8 +94,8 @@ def api_page(run_id: int, page: int, postings=(), *, total=1, status=200, at=Non
 
 
 def stored_files(folder: Path) -> set[Path]:
-    """The data files below a folder. A rewrite gives them new names."""
-    return set(folder.rglob("part-*"))
+    """The data files below a folder, without those of a ledger. A rewrite gives them new names."""
+    return {path for path in folder.rglob("part-*") if "_ledger" not in path.parts}
 
 
 def stop_in_mid_swap(patch: pytest.MonkeyPatch) -> None:
