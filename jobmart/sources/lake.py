@@ -17,9 +17,10 @@ from jobmart.operators.snapshots import last_of_each_day, snapshots_of
 from jobmart.runtime import local_table
 from jobmart.schemas import DAY_KEY, LAKE, LAKE_ROW, STRING, TABLES, joined
 from jobmart.sources.documents import DocumentTable
-from jobmart.sources.files import exists
+from jobmart.sources.files import children, exists
 
 _DATED_ROW = joined(LAKE_ROW, DAY_KEY)
+_DAY_FOLDER = "/snapshot_date="
 
 
 class Lake(DocumentTable):
@@ -69,37 +70,37 @@ class LakeFolder:
     folder: str
 
     def listing(self) -> DataFrame:
-        if (head := self._lake.log.head()).number:
-            listed = (
-                (f"{self._lake.folder(snapshot)}/part-*.parquet", head.snapshots[snapshot].changed_at)
-                for snapshot in head.published()
-            )
-            below = [file for file in listed if file[0].startswith(f"{self.folder.rstrip('/')}/")]
-            return local_table(self.spark, below, TABLES["lake_files"])
-        if not exists(self.spark, self.folder):
-            return local_table(self.spark, [], TABLES["lake_files"])
+        head, folder = self._lake.log.head(), self.folder.rstrip("/")
+        published = ((self._lake.folder(own), head.snapshots[own].changed_at) for own in head.published())
+        recorded = [(f"{path}/part-*.parquet", at) for path, at in published if f"{path}/".startswith(f"{folder}/")]
+        listing = local_table(self.spark, recorded, TABLES["lake_files"])
+        below = [f"{folder}/{name}" for name in children(self.spark, folder)] if head.number else [folder]
+        others = [path for path in below if exists(self.spark, path) and not (head.number and _DAY_FOLDER in path)]
+        if not others:
+            return listing
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load(self.folder).select("path", F.col("modificationTime").alias("modified_at"))
+        return listing.union(reader.load(others).select("path", "modificationTime"))
 
     def rows(self, paths: Mapping[date, str]) -> DataFrame:
         """All days that are stored with the same types are read in one scan."""
-        if (head := self._lake.log.head()).number:
-            chosen = [own for own in head.published() if paths.get(own.day) == self._lake.folder(own)]
-            return self._lake.read(chosen).select(*_DATED_ROW.names)
-        by_schema = defaultdict(list)
-        for path in paths.values():
-            # A snapshot folder is this library's own; other tools write dated files, in types of their choice.
+        lake, by_schema = self._lake, defaultdict(list)
+        own = [snapshot for snapshot in lake.log.head().published() if paths.get(snapshot.day) == lake.folder(snapshot)]
+        for path in set(paths.values()).difference(map(lake.folder, own)):
+            # A snapshot folder has the lake's types; other tools write dated files, in types of their choice.
             by_schema[self.spark.read.parquet(path).schema if path.endswith(".parquet") else LAKE_ROW].append(path)
-        scans = [self._conformed(schema, alike) for schema, alike in by_schema.items()]
-        return reduce(DataFrame.unionByName, scans) if scans else local_table(self.spark, [], _DATED_ROW)
+        alike = by_schema.pop(LAKE_ROW, [])
+        rows = lake.read(own, lambda base, found: self._conformed(LAKE_ROW, found + alike * (base == lake.root)))
+        return reduce(DataFrame.unionByName, (self._conformed(*group) for group in by_schema.items()), rows)
 
     @cached_property
     def _lake(self) -> Lake:
-        return Lake(self.spark, self.folder.partition("/snapshot_date=")[0])
+        return Lake(self.spark, self.folder.partition(_DAY_FOLDER)[0])
 
     def _conformed(self, schema: StructType, paths: list[str]) -> DataFrame:
         """Some snapshots in the lake's types. Files written by other tools may hold numbers as text."""
-        stored = self.spark.read.schema(schema).parquet(*paths)
+        if not paths:
+            return local_table(self.spark, [], _DATED_ROW)
+        stored = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
         retyped = {}
         for wanted in LAKE_ROW:
             if schema[wanted.name].dataType != wanted.dataType:
