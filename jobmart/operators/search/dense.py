@@ -111,10 +111,11 @@ class VectorIndex:
         if not self.cells.sizes.sum():
             return best(nothing, k)
         layout = _Layout.of(spark, self.cells, settings)
+        cells, meter = layout.cells, settings.meter
         items = self.items if allowed else self.items.select("id", "embedding", "cell")
 
         def open_shard(own_items: pa.Table) -> CellSearch:
-            return CellSearch(own_items, layout.cells.value, k, probes, allowed, settings.meter)
+            return CellSearch(own_items, cells.value, k, probes, allowed, meter)
 
         def visit(visits: DataFrame) -> DataFrame:
             if not (visitors := dict(collect_bounded(visits.groupBy("shard").count(), layout.shards))):

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from jobmart.functions.times import Snapshot
-from jobmart.runtime import collect_bounded, local_table, own_folder, remove_own, side_by_side, splittable
+from jobmart.runtime import collect_bounded, own_folder, remove_own, side_by_side, splittable
 from jobmart.schemas import LONG, SNAPSHOT_KEY, STRING, joined, record
 from jobmart.sources import files
 from jobmart.sources.commits import CommitLog, Manifest, SnapshotState
