@@ -27,7 +27,7 @@ class SnapshotState(NamedTuple):
     documents: int = 0
     # Whether its last document was withdrawn, so that it no longer counts as published.
     withdrawn: bool = False
-    # The commit that last replaced it whole. Ledger entries from before then are void.
+    # The commit that began it or last replaced it whole. Ledger entries from before then are void.
     since: int = 0
     # The commit that last changed its rows, and its time in epoch microseconds.
     changed_in: int = 0

@@ -57,6 +57,15 @@ def _folder(place: Sequence, keys: Sequence[str] = BUCKET_KEY) -> str:
     return "/".join(f"{key}={value}" for key, value in zip(keys, place, strict=False))
 
 
+def _bucket_name(draft: Manifest, label: Column) -> Column:
+    return F.concat_ws("-", F.lit(f"c{draft.number}"), label.cast("string"))
+
+
+def _opened_in(bucket: str) -> int:
+    """The commit that a bucket is named for."""
+    return int(bucket.removeprefix("c").partition("-")[0])
+
+
 def _in_sized_files(rows: DataFrame) -> DataFrame:
     """Bring each bucket's rows together; one that holds a huge document is split over several tasks."""
     return rows.hint("rebalance", *map(F.col, BUCKET_KEY))
@@ -116,10 +125,12 @@ class DocumentTable:
         """What ``replace_documents`` has done since the commit ``after``. No other buckets are listed or read."""
 
         def find(head: Manifest) -> Changes:
-            entries = self._ledger(head, head.changed_after(after), after)
-            new, rewritten = [], []
-            for place in self._buckets(entries, "buckets"):
-                (new if int(place.bucket[1:].partition("-")[0]) > after else rewritten).append(_folder(place))
+            changed = head.changed_after(after)
+            entries = self._ledger(head, changed, after)
+            older = [snapshot for snapshot in changed if head.snapshots[snapshot].since <= after]
+            new, rewritten = [_folder(snapshot) for snapshot in changed if snapshot not in older], []
+            for place in self._buckets(self._ledger(head, older, after), "buckets") if older else ():
+                (new if _opened_in(place.bucket) > after else rewritten).append(_folder(place))
             rows = self._scan(head, new, scan or self._rows)
             if rewritten:
                 mixed = self._scan(head, rewritten, scan or self._rows)
@@ -140,31 +151,27 @@ class DocumentTable:
         if not arriving:
             return []
         with self._writing() as draft:
-            new_bucket = self._new_bucket(draft, max(arriving.values()))
-            known = self.documents(arriving).withColumnRenamed("buckets", "earlier")
-            reruns, leaving = known.join(documents, DOCUMENT_KEY, "left_semi"), {}
-            if draft.snapshots.keys() & arriving:
-                reruns.write.parquet(path := f"{self.root}/{draft.stage}/_work/reruns")
-                reruns = self.spark.read.schema(reruns.schema).parquet(path)
-                leaving = self._per_snapshot(reruns, "count(*)")
-
-            # A document that is here already goes back to its bucket, where its neighbours join it.
-            bucket = F.coalesce(F.array_min("earlier"), new_bucket)
-            entries = documents.join(reruns, DOCUMENT_KEY, "left").where("earlier IS NOT NULL OR NOT withdrawn")
-            entries = entries.withColumn("buckets", F.when(~F.col("withdrawn"), F.array(bucket)))
-            rows = self._with_source(rows.select(*self.schema.names)).join(reruns, DOCUMENT_KEY, "left")
-            rows, replaced = rows.withColumn("bucket", bucket).drop("earlier"), []
+            bucket = self._new_bucket(draft, max(arriving.values()))
+            rows = self._with_source(rows.select(*self.schema.names)).withColumn("bucket", bucket)
+            entries = documents.where("NOT withdrawn").withColumn("buckets", F.array(bucket))
+            reruns = self._known(draft, documents, draft.snapshots.keys() & arriving)
+            leaving, replaced = self._per_snapshot(reruns, "count(*)") if reruns else {}, []
             if leaving:
+                # A document that is here already goes back to its bucket, where its neighbours join it.
+                bucket = F.coalesce(F.array_min("earlier"), bucket)
                 replaced = [_folder(place) for place in self._buckets(reruns, "earlier")]
                 neighbours = self._with_source(self._scan(self.log.head(), replaced, self._bucketed))
+                rows = rows.join(reruns, DOCUMENT_KEY, "left").withColumn("bucket", bucket).drop("earlier")
                 rows = rows.unionByName(neighbours.join(reruns, DOCUMENT_KEY, "left_anti"))
+                entries = documents.join(reruns, DOCUMENT_KEY, "left").where("earlier IS NOT NULL OR NOT withdrawn")
+                entries = entries.withColumn("buckets", F.when(~F.col("withdrawn"), F.array(bucket)))
             steps = partial(self._stage_rows, rows=_in_sized_files(rows)), partial(self._stage_ledger, entries=entries)
             side_by_side(self.spark, lambda stage: stage(draft), steps)
 
             states = {}
             for snapshot, count in arriving.items():
                 if count or snapshot in leaving:
-                    state = draft.snapshots.get(snapshot, SnapshotState())
+                    state = draft.snapshots.get(snapshot, SnapshotState(since=draft.number))
                     held = state.documents + count - leaving.get(snapshot, 0)
                     states[snapshot] = state._replace(documents=held, withdrawn=not held)
             if states:
@@ -184,7 +191,7 @@ class DocumentTable:
                 most = max(self._per_snapshot(rows, "count(DISTINCT source)").values(), default=1)
                 name = self._new_bucket(draft, most)
             else:
-                name = self._bucket_name(draft, bucket)
+                name = _bucket_name(draft, bucket)
             self._stage_rows(draft, _in_sized_files(rows.withColumn("bucket", name)))
             entries = self._entries_of(self._staged_rows(draft))
             self._stage_ledger(draft, entries)
@@ -201,7 +208,7 @@ class DocumentTable:
         old, ``ValueError`` is raised and the old ones stay. The snapshots do not count as changed.
         """
         with self._writing() as draft:
-            rows = arrange(snapshots).withColumn("bucket", self._bucket_name(draft, F.col("bucket")))
+            rows = arrange(snapshots).withColumn("bucket", _bucket_name(draft, F.col("bucket")))
             self._stage_rows(draft, rows.repartition(*BUCKET_KEY))
             staged = self._staged_rows(draft)
             values = ", ".join(f"{name}, {name} IS NULL" for name in self.schema.names)
@@ -287,14 +294,17 @@ class DocumentTable:
         places = entries.select(*SNAPSHOT_KEY.names, F.explode(column).alias("bucket")).distinct()
         return collect_bounded(places, _MAX_BUCKETS_AT_ONCE)
 
-    @staticmethod
-    def _bucket_name(draft: Manifest, label: Column) -> Column:
-        """A bucket is named for the commit that opened it."""
-        return F.concat_ws("-", F.lit(f"c{draft.number}"), label.cast("string"))
+    def _known(self, draft: Manifest, documents: DataFrame, snapshots: Collection[Snapshot]) -> DataFrame | None:
+        """Those documents that some snapshots hold already, with their ``earlier`` buckets."""
+        if not snapshots:
+            return None
+        known = self.documents(snapshots).join(documents, DOCUMENT_KEY, "left_semi")
+        known.write.parquet(path := f"{self.root}/{draft.stage}/_work/known")
+        return self.spark.read.schema(known.schema).parquet(path).withColumnRenamed("buckets", "earlier")
 
     def _new_bucket(self, draft: Manifest, documents: int) -> Column:
         buckets = max(math.ceil(documents / self.documents_per_bucket), 1)
-        return self._bucket_name(draft, F.pmod(F.xxhash64("source"), F.lit(buckets)))
+        return _bucket_name(draft, F.pmod(F.xxhash64("source"), F.lit(buckets)))
 
     @contextmanager
     def _writing(self) -> Iterator[Manifest]:
