@@ -11,7 +11,6 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,7 +21,7 @@ from jobmart.runtime import collect_bounded, local_table, materialize, ship_with
 
 ship_with_tasks(__name__)
 
-# Centroids are broadcast and fitted in one process, so both they and their sample are bounded.
+# Centroids go to every task and are fitted in one process, so both they and their sample are bounded.
 MAX_CELLS = 2**14
 MAX_SAMPLE_VALUES = 2**23
 CALIBRATION_QUERIES = 1_024
@@ -110,12 +109,12 @@ class VectorIndex:
         nothing = local_table(spark, [], StructType.fromDDL(_MATCHES))
         if not self.cells.sizes.sum():
             return best(nothing, k)
-        layout = _Layout.of(spark, self.cells, settings)
-        cells, meter = layout.cells, settings.meter
+        layout = _Layout.of(self.cells, settings)
+        cells, meter = self.cells, settings.meter
         items = self.items if allowed else self.items.select("id", "embedding", "cell")
 
         def open_shard(own_items: pa.Table) -> CellSearch:
-            return CellSearch(own_items, cells.value, k, probes, allowed, meter)
+            return CellSearch(own_items, cells, k, probes, allowed, meter)
 
         def visit(visits: DataFrame) -> DataFrame:
             if not (visitors := dict(collect_bounded(visits.groupBy("shard").count(), layout.shards))):
@@ -161,23 +160,23 @@ class VectorIndex:
 class _Layout:
     """Cells laid end to end and cut into shards of ``per_shard`` items. A huge cell spans several."""
 
-    cells: Broadcast
+    cells: Cells
     per_shard: int
     shards: int
 
     @classmethod
-    def of(cls, spark: SparkSession, cells: Cells, settings: Settings) -> "_Layout":
+    def of(cls, cells: Cells, settings: Settings) -> "_Layout":
         per_shard = max(settings.values_per_shard // cells.centroids.shape[1], 1)
-        return cls(spark.sparkContext.broadcast(cells), per_shard, math.ceil(cells.sizes.sum() / per_shard))
+        return cls(cells, per_shard, math.ceil(cells.sizes.sum() / per_shard))
 
     def _cell_ranges(self) -> tuple[np.ndarray, np.ndarray]:
         """The first and the last cell of each shard."""
-        ends, starts = np.cumsum(self.cells.value.sizes), np.arange(self.shards) * self.per_shard
+        ends, starts = np.cumsum(self.cells.sizes), np.arange(self.shards) * self.per_shard
         lasts = np.minimum(starts + self.per_shard, ends[-1]) - 1
         return np.searchsorted(ends, starts, "right"), np.searchsorted(ends, lasts, "right")
 
     def _shard(self, key: str) -> Column:
-        sizes = self.cells.value.sizes
+        sizes = self.cells.sizes
         slot = looked_up(np.cumsum(sizes) - sizes, "cell") + F.pmod(F.hash(key), looked_up(sizes, "cell"))
         return F.floor(slot / self.per_shard)
 
@@ -200,7 +199,7 @@ class _Layout:
         cells, (firsts, lasts) = self.cells, self._cell_ranges()
 
         def in_reach(closeness: np.ndarray, floors: np.ndarray) -> pa.Array:
-            open_cells = cells.value.ceilings(closeness, k, probes) >= floors[:, None]
+            open_cells = cells.ceilings(closeness, k, probes) >= floors[:, None]
             so_far = np.pad(np.cumsum(open_cells, axis=1), ((0, 0), (1, 0)))
             open_shards = so_far[:, lasts + 1] > so_far[:, firsts]
             offsets = np.append(0, open_shards.sum(axis=1).cumsum()).astype(np.int32)
@@ -211,11 +210,11 @@ class _Layout:
 
     def _per_query(self, route: Callable[[np.ndarray, np.ndarray], pa.Array], kind: str) -> Callable[..., Column]:
         """A function of the columns for embedding and least score, from one of closeness and least score."""
-        cells, width = self.cells, max(len(self.cells.value.sizes), self.shards)
+        cells, width = self.cells, max(len(self.cells.sizes), self.shards)
 
         def apply(embeddings: pa.Array, scores: pa.Array) -> pa.Array:
             vectors, floors = unit_rows(embeddings), np.asarray(scores.fill_null(-1.0))
             parts = chunks(len(vectors), width)
-            return pa.concat_arrays([route(cells.value.closeness(vectors[some]), floors[some]) for some in parts])
+            return pa.concat_arrays([route(cells.closeness(vectors[some]), floors[some]) for some in parts])
 
         return F.arrow_udf(apply, kind)
