@@ -1,5 +1,5 @@
 """Operators that prepare a text corpus for training a language model.
 
-They take a DataFrame with an id and a text column, whose names are the arguments ``id_col`` and
+Most take a DataFrame with an id and a text column, whose names are the arguments ``id_col`` and
 ``text_col``. Nothing else in the library depends on this package.
 """
