@@ -1,8 +1,8 @@
 """Telling each of very many blocks which of its keys occur more than once, with a bounded fan-out.
 
 If every block wrote to the owner of every range of keys, messages would grow with the square of the corpus.
-They go through a butterfly network instead. On each level a node merges the sorted keys of a few senders and
-passes them on to a few narrower ranges, until one node has all occurrences of a key. The verdicts return the
+They go through a butterfly network instead. On each level a node merges the sorted keys of some senders and
+passes them on to as many narrower ranges, until one node has all occurrences of a key. The verdicts return the
 same way, as a bit per key. A node handles about as many keys as one block, and each only once per sender.
 """
 
@@ -20,7 +20,8 @@ from jobmart.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_FAN_OUT = 512
+# Every level shuffles the keys once more, so there are few of them: one up to 8,192 blocks, two up to 67 million.
+MAX_FAN_OUT = 8_192
 
 # A ``note`` is whatever a block wants to get back with the verdicts on a message.
 MESSAGES = "sender long, node long, count long, note binary, keys binary, again binary"

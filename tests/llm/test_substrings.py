@@ -63,5 +63,5 @@ def test_the_merged_sketch_passes_every_repeat_and_few_other_windows():
 def test_a_block_sends_a_bounded_number_of_messages_however_large_the_corpus(text_bytes):
     layout = substrings._Layout.sized_for(text_bytes, 35, 6 * 2**20)
     messages = substrings._sketch(pa.table({"block": [layout.blocks - 1], "text": [prose(1, 30_000)]}), layout)
-    assert len(messages) <= butterfly.MAX_FAN_OUT and layout.network.levels <= 3
+    assert len(messages) <= butterfly.MAX_FAN_OUT and layout.network.levels <= 2
     assert layout.blocks <= layout.network.nodes < 1.1 * layout.blocks
