@@ -116,8 +116,9 @@ def _snapshot_rows(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> Result:
     """Publish each user's most similar postings."""
     rows, profiles = _snapshot_rows(spark, args), read_as(spark, "user_profiles", args.profiles)
+    encoder = _encoder(spark, args)
     changes = recommendations.refresh_recommendations(
-        rows, profiles, _encoder(spark, args), args.to, args.vector_store, args.snapshot, args.length
+        rows, profiles, encoder, args.to, args.vector_store, args.snapshot, args.length, recall=args.recall
     )
     if args.changes:
         replace_table(changes, args.changes)
@@ -213,6 +214,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--length", type=int, default=10)
     recommend.add_argument("--vector-store", metavar="PATH", help="keep vectors here, and encode only new texts")
     recommend.add_argument("--changes", metavar="PATH", help="publish here how each list has changed")
+    recommend.add_argument("--recall", type=float, help="the share of the true best that is enough; by default all")
     search.add_argument("--lake", metavar="PATH", help="index the snapshot first, unless the store has it")
     search.add_argument("skills", nargs="+")
 

@@ -20,28 +20,42 @@ from jobmart.sources.vectors import PostingIndexes, StoredVectors
 _CHOICE = record(ranker=STRING, hits=LONG, chosen=BooleanType())
 
 
-def publish_recommendations(
+def closest_postings(
     lake: DataFrame,
     profiles: DataFrame,
     encoder: Encoder,
-    path: str,
     snapshot: Snapshot | None = None,
     k: int = recommend.LIST_LENGTH,
     vector_store: str | None = None,
     encoder_id: str | None = None,
+    recall: float | None = None,
 ) -> DataFrame:
-    """Replace the stored recommendations by each user's ``k`` most similar postings of a snapshot.
+    """Each user's ``k`` most similar postings of a snapshot, by default the newest.
 
-    The snapshot is by default the newest. With a ``vector_store``, only term sets that it lacks for this
-    encoder are encoded, and the snapshot's index is kept there for later runs and typed searches.
-    Returns the table as stored.
+    With a ``vector_store``, only term sets that it lacks for this encoder are encoded, and the snapshot's
+    index is kept there for later runs and typed searches. The lists are exact, unless ``recall`` says what
+    share of the true best is enough.
     """
     if vector_store:
         stored = StoredVectors(encoder, vector_store, encoder_id or identity_of(encoder))
         index = PostingIndexes(lake.sparkSession, vector_store, stored).store(lake, snapshot)
-        return replace_table(recommend.from_index(index, profiles, stored, k), path)
-    postings = open_postings(lake, "job_name", snapshot=snapshot)
-    return replace_table(recommend.by_embedding(postings, profiles, encoder, k), path)
+        return recommend.from_index(index, profiles, stored, k, recall=recall)
+    return recommend.by_embedding(open_postings(lake, "job_name", snapshot=snapshot), profiles, encoder, k, recall)
+
+
+def publish_recommendations(
+    lake: DataFrame,
+    profiles: DataFrame,
+    encoder: Encoder,
+    path: str,
+    snapshot: Snapshot | None = None,
+    k: int = recommend.LIST_LENGTH,
+    vector_store: str | None = None,
+    encoder_id: str | None = None,
+    recall: float | None = None,
+) -> DataFrame:
+    """Replace the stored recommendations by the ``closest_postings``, and return the table as stored."""
+    return replace_table(closest_postings(lake, profiles, encoder, snapshot, k, vector_store, encoder_id, recall), path)
 
 
 def publish_by_extracted_skills(
@@ -88,6 +102,7 @@ def refresh_recommendations(
     snapshot: Snapshot | None = None,
     k: int = recommend.LIST_LENGTH,
     encoder_id: str | None = None,
+    recall: float | None = None,
 ) -> DataFrame:
     """Publish a snapshot's lists from stored vectors, and return what changed against the lists before.
 
@@ -95,7 +110,7 @@ def refresh_recommendations(
     previous lists stay published.
     """
     previous = published_folder(lake.sparkSession, path)
-    after = publish_recommendations(lake, profiles, encoder, path, snapshot, k, vector_store, encoder_id)
+    after = publish_recommendations(lake, profiles, encoder, path, snapshot, k, vector_store, encoder_id, recall)
     before = lake.sparkSession.read.parquet(previous) if previous else after.limit(0)
     return evaluation.list_changes(before, after, open_postings(lake, "job_name", snapshot=snapshot))
 

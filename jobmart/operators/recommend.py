@@ -73,6 +73,11 @@ def _both_embedded(queries: DataFrame, items: DataFrame, encoder: Encoder) -> tu
     return tuple(both.dropna(subset=key).select(*side.drop("terms").columns, "embedding") for key, side in sides)
 
 
+def _nearest(index: VectorIndex, queries: DataFrame, k: int, recall: float | None, settings: Settings) -> DataFrame:
+    probes = None if recall is None else index.probes_for(queries, k, recall, settings)
+    return index.nearest(queries, k, probes, settings=settings)
+
+
 def by_terms(
     postings: DataFrame,
     profiles: DataFrame,
@@ -122,9 +127,7 @@ def by_embedding(
     """
     users = _users(profiles)
     queries, items = _both_embedded(_queries(users), _first_of_equals(_with_terms(postings), k), encoder)
-    index = VectorIndex.build(items)
-    probes = None if recall is None else index.probes_for(queries, k, recall, settings)
-    return _lists_of(users, index.nearest(queries, k, probes, settings=settings))
+    return _lists_of(users, _nearest(VectorIndex.build(items), queries, k, recall, settings))
 
 
 def index_postings(postings: DataFrame, encoder: Encoder, earlier: VectorIndex | None = None) -> VectorIndex:
@@ -135,18 +138,25 @@ def index_postings(postings: DataFrame, encoder: Encoder, earlier: VectorIndex |
     return VectorIndex.build(_embedded(described, encoder), earlier)
 
 
-def _search(index: VectorIndex, queries: DataFrame, encoder: Encoder, k: int, settings: Settings) -> DataFrame:
+def _search(
+    index: VectorIndex, queries: DataFrame, encoder: Encoder, k: int, settings: Settings, recall: float | None = None
+) -> DataFrame:
     if k <= _NUMBERED_EQUALS:
         index = index.where(F.col("among_equals") <= k)
-    return index.nearest(_embedded(queries, encoder), k, settings=settings)
+    return _nearest(index, _embedded(queries, encoder), k, recall, settings)
 
 
 def from_index(
-    index: VectorIndex, profiles: DataFrame, encoder: Encoder, k: int = LIST_LENGTH, settings: Settings = Settings()
+    index: VectorIndex,
+    profiles: DataFrame,
+    encoder: Encoder,
+    k: int = LIST_LENGTH,
+    settings: Settings = Settings(),
+    recall: float | None = None,
 ) -> DataFrame:
     """``by_embedding`` from what ``index_postings`` made with this encoder. Only skills are encoded."""
     users = _users(profiles)
-    return _lists_of(users, _search(index, _queries(users), encoder, k, settings))
+    return _lists_of(users, _search(index, _queries(users), encoder, k, settings, recall))
 
 
 def for_typed_skills(

@@ -29,21 +29,34 @@ def _pretrained(spark: SparkSession, data_dir: str) -> Encoder:
 
 
 def recommend_by_embedding(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, encoder: Encoder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    encoder: Encoder | None = None,
+    vector_store: str | None = None,
 ) -> DataFrame:
-    """Store each user's ten postings whose job names are closest in meaning to their skills."""
+    """Store each user's ten postings whose job names are closest in meaning to their skills.
+
+    Calls that name the same ``vector_store`` share its vectors and its index.
+    """
     return jobs.publish_recommendations(
         read_lake(spark, data_dir),
         read_profiles(spark, data_dir),
         encoder or _pretrained(spark, data_dir),
         output_dir or new_folder(spark, "recommendations"),
+        vector_store=vector_store,
     )
 
 
-def recommend_approx(spark: SparkSession, data_dir: str, recall: float = 0.96) -> DataFrame:
-    """Nearly each user's ten closest postings, from as few cells of the index as reach the wanted recall."""
-    postings, profiles = _open(spark, data_dir), read_profiles(spark, data_dir)
-    return recommend.by_embedding(postings, profiles, _pretrained(spark, data_dir), recall=recall)
+def recommend_approx(
+    spark: SparkSession, data_dir: str, recall: float = 0.96, vector_store: str | None = None
+) -> DataFrame:
+    """Nearly each user's ten closest postings, from as few cells of the index as reach the wanted recall.
+
+    Calls that name the same ``vector_store`` share its vectors and its index.
+    """
+    lake, profiles = read_lake(spark, data_dir), read_profiles(spark, data_dir)
+    return jobs.closest_postings(lake, profiles, _pretrained(spark, data_dir), vector_store=vector_store, recall=recall)
 
 
 def recommend_eligible(spark: SparkSession, data_dir: str) -> DataFrame:

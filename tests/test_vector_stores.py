@@ -7,8 +7,9 @@ from jobmart.functions.times import Snapshot
 from jobmart.operators.recommend import for_typed_skills
 from jobmart.operators.search import dense
 from jobmart.plans import recommendations
+from jobmart.plans.sql import statement
 from jobmart.sources.vectors import PostingIndexes
-from tests.support import lake_row, march, rows, stored_files, table, utc, write_tables
+from tests.support import data_dir, database, lake_row, march, rows, stored_files, table, utc, write_tables
 
 POSTINGS = [lake_row("one", 11, job_name="a", title="One"), lake_row("two", 11, job_name="a,b", title="Two")]
 
@@ -50,6 +51,20 @@ def test_a_new_or_rerun_snapshot_gets_its_own_index_without_another_fit(spark, t
     assert stored == [[("rerun",)], [("newer",)]]
 
 
+def test_an_approximate_search_reaches_its_recall_on_the_index_that_an_exact_one_stored(spark, tmp_path, monkeypatch):
+    folder, store = data_dir("sf0.01"), str(tmp_path)
+    with database(folder) as connection:
+        best = connection.execute(f"SELECT user_id, id FROM ({statement('recommend_by_embedding')})").fetchall()
+    exact = rows(recommendations.recommend_by_embedding(spark, folder, vector_store=store), "user_id", "id")
+    before = stored_files(tmp_path)
+
+    monkeypatch.setattr(dense, "fit_centroids", None)
+    nearly = rows(recommendations.recommend_approx(spark, folder, 0.92, store), "user_id", "id")
+
+    assert sorted(exact) == sorted(best) and stored_files(tmp_path) == before
+    assert len(nearly) == len(best) and 0.9 <= len(set(nearly) & set(best)) / len(best) < 1
+
+
 def test_a_refresh_takes_a_plain_function_and_encodes_each_set_once(spark, tmp_path):
     lake = [*POSTINGS, lake_row("two", 12, job_name="B, a"), lake_row("three", 12, job_name="a,b,c")]
     folder = write_tables(tmp_path, lake_postings=lake, user_profiles=[{"user_id": 1, "skills": "x,y,z"}])
