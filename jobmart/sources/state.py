@@ -1,6 +1,7 @@
 """A keyed table that takes small changes without being rewritten."""
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,16 @@ from jobmart.operators.ranking import top_k
 from jobmart.runtime import local_table, splittable
 from jobmart.sources.files import Versions
 
+# So many of a batch's least keys are named to the Parquet reader one by one.
+_NAMED_KEYS = 64
+
 
 class StateTable:
     """A Parquet table with one row per ``key`` that is never seen half written.
 
     A write stores only the changed rows, as a new version on top of the earlier ones. Every
     ``compact_every`` writes, the whole table is stored instead, which bounds what a reader merges.
+    Every file is sorted by key, so a lookup skips the row groups and pages that it does not need.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, *key: str, compact_every: int = 12):
@@ -33,15 +38,32 @@ class StateTable:
         stacked = reduce(DataFrame.union, (delta.withColumn("layer", F.lit(n)) for n, delta in enumerate(deltas)))
         return self._overlaid(whole, top_k(stacked, self.key, [F.desc("layer")], 1))
 
+    def covering(self, rows: DataFrame) -> DataFrame:
+        """A part of the table that has all stored rows whose keys occur in ``rows``, and is cheap to read.
+
+        Keys such as run ids and dated paths grow with time, so a batch has a few late ones and then recent
+        ones. Its least keys are looked up singly, and the table is read on from the last of them if it has
+        more. The history between them is skipped. A null key matches nothing.
+        """
+        if not self._versions.latest():
+            return self.read()
+        key = F.col(self.key[0])
+        least = [value for (value,) in rows.select(key).dropna().distinct().orderBy(key).take(_NAMED_KEYS + 1)]
+        named, onward = least[:_NAMED_KEYS], least[_NAMED_KEYS:]
+        # The reader would judge a list given to ``isin`` only by its least and greatest value.
+        wanted = [*(key == value for value in named), *(key >= value for value in onward)]
+        return self.read().where(reduce(or_, wanted, F.lit(False)))
+
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose keys occur in ``rows``."""
-        return self.read().join(splittable(rows.select(*self.key).distinct()), self.key, "left_semi")
+        return self.covering(rows).join(splittable(rows.select(*self.key).distinct()), self.key, "left_semi")
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert rows, each in place of the stored one with its key. Repeating it is harmless."""
         latest = self._versions.latest()
-        compact = latest and latest % self.compact_every == 0
-        self._versions.add(self._overlaid(self.read(), changes) if compact else changes.select(*self.schema.names))
+        if latest and latest % self.compact_every == 0:
+            changes = self._overlaid(self.read(), changes).repartitionByRange(*self.key)
+        self._versions.add(changes.select(*self.schema.names).sortWithinPartitions(*self.key))
 
     def _overlaid(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         unchanged = rows.join(changes, self.key, "left_anti")

@@ -48,7 +48,7 @@ class LakeUpdater:
 
     def apply(self, uploads: DataFrame, _: int) -> None:
         """Take in one batch. The ledger moves on last, so a stop before that repeats the batch."""
-        ledger = self.ledger.read()
+        ledger = self.ledger.covering(uploads)
         newer = (
             with_snapshot(latest_uploads(uploads))
             .join(ledger.selectExpr("path", "uploaded_at AS published_at"), "path", "left")

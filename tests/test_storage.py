@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +30,34 @@ def test_changes_are_layered_and_compacted_and_a_failed_write_changes_nothing(sp
     assert len(list(tmp_path.iterdir())) == 6
 
 
+def wipe_rows(path) -> None:
+    """Corrupt a Parquet file on purpose, for the test: only its footer stays readable."""
+    data = path.read_bytes()
+    footer = int.from_bytes(data[-8:-4], "little") + 8
+    path.write_bytes(data[:4] + bytes(len(data) - 4 - footer) + data[-footer:])
+    path.with_name(f".{path.name}.crc").unlink()
+
+
+def test_a_lookup_of_late_and_recent_keys_reads_none_of_the_history_between_them(spark, tmp_path):
+    state = StateTable(spark, str(tmp_path), record(id=LONG, value=LONG), "id", compact_every=2)
+    with runtime.session_defaults(spark, {"spark.sql.files.maxRecordsPerFile": "1000"}):
+        for part in range(3):
+            state.upsert(spark.range(part, 10_000, 3).selectExpr("id * 7 % 10000 AS id", "0L AS value"))
+    state.upsert(spark.sql("SELECT 4321L AS id, 1L AS value"))
+    wanted = {*range(20), 4_321, *range(9_500, 10_000)}
+    unneeded = [path for path in stored_files(tmp_path) if wanted.isdisjoint(pq.read_table(path)["id"].to_pylist())]
+    for path in unneeded:
+        wipe_rows(path)
+
+    def look_up(keys):
+        return dict(rows(state.matching(runtime.local_table(spark, [(key,) for key in keys], record(id=LONG)))))
+
+    assert look_up([*wanted, 3, None, -1, 10_001]) == {key: int(key == 4_321) for key in wanted}
+    assert look_up([3]) == {3: 0} and look_up([None]) == {}
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        state.read().collect()
+
+
 def test_a_failed_refresh_leaves_the_published_table(spark, tmp_path):
     replace_table(spark.range(2), str(tmp_path))
     with pytest.raises(Exception, match="stopped by the test"):
