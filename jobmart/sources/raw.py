@@ -8,7 +8,7 @@ array of them, are read too. A document's ``source`` is its file, unless it name
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobmart.functions import payloads
@@ -58,10 +58,13 @@ def export_documents(
     """Write the documents of some snapshots as indented JSON files, each once, and read them back.
 
     A file per document would mean millions of small files, so each holds an array of a few dozen,
-    or fewer where they are large: a snapshot gets a file for every ``postings_per_file`` postings.
+    or fewer where they are large: a file ends with the document that brings it to ``postings_per_file``.
     """
     spark, keys = documents.sparkSession, SNAPSHOT_KEY.names
-    files = F.greatest(F.count("*") / _DOCUMENTS_PER_FILE, F.sum(F.array_size("jobs.job.id")) / postings_per_file)
+    postings = F.coalesce(F.array_size("jobs.job.id"), F.lit(0))
+    files = F.greatest(F.count("*") / _DOCUMENTS_PER_FILE, F.sum(postings) / postings_per_file)
+    # Hashing fills the files evenly only on average, so one that drew too much is cut where it lies.
+    postings_before = F.sum(postings).over(Window.partitionBy(*keys, "file").orderBy("source")) - postings
     # One row per snapshot, and so bounded by the calendar.
     needed = documents.groupBy(*keys).agg(F.ceil(files).alias("files"))
     arrays = (
@@ -69,7 +72,8 @@ def export_documents(
         .withColumn("file", F.pmod(F.xxhash64("source"), "files"))
         .repartition(shuffle_tasks(spark), *keys, "file")
         .dropDuplicates([*keys, "file", "source"])
-        .groupBy(*keys, "file")
+        .withColumn("piece", F.floor(postings_before / postings_per_file))
+        .groupBy(*keys, "file", "piece")
         .agg(F.to_json(F.collect_list(F.struct(*_DOCUMENT.names)), {"pretty": "true"}).alias("value"))
     )
     table = PartitionedTable(spark, folder, _LINE, keys, "text", maxRecordsPerFile="1")

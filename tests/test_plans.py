@@ -65,7 +65,7 @@ def test_the_pages_of_one_huge_search_are_planned_by_many_tasks(spark):
     assert sum(sizes) == 400_000 and max(sizes) < sum(sizes) / 4
 
 
-def test_exported_files_grow_in_number_with_the_postings(spark, tmp_path):
+def test_no_exported_file_takes_another_document_once_it_is_full(spark, tmp_path):
     def files_for(postings: int) -> int:
         jobs = {"total": str(postings), "job": [api_posting(str(number)) for number in range(postings)]}
         uploads = table(spark, "raw_snapshots", [{"path": f"search-{n}", "jobs": jobs} for n in range(20)])
@@ -76,7 +76,7 @@ def test_exported_files_grow_in_number_with_the_postings(spark, tmp_path):
         assert rows(exported.select(F.array_size("jobs.job"))) == [(postings,)] * 20
         return len(exported.inputFiles())
 
-    assert files_for(1) == 1 and files_for(50) >= 8
+    assert files_for(1) == 1 and files_for(50) == 20
 
 
 def test_a_seeker_with_very_many_skills_still_finds_the_gaps_behind_them(spark):
