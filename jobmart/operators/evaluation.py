@@ -1,9 +1,9 @@
 """Comparing recommenders with each other and with what job seekers say they want.
 
-Both reports take the lists of several recommenders by name, each with ``user_id``, ``rank`` and ``id``.
+The reports take the lists of several recommenders by name, each with ``user_id``, ``rank`` and ``id``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from itertools import combinations
 
@@ -98,3 +98,43 @@ def accuracy(profiles: DataFrame, postings: DataFrame, recommendations: Mapping[
             F.expr("avg(coalesce(1 / first_hit, 0)) AS reciprocal_rank"),
         )
     )
+
+
+def revision_gains(
+    before: DataFrame,
+    after: DataFrame,
+    postings: DataFrame,
+    recommenders: Callable[[DataFrame], Mapping[str, DataFrame]],
+) -> DataFrame:
+    """Per user of ``after`` and recommender, their list's size and hits before and after their profile was revised.
+
+    ``recommenders`` turns profiles into lists by name. It gets both versions in one table, so the postings
+    are indexed once, and skills that did not change are searched for once. Hits on both sides go by the
+    revised desired job. The ``outcome`` is ``unserved``, ``gained`` or ``lost`` if both lists, the first or the
+    second are empty, and otherwise ``same`` or ``changed``, going by their postings in any order.
+    """
+
+    def version(profiles: DataFrame, revised: bool) -> DataFrame:
+        return profiles.withColumn("user_id", F.struct("user_id", F.lit(revised).alias("revised")))
+
+    lists = recommenders(version(before, False).unionByName(version(after, True)))
+    compared = (
+        with_hits(_tagged(lists).select("user_id.*", "ranker", "id"), after, postings)
+        .groupBy("user_id", "ranker")
+        .agg(
+            F.expr("count_if(NOT revised) AS size_before"),
+            F.expr("count_if(revised) AS size_after"),
+            F.expr("count(*) - size(collect_set(id)) AS shared"),
+            F.expr("count_if(hit AND NOT revised) AS hits_before"),
+            F.expr("count_if(hit AND revised) AS hits_after"),
+        )
+    )
+    outcome = """CASE WHEN size_before = 0 THEN IF(size_after = 0, 'unserved', 'gained')
+                      WHEN size_after = 0 THEN 'lost'
+                      WHEN shared = greatest(size_before, size_after) THEN 'same' ELSE 'changed' END"""
+    return (
+        after.select("user_id", F.explode(F.lit(list(lists))).alias("ranker"))
+        .join(compared, ["user_id", "ranker"], "left")
+        .fillna(0, compared.columns[2:])
+        .withColumn("outcome", F.expr(outcome))
+    )

@@ -9,6 +9,7 @@ from jobmart.operators import evaluation, recommend, word_vectors
 from jobmart.operators.encoders import Encoder, MeanOfTerms
 from jobmart.operators.matching import vacancies
 from jobmart.operators.mentions import mentioned_skills
+from jobmart.operators.profiles import as_profiles, posted_terms, repairs
 from jobmart.operators.snapshots import in_snapshots, open_postings, snapshots_of
 from jobmart.operators.word_vectors import Training
 from jobmart.runtime import materialize, new_folder, splittable
@@ -122,9 +123,13 @@ def recommend_from_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_recommenders(
-    spark: SparkSession, data_dir: str, postings: DataFrame, word2vec: Encoder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    postings: DataFrame,
+    word2vec: Encoder | None = None,
+    profiles: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    profiles = read_profiles(spark, data_dir)
+    profiles = read_profiles(spark, data_dir) if profiles is None else profiles
     by_terms = materialize(recommend.by_terms(postings, profiles))
     return {
         "embedding": recommend.by_embedding(postings, profiles, _pretrained(spark, data_dir)),
@@ -187,6 +192,15 @@ def compare_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.agreement(read_profiles(spark, data_dir), lists)
 
 
+def recommend_for_repaired_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and recommender, whether repairing the profile gains, loses or changes a list, and its hits."""
+    typed, postings = read_profiles(spark, data_dir), materialize(_open(spark, data_dir))
+    repaired = materialize(as_profiles(repairs(typed, posted_terms(read_lake(spark, data_dir)))))
+    return evaluation.revision_gains(
+        typed, repaired, postings, lambda both: _all_recommenders(spark, data_dir, postings, profiles=both)
+    )
+
+
 def recommender_accuracy(spark: SparkSession, data_dir: str, training: Training = Training()) -> DataFrame:
     """How often each recommender, given only skills, finds postings for the desired job."""
     postings = materialize(_open(spark, data_dir))

@@ -1,15 +1,22 @@
 """Repairing what job seekers typed. All profiles are made up for the tests."""
 
+import shutil
 import unicodedata
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
 from jobmart.functions.locations import PROVINCES
+from jobmart.plans.recommendations import recommend_for_repaired_profiles
 from jobmart.plans.seekers import repair_profiles
+from jobmart.plans.sql import statement
+from jobmart.schemas import TABLES
 from jobmart.sources.files import read_published
 from jobmart.sources.tables import read_profiles
-from tests.support import data_dir, lake_row, rows, write_tables
+from tests.support import arrow_table, data_dir, database, lake_row, rows, write_tables
+
+RANKERS = {"embedding": "recommend_by_embedding", "keyword": "recommend_keyword", "tfidf": "recommend_tfidf"}
 
 
 def plain(text: str | None) -> str:
@@ -63,3 +70,54 @@ def test_the_longest_run_wins_and_the_result_stands_in_for_the_profiles(spark, t
         (" ＪＡＶＡ", None, ["a", "b", "native"]),
         ("Pilot", "pilot", []),
     ]
+
+
+def plain_lists(folder: str) -> dict[tuple, set[str]]:
+    lists = defaultdict(set)
+    with database(folder) as connection:
+        for ranker, query in RANKERS.items():
+            for user, posting in connection.execute(f"SELECT user_id, id FROM ({statement(query)})").fetchall():
+                lists[user, ranker].add(posting)
+    return lists
+
+
+def test_the_gains_of_a_repair_are_those_of_scoring_all_pairs_before_and_after_it(spark, tmp_path):
+    folder = data_dir("sf0.01")
+    users = [{"user_id": user, "skills": ",".join(known)} for user, _, _, known, *_ in plain_repairs(folder)]
+    for name in TABLES.keys() - {"user_profiles"}:
+        shutil.copy(f"{folder}/{name}.parquet", tmp_path)
+    pq.write_table(arrow_table("user_profiles", users), tmp_path / "user_profiles.parquet")
+    before, after = plain_lists(folder), plain_lists(str(tmp_path))
+    keys = [(user["user_id"], ranker) for user in users for ranker in RANKERS]
+
+    found = rows(recommend_for_repaired_profiles(spark, folder))
+
+    expected = [(*key, len(before[key]), len(after[key]), len(before[key] & after[key])) for key in keys]
+    assert sorted(row[:5] for row in found) == sorted(expected)
+    assert {"unserved", "gained", "same"} <= {row[-1] for row in found}
+
+
+def test_each_outcome_of_a_repair_is_as_worked_out(spark, tmp_path):
+    """No posting lists Rust, so the repair drops it, and with it the list that only its vector gave."""
+    typed = {1: "Java", 2: "Ｊａｖａ", 3: "SQL, Ｊａｖａ", 4: "Rust"}
+    folder = write_tables(
+        tmp_path,
+        lake_postings=[lake_row("a", job_name="Java"), lake_row("b", job_name="SQL")],
+        user_profiles=[{"user_id": user, "desired_job": "ＪＡＶＡ", "skills": text} for user, text in typed.items()],
+        term_vectors=[{"term": term, "embedding": [1.0]} for term in ("java", "rust")],
+    )
+    by_terms = [
+        (1, 1, 1, 1, 1, 1, "same"),
+        (2, 0, 1, 0, 0, 1, "gained"),
+        (3, 1, 2, 1, 0, 1, "changed"),
+        (4, 0, 0, 0, 0, 0, "unserved"),
+    ]
+    by_vectors = [*by_terms[:2], (3, 0, 1, 0, 0, 1, "gained"), (4, 1, 0, 0, 1, 0, "lost")]
+    worked_out = {"embedding": by_vectors, "keyword": by_terms, "tfidf": by_terms}
+    assert rows(recommend_for_repaired_profiles(spark, folder)) == sorted(
+        (user, ranker, *figures) for ranker, users in worked_out.items() for user, *figures in users
+    )
+
+
+def test_no_profiles_give_no_gains(spark, tmp_path):
+    assert rows(recommend_for_repaired_profiles(spark, write_tables(tmp_path))) == []
