@@ -279,3 +279,26 @@ def verify_rows(
     texts["proof"] = F.regexp_extract_all(texts["proof"], F.lit(".{64}"), 0)
     verified = F.expr("folded_root <=> root AS verified")
     return proven.select(F.col("id").alias(id_col), *(text.alias(name) for name, text in texts.items()), verified)
+
+
+def find_differences(rows: DataFrame, manifest: Manifest, columns: Sequence[str], id_col: str = "doc_id") -> DataFrame:
+    """The ids under which some rows differ from a manifest. There are none just if they are the listed dataset.
+
+    Proofs show that every leaf is still there, but not that nothing was slipped in. Here leaves and rows are
+    paired one to one. ``missing`` counts an id's leaves that are left over and ``unlisted`` its rows, and the
+    ``change`` is ``removed``, ``added`` or, with both, ``altered``. Only digests are shuffled.
+
+    A further copy of a listed row is an addition. Null is an id like any other. Against an empty manifest
+    all rows are added, and without rows all leaves are removed. Other columns are ignored.
+    """
+    present = rows.select(named(id_col).alias("id"), leaf_hash(columns).alias("hash"), F.lit(1).alias("surplus"))
+    change = F.expr("CASE WHEN missing = 0 THEN 'added' WHEN unlisted = 0 THEN 'removed' ELSE 'altered' END")
+    return (
+        present.union(manifest.leaves.select("id", "hash", F.lit(-1)))
+        .groupBy("id", "hash")
+        .agg(F.sum("surplus").alias("surplus"))
+        .where("surplus <> 0")
+        .groupBy("id")
+        .agg(F.expr("sum(greatest(-surplus, 0)) AS missing"), F.expr("sum(greatest(surplus, 0)) AS unlisted"))
+        .select(F.col("id").alias(id_col), change.alias("change"), "missing", "unlisted")
+    )

@@ -4,7 +4,7 @@ from itertools import batched, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from jobmart.llm.merkle import Manifest, verify_rows, write_manifest
+from jobmart.llm.merkle import Manifest, find_differences, verify_rows, write_manifest
 from tests.llm.corpus import AWKWARD_TEXTS, prose, unordered
 
 COLUMNS = ("doc_id", "lang", "text")
@@ -80,3 +80,20 @@ def test_a_lone_leaf_is_the_root_and_fails_once_its_row_is_gone(spark, tmp_path)
 def test_an_empty_table_has_no_root(spark, tmp_path):
     manifest = write_manifest(documents(spark, []), str(tmp_path), COLUMNS, group_col="lang")
     assert manifest.root() is None and verify_rows(documents(spark, []), manifest, COLUMNS).collect() == []
+    assert find_differences(documents(spark, [(1, None, None)]), manifest, COLUMNS).collect() == [(1, "added", 0, 1)]
+
+
+def test_rows_that_were_slipped_in_doubled_removed_or_altered_are_all_found(spark, tmp_path):
+    intact, twice = [(1, "en", prose(1, 100_000)), (2, "en", "doubled")], (3, "en", "listed twice")
+    listed = [*intact, twice, twice, (4, "de", None), (None, "de", "no id")]
+    delivered = [*intact, intact[1], twice, (4, "de", ""), (5, "fr", "slipped in")]
+    manifest = write_manifest(documents(spark, listed), str(tmp_path), COLUMNS, group_col="lang")
+
+    def differences(rows):
+        return unordered(find_differences(documents(spark, rows), manifest, COLUMNS).collect())
+
+    assert differences(listed[::-1]) == unordered([])
+    assert differences(delivered) == unordered(
+        [(2, "added", 0, 1), (3, "removed", 1, 0), (4, "altered", 1, 1), (5, "added", 0, 1), (None, "removed", 1, 0)]
+    )
+    assert differences([]) == unordered((key, "removed", 1 + (key == 3), 0) for key in (1, 2, 3, 4, None))
