@@ -10,14 +10,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobmart.llm.batches import binary_column, bounds_of, flat_bytes
 from jobmart.llm.columns import named
 from jobmart.llm.storage import scratch_tables
 from jobmart.llm.subspace import leading_eigenpairs
-from jobmart.runtime import ship_with_tasks
+from jobmart.runtime import collect_bounded, local_table, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -26,6 +27,8 @@ _VALUES_PER_PACK = 2**11
 _MAX_BLOCK_VALUES = 2**22
 # A variance below this share of the greatest cannot be told from rounding noise, and is not whitened.
 _NEGLIGIBLE = 1e-11
+_STORED = """count long, origin array<double>, shift array<double>, components array<double>, variances array<double>,
+    total_variance double, residual double, identity_error double"""
 
 
 @dataclass(frozen=True)
@@ -55,6 +58,20 @@ class Whitening:
         """Each component's share of the total variance."""
         return self.variances / self.total_variance
 
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Store the transform in a new folder, so that later vectors can be put into the same space."""
+        values = (getattr(self, name) for name in StructType.fromDDL(_STORED).names)
+        row = [value.ravel() if isinstance(value, np.ndarray) else value for value in values]
+        local_table(spark, [row], StructType.fromDDL(_STORED)).write.parquet(folder)
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "Whitening":
+        """The transform that was written to a folder, bit for bit."""
+        (row,) = collect_bounded(spark.read.schema(_STORED).parquet(folder), 1)
+        fields = {name: np.array(value) if isinstance(value, list) else value for name, value in row.asDict().items()}
+        fields["components"] = fields["components"].reshape(len(row.origin), len(row.variances))
+        return cls(**fields)
+
 
 def is_finite(vector: Column) -> Column:
     """Whether there is a vector, all of whose entries are numbers small enough to be multiplied. Never null."""

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from jobmart.llm.subspace import leading_eigenpairs
-from jobmart.llm.whitening import fit_whitening, whiten
+from jobmart.llm.whitening import Whitening, fit_whitening, whiten
 
 SPECTRA = {
     "flat": np.linspace(1.01, 0.99, 200),
@@ -79,3 +79,16 @@ def test_directions_without_variance_give_no_component(spark, vectors, expected)
     rows = vectors_frame(spark, vectors)
     found = whiten(rows, fit_whitening(rows), output_col="vector").orderBy("id").collect()
     assert [row.vector and [round(value, 12) for value in row.vector] for row in found] == expected
+
+
+@pytest.mark.parametrize("count", [0, 20])
+def test_a_stored_transform_puts_later_vectors_into_the_same_space(spark, tmp_path, count):
+    vectors, folder = np.random.default_rng(3).normal(size=(count + 5, 3)).tolist(), str(tmp_path / "model")
+    model, later = fit_whitening(vectors_frame(spark, vectors[5:]), components=2), vectors_frame(spark, vectors[:5])
+    model.write(spark, folder)
+    stored = Whitening.read(spark, folder)
+
+    assert all(np.array_equal(value, getattr(stored, name)) for name, value in vars(model).items())
+    assert sorted(whiten(later, stored).collect()) == sorted(whiten(later, model).collect())
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        model.write(spark, folder)
