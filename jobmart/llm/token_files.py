@@ -12,6 +12,7 @@ or ran twice are never read.
 """
 
 import json
+import math
 import os
 from array import array
 from collections.abc import Iterator
@@ -37,6 +38,8 @@ ship_with_tasks(__name__)
 
 _CACHE_BYTES = 64 * 2**20
 _TOKENS_PER_BATCH = 2**20
+# What a document's id and offset take, so that very many empty texts also fill a shard.
+_BYTES_PER_ROW = 16
 
 
 class _LibraryEncoder:
@@ -75,6 +78,12 @@ class _LibraryEncoder:
         return np.frombuffer(data, np.uint32), bounds // 4
 
 
+def _shards_for(texts: DataFrame, shard_bytes: int) -> int:
+    """Enough shards for ``shard_bytes`` of text each on average, and for all tasks of the session."""
+    (size,) = texts.agg(F.sum(F.octet_length("text").cast("long") + _BYTES_PER_ROW)).first()
+    return max(math.ceil((size or 0) / shard_bytes), shuffle_tasks(texts.sparkSession))
+
+
 def write_token_files(
     docs: DataFrame,
     path: str,
@@ -83,10 +92,12 @@ def write_token_files(
     shards: int | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
+    shard_bytes: int = 2**28,
 ) -> DataFrame:
     """Encode every text, append ``end_id`` to it, write a new data set at ``path`` and return its manifest.
 
-    Texts are shuffled once, into ``shards`` id ranges (by default the session's shuffle partitions).
+    Texts are shuffled once, into ``shards`` id ranges. By default a first pass measures them, and there
+    is a range for every ``shard_bytes``, so that neither a task nor a file grows with the corpus.
     A task streams its range to its own files, so it needs no position from any other. The positions
     in the whole data set, ``token_base`` and ``document_base``, are prefix sums over the shards.
 
@@ -124,10 +135,9 @@ def write_token_files(
         shard = {"shard": TaskContext.get().partitionId(), "name": name, "documents": documents, "tokens": tokens}
         yield pa.RecordBatch.from_pylist([shard])
 
-    order = ["id", F.xxhash64("text")]
+    texts, order = ids_and_texts(docs, id_col, text_col), ["id", F.xxhash64("text")]
     written = materialize(
-        ids_and_texts(docs, id_col, text_col)
-        .repartitionByRange(shards or shuffle_tasks(spark), *order)
+        texts.repartitionByRange(shards or _shards_for(texts, shard_bytes), *order)
         .sortWithinPartitions(*order)
         .mapInArrow(write_shard, "shard long, name string, documents long, tokens long")
     )

@@ -3,6 +3,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from jobmart.llm.token_files import TokenShard, read_token_files, write_token_files
+from jobmart.runtime import shuffle_tasks
 from tests.llm.corpus import BYTE_BPE, WORD_BPE, frame, prose, unordered, with_odd_rows
 
 
@@ -25,6 +26,16 @@ def test_the_files_hold_the_ids_of_the_library_in_id_order(spark, tmp_path, toke
     assert TokenShard(tmp_path.as_uri(), shards[-1].name, dtype)[-1].tolist() == ids[-1]
 
 
+def test_twice_the_text_gets_twice_the_shards_and_none_grows(spark, tmp_path):
+    def shard_sizes(count: int) -> list[int]:
+        docs = frame(spark, [(key, "word " * 196) for key in range(count)])
+        manifest = write_token_files(docs, str(tmp_path / str(count)), WORD_BPE, 2, shard_bytes=4_000)
+        return [shard.documents for shard in manifest.collect()]
+
+    least = shuffle_tasks(spark)
+    assert shard_sizes(4 * least) == [4] * least and shard_sizes(8 * least) == [4] * 2 * least
+
+
 def test_no_documents_give_an_empty_data_set_that_is_not_overwritten(spark, tmp_path):
     assert write_token_files(frame(spark, []), str(tmp_path), WORD_BPE, 2).collect() == []
     assert read_token_files(spark, str(tmp_path)).collect() == []
