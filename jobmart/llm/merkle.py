@@ -50,7 +50,12 @@ _BUILT = pa.schema(
     }
 )
 
-_ANY_NUMBER_OF_ROWS = {"spark.sql.cteRecursionRowLimit": "-1"}
+_CLIMB_SETTINGS = {
+    "spark.sql.cteRecursionRowLimit": "-1",
+    # Spark gathers all steps of a recursion in as many tasks as its start has, so these must begin small.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
 _CLIMB = """
     WITH RECURSIVE climb(climber, lane, node, steps, folded, siblings, subroot, root) AS (
         SELECT climber, lane, node, 0, folded, X'', binary(NULL), binary(NULL) FROM {start}
@@ -214,7 +219,7 @@ def _climb(start: DataFrame, nodes: DataFrame, steps: int, store: Store) -> Data
             "IF(parent IS NULL, hash, NULL) AS root",
         )
     )
-    with session_defaults(start.sparkSession, _ANY_NUMBER_OF_ROWS):
+    with session_defaults(start.sparkSession, _CLIMB_SETTINGS):
         return store(start.sparkSession.sql(_CLIMB, start=start, stops=stops, steps=steps))
 
 
