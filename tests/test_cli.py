@@ -56,6 +56,8 @@ def test_followed_pages_can_be_compacted_searched_and_recommended_to_repaired_pr
     run(f"recommend {lake} --profiles {profiles} {vectors} --to {out}/lists --changes {out}/changes")
     assert rows(read_published(spark, f"{out}/changes"), "user_id", "id", "change") == [(1, "first", "entered")]
     assert "first" in run(f"search {vectors}", "JAVA, Go")
+    nearly = run(f"recommend {lake} --profiles {profiles} {vectors} --to {out}/nearly --recall 0.9")
+    assert rows(read_published(spark, nearly), "user_id", "id") == [(1, "first")]
 
 
 def test_a_live_run_fetches_with_the_key_from_the_environment(spark, run, tmp_path, monkeypatch):
