@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from jobmart.functions.times import Snapshot
 from jobmart.runtime import resolve
@@ -66,15 +66,20 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root, self.folder = spark, root, f"{root}/_commits"
+        self._seen = 0
+
+    def has_commit(self, number: int) -> bool:
+        """Whether a commit has been made, by a single look-up. Commits are numbered from 1 without gaps."""
+        return number > 0 and files.exists(self.spark, self._manifest(number))
 
     def head(self) -> Manifest:
-        """The last manifest, found by doubling and halving its number, so that the log is never listed."""
-        known, beyond = 0, 1
-        while files.exists(self.spark, self._manifest(beyond)):
-            known, beyond = beyond, 2 * beyond
-        while beyond - known > 1:
-            middle = (known + beyond) // 2
-            known, beyond = (middle, beyond) if files.exists(self.spark, self._manifest(middle)) else (known, middle)
+        """The last manifest, found in doubling and halving steps from the one last seen. The log is never listed."""
+        known, step = self._seen if self.has_commit(self._seen) else 0, 1
+        while self.has_commit(known + step):
+            known, step = known + step, 2 * step
+        while step := step // 2:
+            known += step if self.has_commit(known + step) else 0
+        self._seen = known
         if not known:
             return Manifest()
         stored = json.loads(files.read_text(self.spark, self._manifest(known)))
@@ -100,11 +105,6 @@ class CommitLog:
         """Record that a commit's files are all in their places."""
         files.touch(self.spark, self._marker(manifest.number))
 
-    def stream(self) -> DataFrame:
-        """A stream with a row for each commit, which tells a follower when to look at the table."""
-        files.make_folder(self.spark, self.folder)
-        return self.spark.readStream.option("maxFileAge", "36500d").text(f"{self.folder}/*.json")
-
     @contextmanager
     def lease(self) -> Iterator[None]:
         """Wait for the other writers, and keep them out for as long as the block runs."""

@@ -19,7 +19,7 @@ from jobmart.sources.commits import Bookmark
 from jobmart.sources.raw import RawStore
 from jobmart.sources.state import StateTable
 from jobmart.streaming.layers import MartFollower
-from jobmart.streaming.runner import cached, start
+from jobmart.streaming.runner import cached, follow, start
 
 log = logging.getLogger(__name__)
 
@@ -76,19 +76,20 @@ class LakeFollower:
 
     def __init__(self, spark: SparkSession, raw_root: str, lake_root: str, state_root: str):
         self.spark, self.raw_root, self.lake_root = spark, raw_root, lake_root
-        self.bookmark = Bookmark(spark, state_root)
+        self.commits, self.bookmark = RawStore(spark, raw_root).log, Bookmark(spark, state_root)
 
     def catch_up(self) -> None:
         """Take in the store's new commits. The bookmark moves last, so a stop repeats them, which is harmless."""
-        self.bookmark.move_to(load_collected(self.spark, self.raw_root, self.lake_root, self.bookmark.read()))
+        done = self.bookmark.read()
+        if self.commits.has_commit(done + 1):
+            self.bookmark.move_to(load_collected(self.spark, self.raw_root, self.lake_root, done))
 
 
 def start_lake_updates(
     spark: SparkSession, raw_root: str, lake_root: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Run a ``LakeFollower`` whenever the raw store has a new commit."""
-    follower = LakeFollower(spark, raw_root, lake_root, checkpoint)
-    return start(RawStore(spark, raw_root).log.stream(), checkpoint, lambda *_: follower.catch_up(), every)
+    """Run a ``LakeFollower`` as a stream. A trigger only looks for the next commit, however long the log is."""
+    return follow(spark, checkpoint, LakeFollower(spark, raw_root, lake_root, checkpoint).catch_up, every)
 
 
 class Chain:

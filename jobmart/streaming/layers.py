@@ -18,7 +18,7 @@ from jobmart.sources.documents import present_and_withdrawn
 from jobmart.sources.lake import Lake
 from jobmart.sources.mart import Mart
 from jobmart.sources.state import StateTable
-from jobmart.streaming.runner import cached, start
+from jobmart.streaming.runner import cached, follow, start
 
 log = logging.getLogger(__name__)
 
@@ -76,11 +76,14 @@ class MartFollower:
 
         A day that has no snapshot left is cleared. Days already built are skipped after a stop.
         """
+        done = self.bookmark.read()
+        if not self.lake.log.has_commit(done + 1):
+            return []
         head = self.lake.log.head()
         last = {snapshot.day: snapshot for snapshot in last_of_each_day(head.published())}
         origins = {
             day: repr((last[day], head.snapshots[last[day]].changed_at) if day in last else None)
-            for day, _ in head.changed_after(self.bookmark.read())
+            for day, _ in head.changed_after(done)
         }
         stale = [day for day, origin in origins.items() if not self.mart.is_built((day,), origin)]
         write_days(self.lake.read([last[day] for day in stale if day in last]), stale, self.mart.root)
@@ -122,6 +125,6 @@ def start_mart_updates(
         write_days(rows.where(in_snapshots(stale)), [snapshot.day for snapshot in stale], mart_root)
 
     if has_commits():
-        return start(follower.lake.log.stream(), checkpoint, apply, every)
+        return follow(spark, checkpoint, follower.catch_up, every)
     arrivals = files.stream_parquet(spark, lake_path, schema, max_files_per_batch)
     return start(arrivals.select(*SNAPSHOT_KEY.names), checkpoint, apply, every)

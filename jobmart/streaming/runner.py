@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from jobmart.runtime import session_defaults
@@ -35,6 +35,17 @@ def start(
         return writer.foreachBatch(apply).trigger(**trigger).start()
 
 
+def follow(
+    spark: SparkSession, checkpoint: str, catch_up: Callable[[], object], every: str | None = None
+) -> StreamingQuery:
+    """Start a stream that calls ``catch_up`` once a trigger, for a follower that keeps its own place in a log.
+
+    A file source over that log would list and remember every commit ever made, on each trigger.
+    """
+    triggers = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return start(triggers, f"{checkpoint}/triggers", lambda *_: catch_up(), every)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch's rows while they are used more than once. Lost parts are computed again."""

@@ -102,6 +102,18 @@ def test_a_dead_writers_lease_is_passed_over_and_its_late_commit_refused(spark,
     assert log.head().stage == "alive"
 
 
+def test_the_last_commit_is_found_from_any_that_was_seen_before(spark, tmp_path, monkeypatch):
+    writer, reader = (CommitLog(spark, str(tmp_path)) for _ in range(2))
+    for number in range(1, 35):
+        writer.add(Manifest(number, stage="_staged/none"))
+        assert CommitLog(spark, str(tmp_path)).head().number == number
+        if number in (1, 2, 4, 7, 11, 16, 34):
+            assert reader.head().number == number
+    asked, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda session, path: asked.append(path) or exists(session, path))
+    assert reader.head().number == 34 and len(asked) == 3
+
+
 def test_a_bookmark_that_is_cut_off_falls_back_to_the_one_before(spark, tmp_path):
     bookmark = Bookmark(spark, str(tmp_path))
     for number in (3, 8, 11):

@@ -2,6 +2,7 @@
 
 import json
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ from jobmart.jobs.scheduled import Layers, catch_up_lake
 from jobmart.plans import streams
 from jobmart.schemas import LAKE
 from jobmart.sources import files
-from jobmart.sources.commits import Bookmark
+from jobmart.sources.commits import Bookmark, CommitLog, Manifest
 from jobmart.sources.files import PartitionedTable
 from jobmart.sources.lake import Lake
 from jobmart.sources.mart import Mart
@@ -156,6 +157,38 @@ def test_the_lake_follows_what_the_batch_collector_stores(spark, tmp_path):
     assert collect(api_page(1, 0, [])) == [("2", "b")]
 
 
+def test_running_followers_take_in_a_new_commit_and_leave_the_old_ones_alone(spark, tmp_path, monkeypatch):
+    layers, states = Layers.under(str(tmp_path)), [str(tmp_path / name) for name in ("to-lake", "to-mart")]
+    for number in range(1, 41):
+        CommitLog(spark, layers.raw).add(Manifest(number, stage="_staged/none"))
+    CommitLog(spark, layers.raw).mark_installed(Manifest(40))
+    Bookmark(spark, states[0]).move_to(40)
+    running = [
+        start_lake_updates(spark, layers.raw, layers.lake, states[0], every="200 milliseconds"),
+        start_mart_updates(spark, layers.lake, layers.mart, states[1], every="200 milliseconds"),
+    ]
+
+    def await_a_whole_trigger_of_each():
+        for stream in running:
+            wanted, deadline = (stream.lastProgress or {"batchId": 0})["batchId"] + 2, time.time() + 120
+            while not stream.lastProgress or stream.lastProgress["batchId"] < wanted:
+                assert not stream.awaitTermination(1) and time.time() < deadline
+
+    try:
+        store_runs(table(spark, "api_pages", [api_page(1, 0, [api_posting("new")])]), layers.raw)
+        await_a_whole_trigger_of_each()
+        assert rows(Mart(spark, layers.mart).read(), "id") == [("new",)]
+        visited, resolve = [], files.resolve
+        monkeypatch.setattr(files, "resolve", lambda session, path: visited.append(path) or resolve(session, path))
+        await_a_whole_trigger_of_each()
+    finally:
+        for stream in running:
+            stream.stop()
+    awaited = {f"{layers.raw}/_commits/0000000042.json", f"{layers.lake}/_commits/0000000002.json"}
+    assert {path for path in visited if "/bookmark-" not in path} == awaited
+    assert not [stream for stream in running if "_commits" in stream.lastProgress.sources[0].description]
+
+
 def test_another_documents_rows_outlast_the_stream_a_batch_catch_up_and_a_withdrawn_run(spark, tmp_path):
     layers = Layers.under(str(tmp_path))
     chain, lake = Chain(spark, layers, str(tmp_path / "state")), Lake(spark, layers.lake)
