@@ -9,12 +9,13 @@ import logging
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.text import term_set
@@ -48,16 +49,47 @@ def identity_of(encoder: Encoder) -> str:
 
 @dataclass(frozen=True)
 class MeanOfTerms:
-    """Encodes a set as the mean of its terms' vectors, from a table of ``term`` and ``embedding``."""
+    """Encodes a set as the mean of its terms' vectors, from a table of ``term`` and ``embedding``.
+
+    A table of up to ``broadcast_bytes`` is sent to the tasks, which then encode sets where they lie. A larger
+    one is joined to the sets' terms. Both ways give the same bits.
+    """
 
     term_vectors: DataFrame
+    broadcast_bytes: int = 2**26
 
     def fingerprint(self) -> str:
         """A name for exactly these vectors."""
         rows, digest = self.term_vectors.selectExpr("count(*)", "bit_xor(xxhash64(term, embedding))").first()
         return f"mean-{rows}-{(digest or 0) % 2**64:016x}"
 
+    @cached_property
+    def in_place(self) -> Callable[[str], Column] | None:
+        """A function from a column of sets to their ``known_terms`` and ``embedding``, if the table can be sent."""
+        stored = self.term_vectors.select("term", "embedding").dropna()
+        (size,) = stored.selectExpr("sum(8L * size(embedding) + octet_length(term) + 8)").first()
+        if not size or size > self.broadcast_bytes:
+            return None
+        table = stored.toArrow().combine_chunks()
+        if len(table["term"].unique()) < len(table):
+            return None
+        weights = stored.sparkSession.sparkContext.broadcast(table)
+
+        def encode(sets: pa.Array) -> pa.Array:
+            places = pc.index_in(sets.flatten(), weights.value["term"])
+            owners = np.repeat(np.arange(len(sets)), pc.list_value_length(sets).fill_null(0))
+            counts = np.bincount(owners[np.asarray(places.is_valid())], minlength=len(sets)).astype(np.int32)
+            known = weights.value["embedding"].chunk(0).take(places.drop_null())
+            means = _mean_vectors(pa.ListArray.from_arrays(np.append(0, counts.cumsum()).astype(np.int32), known))
+            return pa.StructArray.from_arrays([pa.array(counts), means], ["known_terms", "embedding"])
+
+        encoded = F.arrow_udf(encode, "known_terms int, embedding array<double>")
+        return lambda sets: encoded(F.sort_array(sets))
+
     def __call__(self, term_sets: DataFrame) -> DataFrame:
+        if self.in_place:
+            # No filter is pushed through a generator, which would have the sets encoded a second time.
+            return term_sets.select("terms", F.inline_outer(F.array(self.in_place("terms"))))
         # Vectors are added in term order, so that a set gets the same bits in every run.
         known = "sort_array(collect_list(IF(embedding IS NULL, NULL, struct(term, embedding)))).embedding"
         mean = F.arrow_udf(_mean_vectors, "array<double>")

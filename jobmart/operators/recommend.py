@@ -61,7 +61,9 @@ def _lists_of(users: DataFrame, found: DataFrame, *more: str) -> DataFrame:
 
 
 def _embedded(rows: DataFrame, encoder: Encoder) -> DataFrame:
-    """Rows with an ``embedding`` in place of their terms, each set being encoded once."""
+    """Rows with an ``embedding`` for their terms: made where they lie if the encoder can, else once for each set."""
+    if in_place := getattr(encoder, "in_place", None):
+        return materialize(rows.withColumn("embedding", in_place("terms")["embedding"]).drop("terms"))
     rows = materialize(rows)
     vectors = encoder(rows.select("terms").distinct()).selectExpr("terms", "CAST(embedding AS array<double>)")
     return materialize(rows.join(splittable(vectors), "terms").drop("terms"))

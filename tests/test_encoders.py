@@ -1,4 +1,4 @@
-"""Encoders other than the table of term vectors."""
+"""Encoders: a table of term vectors of any size, a language model and a plain function."""
 
 import numpy as np
 import pytest
@@ -7,9 +7,11 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from jobmart.functions.times import Snapshot
 from jobmart.jobs.recommendations import publish_recommendations
-from jobmart.operators.encoders import LanguageModel, embed_texts
+from jobmart.operators.encoders import LanguageModel, MeanOfTerms, embed_texts
+from jobmart.plans.recommendations import recommend_by_embedding
 from jobmart.sources.files import read_published
-from tests.support import lake_row, march, rows, table
+from jobmart.sources.tables import read_table
+from tests.support import assert_matches_sql, data_dir, lake_row, march, rows, table
 
 # A made-up vocabulary and its token vectors. The first is also what padding is looked up as.
 TOKENS = {"[UNK]": [9, 9], ",": [0, 0], "java": [1, 0], "sql": [0, 1], "spark": [3, 3]}
@@ -60,3 +62,26 @@ def test_recommendations_take_an_encoder_a_snapshot_and_a_length_and_replace_the
     assert rows(read_published(spark, str(tmp_path)), "id") == [("later",)]
     publish_recommendations(lake, profiles, by_length, str(tmp_path), Snapshot(march(11), 10), k=1)
     assert rows(read_published(spark, str(tmp_path))) == [(1, 1, "two", 1.0)]
+
+
+def test_sent_and_joined_term_vectors_give_the_same_bits_and_sent_ones_shuffle_nothing(spark):
+    random = np.random.default_rng(0)
+    weights = {f"t{number:02}": random.normal(size=3).astype(np.float32).tolist() for number in range(40)}
+    stored = [*weights.items(), ("blank", None), (None, [1.0] * 3)]
+    vectors = spark.createDataFrame(stored, "term string, embedding array<float>")
+    sets = [[], ["blank"], ["unknown"], ["blank", "t07", "unknown"], *(sorted(weights)[::step] for step in (1, 3, 39))]
+    term_sets = spark.createDataFrame([(terms,) for terms in sets], "terms array<string>").coalesce(2)
+
+    sent, joined = (MeanOfTerms(vectors, limit)(term_sets) for limit in (2_000, 1_000))
+    assert sent.dtypes == joined.dtypes and rows(sent) == rows(joined)
+    for terms, known_terms, embedding in sent.collect():
+        known = [weights[term] for term in terms if term in weights]
+        assert known_terms == len(known) and embedding == (pytest.approx(np.mean(known, axis=0)) if known else None)
+    narrow, wide = (own.dropna()._jdf.queryExecution().executedPlan().toString() for own in (sent, joined))
+    assert "Exchange" not in narrow and narrow.count("ArrowEvalPython") == 1 and "Exchange" in wide
+
+
+def test_term_vectors_too_large_to_send_give_the_same_recommendations(spark):
+    folder = data_dir("sf0.001")
+    encoder = MeanOfTerms(read_table(spark, folder, "term_vectors"), broadcast_bytes=0)
+    assert assert_matches_sql(recommend_by_embedding(spark, folder, encoder=encoder), "recommend_by_embedding", folder)
