@@ -10,11 +10,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobmart.llm.batches import binary_column, bounds_of, flat_bytes
+from jobmart.llm.batches import binary_column, bounds_of, flat_bytes, sums
 from jobmart.llm.columns import named
 from jobmart.llm.storage import scratch_tables
 from jobmart.llm.subspace import leading_eigenpairs
@@ -82,17 +83,27 @@ def is_finite(vector: Column) -> Column:
     return F.coalesce(complete & bounded, F.lit(False))
 
 
-def _packed(vectors: DataFrame, dimensions: int) -> DataFrame:
-    """The vectors as packs of raw doubles, which a pass reads without decoding each entry."""
-    pack_bytes = 8 * dimensions * max(_VALUES_PER_PACK // dimensions, 1)
+def _usable(vectors: pa.Array) -> tuple[np.ndarray, Callable[[int], np.ndarray]]:
+    """Each vector's length, or 0 unless it ``is_finite``, and a getter of those of one length as a matrix."""
+    sizes = np.asarray(pc.list_value_length(vectors).fill_null(0))
+    values = vectors.flatten().to_numpy(zero_copy_only=False)
+    lengths = sizes * (sums(~(np.abs(values) < _LARGEST_ENTRY), bounds_of(sizes)) == 0)
+    return lengths, lambda length: values[np.repeat(lengths == length, sizes)].reshape(-1, length)
+
+
+def _packed(vectors: DataFrame) -> DataFrame:
+    """The usable vectors as packs of raw doubles, each of one ``length``, which a pass reads without decoding."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data = batch["vector"].flatten().to_numpy().tobytes()
-            bounds = np.append(np.arange(0, len(data), pack_bytes), len(data))
-            yield pa.record_batch({"pack": binary_column(data, bounds)})
+            lengths, matrix_of = _usable(batch["vector"])
+            for length in np.unique(lengths[lengths > 0]).tolist():
+                x = matrix_of(length)
+                bounds = np.append(np.arange(0, len(x), max(_VALUES_PER_PACK // length, 1)), len(x))
+                packs = binary_column(x.tobytes(), 8 * length * bounds)
+                yield pa.record_batch({"length": [length] * len(packs), "count": np.diff(bounds), "pack": packs})
 
-    return vectors.mapInArrow(pack, "pack binary")
+    return vectors.mapInArrow(pack, "length long, count long, pack binary")
 
 
 def _summed(packs: DataFrame, dimensions: int, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
@@ -114,20 +125,19 @@ def fit_whitening(rows: DataFrame, vector_col: str = "embedding", components: in
     and those with a null, non-finite or huge (1e60) entry are left out. So are vectors of another length
     than the commonest, or the longest of several such. Directions without variance give no component, so
     a table with one distinct vector or none gives none at all. Tied variances get any orthonormal basis of
-    their space. Other columns are ignored.
+    their space. Other columns are ignored, and the input is read only once.
     """
     if components < 1 or guard < 0:
         raise ValueError("components must be positive, and guard not negative")
-    vectors = rows.select(named(vector_col).cast("array<double>").alias("vector")).where(is_finite(F.col("vector")))
-    lengths = vectors.groupBy(F.array_size("vector").alias("length")).count()
-    count, dimensions = lengths.agg(F.max(F.struct("count", "length"))).first()[0] or (0, 0)
-    if not count:
-        return Whitening(0, np.zeros(0), np.zeros(0), np.zeros((0, 0)), np.zeros(0))
-    if dimensions * min(components + guard, dimensions) > _MAX_BLOCK_VALUES:
-        raise ValueError(f"A block of {components + guard} vectors of {dimensions} dimensions is too large to send")
-
     with scratch_tables(rows.sparkSession) as store:
-        packs = store(_packed(vectors.where(F.array_size("vector") == dimensions), dimensions))
+        stored = store(_packed(rows.select(named(vector_col).cast("array<double>").alias("vector"))))
+        lengths = stored.groupBy("length").agg(F.sum("count").alias("count"))
+        dimensions, count = lengths.orderBy(F.desc("count"), F.desc("length")).first() or (0, 0)
+        if not count:
+            return Whitening(0, np.zeros(0), np.zeros(0), np.zeros((0, 0)), np.zeros(0))
+        if dimensions * min(components + guard, dimensions) > _MAX_BLOCK_VALUES:
+            raise ValueError(f"A block of {components + guard} vectors of {dimensions} dimensions is too large to send")
+        packs = stored.where(F.col("length") == dimensions).select("pack")
 
         def mean_of(term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
             return _summed(packs, dimensions, term) / count
@@ -160,11 +170,10 @@ def whiten(rows: DataFrame, model: Whitening, vector_col: str = "embedding", out
     origin, shift, scaled = model.origin, model.shift, model.components / np.sqrt(model.variances)
 
     def project(vectors: pa.Array) -> pa.Array:
-        present = np.asarray(vectors.is_valid())
-        x = vectors.flatten().to_numpy().reshape(present.sum(), len(origin))
+        lengths, matrix_of = _usable(vectors)
+        present = (lengths == len(origin)) & (lengths > 0)
+        values = ((matrix_of(len(origin)) - origin - shift) @ scaled).ravel() if present.any() else np.zeros(0)
         bounds = bounds_of(present * scaled.shape[1]).astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, ((x - origin - shift) @ scaled).ravel(), mask=pa.array(~present))
+        return pa.ListArray.from_arrays(bounds, values, mask=pa.array(~present))
 
-    vector = named(vector_col).cast("array<double>")
-    usable = F.when(is_finite(vector) & (F.array_size(vector) == model.dimensions), vector)
-    return rows.withColumn(output_col, F.arrow_udf(project, "array<double>")(usable))
+    return rows.withColumn(output_col, F.arrow_udf(project, "array<double>")(named(vector_col).cast("array<double>")))

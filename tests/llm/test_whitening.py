@@ -1,8 +1,9 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from jobmart.llm.subspace import leading_eigenpairs
-from jobmart.llm.whitening import Whitening, fit_whitening, whiten
+from jobmart.llm.whitening import Whitening, fit_whitening, is_finite, whiten
 
 SPECTRA = {
     "flat": np.linspace(1.01, 0.99, 200),
@@ -92,3 +93,19 @@ def test_a_stored_transform_puts_later_vectors_into_the_same_space(spark, tmp_pa
     assert sorted(whiten(later, stored).collect()) == sorted(whiten(later, model).collect())
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         model.write(spark, folder)
+
+
+def test_a_fit_reads_its_input_once_and_takes_the_longest_of_the_commonest_finite_vectors(spark):
+    flawed = [None, [], [1.0, None], [float("nan"), 1.0], [1e60, 1.0], [1.0, 1.0, float("inf")]]
+    rows = vectors_frame(spark, [[1.0, 2.0], [0.0, 0.0, 0.0], *flawed, [3.0, 4.0], [0.0, 2.0, 0.0]]).coalesce(1)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    model = fit_whitening(rows.mapInArrow(counted, rows.schema))
+    assert (reads.value, model.count, model.dimensions) == (10, 2, 3)
+    assert sorted(row.id for row in rows.where(is_finite(F.col("embedding"))).collect()) == [0, 1, 8, 9]
+    assert sorted(row.id for row in whiten(rows, model).dropna(subset="whitened").collect()) == [1, 9]
