@@ -2,9 +2,10 @@
 
 The covariance is never formed. Each step of the eigensolver in ``subspace`` is one Spark pass that
 computes ``X'(XQ)`` for the centred vectors ``X`` and a thin block ``Q``. Tasks add up their own rows and
-Spark adds up the tasks, so what is sent and collected has the size of ``Q``, however many rows there are.
+a tree of bounded fan-in adds up the tasks, so what is collected is bounded, however many rows there are.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -23,9 +24,13 @@ from jobmart.runtime import collect_bounded, local_table, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+Term = Callable[[np.ndarray], np.ndarray]
+
 _LARGEST_ENTRY = 1e60
 _VALUES_PER_PACK = 2**11
 _MAX_BLOCK_VALUES = 2**22
+# How many values of partial sums go to one task on average, and at most to the Spark application.
+_VALUES_GATHERED = 2**23
 # A variance below this share of the greatest cannot be told from rounding noise, and is not whitened.
 _NEGLIGIBLE = 1e-11
 _STORED = """count long, origin array<double>, shift array<double>, components array<double>, variances array<double>,
@@ -106,16 +111,26 @@ def _packed(vectors: DataFrame) -> DataFrame:
     return vectors.mapInArrow(pack, "length long, count long, pack binary")
 
 
-def _summed(packs: DataFrame, dimensions: int, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """One pass: the sum over all batches of vectors of ``term``, which has a row per dimension."""
+def _summed(packs: DataFrame, tasks: int, length: int, term: Term, width: int) -> np.ndarray:
+    """One pass over packs in some ``tasks``: the sum over all vectors of ``term``, a ``length`` by ``width`` matrix.
+
+    A task hands on its sum as a pack of one long vector, so further levels of tasks add these up the same way.
+    """
+
+    def add_up(rows: DataFrame, entries: int, summand: Term) -> DataFrame:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(length * width)
+            for batch in batches:
+                total += summand(np.frombuffer(flat_bytes(batch["pack"])[0]).reshape(-1, entries)).ravel()
+            yield pa.record_batch({"pack": [total.tobytes()]})
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrices = (np.frombuffer(flat_bytes(batch["pack"])[0]).reshape(-1, dimensions) for batch in batches)
-        total = np.ravel(sum(map(term, matrices), 0.0))
-        yield pa.record_batch({"place": np.arange(len(total)), "value": total})
+        return rows.mapInArrow(add, "pack binary")
 
-    totals = packs.mapInArrow(add_up, "place long, value double").groupBy("place").agg(F.sum("value").alias("value"))
-    return totals.toArrow().sort_by("place")["value"].to_numpy().reshape(dimensions, -1)
+    totals, fan_in = add_up(packs, length, term), max(_VALUES_GATHERED // (length * width), 2)
+    while tasks > fan_in:
+        tasks = math.ceil(tasks / fan_in)
+        totals = add_up(totals.repartition(tasks), length * width, lambda parts: parts.sum(axis=0))
+    return sum(np.frombuffer(total) for (total,) in totals.collect()).reshape(length, width)
 
 
 def fit_whitening(rows: DataFrame, vector_col: str = "embedding", components: int = 16, guard: int = 32) -> Whitening:
@@ -138,12 +153,13 @@ def fit_whitening(rows: DataFrame, vector_col: str = "embedding", components: in
         if dimensions * min(components + guard, dimensions) > _MAX_BLOCK_VALUES:
             raise ValueError(f"A block of {components + guard} vectors of {dimensions} dimensions is too large to send")
         packs = stored.where(F.col("length") == dimensions).select("pack")
+        tasks = packs.rdd.getNumPartitions()
 
-        def mean_of(term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-            return _summed(packs, dimensions, term) / count
+        def mean_of(term: Term, width: int) -> np.ndarray:
+            return _summed(packs, tasks, dimensions, term, width) / count
 
-        origin = mean_of(lambda x: x.sum(axis=0))[:, 0]
-        shift, squares = mean_of(lambda x: np.stack([((x - origin) ** power).sum(axis=0) for power in (1, 2)], 1)).T
+        origin = mean_of(lambda x: x.sum(axis=0), 1)[:, 0]
+        shift, squares = mean_of(lambda x: np.stack([((x - origin) ** power).sum(axis=0) for power in (1, 2)], 1), 2).T
 
         def covariance_times(block: np.ndarray) -> np.ndarray:
             def term(x: np.ndarray) -> np.ndarray:
@@ -151,7 +167,7 @@ def fit_whitening(rows: DataFrame, vector_col: str = "embedding", components: in
                 centred -= shift
                 return centred.T @ (centred @ block)
 
-            return mean_of(term)
+            return mean_of(term, block.shape[1])
 
         values, directions, residual = leading_eigenpairs(covariance_times, dimensions, components, guard)
         real = values > _NEGLIGIBLE * abs(values[0])

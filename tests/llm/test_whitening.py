@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from jobmart.llm import whitening
 from jobmart.llm.subspace import leading_eigenpairs
 from jobmart.llm.whitening import Whitening, fit_whitening, is_finite, whiten
 
@@ -109,3 +110,13 @@ def test_a_fit_reads_its_input_once_and_takes_the_longest_of_the_commonest_finit
     assert (reads.value, model.count, model.dimensions) == (10, 2, 3)
     assert sorted(row.id for row in rows.where(is_finite(F.col("embedding"))).collect()) == [0, 1, 8, 9]
     assert sorted(row.id for row in whiten(rows, model).dropna(subset="whitened").collect()) == [1, 9]
+
+
+def test_sums_of_many_tasks_are_added_up_in_levels_and_few_are_collected(spark, monkeypatch):
+    x = np.arange(60.0).reshape(20, 3)
+    packs = spark.createDataFrame([(row.tobytes(),) for row in x], "pack binary").repartition(25)
+    collected, collect = [], type(packs).collect
+    monkeypatch.setattr(type(packs), "collect", lambda rows: collected.extend(collect(rows)) or collected)
+    monkeypatch.setattr(whitening, "_VALUES_GATHERED", 27)
+    assert np.array_equal(whitening._summed(packs, 25, 3, lambda own: own.T @ own, 3), x.T @ x)
+    assert len(collected) == 3
