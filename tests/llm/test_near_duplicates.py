@@ -90,3 +90,24 @@ def test_a_very_long_text_is_signed_whole():
     method, text = MinHash(), prose(1, 60_000)
     whole, start = method.shingle_sets(pa.array([text, text[:20_000]]))
     assert len(whole) > 59_000 and method.signature(whole) != method.signature(start)
+
+
+def test_no_table_is_broadcast_for_its_estimated_size_and_the_session_keeps_its_settings(spark, monkeypatch):
+    plans, frames, threshold = [], type(spark.range(0)), "spark.sql.autoBroadcastJoinThreshold"
+    write = frames.write.fget
+
+    def noted(rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return rows
+
+    monkeypatch.setattr(frames, "write", property(lambda rows: write(noted(rows))))
+    spark.conf.set(threshold, "64m")
+    try:
+        kept = noted(drop_near_duplicates(frame(spark, enumerate([prose(1, 200), edited(prose(1, 200), 1, 0), "b"]))))
+        assert spark.conf.get(threshold) == "64m"
+    finally:
+        spark.conf.unset(threshold)
+
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
+    assert len(plans) > 8 and not [plan for plan in plans if "Broadcast" in plan]
+    assert spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
