@@ -181,7 +181,8 @@ def eligible_by_embedding(
     users = _users(seekers(profiles), "region", *LEVELS)
     offers = _first_of_equals(_with_terms(vacancies, "region", *NEEDS), k, ["terms", "region", *NEEDS])
     queries, items = _both_embedded(_queries(users), offers, encoder)
-    return _lists_of(users, VectorIndex.build(items).nearest(queries, k, allowed=filters.can_apply, settings=settings))
+    index = VectorIndex.build(items, within="region")
+    return _lists_of(users, index.nearest(queries, k, allowed=filters.can_apply, settings=settings))
 
 
 def _with_mentioned(rows: DataFrame, key: str, listed: str, mentioned: DataFrame) -> DataFrame:

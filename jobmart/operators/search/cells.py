@@ -2,9 +2,11 @@
 
 That bounds an item's cosine with a query in two ways. It lies within its cell's radius of the centroid,
 and it lies beyond the plane halfway between that centroid and the query's own.
+
+An index may be in ``parts`` with cells of their own. An item is filed within its part, and a query sees no other.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +23,8 @@ OUT_OF_REACH = -2.0
 
 _FITTING_STEPS = 5
 _VALUES_AT_ONCE = 2**20
+# Pairs above the bars, per place in the lists, from which it pays to pick each query's best before listing them.
+_CROWDED = 4
 # Added to every ceiling, so that rounding never rules out a match.
 _MARGIN = 2 / COSINE_TICKS
 
@@ -48,6 +52,27 @@ def place(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.nd
     return cells, _angle((vectors * centroids[cells]).sum(axis=1))
 
 
+def place_in_parts(
+    vectors: np.ndarray, parts: np.ndarray, centroids: np.ndarray, centroid_parts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """``place`` among only the centroids of each vector's part."""
+    cells, angles = np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
+    for part in np.unique(parts):
+        own, offered = parts == part, np.flatnonzero(centroid_parts == part)
+        nearest, angles[own] = place(vectors[own], centroids[offered])
+        cells[own] = offered[nearest]
+    return cells, angles
+
+
+def _chained(centroids: np.ndarray) -> np.ndarray:
+    """Each centroid followed by the nearest of the rest, so that a query's cells lie in few shards."""
+    unused, order = np.ones(len(centroids), bool), [0]
+    for _ in range(len(centroids) - 1):
+        unused[order[-1]] = False
+        order.append(np.where(unused, centroids @ centroids[order[-1]], OUT_OF_REACH).argmax())
+    return centroids[order]
+
+
 def fit_centroids(sample: np.ndarray, count: int) -> np.ndarray:
     """Up to ``count`` centroids, by spherical k-means on some shuffled unit vectors."""
     centroids = sample[:count]
@@ -57,36 +82,42 @@ def fit_centroids(sample: np.ndarray, count: int) -> np.ndarray:
         np.add.at(sums, cells, sample)
         sums = sums[np.unique(cells)]
         centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return centroids
+    return _chained(centroids)
 
 
 @dataclass(frozen=True)
 class Cells:
-    """The unit ``centroids`` of an index, and per cell the number of its items and their widest angle."""
+    """The unit ``centroids`` of an index, and per cell the number of its items, their widest angle and their part."""
 
     centroids: np.ndarray
     sizes: np.ndarray
     radii: np.ndarray
+    parts: np.ndarray | int = 0
 
-    def closeness(self, vectors: np.ndarray) -> np.ndarray:
-        """The cosine of each unit vector with the centroid of each cell that has items."""
-        return np.where(self.sizes > 0, vectors @ self.centroids.T, OUT_OF_REACH)
+    def closeness(self, vectors: np.ndarray, parts: np.ndarray | int = 0) -> np.ndarray:
+        """The cosine of each unit vector with the centroid of each cell of its part that has items."""
+        offered = (self.sizes > 0) & (self.parts == np.expand_dims(parts, -1))
+        return np.where(offered, vectors @ self.centroids.T, OUT_OF_REACH)
 
-    def ceilings(self, closeness: np.ndarray, k: int, probes: int | None = None) -> np.ndarray:
-        """The most that an item of each cell can score.
+    def ceilings(
+        self, closeness: np.ndarray, k: int, probes: int | None = None, among: np.ndarray | slice = slice(None)
+    ) -> np.ndarray:
+        """The most that an item can score in each cell, or in each ``among`` some.
 
         With ``probes``, only that many of the closest cells are in reach, and as many more as hold ``k`` items.
         """
-        by_radius = np.cos(np.maximum(_angle(closeness) - self.radii, 0))
-        apart = np.sqrt(np.maximum(2 - 2 * self.centroids[closeness.argmax(axis=1)] @ self.centroids.T, 0))
-        to_plane = (closeness.max(axis=1, keepdims=True) - closeness) / (apart + _MARGIN)
+        cosines, radii = closeness[:, among], self.radii[among]
+        at_rim = cosines * np.cos(radii) + np.sqrt(np.maximum(1 - cosines**2, 0)) * np.sin(radii)
+        by_radius = np.where(cosines < np.cos(radii), at_rim, 1)
+        apart = np.sqrt(np.maximum(2 - 2 * self.centroids[closeness.argmax(axis=1)] @ self.centroids[among].T, 0))
+        to_plane = (closeness.max(axis=1, keepdims=True) - cosines) / (apart + _MARGIN)
         by_plane = np.sqrt(np.maximum(1 - to_plane**2, 0))
-        in_reach = closeness > OUT_OF_REACH
+        in_reach = cosines > OUT_OF_REACH
         if probes:
             order = np.argsort(-closeness, axis=1)
             last = np.maximum((np.cumsum(self.sizes[order], axis=1) < k).sum(axis=1, keepdims=True), probes - 1)
             farthest = np.take_along_axis(order, np.minimum(last, len(self.sizes) - 1), axis=1)
-            in_reach &= closeness >= np.take_along_axis(closeness, farthest, axis=1)
+            in_reach &= cosines >= np.take_along_axis(closeness, farthest, axis=1)
         return np.where(in_reach, np.minimum(by_radius, by_plane) + _MARGIN, OUT_OF_REACH)
 
 
@@ -114,29 +145,38 @@ class CellSearch:
 
     def _best(self, queries: pa.Table) -> pa.Table:
         vectors, everyone = unit_rows(queries["embedding"]), np.arange(len(queries))
+        parts = np.asarray(queries["part"]) if "part" in queries.column_names else np.zeros(len(queries), int)
         closest, ceilings = np.zeros(len(queries), int), np.zeros((len(self.own), len(queries)))
         for some in chunks(len(queries), len(self.cells.sizes)):
-            closeness = self.cells.closeness(vectors[some])
+            closeness = self.cells.closeness(vectors[some], parts[some])
             closest[some] = closeness[:, self.own].argmax(axis=1)
-            ceilings[:, some] = self.cells.ceilings(closeness, self.k, self.probes)[:, self.own].T
+            ceilings[:, some] = self.cells.ceilings(closeness, self.k, self.probes, self.own).T
 
         leaders = Leaders(queries["bar"], self.ids, self.k, COSINE_TICKS, least=-COSINE_TICKS)
         may_match = self.allowed(queries, self.items) if self.allowed else None
         for first_look in (True, False):
             for cell, (places, members) in enumerate(self.members):
-                due = ((closest == cell) == first_look) & leaders.may_enter(everyone, ceilings[cell], places[0])
-                for some in chunks(due.sum(), len(places)):
-                    askers = everyone[due][some, None]
-                    scores = vectors[askers[:, 0]] @ members
-                    if may_match:
-                        scores[~may_match(askers, places)] = OUT_OF_REACH
-                    self._offer(leaders, askers, places, scores)
+                due = everyone[(closest == cell) == first_look]
+                due = due[leaders.may_enter(due, ceilings[cell, due], places[0])]
+                for some in chunks(len(due), len(places)):
+                    self._offer(leaders, due[some], places, vectors[due[some]] @ members, may_match)
         askers, places, scores = leaders.found()
         return pa.table({"query": queries["query"].take(askers), "id": self.items["id"].take(places), "score": scores})
 
-    def _offer(self, leaders: Leaders, askers: np.ndarray, places: np.ndarray, scores: np.ndarray) -> None:
-        kth = np.partition(scores, -min(self.k, len(places)), axis=1)[:, -min(self.k, len(places)), None]
-        rows, columns = np.nonzero(scores >= kth - _MARGIN)
-        leaders.offer(askers[rows, 0], places[columns], scores[rows, columns])
+    def _offer(
+        self, leaders: Leaders, askers: np.ndarray, places: np.ndarray, scores: np.ndarray, may_match: Callable | None
+    ) -> None:
+        """Only the pairs that reach their query's bar are tested and listed."""
+        hopeful = scores >= leaders.floors(askers)[:, None] - _MARGIN
+        if np.count_nonzero(hopeful) > _CROWDED * self.k * len(askers):
+            if may_match:
+                hopeful &= may_match(askers[:, None], places)
+            kth = np.sort(np.where(hopeful, scores, OUT_OF_REACH), axis=1)[:, -self.k, None]
+            hopeful &= scores >= kth - _MARGIN
+        rows, columns = np.divmod(np.flatnonzero(hopeful), len(places))
+        if may_match:
+            allowed = may_match(askers[rows], places[columns])
+            rows, columns = rows[allowed], columns[allowed]
+        leaders.offer(askers[rows], places[columns], scores[rows, columns])
         if self.meter:
             self.meter.count(scores.size, scores.size)

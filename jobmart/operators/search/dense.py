@@ -15,14 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobmart.operators.search.cells import Cells, CellSearch, chunks, fit_centroids, place, unit_rows
+from jobmart.operators.search.cells import Cells, CellSearch, chunks, fit_centroids, place_in_parts, unit_rows
 from jobmart.operators.search.shards import NO_BAR, PairFilter, Settings, best, looked_up, visit_shards
 from jobmart.runtime import collect_bounded, local_table, materialize, ship_with_tasks, splittable
 
 ship_with_tasks(__name__)
 
 # Centroids go to every task and are fitted in one process, so both they and their sample are bounded.
-MAX_CELLS = 2**14
+MAX_CELLS, MAX_PARTS = 2**14, 2**10
 MAX_SAMPLE_VALUES = 2**23
 CALIBRATION_QUERIES = 1_024
 
@@ -36,18 +36,30 @@ def has_direction() -> Column:
     return F.expr("array_min(embedding) < 0 OR array_max(embedding) > 0")
 
 
-def _centroids_for(items: DataFrame, earlier: np.ndarray | None) -> np.ndarray:
-    """About as many centroids as the square root of the items. Poor ones cost time, but never an exact match."""
-    count, dimensions = items.agg(F.count("*"), F.max(F.array_size("embedding"))).first()
+def _part(within: str | None) -> Column:
+    return F.pmod(F.xxhash64(within), F.lit(MAX_PARTS)) if within else F.lit(0).cast("long")
+
+
+def _centroids_for(items: DataFrame, earlier: np.ndarray | None, part: Column) -> tuple[np.ndarray, np.ndarray]:
+    """About as many centroids as the square root of the items, and the part of each.
+
+    Every part gets its share of them, and at least one. Poor ones cost time, but never an exact match.
+    """
+    count, dimensions, parts = items.agg(F.count("*"), F.max(F.array_size("embedding")), F.collect_set(part)).first()
     if not count:
-        return np.zeros((0, 0))
+        return np.zeros((0, 0)), np.zeros(0, int)
     most = max(MAX_SAMPLE_VALUES // dimensions, _LEAST_SAMPLE_PER_CELL)
     cells = min(math.isqrt(count), MAX_CELLS, most // _LEAST_SAMPLE_PER_CELL)
     if earlier is not None and earlier.shape[1] == dimensions and 2 * len(earlier) >= cells:
-        return earlier
+        return earlier, np.zeros(len(earlier), int)
     wanted = min(_SAMPLE_PER_CELL * cells, most)
-    drawn = items.select(F.xxhash64("id").alias("draw"), "embedding").where(f"pmod(draw, {count}) < {wanted}")
-    return fit_centroids(unit_rows(drawn.limit(2 * wanted).toArrow().sort_by("draw")["embedding"]), cells)
+    drawn = items.select(F.xxhash64("id").alias("draw"), part.alias("part"), "embedding")
+    sample = drawn.where(f"pmod(draw, {count}) < {wanted}").limit(2 * wanted).toArrow().sort_by("draw")
+    vectors, fitted = unit_rows(sample["embedding"]), {}
+    for number in sorted(parts):
+        own = vectors[np.asarray(sample["part"]) == number]
+        fitted[number] = fit_centroids(own, max(cells * len(own) // len(vectors), 1)) if len(own) else vectors[:1]
+    return np.vstack(list(fitted.values())), np.repeat(list(fitted), list(map(len, fitted.values())))
 
 
 @dataclass(frozen=True)
@@ -56,29 +68,38 @@ class VectorIndex:
 
     items: DataFrame
     cells: Cells
+    within: str | None = None
 
     @classmethod
-    def build(cls, items: DataFrame, earlier: "VectorIndex | None" = None) -> "VectorIndex":
+    def build(cls, items: DataFrame, earlier: "VectorIndex | None" = None, within: str | None = None) -> "VectorIndex":
         """Index items by their ``embedding``. They are read three times, and keep their other columns.
 
         Centroids are fitted on a sample of about 32 items each. Those of an ``earlier`` index over the same
         kind of vectors are taken instead, until the items have grown fourfold.
+
+        ``within`` names a column in which searches will allow only equal values to match. Its values are dealt
+        to ``MAX_PARTS`` parts, so that a query meets hardly any item that it would have to pass over.
         """
-        items = items.where(has_direction())
-        centroids = _centroids_for(items, earlier.cells.centroids if earlier else None)
+        items, part = items.where(has_direction()), _part(within)
+        reusable = earlier and not earlier.within and not within
+        centroids, parts = _centroids_for(items, earlier.cells.centroids if reusable else None, part)
 
-        def nearest(embeddings: pa.Array) -> pa.Array:
-            return pa.StructArray.from_arrays(place(unit_rows(embeddings), centroids), ["cell", "angle"])
+        def nearest(embeddings: pa.Array, own: pa.Array) -> pa.Array:
+            places = place_in_parts(unit_rows(embeddings), np.asarray(own), centroids, parts)
+            return pa.StructArray.from_arrays(places, ["cell", "angle"])
 
-        placed = items.withColumn("place", F.arrow_udf(nearest, "cell bigint, angle double")("embedding"))
+        placed = items.withColumn("place", F.arrow_udf(nearest, "cell bigint, angle double")("embedding", part))
         filed = materialize(placed.select(*items.columns, "place.*"))
         sizes, radii = np.zeros(len(centroids), np.int64), np.zeros(len(centroids))
-        for cell, size, radius in collect_bounded(filed.groupBy("cell").agg(F.count("*"), F.max("angle")), MAX_CELLS):
+        extents = filed.groupBy("cell").agg(F.count("*"), F.max("angle"))
+        for cell, size, radius in collect_bounded(extents, MAX_CELLS + MAX_PARTS):
             sizes[cell], radii[cell] = size, radius
-        return cls(filed.drop("angle"), Cells(centroids, sizes, radii))
+        return cls(filed.drop("angle"), Cells(centroids, sizes, radii, parts), within)
 
     def save(self, folder: str) -> None:
         """Store the index, in place of an unfinished one. Items are sorted by cell, so a search reads few of them."""
+        if self.within:
+            raise ValueError(f"An index that is divided by {self.within} cannot be stored")
         spark, cells = self.items.sparkSession, self.cells
         by_cell = self.items.repartitionByRange("cell", "id").sortWithinPartitions("cell", "id")
         by_cell.write.parquet(f"{folder}/items", "overwrite")
@@ -109,7 +130,9 @@ class VectorIndex:
         nothing = local_table(spark, [], StructType.fromDDL(_MATCHES))
         if not self.cells.sizes.sum():
             return best(nothing, k)
-        layout = _Layout.of(self.cells, settings)
+        if self.within:
+            queries = queries.join(splittable(self.items.select(self.within).distinct()), self.within, "left_semi")
+        queries, layout = queries.withColumn("part", _part(self.within)), _Layout.of(self.cells, settings)
         cells, meter = self.cells, settings.meter
         items = self.items if allowed else self.items.select("id", "embedding", "cell")
 
@@ -191,7 +214,7 @@ class _Layout:
         if self.shards == 1:
             return queries.withColumn("shard", F.lit(0).cast("long"))
         closest = self._per_query(lambda closeness, _: pa.array(closeness.argmax(axis=1)), "bigint")
-        placed = materialize(queries.withColumn("cell", closest("embedding", F.lit(None).cast("double"))))
+        placed = materialize(queries.withColumn("cell", closest("embedding", "part", F.lit(None).cast("double"))))
         return placed.withColumn("shard", self._shard("query")).drop("cell")
 
     def elsewhere(self, queries: DataFrame, k: int, probes: int | None) -> DataFrame:
@@ -205,16 +228,17 @@ class _Layout:
             offsets = np.append(0, open_shards.sum(axis=1).cumsum()).astype(np.int32)
             return pa.ListArray.from_arrays(offsets, open_shards.nonzero()[1])
 
-        others = F.array_remove(self._per_query(in_reach, "array<bigint>")("embedding", "bar.score"), F.col("shard"))
+        reached = self._per_query(in_reach, "array<bigint>")("embedding", "part", "bar.score")
+        others = F.array_remove(reached, F.col("shard"))
         return materialize(queries.withColumn("shard", others)).withColumn("shard", F.explode("shard"))
 
     def _per_query(self, route: Callable[[np.ndarray, np.ndarray], pa.Array], kind: str) -> Callable[..., Column]:
-        """A function of the columns for embedding and least score, from one of closeness and least score."""
+        """A function of the columns for embedding, part and least score, from one of closeness and least score."""
         cells, width = self.cells, max(len(self.cells.sizes), self.shards)
 
-        def apply(embeddings: pa.Array, scores: pa.Array) -> pa.Array:
-            vectors, floors = unit_rows(embeddings), np.asarray(scores.fill_null(-1.0))
-            parts = chunks(len(vectors), width)
-            return pa.concat_arrays([route(cells.closeness(vectors[some]), floors[some]) for some in parts])
+        def apply(embeddings: pa.Array, parts: pa.Array, scores: pa.Array) -> pa.Array:
+            vectors, own, floors = unit_rows(embeddings), np.asarray(parts), np.asarray(scores.fill_null(-1.0))
+            steps = chunks(len(vectors), width)
+            return pa.concat_arrays([route(cells.closeness(vectors[some], own[some]), floors[some]) for some in steps])
 
         return F.arrow_udf(apply, kind)

@@ -117,6 +117,10 @@ class Leaders:
     def _key(self, scores: np.ndarray, items: np.ndarray | int) -> np.ndarray:
         return np.rint(scores * self._ticks).astype(np.int64) * self._items + (self._items - 1 - items)
 
+    def floors(self, queries: np.ndarray) -> np.ndarray:
+        """The rounded score below which nothing can be listed any more."""
+        return self._keys[queries, -1] // self._items / self._ticks
+
     def may_enter(self, queries: np.ndarray, ceilings: np.ndarray, first_items: np.ndarray | int) -> np.ndarray:
         """Whether an item from ``first_items`` on, with a score of up to its ceiling, could still be listed."""
         return self._key(ceilings + 1e-3 / self._ticks, first_items) > self._keys[queries, -1]

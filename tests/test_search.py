@@ -166,3 +166,24 @@ def test_a_shard_of_vectors_finds_the_best_above_each_bar_with_ties_to_the_small
     found = shard(pa.table({"query": range(8), "embedding": embeddings[:8], "bar": pa.array(bars, BAR)}))
 
     assert_best(found, scores, bars, k, least=-2)
+
+
+def test_a_seeker_meets_only_the_postings_of_their_own_region(spark, tmp_path):
+    random = np.random.default_rng(0)
+    vectors = [{"term": f"t{n}", "embedding": random.normal(size=8).tolist()} for n in range(205)]
+    lake = [lake_row(f"p{n}", job_name=f"t{n}", location_name="서울" if n < 200 else "제주") for n in range(205)]
+    regions = ("제주", "달나라")
+    profiles = [{"user_id": n, "skills": f"t{n}", "region": regions[n % 2]} for n in range(40)]
+    folder = write_tables(tmp_path, lake_postings=lake, user_profiles=profiles, term_vectors=vectors)
+    meter = Meter(spark)
+
+    found = search(spark, "recommend_eligible", folder, Settings(meter=meter)).collect()
+
+    assert {(row.user_id, row.id) for row in found} == {(n, f"p{p}") for n in range(0, 40, 2) for p in range(200, 205)}
+    assert meter.met.value == len(found)
+
+
+def test_neighbouring_cells_are_numbered_in_a_row_so_that_they_share_a_shard():
+    random = np.random.default_rng(0)
+    sample = unit_rows(pa.array(list(np.eye(8)[random.integers(8, size=2_000)] + random.normal(0, 0.05, (2_000, 8)))))
+    assert np.count_nonzero(np.diff(fit_centroids(sample, 64).argmax(axis=1))) == 7
