@@ -2,17 +2,19 @@
 
 import logging
 import math
+from collections import defaultdict
 from collections.abc import Collection
 from datetime import date
 from functools import partial
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.times import Snapshot
 from jobmart.runtime import collect_bounded, local_table
 from jobmart.schemas import LAKE, LONG, SNAPSHOT_KEY, STRING, joined, record
+from jobmart.sources.documents import Packing
 from jobmart.sources.files import read_below
 from jobmart.sources.lake import Lake
 
@@ -20,7 +22,8 @@ log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 2**27
 
-_FILES = joined(SNAPSHOT_KEY, record(file=STRING, bytes=LONG))
+_FILES = joined(SNAPSHOT_KEY, record(path=STRING, file=STRING, bytes=LONG))
+_PLACES = record(file=STRING, start=LONG, bytes=LONG)
 _REPORT = joined(SNAPSHOT_KEY, record(files_before=LONG, bytes_before=LONG, files_after=LONG))
 _SNAPSHOTS_PER_COMMIT = 64
 
@@ -30,7 +33,7 @@ def _files(lake: Lake, snapshots: Collection[Snapshot]) -> DataFrame:
         if not paths:
             return local_table(lake.spark, [], _FILES)
         found = lake.spark.read.format("binaryFile").option("basePath", base).load(paths)
-        return found.selectExpr(*SNAPSHOT_KEY.names, "_metadata.file_path AS file", "length AS bytes")
+        return found.selectExpr(*SNAPSHOT_KEY.names, "path", "_metadata.file_path AS file", "length AS bytes")
 
     return lake.read(snapshots, listing)
 
@@ -41,24 +44,30 @@ def _sizes(lake: Lake, snapshots: Collection[Snapshot]) -> dict[Snapshot, tuple[
     return {Snapshot(day, hour): (count, size) for day, hour, count, size in sorted(collect_bounded(totals))}
 
 
-def _packed(lake: Lake, snapshots: Collection[Snapshot], target_bytes: int) -> DataFrame:
-    """The rows of some snapshots, each with the number of the merged file that it goes to as ``bucket``.
+def _packed(lake: Lake, snapshots: Collection[Snapshot], target_bytes: int) -> Packing:
+    """The files of some snapshots, by the number of the merged file that they go to.
 
     A snapshot's files are laid end to end, and that line is cut every ``target_bytes``. A file goes whole
     to the piece in which it begins, which keeps documents together. One larger than the target is dealt
-    out over its length instead. So no piece gets twice the target.
+    out over its length instead. So no piece gets twice the target, and only the rows of pieces that have
+    a share of such a file are shuffled. The list of files is the one that Spark holds to plan any read.
     """
-
-    def rows_by_file(base: str, paths: list[str]) -> DataFrame:
-        rows = read_below(lake.spark, base, paths, LAKE)
-        file, row = ("_metadata.file_path", "_metadata.row_index") if paths else ("''", "0L")
-        return rows.selectExpr(*LAKE.names, f"{file} AS file", f"{row} AS row_number")
-
-    in_order = Window.partitionBy(*SNAPSHOT_KEY.names).orderBy("file")
-    starts = _files(lake, snapshots).withColumn("start", F.sum("bytes").over(in_order) - F.col("bytes"))
+    ends, pieces, shared = defaultdict(int), defaultdict(dict), set()
+    for day, hour, path, file, size in sorted(_files(lake, snapshots).collect()):
+        start, ends[day, hour] = ends[day, hour], ends[day, hour] + size
+        pieces[day, hour, start // target_bytes][path] = (file, start, size)
+        if size > target_bytes:
+            reached = range(start // target_bytes, math.ceil((start + size) / target_bytes))
+            shared.update((day, hour, number) for number in reached)
+    dealt = {path: place for piece in shared for path, place in pieces.pop(piece, {}).items()}
+
+    file, row = ("_metadata.file_path", "_metadata.row_index") if dealt else ("''", "0L")
+    rows = read_below(lake.spark, lake.root, list(dealt), LAKE)
+    rows = rows.selectExpr(*LAKE.names, f"{file} AS file", f"{row} AS row_number")
+    rows = rows.join(F.broadcast(local_table(lake.spark, dealt.values(), _PLACES)), "file")
     place = f"start + IF(bytes > {target_bytes}, pmod(xxhash64(row_number), bytes), 0)"
-    rows = lake.read(snapshots, rows_by_file).join(starts.select("file", "start", "bytes"), "file")
-    return rows.withColumn("bucket", F.expr(f"({place}) DIV {target_bytes}"))
+    whole_files = {piece: list(paths) for piece, paths in pieces.items()}
+    return Packing(whole_files, rows.withColumn("bucket", F.expr(f"({place}) DIV {target_bytes}")))
 
 
 def compact_lake(

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from jobmart.functions.times import Snapshot
-from jobmart.runtime import collect_bounded, own_folder, remove_own, side_by_side, splittable
+from jobmart.runtime import collect_bounded, own_folder, parallelism, remove_own, side_by_side, splittable
 from jobmart.schemas import LONG, SNAPSHOT_KEY, STRING, joined, record
 from jobmart.sources import files
 from jobmart.sources.commits import CommitLog, Manifest, SnapshotState
@@ -53,6 +53,13 @@ class Changes(NamedTuple):
     rows: DataFrame
 
 
+class Packing(NamedTuple):
+    """New files, each made either of ``whole_files``, by day, hour and bucket, or of the ``rows`` with one bucket."""
+
+    whole_files: Mapping[tuple, list[str]]
+    rows: DataFrame
+
+
 def _folder(place: Sequence, keys: Sequence[str] = BUCKET_KEY) -> str:
     return "/".join(f"{key}={value}" for key, value in zip(keys, place, strict=False))
 
@@ -96,6 +103,7 @@ class DocumentTable:
         self.source, self.documents_per_bucket = source, documents_per_bucket
         self.log = CommitLog(spark, self.root)
         self._stored_schema = joined(schema, record(bucket=STRING))
+        self._options = {"compression": "zstd"} if file_format == "parquet" else {}
 
     def folder(self, snapshot: Snapshot) -> str:
         """Where one snapshot is stored."""
@@ -201,15 +209,21 @@ class DocumentTable:
                 raise ValueError(f"Some rows belong to other snapshots than those to be published: {sorted(others)}")
             self._commit(draft, states, [_folder(snapshot) for snapshot in snapshots if snapshot in draft.snapshots])
 
-    def repack(self, snapshots: Collection[Snapshot], arrange: Callable[[Collection[Snapshot]], DataFrame]) -> None:
+    def repack(
+        self, snapshots: Collection[Snapshot], arrange: Callable[[Collection[Snapshot]], Packing | DataFrame]
+    ) -> None:
         """Store some snapshots anew, with a file for each ``bucket`` that ``arrange`` gives their rows.
 
+        Rows are shuffled to their buckets, whereas the whole files of a ``Packing`` are read where they are merged.
         ``arrange`` runs while other writers are kept out. Unless the new files hold the same rows as the
         old, ``ValueError`` is raised and the old ones stay. The snapshots do not count as changed.
         """
         with self._writing() as draft:
-            rows = arrange(snapshots).withColumn("bucket", _bucket_name(draft, F.col("bucket")))
+            packing = arrange(snapshots)
+            whole_files, rows = packing if isinstance(packing, Packing) else ({}, packing)
+            rows = rows.withColumn("bucket", _bucket_name(draft, F.col("bucket")))
             self._stage_rows(draft, rows.repartition(*BUCKET_KEY))
+            side_by_side(self.spark, partial(self._stage_merged, draft), whole_files.items(), parallelism(self.spark))
             staged = self._staged_rows(draft)
             values = ", ".join(f"{name}, {name} IS NULL" for name in self.schema.names)
             checksum = f"(count(*), sum(CAST(xxhash64({values}) AS decimal(38, 0))))"
@@ -327,6 +341,12 @@ class DocumentTable:
     def _stage_rows(self, draft: Manifest, rows: DataFrame) -> None:
         self._table_at(f"{self.root}/{draft.stage}").add_files(rows)
 
+    def _stage_merged(self, draft: Manifest, piece: tuple[tuple, list[str]]) -> None:
+        (*snapshot, label), paths = piece
+        folder = f"{self.root}/{draft.stage}/{_folder((*snapshot, f'c{draft.number}-{label}'))}"
+        merged = self._rows(self.root, paths).drop(*SNAPSHOT_KEY.names).coalesce(1)
+        merged.write.save(folder, self.file_format, **self._options)
+
     def _staged_rows(self, draft: Manifest) -> DataFrame:
         stage = f"{self.root}/{draft.stage}"
         return self._bucketed(stage, [f"{stage}/{day}" for day in files.children(self.spark, stage)])
@@ -339,7 +359,7 @@ class DocumentTable:
         return self._with_source(rows).groupBy(*DOCUMENT_KEY).agg(F.collect_set("bucket").alias("buckets"))
 
     def _table_at(self, base: str) -> files.PartitionedTable:
-        return files.PartitionedTable(self.spark, base, self._stored_schema, BUCKET_KEY, self.file_format)
+        return files.PartitionedTable(self.spark, base, self._stored_schema, BUCKET_KEY, self.file_format, **self._options)
 
     def _commit(self, draft: Manifest, states: Mapping[Snapshot, SnapshotState], replaced: list[str]) -> None:
         # Times only ever rise, and of one commit's snapshots the later hour counts as written later.
@@ -355,20 +375,20 @@ class DocumentTable:
     def _install(self, manifest: Manifest) -> None:
         """Have Spark overwrite the replaced folders from the stage, and move the new ones in. It can be repeated."""
         stage, table = f"{self.root}/{manifest.stage}", self._table_at(self.root)
+        copying = files.copying_session(self.spark) if manifest.replaced else self.spark
 
         def staged(folders: list[str]) -> DataFrame:
             paths = [f"{stage}/{folder}" for folder in folders if files.exists(self.spark, f"{stage}/{folder}")]
-            rows = self._bucketed(stage, paths)
-            return rows.repartition(F.col("_metadata.file_path")) if paths else rows
+            return files.read_below(copying, stage, paths, self._stored_schema, self.file_format)
 
         def replace_snapshot(folder: str) -> None:
             writer = staged([folder]).drop(*SNAPSHOT_KEY.names).write.option("partitionOverwriteMode", "static")
-            writer.save(f"{self.root}/{folder}", self.file_format, "overwrite", "bucket")
+            writer.save(f"{self.root}/{folder}", self.file_format, "overwrite", "bucket", **self._options)
 
         buckets = [folder for folder in manifest.replaced if "bucket=" in folder]
         table.replace(staged(buckets), [[step.partition("=")[2] for step in folder.split("/")] for folder in buckets])
         snapshots = set(manifest.replaced).difference(buckets)
-        side_by_side(self.spark, replace_snapshot, snapshots)
+        side_by_side(self.spark, replace_snapshot, snapshots, parallelism(self.spark))
         files.move_contents(self.spark, stage, self.root, set(manifest.replaced))
         files.move_contents(self.spark, f"{stage}/_ledger", f"{self.root}/_ledger")
         # A snapshot without rows still gets a file, by which other tools can see it.

@@ -173,3 +173,23 @@ def test_merged_files_keep_to_their_target_even_around_one_huge_document(spark,
     assert max(sizes) < 2 * target and lake.read().count() == 20_000
     load(lake, huge="last")
     assert lake.read().count() == 10_001
+
+
+def test_small_files_are_merged_and_installed_without_shuffling_their_rows(spark, tmp_path, monkeypatch):
+    lake = Lake(spark, str(tmp_path))
+    postings = spark.range(6_000).selectExpr("string(id) AS id", "sha2(string(id), 256) AS title")
+    template = table(spark, "lake_postings", [lake_row("")]).drop("id", "title")
+    lake.publish(postings.join(template).withColumn("source", F.expr("string(int(id) % 12)")), [TEN], F.col("source"))
+    before, plans, frames = rows(lake.read()), [], type(postings)
+    write = frames.write.fget
+
+    def noted(written):
+        if "title" in written.columns and written.inputFiles():
+            plans.append(written._jdf.queryExecution().executedPlan().toString())
+        return write(written)
+
+    monkeypatch.setattr(frames, "write", property(noted))
+    (report,) = compaction.compact_lake(spark, lake.root, target_bytes=200_000).collect()
+
+    assert report.files_before == 12 and 1 < report.files_after <= -(-report.bytes_before // 200_000)
+    assert plans and not [plan for plan in plans if "Exchange" in plan] and rows(lake.read()) == before
