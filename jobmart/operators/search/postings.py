@@ -4,9 +4,11 @@ See Turtle and Flood (1995), and Ding and Suel (2011). Items are cut into blocks
 a posting list per term and that list's maxima. In each block, a query sets aside as many of its commonest
 terms as could not together beat its bar. Only the lists of its rarer terms are read. They give partial
 scores, and whole vectors are looked at only for the items that could still make it with the rest.
+
+Blocks are built one at a time and kept in narrow types, so indexing takes little more memory than the shard.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,8 +22,9 @@ from jobmart.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 _FIRST_BLOCK, _LARGEST_BLOCK = 64, 2**14
-_QUERY_TERMS_AT_ONCE = 2**14
-_POSTINGS_AT_ONCE = 2**18
+_POSTINGS_PER_BLOCK = 2**18
+_QUERY_TERMS_AT_ONCE, _QUERIES_AT_ONCE = 2**14, 2**9
+_POSTINGS_AT_ONCE, _PAIRS_AT_ONCE = 2**16, 2**21
 
 
 @dataclass(frozen=True)
@@ -104,75 +107,101 @@ def _weights(lists: pa.Table) -> np.ndarray:
     return np.asarray(pc.list_flatten(lists["weights"]))
 
 
-class _Blocks:
-    """A shard's posting lists, in the order in which one measure walks them.
+def _blocks(items: pa.Table, measure: Measure) -> list[np.ndarray]:
+    """The places of each block's items, in the order in which one measure walks them.
 
     Counts tie often and ties go to the smallest id, so for them the blocks are in id order. For the other
     measures the shortest vectors come first, which puts the greatest weights at the head of every list.
     """
-
-    def __init__(self, items: pa.Table, entries: _Entries, measure: Measure):
-        self.measure, self.entries, self.sizes = measure, entries.under(measure), _sizes(items)
-        self.vocabulary, self.first_entries = entries.terms.max() + 1, np.cumsum(self.sizes) - self.sizes
-        owners, terms, values = self.entries
-        lengths = np.bincount(owners, _weights(items) ** 2) if measure.weighted else self.sizes * measure.over_union
-        order, places = np.argsort(lengths, kind="stable"), np.arange(len(items))
-        cuts = _run_starts((2 * np.log2(1 + places / _FIRST_BLOCK)).astype(int) + places // _LARGEST_BLOCK)
-        self.first_items, self.least_sizes = (np.minimum.reduceat(own, cuts) for own in (order, self.sizes[order]))
-
-        keys = (np.searchsorted(cuts, np.argsort(order), "right") - 1)[owners] * self.vocabulary + terms
-        by_list = np.argsort(keys, kind="stable")
-        starts = _run_starts(keys[by_list])
-        self.keys, self.starts, self.lengths = keys[by_list[starts]], starts, np.diff(starts, append=len(keys))
-        # An entry's reach is the mass of its own term and all commoner ones in its item.
-        self.holders, self.values, self.reaches = owners[by_list], values[by_list], _running(values**2, owners)[by_list]
-        self.max_values, self.max_reaches = (np.maximum.reduceat(own, starts) for own in (self.values, self.reaches))
-
-    def candidates(self, asked: _Entries, sizes: np.ndarray, leaders: Leaders) -> Iterator[tuple[np.ndarray, ...]]:
-        """Block by block, the pairs that share one of a query's rarer terms, with a ceiling on their score."""
-        measure = self.measure
-        for block, (first_item, least_size) in enumerate(zip(self.first_items, self.least_sizes, strict=True)):
-            wanted = block * self.vocabulary + asked.terms
-            lists = np.searchsorted(self.keys, wanted)
-            present = self.keys.take(lists, mode="clip") == wanted
-            (queries, _, values), lists = asked.take(present), lists[present]
-
-            # The most that an item can score if this is the rarest term that it shares with the query.
-            peaks = values * self.max_values[lists]
-            reach = measure.overlap(_running(values**2, queries), self.max_reaches[lists])
-            most = np.minimum(_running(peaks, queries), reach)
-            ceilings = measure.score(most, sizes[queries], np.maximum(most, least_size))
-            read = _running(leaders.may_enter(queries, ceilings, first_item).astype(int), queries) > 0
-            spare_peak, spare_mass = (np.bincount(queries, own * ~read, len(sizes)) for own in (peaks, values**2))
-
-            queries, values, lists = queries[read], values[read], lists[read]
-            for some in _portions(self.lengths[lists], queries, _POSTINGS_AT_ONCE):
-                askers, items, partial, rest = self._partial_products(queries[some], values[some], lists[some])
-                most = partial + np.minimum(spare_peak[askers], measure.overlap(spare_mass[askers], rest))
-                yield askers, items, measure.score(most, sizes[askers], self.sizes[items])
+    sizes, steps = _sizes(items), np.arange(len(items))
+    if measure.weighted:
+        lengths = np.add.reduceat(_weights(items) ** 2, np.cumsum(sizes) - sizes)
+    else:
+        lengths = sizes * measure.over_union
+    order = np.argsort(lengths, kind="stable")
+    filled = np.maximum(steps // _LARGEST_BLOCK, np.cumsum(sizes[order]) // _POSTINGS_PER_BLOCK)
+    return np.split(order, _run_starts((2 * np.log2(1 + steps / _FIRST_BLOCK)).astype(int) + filled)[1:])
+
+
+class _Asked:
+    """Some queries as ``entries``."""
+
+    def __init__(self, entries: _Entries, sizes: np.ndarray, vocabulary: int):
+        self.entries, self.sizes, self._vocabulary = entries, sizes, vocabulary
+        self._keys = entries.owners * vocabulary + entries.terms
+
+    def values(self, queries: np.ndarray, lengths: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """Each query's value for each of its run of ``terms``; zero for one that it lacks."""
+        wanted = np.repeat(queries, lengths) * self._vocabulary + terms
+        places = np.minimum(np.searchsorted(self._keys, wanted), len(self._keys) - 1)
+        return (self._keys[places] == wanted) * self.entries.values[places]
+
+
+class _Block:
+    """The vectors and the posting lists of the items at some ``places`` of a shard."""
+
+    def __init__(self, items: pa.Table, places: np.ndarray, vocabulary: pa.Array, measure: Measure):
+        items, kind = items.take(places), np.float64 if measure.weighted else np.float32
+        owners, terms, values = _Entries.of(items, vocabulary).under(measure)
+        self.measure, self.places, self.sizes = measure, places, _sizes(items)
+        self.first_item, self.least_size = places.min(), self.sizes.min()
+        self.first_entries = np.cumsum(self.sizes) - self.sizes
+        self.entry_terms, self.entry_values = terms.astype(np.int32), values.astype(kind)
+
+        by_list = np.argsort(terms, kind="stable")
+        self.starts = _run_starts(terms[by_list])
+        self.terms, self.lengths = terms[by_list[self.starts]], np.diff(self.starts, append=len(terms))
+        # An entry's reach is the mass of its own term and all commoner ones in its item, and its rest only theirs.
+        reaches, values = _running(values**2, owners)[by_list], values[by_list]
+        self.max_values, self.max_reaches = (np.maximum.reduceat(own, self.starts) for own in (values, reaches))
+        self.holders = owners[by_list].astype(np.uint16)
+        self.values, self.rests = values.astype(kind), (reaches - values**2).astype(kind)
+
+    def candidates(self, asked: _Asked, leaders: Leaders) -> Iterator[tuple[np.ndarray, ...]]:
+        """The pairs that share one of a query's rarer terms, with a ceiling on their score."""
+        measure, sizes = self.measure, asked.sizes
+        lists = np.searchsorted(self.terms, asked.entries.terms)
+        present = self.terms.take(lists, mode="clip") == asked.entries.terms
+        (queries, _, values), lists = asked.entries.take(present), lists[present]
+
+        # The most that an item can score if this is the rarest term that it shares with the query.
+        peaks = values * self.max_values[lists]
+        reach = measure.overlap(_running(values**2, queries), self.max_reaches[lists])
+        most = np.minimum(_running(peaks, queries), reach)
+        ceilings = measure.score(most, sizes[queries], np.maximum(most, self.least_size))
+        read = _running(leaders.may_enter(queries, ceilings, self.first_item).astype(int), queries) > 0
+        spare_peak, spare_mass = (np.bincount(queries, own * ~read, len(sizes)) for own in (peaks, values**2))
+
+        queries, values, lists = queries[read], values[read], lists[read]
+        costs = self.lengths[lists]
+        costs[_run_starts(queries)] += len(self.sizes) * _POSTINGS_AT_ONCE // _PAIRS_AT_ONCE
+        for some in _portions(costs, queries, _POSTINGS_AT_ONCE):
+            askers, items, partial, rest = self._partial_products(queries[some], values[some], lists[some])
+            most = partial + np.minimum(spare_peak[askers], measure.overlap(spare_mass[askers], rest))
+            yield askers, items, measure.score(most, sizes[askers], self.sizes[items])
 
     def _partial_products(self, queries: np.ndarray, values: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each pair on some posting lists, its product there, and the item's mass in yet commoner terms."""
+        """Each pair on some posting lists, its product there, and a bound on the item's mass in commoner terms."""
         lengths = self.lengths[lists]
         postings = _ranges(self.starts[lists], lengths)
         pairs = np.repeat(queries, lengths) * len(self.sizes) + self.holders[postings]
         order = np.argsort(pairs, kind="stable")
         postings, starts = postings[order], _run_starts(pairs[order])
         products = np.add.reduceat(np.repeat(values, lengths)[order] * self.values[postings], starts)
-        rest = np.minimum.reduceat(self.reaches[postings] - self.values[postings] ** 2, starts)
+        rest = np.minimum.reduceat(self.rests[postings], starts)
         return *np.divmod(pairs[order[starts]], len(self.sizes)), products, rest
 
-    def scores(self, asked: _Entries, sizes: np.ndarray, queries: np.ndarray, items: np.ndarray) -> np.ndarray:
+    def scores(self, asked: _Asked, queries: np.ndarray, items: np.ndarray) -> np.ndarray:
         """The exact scores of some pairs, from the items' whole vectors."""
-        keys, products = asked.owners * self.vocabulary + asked.terms, np.zeros(len(items))
-        for some in _portions(self.sizes[items], np.arange(len(items)), _POSTINGS_AT_ONCE):
-            lengths = self.sizes[items[some]]
-            _, terms, values = self.entries.take(_ranges(self.first_entries[items[some]], lengths))
-            wanted = np.repeat(queries[some], lengths) * self.vocabulary + terms
-            places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            shared = (keys[places] == wanted) * asked.values[places] * values
+        sizes, products = self.sizes[items], np.zeros(len(items))
+        for some in _portions(sizes, np.arange(len(items)), _POSTINGS_AT_ONCE):
+            lengths = sizes[some]
+            entries = _ranges(self.first_entries[items[some]], lengths)
+            shared = asked.values(queries[some], lengths, self.entry_terms.take(entries))
+            if self.measure.weighted:
+                shared *= self.entry_values.take(entries)
             products[some] = np.add.reduceat(shared, np.cumsum(lengths) - lengths)
-        return self.measure.score(products, sizes[queries], self.sizes[items])
+        return self.measure.score(products, asked.sizes[queries], sizes)
 
 
 class TermIndex:
@@ -186,37 +215,51 @@ class TermIndex:
         allowed: PairFilter | None = None,
         meter: Meter | None = None,
     ):
-        self.items, self.ids, self.k, self.allowed, self.meter = items, items["id"].to_numpy(), k, allowed, meter
+        self.ids, self.sizes = items["id"].to_numpy(), _sizes(items)
+        self.k, self.allowed, self.meter = k, allowed, meter
         counted = pa.table(pc.value_counts(pc.list_flatten(items["terms"])).flatten(), ["term", "holders"])
         self.vocabulary = counted.sort_by([("holders", "descending")])["term"].combine_chunks()
-        entries = _Entries.of(items, self.vocabulary)
-        self.walks = [_Blocks(items, entries, measure) for measure in measures]
+        self.walks = {
+            measure: [_Block(items, places, self.vocabulary, measure) for places in _blocks(items, measure)]
+            for measure in measures
+        }
+        self.items = items.select([name for name in items.column_names if name not in ("terms", "weights")])
 
     def __call__(self, queries: pa.Table) -> pa.Table:
         """Per ``measure``, each query's best items among those that beat its bar in the column of that name."""
-        found = []
-        for portion in _portions(_sizes(queries), np.arange(len(queries)), _QUERY_TERMS_AT_ONCE):
-            some = queries[portion]
-            asked = _Entries.of(some, self.vocabulary)
-            found += (self._best(some, asked.under(blocks.measure), blocks) for blocks in self.walks)
+        found, sizes = [], _sizes(queries)
+        may_match = self.allowed(queries, self.items) if self.allowed else None
+        costs = np.maximum(sizes, _QUERY_TERMS_AT_ONCE // _QUERIES_AT_ONCE)
+        for some in _portions(costs, np.arange(len(queries)), _QUERY_TERMS_AT_ONCE):
+            entries = _Entries.of(queries[some], self.vocabulary)
+            for measure in self.walks:
+                asked = _Asked(entries.under(measure), sizes[some], len(self.vocabulary))
+                found.append(self._best(queries[some], asked, measure, may_match, some.start))
         return pa.concat_tables(found)
 
-    def _best(self, queries: pa.Table, asked: _Entries, blocks: _Blocks) -> pa.Table:
-        measure, sizes = blocks.measure, _sizes(queries)
+    def _best(
+        self, queries: pa.Table, asked: _Asked, measure: Measure, may_match: Callable | None, first_query: int
+    ) -> pa.Table:
         leaders = Leaders(queries[measure.name], self.ids, self.k, measure.ticks, least=1)
-        may_match = self.allowed(queries, self.items) if self.allowed else lambda *_: True
-        for askers, items, ceilings in blocks.candidates(asked, sizes, leaders):
-            hopeful = leaders.may_enter(askers, ceilings, items) & may_match(askers, items)
-            askers, items = askers[hopeful], items[hopeful]
-            leaders.offer(askers, items, blocks.scores(asked, sizes, askers, items))
-            if self.meter:
-                self.meter.count(len(hopeful), len(items))
-        askers, items, rounded = leaders.found()
+        for block in self.walks[measure]:
+            for askers, items, ceilings in block.candidates(asked, leaders):
+                hopeful = np.flatnonzero(leaders.may_enter(askers, ceilings, block.places[items]))
+                if may_match:
+                    hopeful = hopeful[may_match(first_query + askers[hopeful], block.places[items[hopeful]])]
+                askers, items = askers[hopeful], items[hopeful]
+                leaders.offer(askers, block.places[items], block.scores(asked, askers, items))
+                if self.meter:
+                    self.meter.count(len(ceilings), len(items))
+        askers, items, scores = leaders.found()
+        if measure.over_union:
+            # The rounded index is fine enough to tell the number of shared terms, and so the exact one.
+            sizes = asked.sizes[askers], self.sizes[items]
+            scores = measure.score(np.rint(sum(sizes) * scores / (1 + scores)), *sizes)
         return pa.table(
             {
                 "query": queries["query"].take(askers),
                 "measure": pa.repeat(measure.name, len(items)),
                 "id": self.items["id"].take(items),
-                "score": blocks.scores(asked, sizes, askers, items) if measure.over_union else rounded,
+                "score": scores,
             }
         )

@@ -1,5 +1,7 @@
 """The indexed search returns what scoring every pair returns, and scores few of them."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -187,3 +189,27 @@ def test_neighbouring_cells_are_numbered_in_a_row_so_that_they_share_a_shard():
     random = np.random.default_rng(0)
     sample = unit_rows(pa.array(list(np.eye(8)[random.integers(8, size=2_000)] + random.normal(0, 0.05, (2_000, 8)))))
     assert np.count_nonzero(np.diff(fit_centroids(sample, 64).argmax(axis=1))) == 7
+
+
+def traced(work) -> tuple[int, int]:
+    """The bytes of Python's and numpy's memory that the result of some work holds, and the most that it took."""
+    tracemalloc.start()
+    try:
+        _result = work()
+        return tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+
+def term_lists(count: int, length: int) -> pa.Table:
+    random, offsets = np.random.default_rng(0), np.arange(count + 1, dtype=np.int32) * length
+    terms = random.integers(50, size=(count, length)) + 50 * np.arange(length)
+    columns = {"terms": pa.array(terms.ravel()).cast("string"), "weights": random.random(terms.size)}
+    lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in columns.items()}
+    return pa.table({"id": [f"{item:07}" for item in range(count)], **lists})
+
+
+def test_indexing_a_shard_for_two_measures_takes_few_bytes_per_term():
+    items = term_lists(100_000, 10)
+    _, most = traced(lambda: TermIndex(items, 10, [SHARED_TERMS, COSINE]))
+    assert most < 90 * 10 * len(items)
