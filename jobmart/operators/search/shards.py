@@ -90,11 +90,15 @@ def visit_shards(
             if leading_items := batch["query"].null_count:
                 held.append(batch.slice(0, leading_items))
             if held and leading_items < len(batch):
-                find = find or open_shard(pa.Table.from_batches(held).sort_by("id").combine_chunks())
+                shard, held = pa.Table.from_batches(held).combine_chunks(), []
+                find = open_shard(shard)
+                del shard
+                pa.default_memory_pool().release_unused()
+            if find and leading_items < len(batch):
                 yield from find(pa.table(batch.slice(leading_items))).to_batches()
 
-    # Items have no query key, and so come first.
-    arranged = rows.repartitionById(sum(copies), F.col("task").cast("int")).sortWithinPartitions("query")
+    # Items have no query key, and so come first. Spark sorts them, which spares the task a copy.
+    arranged = rows.repartitionById(sum(copies), F.col("task").cast("int")).sortWithinPartitions("query", "id")
     return arranged.drop("shard", "task").mapInArrow(search, schema)
 
 

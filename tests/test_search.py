@@ -1,6 +1,7 @@
 """The indexed search returns what scoring every pair returns, and scores few of them."""
 
 import tracemalloc
+import weakref
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from jobmart.operators.search import sparse
 from jobmart.operators.search.cells import Cells, CellSearch, fit_centroids, place, unit_rows
 from jobmart.operators.search.dense import VectorIndex
 from jobmart.operators.search.postings import COSINE, JACCARD, SHARED_TERMS, TermIndex
-from jobmart.operators.search.shards import Meter, Settings
+from jobmart.operators.search.shards import Meter, Settings, visit_shards
 from jobmart.operators.snapshots import open_postings
 from jobmart.plans import recommendations
 from jobmart.sources.tables import read_lake, read_profiles, read_table
@@ -213,3 +214,21 @@ def test_indexing_a_shard_for_two_measures_takes_few_bytes_per_term():
     items = term_lists(100_000, 10)
     _, most = traced(lambda: TermIndex(items, 10, [SHARED_TERMS, COSINE]))
     assert most < 90 * 10 * len(items)
+
+
+def test_a_task_lets_go_of_the_batches_in_which_its_shard_arrived(spark, monkeypatch):
+    items = spark.range(9).selectExpr("string(9 - id) AS id", "0L AS shard")
+    queries, opened, tasks = spark.sql("SELECT binary('q') AS query, 0L AS shard"), [], []
+    monkeypatch.setattr(type(items), "mapInArrow", lambda rows, search, _: tasks.append((rows.toArrow(), search)))
+    visit_shards(queries, items, {0: 1}, lambda own: opened.append(own["id"].to_pylist()) or pa.table, "", Settings())
+    ((arrived, search),), blocks = tasks, []
+
+    def batches():
+        for batch in arrived.to_batches(3):
+            block = np.arange(len(batch))
+            blocks.append(weakref.ref(block))
+            yield batch.append_column("payload", pa.array(block))
+
+    running = search(batches())
+    assert len(next(running)) == 1 and opened == [list("123456789")]
+    assert [block() is None for block in blocks] == [True, True, True, False]
