@@ -22,7 +22,8 @@ ship_with_tasks(__name__)
 OUT_OF_REACH = -2.0
 
 _FITTING_STEPS = 5
-_VALUES_AT_ONCE = 2**20
+# A step holds a dozen matrices of the first size, and one of the second.
+_VALUES_AT_ONCE, _CEILINGS_AT_ONCE = 2**17, 2**20
 # Pairs above the bars, per place in the lists, from which it pays to pick each query's best before listing them.
 _CROWDED = 4
 # Added to every ceiling, so that rounding never rules out a match.
@@ -35,9 +36,9 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def chunks(rows: int, columns: int) -> Iterator[slice]:
+def chunks(rows: int, columns: int, values: int = _VALUES_AT_ONCE) -> Iterator[slice]:
     """Slices of rows, each small enough to be held with that many columns."""
-    step = max(_VALUES_AT_ONCE // columns, 1)
+    step = max(values // columns, 1)
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
@@ -133,15 +134,17 @@ class CellSearch:
         allowed: PairFilter | None = None,
         meter: Meter | None = None,
     ):
-        self.items, self.cells, self.k, self.probes, self.allowed, self.meter = items, cells, k, probes, allowed, meter
+        self.cells, self.k, self.probes, self.allowed, self.meter = cells, k, probes, allowed, meter
         self.ids, filed, vectors = items["id"].to_numpy(), np.asarray(items["cell"]), unit_rows(items["embedding"])
+        self.items = items.drop_columns("embedding")
         by_cell = np.argsort(filed, kind="stable")
         self.own, starts = np.unique(filed[by_cell], return_index=True)
         self.members = [(places, vectors[places].T) for places in np.split(by_cell, starts[1:])]
 
     def __call__(self, queries: pa.Table) -> pa.Table:
         """Each query's best items among those that beat its ``bar``."""
-        return pa.concat_tables(self._best(queries[some]) for some in chunks(len(queries), len(self.own)))
+        steps = chunks(len(queries), len(self.own), _CEILINGS_AT_ONCE)
+        return pa.concat_tables(self._best(queries[some]) for some in steps)
 
     def _best(self, queries: pa.Table) -> pa.Table:
         vectors, everyone = unit_rows(queries["embedding"]), np.arange(len(queries))

@@ -232,3 +232,15 @@ def test_a_task_lets_go_of_the_batches_in_which_its_shard_arrived(spark, monkeyp
     running = search(batches())
     assert len(next(running)) == 1 and opened == [list("123456789")]
     assert [block() is None for block in blocks] == [True, True, True, False]
+
+
+def test_a_batch_of_queries_takes_little_memory_however_many_cells_the_index_has():
+    random = np.random.default_rng(0)
+    embeddings = pa.array(list(random.normal(size=(4_000, 8))))
+    centroids = unit_rows(embeddings)[:1_000]
+    filed, _ = place(unit_rows(embeddings), centroids)
+    items = pa.table({"id": [f"{item:04}" for item in range(4_000)], "embedding": embeddings, "cell": filed})
+    shard = CellSearch(items, Cells(centroids, np.bincount(filed), np.ones(1_000)), 3)
+    queries = pa.table({"query": range(1_000), "embedding": embeddings[:1_000], "bar": pa.nulls(1_000, BAR)})
+    _, most = traced(lambda: shard(queries))
+    assert most < 2**25
