@@ -135,7 +135,7 @@ class CellSearch:
         meter: Meter | None = None,
     ):
         self.cells, self.k, self.probes, self.allowed, self.meter = cells, k, probes, allowed, meter
-        self.ids, filed, vectors = items["id"].to_numpy(), np.asarray(items["cell"]), unit_rows(items["embedding"])
+        self.ids, filed, vectors = items["id"], np.asarray(items["cell"]), unit_rows(items["embedding"])
         self.items = items.drop_columns("embedding")
         by_cell = np.argsort(filed, kind="stable")
         self.own, starts = np.unique(filed[by_cell], return_index=True)

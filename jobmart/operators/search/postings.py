@@ -215,7 +215,7 @@ class TermIndex:
         allowed: PairFilter | None = None,
         meter: Meter | None = None,
     ):
-        self.ids, self.sizes = items["id"].to_numpy(), _sizes(items)
+        self.ids, self.sizes = items["id"], _sizes(items)
         self.k, self.allowed, self.meter = k, allowed, meter
         counted = pa.table(pc.value_counts(pc.list_flatten(items["terms"])).flatten(), ["term", "holders"])
         self.vocabulary = counted.sort_by([("holders", "descending")])["term"].combine_chunks()

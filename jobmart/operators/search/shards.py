@@ -102,6 +102,15 @@ def visit_shards(
     return arranged.drop("shard", "task").mapInArrow(search, schema)
 
 
+def _places_among(ids: pa.ChunkedArray, wanted: pa.ChunkedArray) -> np.ndarray:
+    """How many of the sorted ``ids`` are less than each wanted one, found without making Python strings of them."""
+    places = np.zeros(len(wanted), np.int64)
+    for power in reversed(range(len(ids).bit_length())):
+        further = np.minimum(places + 2**power, len(ids))
+        places = np.where(np.asarray(pc.less(ids.take(further - 1), wanted), bool), further, places)
+    return places
+
+
 class Leaders:
     """The ``k`` best items of a shard so far for each of some queries.
 
@@ -110,11 +119,11 @@ class Leaders:
     elsewhere, or else from the ``least`` number of ticks that counts.
     """
 
-    def __init__(self, bars: pa.ChunkedArray, ids: np.ndarray, k: int, ticks: int, least: int):
+    def __init__(self, bars: pa.ChunkedArray, ids: pa.ChunkedArray, k: int, ticks: int, least: int):
         self._items, self._ticks = len(ids), ticks
         scores, bar_ids = pc.struct_field(bars, "score"), pc.struct_field(bars, "id")
         self._entry = np.full(len(bars), least * self._items - 1)
-        places = np.searchsorted(ids, bar_ids.drop_null().to_numpy())
+        places = _places_among(ids, bar_ids.drop_null())
         self._entry[np.asarray(scores.is_valid())] = self._key(scores.drop_null().to_numpy(), places)
         self._keys = np.repeat(self._entry[:, None], k, axis=1)
 

@@ -244,3 +244,9 @@ def test_a_batch_of_queries_takes_little_memory_however_many_cells_the_index_has
     queries = pa.table({"query": range(1_000), "embedding": embeddings[:1_000], "bar": pa.nulls(1_000, BAR)})
     _, most = traced(lambda: shard(queries))
     assert most < 2**25
+
+
+def test_an_index_of_short_lists_keeps_no_python_object_per_item():
+    items = term_lists(100_000, 1)
+    held, _ = traced(lambda: TermIndex(items, 6, [JACCARD]))
+    assert held < 70 * len(items)
