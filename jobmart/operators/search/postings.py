@@ -124,17 +124,17 @@ def _blocks(items: pa.Table, measure: Measure) -> list[np.ndarray]:
 
 
 class _Asked:
-    """Some queries as ``entries``."""
+    """Some queries as ``entries``, and as a table with a column for each term that any of them has."""
 
     def __init__(self, entries: _Entries, sizes: np.ndarray, vocabulary: int):
-        self.entries, self.sizes, self._vocabulary = entries, sizes, vocabulary
-        self._keys = entries.owners * vocabulary + entries.terms
+        self.entries, self.sizes = entries, sizes
+        terms, columns = np.unique(entries.terms, return_inverse=True)
+        self._columns, self._table = np.zeros(vocabulary, np.int64), np.zeros((len(sizes), len(terms) + 1))
+        self._columns[terms], self._table[entries.owners, columns + 1] = np.arange(len(terms)) + 1, entries.values
 
     def values(self, queries: np.ndarray, lengths: np.ndarray, terms: np.ndarray) -> np.ndarray:
         """Each query's value for each of its run of ``terms``; zero for one that it lacks."""
-        wanted = np.repeat(queries, lengths) * self._vocabulary + terms
-        places = np.minimum(np.searchsorted(self._keys, wanted), len(self._keys) - 1)
-        return (self._keys[places] == wanted) * self.entries.values[places]
+        return self._table.take(np.repeat(queries * self._table.shape[1], lengths) + self._columns.take(terms))
 
 
 class _Block:
@@ -182,14 +182,18 @@ class _Block:
 
     def _partial_products(self, queries: np.ndarray, values: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each pair on some posting lists, its product there, and a bound on the item's mass in commoner terms."""
-        lengths = self.lengths[lists]
+        lengths, rows = self.lengths[lists], np.cumsum(np.diff(queries, prepend=queries[0]) > 0)
         postings = _ranges(self.starts[lists], lengths)
-        pairs = np.repeat(queries, lengths) * len(self.sizes) + self.holders[postings]
-        order = np.argsort(pairs, kind="stable")
-        postings, starts = postings[order], _run_starts(pairs[order])
-        products = np.add.reduceat(np.repeat(values, lengths)[order] * self.values[postings], starts)
-        rest = np.minimum.reduceat(self.rests[postings], starts)
-        return *np.divmod(pairs[order[starts]], len(self.sizes)), products, rest
+        items, steps = self.holders.take(postings), np.arange(len(postings))
+        pairs = np.repeat(rows * len(self.sizes), lengths) + items
+        # One posting stands for each pair. Any would do; the first has the least rest.
+        slots = np.empty((rows[-1] + 1) * len(self.sizes), np.int32)
+        slots[pairs[::-1].copy()] = steps[::-1].astype(np.int32)
+        chosen = slots.take(pairs)
+        products = np.bincount(chosen, np.repeat(values, lengths) * self.values.take(postings))
+        own = np.flatnonzero(chosen == steps)
+        askers = np.repeat(queries, lengths).take(own)
+        return askers, items.take(own).astype(np.int64), products.take(own), self.rests.take(postings.take(own))
 
     def scores(self, asked: _Asked, queries: np.ndarray, items: np.ndarray) -> np.ndarray:
         """The exact scores of some pairs, from the items' whole vectors."""

@@ -250,3 +250,13 @@ def test_an_index_of_short_lists_keeps_no_python_object_per_item():
     items = term_lists(100_000, 1)
     held, _ = traced(lambda: TermIndex(items, 6, [JACCARD]))
     assert held < 70 * len(items)
+
+
+def test_long_lists_are_scored_without_sorting_or_searching_their_postings(monkeypatch):
+    lists, handled = term_lists(5_050, 40), []
+    index = TermIndex(lists[50:], 10, [COSINE])
+    queries = lists[:50].append_column("query", [range(50)]).append_column(COSINE.name, pa.nulls(50, BAR))
+    argsort, searchsorted = np.argsort, np.searchsorted
+    monkeypatch.setattr(np, "argsort", lambda own, **how: handled.append(len(own)) or argsort(own, **how))
+    monkeypatch.setattr(np, "searchsorted", lambda keys, own: handled.append(len(own)) or searchsorted(keys, own))
+    assert len(index(queries)) == 500 and max(handled) <= 50 * 40
