@@ -183,7 +183,9 @@ def whiten(rows: DataFrame, model: Whitening, vector_col: str = "embedding", out
 
     They are null for a vector that ``fit_whitening`` would leave out. Nothing is shuffled.
     """
-    origin, shift, scaled = model.origin, model.shift, model.components / np.sqrt(model.variances)
+    # The last bits of a product depend on the matrix's layout, which differs between a fitted and a stored model.
+    scaled = np.ascontiguousarray(model.components / np.sqrt(model.variances))
+    origin, shift = model.origin, model.shift
 
     def project(vectors: pa.Array) -> pa.Array:
         lengths, matrix_of = _usable(vectors)
