@@ -1,7 +1,8 @@
 """Each job seeker's own dashboard: all charts and lists, over the postings that their whole profile admits.
 
 No seeker meets a posting. Postings are counted, and cut to their first few, per job, region and pair
-of minimum levels. Those few rows are then combined once for each distinct profile.
+of minimum levels. Those few rows are then combined once for each audience: the seekers of one job and
+region whose levels meet the same minimums, and who therefore see the same dashboard.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,8 @@ from jobmart.operators.matching import LEVELS, MARKET, NEEDS, QUALIFIES, seekers
 from jobmart.operators.panels import list_entries, list_order
 from jobmart.operators.ranking import top_k
 from jobmart.operators.shortlists import LIST_LENGTH
-from jobmart.runtime import materialize, splittable
+from jobmart.operators.snapshots import greatest
+from jobmart.runtime import materialize, shuffle_tasks, splittable
 
 _ANY_JOB = ""
 _KIND = [*MARKET, *LEVELS]
@@ -32,27 +34,43 @@ def _chart_labels() -> Column:
     return F.map_from_arrays(F.lit(list(labels)), F.array(*labels.values()))
 
 
-def _charts(offers: DataFrame, kinds: DataFrame) -> DataFrame:
+def _highest_needs_met(kinds: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per kind of profile, the highest minimums among the postings that it admits.
+
+    Taken as levels, they admit exactly those postings again. A kind that admits none is left out.
+    """
+    met = kinds.join(offers.select(*MARKET, *NEEDS).distinct(), MARKET).where(QUALIFIES)
+    return met.groupBy(*_KIND).agg(*greatest(*NEEDS))
+
+
+def _admitted(rows: DataFrame, audiences: DataFrame, part: list[str]) -> DataFrame:
+    """Each row once for every audience that meets its needs, with one ``part`` of a market in one task.
+
+    The rows are brought together before they multiply, so no two tasks hold the same part of a dashboard.
+    The number of tasks is stated, which keeps Spark from merging them by their size before the join.
+    """
+    together = rows.repartition(shuffle_tasks(rows.sparkSession), *MARKET, *part)
+    return together.join(audiences, MARKET).where(QUALIFIES)
+
+
+def _charts(offers: DataFrame, audiences: DataFrame) -> DataFrame:
     bar = ["panel", "label", "week"]
-    return (
+    counts = (
         offers.select(*MARKET, *NEEDS, "posted", F.explode("charts").alias("panel", "labels"))
         .withColumn("label", F.explode("labels"))
         .where("label IS NOT NULL")
         .withColumn("week", F.when(F.col("panel") == "industry", F.trunc("posted", "week")))
         .groupBy(*MARKET, *NEEDS, *bar)
         .count()
-        .join(kinds, MARKET)
-        .where(QUALIFIES)
-        .groupBy(*_KIND, *bar)
-        .agg(F.sum("count").alias("amount"))
     )
+    return _admitted(counts, audiences, bar).groupBy(*_KIND, *bar).agg(F.sum("count").alias("amount"))
 
 
-def _lists(offers: DataFrame, kinds: DataFrame, k: int) -> DataFrame:
+def _lists(offers: DataFrame, audiences: DataFrame, k: int) -> DataFrame:
     dated = offers.withColumnsRenamed({"posted": "posting_date", "deadline": "expiration_date"})
     entries = list_entries(dated, *MARKET, *NEEDS)
     contenders = top_k(entries, [*MARKET, *NEEDS, "panel"], list_order(), k)
-    chosen = top_k(contenders.join(kinds, MARKET).where(QUALIFIES), [*_KIND, "panel"], list_order(), k)
+    chosen = top_k(_admitted(contenders, audiences, ["panel"]), [*_KIND, "panel"], list_order(), k)
     return chosen.select(*_KIND, "panel", "label", F.lit(None).cast("date").alias("week"), "amount")
 
 
@@ -64,12 +82,18 @@ def personal_panels(lake: DataFrame, profiles: DataFrame, k: int = LIST_LENGTH)
     """
     people = seekers(profiles).fillna({"term": _ANY_JOB}).select("user_id", *_KIND)
     kinds = materialize(people.select(*_KIND).distinct())
+    # Postings that will be counted together are stored together, so a task holds only its share of the counts.
     offers = materialize(
         vacancies(lake, None, *_SHOWN)
+        .hint("rebalance", "region", *NEEDS)
         .withColumn("term", F.explode(F.array_append(term_set("job_name"), _ANY_JOB)))
         .join(splittable(kinds.select(*MARKET).distinct()), MARKET, "left_semi")
         .withColumn("charts", _chart_labels())
         .select(*MARKET, *NEEDS, "id", "snapshot_date", "posted", "deadline", "read_cnt", "apply_cnt", "charts")
     )
-    panels = _charts(offers, kinds).union(_lists(offers, kinds, k))
-    return people.join(panels, _KIND).select("user_id", "panel", "label", "week", "amount")
+    needs_met = materialize(_highest_needs_met(kinds, offers))
+    audience = [*MARKET, *(F.col(need).alias(level) for need, level in zip(NEEDS, LEVELS, strict=True))]
+    audiences = needs_met.select(*audience).distinct()
+    panels = _charts(offers, audiences).union(_lists(offers, audiences, k))
+    members = people.join(needs_met, _KIND).select("user_id", *audience)
+    return members.join(panels, _KIND).select("user_id", "panel", "label", "week", "amount")
