@@ -13,6 +13,7 @@ partitioned files that any tool can read.
 import logging
 import math
 import time
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
@@ -20,7 +21,7 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -78,6 +79,15 @@ def _in_sized_files(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *map(F.col, BUCKET_KEY))
 
 
+def _totals(checksums: Collection[tuple[Snapshot, tuple]]) -> tuple[Counter, Counter]:
+    """Each snapshot's number of rows and sum of row hashes, from those of its parts."""
+    counts, hashes = Counter(), Counter()
+    for snapshot, (count, hashed) in checksums:
+        counts[snapshot] += count
+        hashes[snapshot] += int(hashed or 0)
+    return counts, hashes
+
+
 def present_and_withdrawn(present: DataFrame, earlier: DataFrame) -> DataFrame:
     """Documents for ``replace_documents``: those of ``earlier`` are withdrawn, unless they are ``present`` too."""
     return present.selectExpr(*DOCUMENT_KEY, "false AS withdrawn").union(earlier.selectExpr(*DOCUMENT_KEY, "true"))
@@ -223,11 +233,12 @@ class DocumentTable:
             whole_files, rows = packing if isinstance(packing, Packing) else ({}, packing)
             rows = rows.withColumn("bucket", _bucket_name(draft, F.col("bucket")))
             self._stage_rows(draft, rows.repartition(*BUCKET_KEY))
-            side_by_side(self.spark, partial(self._stage_merged, draft), whole_files.items(), parallelism(self.spark))
+            merge = partial(self._stage_merged, draft)
+            merged = side_by_side(self.spark, merge, whole_files.items(), parallelism(self.spark))
+            others = self._rows(self.root, self._other_files(snapshots, whole_files))
             staged = self._staged_rows(draft)
-            values = ", ".join(f"{name}, {name} IS NULL" for name in self.schema.names)
-            checksum = f"(count(*), sum(CAST(xxhash64({values}) AS decimal(38, 0))))"
-            if self._per_snapshot(staged, checksum) != self._per_snapshot(self.read(snapshots), checksum):
+            old = [*merged, *self._per_snapshot(others, self._checksum()).items()]
+            if _totals(self._per_snapshot(staged, self._checksum()).items()) != _totals(old):
                 raise ValueError(f"The repacked files of {self.root} do not hold the same rows as the old ones")
             self._stage_ledger(draft, self._entries_of(staged))
             self._commit(draft, {}, [_folder(snapshot) for snapshot in snapshots])
@@ -341,11 +352,27 @@ class DocumentTable:
     def _stage_rows(self, draft: Manifest, rows: DataFrame) -> None:
         self._table_at(f"{self.root}/{draft.stage}").add_files(rows)
 
-    def _stage_merged(self, draft: Manifest, piece: tuple[tuple, list[str]]) -> None:
+    def _checksum(self) -> str:
+        values = ", ".join(f"{name}, {name} IS NULL" for name in self.schema.names)
+        return f"(count(*), sum(CAST(xxhash64({values}) AS decimal(38, 0))))"
+
+    def _other_files(self, snapshots: Collection[Snapshot], whole_files: Mapping[tuple, list[str]]) -> list[str]:
+        """The files of some snapshots apart from ``whole_files``, each of which must be theirs and come once."""
+        stored = Counter(files.data_files(self.spark, self.root, [_folder(snapshot) for snapshot in snapshots]))
+        depth = len(BUCKET_KEY) + 1
+        merged = Counter("/".join(path.split("/")[-depth:]) for paths in whole_files.values() for path in paths)
+        if merged - stored:
+            raise ValueError(f"The files to be merged in {self.root} do not hold the same rows as their snapshots")
+        return [f"{self.root}/{name}" for name in stored - merged]
+
+    def _stage_merged(self, draft: Manifest, piece: tuple[tuple, list[str]]) -> tuple[Snapshot, tuple]:
+        """Merge some files into one. Their checksum is taken as they are read, which saves reading them again."""
         (*snapshot, label), paths = piece
         folder = f"{self.root}/{draft.stage}/{_folder((*snapshot, f'c{draft.number}-{label}'))}"
-        merged = self._rows(self.root, paths).drop(*SNAPSHOT_KEY.names).coalesce(1)
-        merged.write.save(folder, self.file_format, **self._options)
+        seen = Observation()
+        merged = self._rows(self.root, paths).coalesce(1).observe(seen, F.expr(self._checksum()).alias("checksum"))
+        merged.drop(*SNAPSHOT_KEY.names).write.save(folder, self.file_format, **self._options)
+        return Snapshot(*snapshot), seen.get["checksum"]
 
     def _staged_rows(self, draft: Manifest) -> DataFrame:
         stage = f"{self.root}/{draft.stage}"

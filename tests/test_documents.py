@@ -193,3 +193,34 @@ def test_small_files_are_merged_and_installed_without_shuffling_their_rows(spark
 
     assert report.files_before == 12 and 1 < report.files_after <= -(-report.bytes_before // 200_000)
     assert plans and not [plan for plan in plans if "Exchange" in plan] and rows(lake.read()) == before
+
+
+def test_merged_files_are_not_read_again_for_their_checksum(spark, tmp_path, monkeypatch):
+    lake = Lake(spark, str(tmp_path))
+    records = [lake_row("a"), lake_row("a"), lake_row("b", title=None), lake_row("c") | {"id": None}]
+    postings = table(spark, "lake_postings", records).withColumn("source", F.col("id"))
+    lake.publish(postings, [TEN, NOON], F.col("source"))
+    before, old_files = rows(lake.read()), set(lake.read().inputFiles())
+    scanned, per_snapshot = set(), Lake._per_snapshot
+
+    def noted(checked, aggregate):
+        scanned.update(checked.inputFiles())
+        return per_snapshot(checked, aggregate)
+
+    monkeypatch.setattr(Lake, "_per_snapshot", staticmethod(noted))
+    report = compaction.compact_lake(spark, lake.root)
+
+    assert rows(report, "snapshot_hour", "files_after") == [(10, 1), (12, 1)] and rows(lake.read()) == before
+    assert scanned and not scanned & old_files
+
+
+@pytest.mark.parametrize("spoil", [list.pop, lambda paths: paths.append(paths[0])], ids=["lost", "doubled"])
+def test_a_packing_that_loses_or_doubles_a_file_is_refused(spark, tmp_path, spoil):
+    lake = Lake(spark, str(tmp_path))
+    postings = table(spark, "lake_postings", [lake_row("a"), lake_row("b")]).withColumn("source", F.col("id"))
+    lake.publish(postings, [TEN], F.col("source"))
+    packing = compaction._packed(lake, [TEN], compaction.TARGET_FILE_BYTES)
+    spoil(*packing.whole_files.values())
+    with pytest.raises(ValueError, match="same rows"):
+        lake.repack([TEN], lambda _: packing)
+    assert ids(lake.read()) == "a b"
